@@ -69,4 +69,5 @@ def object_field(json_object: Column, field: StructField) -> Column:
         return F.when(F.schema_of_variant(as_type("variant")) == "STRING", text)
     if field.dataType == DOUBLE:
         return parse_double(text)
-    return F.when(is_decimal(text), as_type(field.dataType.simpleString()))
+    # Only the cast to long cuts a fraction exactly; the cast to int goes through a double.
+    return F.when(is_decimal(text), as_type("long").try_cast(field.dataType))

@@ -1,6 +1,6 @@
 """Predict the milk type from nutrition values, for servings whose missing milk code would be routed as no milk."""
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,17 +27,17 @@ _RATIOS = (
 _MISSING = -1.0
 
 
-def train(products: DataFrame) -> RandomForestClassificationModel | None:
-    """Fit a forest to the rows that have a milk code and are not held out. None if there are no such rows."""
+def train(products: DataFrame) -> DecisionTreeClassificationModel | None:
+    """Fit a tree to the rows that have a milk code and are not held out. None if there are no such rows."""
     rows = products.where(F.col("milk").isNotNull() & ~_is_held_out())
     if rows.isEmpty():
         return None
     label = (F.array_position(F.lit(list(MILK_TYPES)), milk_type(F.col("milk"))) - 1).cast("double").alias("label")
-    forest = RandomForestClassifier(numTrees=15, maxDepth=8, maxBins=64, bootstrap=False, seed=0)
-    return forest.fit(rows.select(label, _features()))
+    tree = DecisionTreeClassifier(maxDepth=7, maxBins=64, minInstancesPerNode=2, seed=0)
+    return tree.fit(rows.select(label, _features()))
 
 
-def predict(products: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
+def predict(products: DataFrame, model: DecisionTreeClassificationModel | None) -> DataFrame:
     """``id``, the known ``milk_type`` and the ``predicted_milk_type`` of every row; null without a model."""
     rows = products.select("id", milk_type(F.col("milk")).alias("milk_type"), _features())
     scored = model.transform(rows) if model else rows.withColumn("prediction", F.lit(None))

@@ -13,7 +13,11 @@ from brewflow.storage import SharedPath, cached
 
 MEASURES = ("calories", *NUTRIENTS.names)
 PROFILE_COUNT = 8
-STARTS = 3
+STARTS = 2
+
+# A run ends once no centre moves by more than this many standard deviations.
+TOLERANCE = 0.03
+
 ROWS_PER_TASK = 50_000
 MAX_TASKS = 20_000
 
@@ -80,7 +84,7 @@ def _standardised(scaling: dict[str, list[float]]) -> list[Column]:
 
 
 def _k_means(points: DataFrame, count: int, seed: int) -> KMeansModel:
-    learner = KMeans(k=count, seed=seed, maxIter=100, tol=0.01)
+    learner = KMeans(k=count, seed=seed, maxIter=100, tol=TOLERANCE)
     model = learner.fit(points)
     if len(model.clusterCenters()) < count:
         # Among many copies, the default two seeding steps can miss rare points; each further step finds a new one.

@@ -42,8 +42,7 @@ def window_verdicts(
 
 def live_counts(records: DataFrame, windows: TimeWindows = THROUGHPUT_WINDOWS) -> DataFrame:
     """The ``message_count`` of each window as a live monitor reports it: without the late records."""
-    timestamps = records.select("seq", "ts")
-    counted = advance_windows(timestamps, windows, Ordering.of(timestamps, "seq"))
+    counted = advance_windows(with_stream_time(records.select("seq", "ts")), windows)
     return counted.select("window_start", "message_count")
 
 
@@ -91,16 +90,17 @@ def lateness(records: DataFrame) -> DataFrame:
 
 
 def advance_windows(
-    records: DataFrame, windows: TimeWindows, order: Ordering, sums: Sequence[str] = (), saved: DataFrame | None = None
+    timed: DataFrame, windows: TimeWindows, sums: Sequence[str] = (), saved: DataFrame | None = None
 ) -> DataFrame:
     """Count the next records into their windows, going on from ``saved``: this function's result for those before.
 
-    The result has one row for each window that was still open or has accepted a record: ``message_count``,
-    ``total_{name}`` for each column in ``sums``, the time of its ``latest_ms`` record, and ``is_changed``. The record
-    that sets the stream time is always accepted, so the result also holds the stream time: its largest ``latest_ms``.
+    ``timed`` comes from :func:`with_stream_time`. The result has one row for each window that was still open or has
+    accepted a record: ``message_count``, ``total_{name}`` for each column in ``sums``, the time of its ``latest_ms``
+    record, and ``is_changed``. The record that sets the stream time is always accepted, so the result also holds the
+    stream time: its largest ``latest_ms``.
     """
     time_before = F.lit(None if saved is None else saved.agg(F.max("latest_ms")).first()[0])
-    assigned = windows.assign(with_stream_time(records, order))
+    assigned = windows.assign(timed)
     parts = assigned.where(windows.is_open_at(F.greatest("stream_time", time_before))).select(
         "window_start",
         F.lit(1).cast("long").alias("message_count"),

@@ -12,28 +12,31 @@ What remains are the records that *reach back* before the opening record. Each i
 of the session's start at that moment, and may move the start further. Those are folded in order, in bounded chunks.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from brewflow.functions.times import bucket_number, millis
 from brewflow.operators.columns import stacked
-from brewflow.operators.ordered import BEFORE_ALL, Ordering, max_before, running_count, running_max
+from brewflow.operators.ordered import Ordering, max_before, running_count, running_max
 from brewflow.operators.sessions import CALORIE_MEASURES, SESSION_GAP, merged_measures, single_drink_sessions
-from brewflow.storage import materialize
+from brewflow.schemas import SESSION_METRICS, subset
+from brewflow.storage import materialize, no_rows
 
 CHUNK_RECORDS = 100_000
 
 # For a session that was already open, its values as last published.
 PUBLISHED = {"published_start": "session_start", "published_end": "session_end", "published_count": "message_count"}
 
+_SAVED = subset(SESSION_METRICS, "milk_type", "session_start", "session_end", *CALORIE_MEASURES)
 _SESSION = ["milk_type", "opened_at"]
 _CHUNK = [*_SESSION, "chunk"]
 
 
 def advance_sessions(
-    drinks: DataFrame,
+    timed: DataFrame,
     order: Ordering,
     gap: timedelta = SESSION_GAP,
     saved: DataFrame | None = None,
@@ -41,44 +44,48 @@ def advance_sessions(
 ) -> DataFrame:
     """Take the next drinks into sessions, going on from ``saved``: this function's result for those before.
 
-    The result has one row for each session that was still open or has been opened since: ``milk_type``, its bounds,
-    count and calorie range, and the ``PUBLISHED`` columns, which are null for a new session.
+    ``timed`` holds the drinks with their ``stream_time``. The result has one row for each session that was still open
+    or has been opened since: ``milk_type``, its bounds, count and calorie range, and the ``PUBLISHED`` columns, which
+    are null for a new session.
     """
     gap_ms = millis(gap)
-    measures = merged_measures({**CALORIE_MEASURES, **dict.fromkeys(PUBLISHED, F.max)})
-    arrivals = single_drink_sessions(drinks, "seq", "milk_type")
-    arrivals = arrivals.withColumns(dict.fromkeys(PUBLISHED, F.lit(None).cast("long")))
-    if saved is not None:
-        arrivals = arrivals.unionByName(_still_open(saved, gap_ms))
+    carried = _still_open(saved or no_rows(timed.sparkSession, _SAVED), gap_ms)
 
     # The sure members of a session collapse into one row without a seq; those that reach back stay apart.
-    members = _with_session(arrivals, order, gap_ms)
+    members = _with_session(timed, order, gap_ms, [] if saved is None else carried.collect())
     undecided_seq = F.when(F.col("session_start") < F.col("opened_at"), F.col("seq")).alias("seq")
-    parts = materialize(members.groupBy(*_SESSION, undecided_seq).agg(*measures))
+    parts = materialize(members.groupBy(*_SESSION, undecided_seq).agg(*merged_measures(CALORIE_MEASURES)))
 
     reached = _accept_reaching(parts.where(F.col("seq").isNotNull()), order, gap_ms, chunk_records)
-    accepted = stacked([parts.where(F.col("seq").isNull()), reached])
+    accepted = stacked([carried, parts.where(F.col("seq").isNull()), reached])
+    measures = merged_measures({**CALORIE_MEASURES, **dict.fromkeys(PUBLISHED, F.max)})
     return accepted.groupBy(*_SESSION).agg(*measures).drop("opened_at")
 
 
 def _still_open(saved: DataFrame, gap_ms: int) -> DataFrame:
-    """The saved sessions that can still grow, placed ahead of all new records."""
-    stream_time = F.lit(saved.agg(F.max("session_end")).first()[0])
-    published = {name: F.col(source) for name, source in PUBLISHED.items()}
-    return saved.where(F.col("session_end") >= stream_time - gap_ms).withColumns({**published, "seq": F.lit(BEFORE_ALL)})
-
-
-def _with_session(arrivals: DataFrame, order: Ordering, gap_ms: int) -> DataFrame:
-    """Drop the records that no session can take, and name the session of the others by ``opened_at``."""
-    time = F.col("session_end")
-    timed = order.scan(order.ranged(arrivals), stream_time=running_max(time))
-    timed = order.scan(timed, ["milk_type"], few_groups=True, type_time=max_before(time))
-
-    horizon = F.col("stream_time") - gap_ms
-    finds_open_session = F.coalesce(F.col("type_time") >= horizon, F.lit(False))
-    candidates = timed.where(finds_open_session | (time >= horizon))
-    opening = F.when(~finds_open_session, F.col("session_start"))
-    return order.scan(candidates, ["milk_type"], few_groups=True, opened_at=running_max(opening))
+    """The saved sessions that can still grow: at most one per milk type. One of them ends at the stream time."""
+    stream_time = saved.agg(F.max("session_end")).scalar()
+    copies = {name: F.col(source) for name, source in {**PUBLISHED, "opened_at": "session_start"}.items()}
+    return saved.where(F.col("session_end") >= stream_time - gap_ms).withColumns(copies)
+
+
+def _with_session(timed: DataFrame, order: Ordering, gap_ms: int, open_sessions: Sequence[Row]) -> DataFrame:
+    """Drop the drinks that no session can take, and name the session of the others by ``opened_at``."""
+
+    def of_open_session(bound: str) -> Column:
+        by_type = [F.when(F.col("milk_type") == session.milk_type, session[bound]) for session in open_sessions]
+        return F.coalesce(*by_type, F.lit(None))
+
+    time = F.unix_millis("ts")
+    time_before = F.lit(max((session.session_end for session in open_sessions), default=None))
+    horizon = F.greatest("stream_time", time_before) - gap_ms
+    finds_open_session = F.coalesce(F.greatest("type_time", of_open_session("session_end")) >= horizon, F.lit(False))
+
+    typed = order.scan(timed, ["milk_type"], few_groups=True, type_time=max_before(time))
+    candidates = typed.where(finds_open_session | (time >= horizon))
+    opening = F.when(finds_open_session, of_open_session("session_start")).otherwise(time)
+    named = order.scan(candidates, ["milk_type"], few_groups=True, opened_at=running_max(opening))
+    return single_drink_sessions(named, "seq", *_SESSION)
 
 
 def _accept_reaching(records: DataFrame, order: Ordering, gap_ms: int, chunk_records: int) -> DataFrame:

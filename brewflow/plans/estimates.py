@@ -50,7 +50,7 @@ def nutrition_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def milk_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each serving's milk type as a random forest predicts it from its nutrition values."""
+    """Each serving's milk type as a decision tree predicts it from its nutrition values."""
     return classify_milk_types(read_table(spark, data_dir, "coffee_products"), Workspace(spark).output)
 
 

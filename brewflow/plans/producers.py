@@ -9,14 +9,14 @@ from brewflow.operators.reports import snapshot_rows
 from brewflow.plans.workspace import Workspace
 from brewflow.sources.dataset import read_table, stream_table, table_path
 from brewflow.sources.tables import FolderTable
-from brewflow.streaming.metering import ProducerMeter
+from brewflow.streaming.metering import meter_and_close
 
 
 def producer_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots that metering the stream publishes for each run: at every tenth message and at its close."""
     work = Workspace(spark)
     runs = FolderTable(spark, table_path(data_dir, "producer_runs"))
-    ProducerMeter(stream_table(spark, data_dir, "sent_messages"), runs, work.topics, work.checkpoint).catch_up()
+    meter_and_close(stream_table(spark, data_dir, "sent_messages"), runs, work.topics, work.checkpoint)
     return snapshot_rows(work.topics.read(topic_names.PRODUCER_METRICS, extra=SNAPSHOT_ORIGIN)).select(
         "run_id", "total_messages", "is_final", F.col("ts").alias("snapshot_at"), "total_bytes", "messages_per_second"
     )

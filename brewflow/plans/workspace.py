@@ -18,8 +18,8 @@ from brewflow.streaming.job import StreamingJob
 class Workspace:
     """A new folder with places for topics, a checkpoint, an output table, rejects and input that arrives in parts."""
 
-    def __init__(self, spark: SparkSession):
-        root = scratch_folder(spark, "plan")
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        root = root or scratch_folder(spark, "plan")
         self._spark = spark
         self._inbox = f"{root}/inbox"
         self.topics = FolderTopics(spark, f"{root}/topics")
@@ -32,7 +32,11 @@ class Workspace:
 
     def standing(self, *names: str) -> DataFrame:
         """The current record of each key on the named topics."""
-        return standing_records(self.topics.read(*names).drop("seq", "ts"))
+        records = self.topics.read(*names).drop("seq", "ts")
+        if all(self.topics.appends(name) <= 1 for name in names):
+            # An append of updates holds each key once, so nothing has been superseded yet.
+            return records.where(F.col("msg_value").isNotNull())
+        return standing_records(records)
 
     def standing_fields(self, name: str, layout: StructType, *fields: str) -> DataFrame:
         """Fields of the current JSON values on a topic."""

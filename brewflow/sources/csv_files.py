@@ -16,8 +16,8 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines of a file, folder or glob pattern, files in order of their path. Missing input is an error."""
     is_table = location.endswith(".parquet")
     rows = spark.read.schema(CSV_LINE).parquet(location) if is_table else spark.read.text(location)
-    if rows.isEmpty():
-        raise FileNotFoundError(f"No CSV lines in {location}")
+    if not rows.inputFiles():
+        raise FileNotFoundError(f"No files in {location}")
     return rows if is_table else numbered_lines(_with_origin(rows))
 
 

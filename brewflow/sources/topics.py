@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brewflow.schemas import LONG, RESULT_RECORD, TEXT, combined, struct_of
+from brewflow.schemas import LONG, RESULT_RECORD, TEXT, combined, struct_of, subset
 from brewflow.storage import CommitFolder, SharedPath, no_rows
 
 ENVELOPE = ("topic", "msg_key", "msg_value", "ts")
@@ -62,7 +62,7 @@ class FolderTopics:
                 self._folder.commit(draft, label, first_block + last_task)
 
     def read(self, *names: str, extra: StructType = NO_EXTRA) -> DataFrame:
-        if not SharedPath(self._spark, self._pattern(names)).matches():
+        if not self.appends(*names):
             return no_rows(self._spark, combined(STORED_RECORD, extra))
         return self._load(self._spark.read, names, extra)
 
@@ -70,6 +70,10 @@ class FolderTopics:
         SharedPath(self._spark, self._folder.path).make_folder()
         return self._load(self._spark.readStream, names, extra)
 
+    def appends(self, *names: str) -> int:
+        """How often records have been appended to these topics, counted per topic."""
+        return len(SharedPath(self._spark, self._pattern(names)).matches())
+
     def next_offset(self) -> int:
         """An offset above those of all records so far, and not above that of any record to come."""
         return self._folder.next_number() << _ROW_BITS
@@ -79,8 +83,12 @@ class FolderTopics:
 
     def _load(self, reader, names: Sequence[str], extra: StructType) -> DataFrame:
         schema = combined(STORED_RECORD, extra)
-        typed = reader.schema(combined(schema, struct_of(commit=TEXT))).option("basePath", self._folder.path)
-        return typed.parquet(self._pattern(names)).select(*schema.names).withColumn("seq", F.coalesce("seq", "msg_offset"))
+        # The columns that come from folder names go last, where Spark moves them once the first folder exists.
+        in_folders = struct_of(commit=TEXT, topic=TEXT)
+        in_files = subset(schema, *[name for name in schema.names if name not in in_folders.names])
+        typed = reader.schema(combined(in_files, in_folders)).option("basePath", self._folder.path)
+        records = typed.parquet(self._pattern(names)).select(*schema.names)
+        return records.withColumn("seq", F.coalesce("seq", "msg_offset"))
 
 
 @dataclass(frozen=True)

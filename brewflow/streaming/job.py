@@ -26,6 +26,7 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 _DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }

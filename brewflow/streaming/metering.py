@@ -1,76 +1,61 @@
 """The stream that meters producer runs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewflow import topic_names
+from brewflow.operators import metering
 from brewflow.operators.columns import stacked
-from brewflow.operators.metering import (
-    COUNTERS,
-    SNAPSHOT_EVERY,
-    closing_snapshots,
-    message_sizes,
-    periodic_snapshots,
-    run_totals,
-    snapshot_records,
-)
-from brewflow.schemas import FLAG, LONG, TIME, struct_of
-from brewflow.sources.day_table import DayTable
+from brewflow.operators.reports import snapshot_rows
+from brewflow.schemas import LONG, struct_of
 from brewflow.sources.tables import Table
 from brewflow.sources.topics import Topics
-from brewflow.storage import cached
+from brewflow.storage import cached, materialize, no_rows
 from brewflow.streaming.job import StreamingJob, for_each_batch
+from brewflow.streaming.state import CarriedState
 
-# ``is_reported`` says that a closing snapshot with these counters has been published.
-RUN_COUNTERS = struct_of(run_id=LONG, started_at=TIME, total_messages=LONG, total_bytes=LONG, is_reported=FLAG)
+RUN_COUNTERS = struct_of(run_id=LONG, total_messages=LONG, total_bytes=LONG)
 
 
-class ProducerMeter:
-    """Publishes each run's running counts and rate at every tenth message and when the run has closed.
+def metering_job(
+    messages: DataFrame, runs: Table, topics: Topics, checkpoint: str, every: int = metering.SNAPSHOT_EVERY
+) -> StreamingJob:
+    """Publish each run's message count, bytes and rate after every ``every``-th message.
 
-    The counters are a table in the checkpoint folder, one row per run, partitioned by the day on which the run began.
-    ``runs`` is read anew for each micro-batch; messages of runs that it does not list are ignored.
+    ``runs`` is read anew for each micro-batch, and the runs that it does not list get no snapshots. The state is one
+    row of counters per run.
     """
+    counters = _counters(messages.sparkSession, checkpoint)
 
-    def __init__(self, messages: DataFrame, runs: Table, topics: Topics, checkpoint: str, every: int = SNAPSHOT_EVERY):
-        self._runs = runs
-        self._topics = topics
-        self._every = every
-        self._counters = DayTable(
-            messages.sparkSession, f"{checkpoint}/counters", RUN_COUNTERS, F.unix_millis("started_at")
-        )
-        self.job: StreamingJob = for_each_batch(message_sizes(messages), self._count, checkpoint)
+    def meter(batch: DataFrame, label: str) -> None:
+        saved = counters.latest(before=label) or no_rows(batch.sparkSession, RUN_COUNTERS)
+        openings = runs.read().select("run_id", "started_at").join(saved, "run_id", "left")
+        with cached(batch) as sizes:
+            topics.append(metering.snapshot_records(metering.periodic_snapshots(sizes, openings, every)), label)
+            per_run = stacked([metering.run_totals(sizes), saved]).groupBy("run_id")
+            counters.save(label, per_run.agg(*[F.sum(name).alias(name) for name in metering.COUNTERS]))
 
-    def catch_up(self) -> None:
-        """Meter all messages that are there now, and then close the runs that had shut down beforehand.
+    return for_each_batch(metering.message_sizes(messages), meter, checkpoint)
 
-        Nothing in the stream marks a run's last message, but a run that was closed before the stream was drained has
-        sent them all. Should more turn up anyway, the next call publishes a corrected closing snapshot.
-        """
-        with cached(self._runs.read().where(F.col("closed_at").isNotNull())) as closed_runs:
-            days = self._counters.days_of(closed_runs)
-            self.job.catch_up()
-            self._close(closed_runs, self._counters.read(days))
 
-    def _count(self, batch: DataFrame, label: str) -> None:
-        # The counters are saved last, so a batch that they include has been published in full.
-        if self._counters.has_applied(label):
-            return
-        runs = self._runs.read().select("run_id", "started_at")
-        with cached(batch) as sizes, cached(runs.join(run_totals(sizes), "run_id")) as added:
-            saved = self._counters.read(self._counters.days_of(added)).select("run_id", *COUNTERS)
-            openings = added.select("run_id", "started_at").join(saved, "run_id", "left")
-            self._topics.append(snapshot_records(periodic_snapshots(sizes, openings, self._every)), label)
-            counters = stacked([openings, added]).groupBy("run_id", "started_at")
-            counted = counters.agg(*[F.sum(name).alias(name) for name in COUNTERS], F.lit(False).alias("is_reported"))
-            self._counters.merge(counted, ["run_id"], label=label)
+def meter_and_close(
+    messages: DataFrame, runs: Table, topics: Topics, checkpoint: str, every: int = metering.SNAPSHOT_EVERY
+) -> None:
+    """Catch up with the messages, then publish the closing snapshot of each run that had shut down beforehand.
 
-    def _close(self, closed_runs: DataFrame, counters: DataFrame) -> None:
-        due = closed_runs.join(counters.where("is_reported"), "run_id", "left_anti")
-        with cached(closing_snapshots(counters, due)) as snapshots:
-            # The label follows from the snapshots, so repeating this step after a failure publishes nothing twice.
-            digest = snapshots.agg(F.bit_xor(F.xxhash64("run_id", *COUNTERS))).first()[0]
-            if digest is None:
-                return
-            self._topics.append(snapshot_records(snapshots), f"closing{digest}")
-            reported = snapshots.join(closed_runs.select("run_id", "started_at"), "run_id")
-            self._counters.merge(reported.withColumn("is_reported", F.lit(True)), ["run_id"])
+    Nothing in the stream marks a run's last message, but a run that closed before the stream was drained has sent
+    them all. A closing snapshot is published once; should more messages turn up, the next call corrects it.
+    """
+    spark = messages.sparkSession
+    closed_runs = materialize(runs.read().where(F.col("closed_at").isNotNull()))
+    metering_job(messages, runs, topics, checkpoint, every).catch_up()
+
+    totals = _counters(spark, checkpoint).latest() or no_rows(spark, RUN_COUNTERS)
+    published = topics.read(topic_names.PRODUCER_METRICS, extra=metering.SNAPSHOT_ORIGIN).where("is_final")
+    closings = metering.closing_snapshots(totals, closed_runs)
+    due = closings.join(snapshot_rows(published), ["run_id", "total_messages"], "left_anti")
+    topics.append(metering.snapshot_records(due))
+
+
+def _counters(spark: SparkSession, checkpoint: str) -> CarriedState:
+    return CarriedState(spark, f"{checkpoint}/counters")

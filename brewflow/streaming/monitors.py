@@ -5,11 +5,12 @@ depend on where the batches are cut. The state is a handful of rows, whatever th
 """
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import timedelta
-from functools import partial
 from typing import ClassVar, Protocol
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from brewflow import topic_names
 from brewflow.functions.drinks import milk_type
 from brewflow.operators.columns import stacked
 from brewflow.operators.decoding import OK, decode_drinks, rejected_drinks
-from brewflow.operators.lateness import advance_windows
+from brewflow.operators.lateness import advance_windows, with_stream_time
 from brewflow.operators.live_sessions import advance_sessions
 from brewflow.operators.metric_records import PRODUCER_LABEL, hopping_records, session_updates, tumbling_records
 from brewflow.operators.ordered import Ordering
@@ -34,8 +35,8 @@ class Monitor(Protocol):
 
     name: ClassVar[str]
 
-    def advance(self, records: DataFrame, order: Ordering, saved: DataFrame | None) -> DataFrame:
-        """The state after these records."""
+    def advance(self, timed: DataFrame, order: Ordering, saved: DataFrame | None) -> DataFrame:
+        """The state after a batch whose records have their ``stream_time``."""
 
     def updates(self, state: DataFrame) -> DataFrame:
         """The records that publish what has just changed in the state."""
@@ -49,8 +50,8 @@ class MessageCount:
     windows: TimeWindows = THROUGHPUT_WINDOWS
     producer: str = field(default=PRODUCER_LABEL, repr=False)
 
-    def advance(self, records: DataFrame, order: Ordering, saved: DataFrame | None) -> DataFrame:
-        return advance_windows(records, self.windows, order, saved=saved)
+    def advance(self, timed: DataFrame, order: Ordering, saved: DataFrame | None) -> DataFrame:
+        return advance_windows(timed, self.windows, saved=saved)
 
     def updates(self, state: DataFrame) -> DataFrame:
         return tumbling_records(state.where("is_changed"), self.windows, self.producer)
@@ -64,8 +65,8 @@ class CalorieStats:
     windows: TimeWindows = CALORIE_WINDOWS
     producer: str = field(default=PRODUCER_LABEL, repr=False)
 
-    def advance(self, records: DataFrame, order: Ordering, saved: DataFrame | None) -> DataFrame:
-        return advance_windows(records, self.windows, order, ["calories"], saved)
+    def advance(self, timed: DataFrame, order: Ordering, saved: DataFrame | None) -> DataFrame:
+        return advance_windows(timed, self.windows, ["calories"], saved)
 
     def updates(self, state: DataFrame) -> DataFrame:
         return hopping_records(state.where("is_changed"), self.windows, self.producer)
@@ -79,8 +80,8 @@ class MilkSessions:
     gap: timedelta = SESSION_GAP
     producer: str = field(default=PRODUCER_LABEL, repr=False)
 
-    def advance(self, records: DataFrame, order: Ordering, saved: DataFrame | None) -> DataFrame:
-        return advance_sessions(records, order, self.gap, saved)
+    def advance(self, timed: DataFrame, order: Ordering, saved: DataFrame | None) -> DataFrame:
+        return advance_sessions(timed, order, self.gap, saved)
 
     def updates(self, state: DataFrame) -> DataFrame:
         return session_updates(state, self.gap, self.producer)
@@ -140,9 +141,16 @@ class _SavedMonitors:
         self._states = {monitor: CarriedState(spark, f"{checkpoint}/{monitor.name}") for monitor in monitors}
 
     def advance(self, records: DataFrame, label: str) -> list[DataFrame]:
-        """Save each monitor's state after a batch, and return its updates."""
+        """Save each monitor's state after a batch, and return its updates.
+
+        The records are shuffled into arrival order once, and the monitors then work on them side by side.
+        """
         order = Ordering.of(records, "seq")
-        return [
-            monitor.updates(state.advance(label, partial(monitor.advance, records, order)))
-            for monitor, state in self._states.items()
-        ]
+
+        @inheritable_thread_target(records.sparkSession)
+        def updates_of(monitor: Monitor) -> DataFrame:
+            state = self._states[monitor]
+            return monitor.updates(state.save(label, monitor.advance(timed, order, state.latest(before=label))))
+
+        with cached(with_stream_time(order.ranged(records), order)) as timed, ThreadPoolExecutor() as threads:
+            return list(threads.map(updates_of, self._states))

@@ -54,9 +54,10 @@ def once_only_reader_job(records: DataFrame, report: str, checkpoint: str, run_n
     positions = CarriedState(spark, f"{checkpoint}/positions")
 
     def report_unread(batch: DataFrame, label: str) -> None:
-        unread = unread_records(batch, positions.before(label)).withColumn("run_no", F.lit(run_no))
+        saved = positions.latest(before=label)
+        unread = unread_records(batch, saved).withColumn("run_no", F.lit(run_no))
         written = spark.read.schema(REPORTED_RECORD).parquet(reported.write(unread, label).path)
-        positions.advance(label, lambda saved: advanced_positions(written, saved))
+        positions.save(label, advanced_positions(written, saved))
 
     return for_each_batch(records.select(*RESULT_RECORD.names), report_unread, checkpoint)
 

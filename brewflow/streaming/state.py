@@ -1,7 +1,5 @@
 """State that a job hands from one micro-batch to the next as a DataFrame."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from brewflow.storage import CommitFolder
@@ -10,22 +8,21 @@ from brewflow.storage import CommitFolder
 class CarriedState:
     """One saved table for each micro-batch, computed from the table of the batch before.
 
-    Spark's keyed state feeds all records of a key to one task. Stream time and read positions depend on *all*
-    records, so they are computed by ordinary parallel queries and their small result is kept here.
+    Spark's keyed state feeds all records of a key to one task. State that depends on the order of all records,
+    or of a very long run, is computed by ordinary parallel queries instead, and their result is kept here.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = CommitFolder(spark, path)
 
-    def before(self, label: str) -> DataFrame | None:
-        """The state that the labelled batch starts from, even if it is being repeated; None for the first batch."""
-        earlier = [commit for commit in self._folder.commits() if commit.label != label]
+    def latest(self, before: str | None = None) -> DataFrame | None:
+        """The newest state, if any. Given a batch's label, the state it starts from even if it is being repeated."""
+        earlier = [commit for commit in self._folder.commits() if commit.label != before]
         return self._spark.read.parquet(earlier[-1].path) if earlier else None
 
-    def advance(self, label: str, step: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
-        """Save and return the state after the labelled batch. If the batch is repeated, its first result stands."""
-        after = step(self.before(label))
-        saved = self._folder.write(after, label)
+    def save(self, label: str, state: DataFrame) -> DataFrame:
+        """Save the state after the labelled batch and read it back. If the batch is repeated, its first state stands."""
+        saved = self._folder.write(state, label)
         self._folder.prune(keep=self._folder.commits()[-2:])
-        return self._spark.read.schema(after.schema).parquet(saved.path)
+        return self._spark.read.schema(state.schema).parquet(saved.path)

@@ -36,5 +36,5 @@ def data_root() -> str:
 
 
 @pytest.fixture
-def work(spark: SparkSession) -> Workspace:
-    return Workspace(spark)
+def work(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Workspace:
+    return Workspace(spark, str(tmp_path_factory.mktemp("work")))

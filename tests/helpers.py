@@ -1,8 +1,10 @@
 """Building small inputs and comparing results."""
 
 import json
+import random
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -12,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from brewflow.schemas import RECORD
+from brewflow.schemas import PRODUCT, RECORD
 from brewflow.sources.dataset import TABLES
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 START_MS = 1_704_067_200_000
+CSV_HEADER = ",".join(PRODUCT.names)
 
 
 def at(ms: int) -> datetime:
@@ -39,6 +42,59 @@ def reading(seq: int, ms: int, calories: int, name: str | None = "Latte") -> tup
     return seq, name, compact_json(product_name=name, calories=calories), at(ms)
 
 
+def disorderly_drinks(seed: int, count: int) -> list[tuple]:
+    """Drinks in bursts, on a half-second grid so that edges and exact gaps are common. Many come late, a few early."""
+    chance, clock, records = random.Random(seed), 0, []
+    for seq in range(count):
+        clock += chance.choice([0, 0, 500, 500, 500, 1_000, 1_000, 2_500, 5_000]) + 40_000 * (chance.random() < 0.02)
+        error = chance.choices([0, -500 * chance.randrange(40), -500 * chance.randrange(200), 7_000], [60, 30, 8, 2])[0]
+        records.append(drink(seq * 3, clock + error, chance.choice([0, 5, 1, 2]), chance.randrange(-5, 400)))
+    return records
+
+
+def facts_of(drinks: Iterable[tuple]) -> list[tuple]:
+    """Well-formed drink records as ``(seq, epoch milliseconds, milk type, calories)``."""
+    facts = []
+    for seq, _, payload, time in drinks:
+        fields = json.loads(payload)
+        milk_type = {0: "no_milk", 5: "coconut_milk"}.get(fields["milk"], "other_milk")
+        facts.append((seq, START_MS + (time - START) // timedelta(milliseconds=1), milk_type, fields["calories"]))
+    return facts
+
+
+def csv_line(**written) -> str:
+    """A valid product line, except that the given fields are written as they are."""
+    fields = dict.fromkeys(PRODUCT.names, 1) | {"product_name": "Latte", "size": "tall"} | written
+    return ",".join(map(str, fields.values()))
+
+
+def write_csv(path: Path, *lines: str) -> str:
+    path.write_text("".join(f"{line}\n" for line in (CSV_HEADER, *lines)), encoding="utf-8")
+    return str(path)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change settings that the test session leaves at their defaults."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
+def repeat_last_batch(checkpoint: str) -> None:
+    """Make every query under a checkpoint look as if it had died after writing its last batch, before noting that."""
+    logs = [log for log in Path(checkpoint).rglob("commits") if (log / "0").exists()]
+    assert logs
+    for log in logs:
+        last = max(int(entry.name) for entry in log.iterdir() if entry.name.isdigit())
+        (log / str(last)).unlink()
+        (log / f".{last}.crc").unlink(missing_ok=True)
+
+
 def arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
 
