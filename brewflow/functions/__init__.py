@@ -1 +1,5 @@
-"""Column expressions: the per-record rules that the operators are built from."""
+"""Expressions: the per-record rules that the operators are built from.
+
+Most take and return ``Column`` objects. The rules that are stamped out for every field of a schema take and return
+Spark SQL text instead, which reaches the JVM in one call rather than in thousands.
+"""

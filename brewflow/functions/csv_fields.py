@@ -1,36 +1,34 @@
-"""Split and convert single CSV lines.
+"""Split and convert single CSV lines, as Spark SQL text.
 
 Spark's CSV reader repairs broken quoting and passes over blank lines without a trace. A load has to report both,
 so lines are read as text and taken apart here.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from brewflow.functions.numbers import parse_double, parse_integer
-from brewflow.schemas import DOUBLE, TEXT
+from brewflow.functions.numbers import parse_double, parse_int
+from brewflow.schemas import DOUBLE, INT, TEXT
 
 # A field is wholly quoted with inner quotes doubled, or holds no quote at all.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _SOUND_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 
-def split_line(line: Column) -> Column:
+def split_line(line: str) -> str:
     """The fields of a line as written, quotes included; null if the quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_SOUND_LINE), quoted_fields)
+    return f"""CASE
+        WHEN NOT contains({line}, '"') THEN split({line}, ',')
+        WHEN {line} RLIKE r'{_SOUND_LINE}' THEN regexp_extract_all({line} || ',', r'({_FIELD}),')
+    END"""
 
 
-def unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unquote(field: str) -> str:
+    return f"""CASE
+        WHEN startswith({field}, '"') THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+        ELSE {field}
+    END"""
 
 
-def convert(text: Column, data_type: DataType) -> Column:
+def convert(text: str, data_type: DataType) -> str:
     """An unquoted field as a value of its type, or null. Only doubles may be padded with spaces."""
-    if data_type == TEXT:
-        return text
-    if data_type == DOUBLE:
-        return parse_double(F.trim(text))
-    return parse_integer(text, data_type)
+    return {TEXT: text, INT: parse_int(text), DOUBLE: parse_double(f"trim({text})")}[data_type]

@@ -1,4 +1,4 @@
-"""Read typed fields from JSON payloads.
+"""Read typed fields from JSON payloads, as Spark SQL text.
 
 A field is *readable* if the whole payload is one JSON object that holds it at top level in one of these forms:
 
@@ -10,8 +10,6 @@ Nearly all payloads are *compact*: exactly the expected fields in order, with no
 recognised by one pattern and sliced, at less than half the cost of parsing. All others go to the JSON parser.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from brewflow.functions.numbers import is_decimal, parse_double
@@ -27,47 +25,48 @@ _COMPACT_VALUES = {
 _END_MARK = "end of payload 5c1e0b7d"
 
 
-def is_compact(payload: Column, layout: StructType) -> Column:
+def is_compact(payload: str, layout: StructType) -> str:
     members = ",".join(f'"{field.name}":{_COMPACT_VALUES[field.dataType]}' for field in layout)
-    return payload.rlike(rf"\A\{{{members}\}}\z")
+    return rf"{payload} RLIKE r'\A\{{{members}\}}\z'"
 
 
-def compact_field(payload: Column, layout: StructType, name: str) -> Column:
+def compact_field(payload: str, layout: StructType, name: str) -> str:
     """Slice a field out of a payload that :func:`is_compact` has accepted."""
     data_type = layout[name].dataType
     if data_type == TEXT:
         opening, closing = f'"{name}":"', '"'
     else:
         opening, closing = f'"{name}":', "}" if name == layout.names[-1] else ","
-    return F.substring_index(F.substring_index(payload, opening, -1), closing, 1).try_cast(data_type)
+    text = f"substring_index(substring_index({payload}, '{opening}', -1), '{closing}', 1)"
+    return f"try_cast({text} AS {data_type.simpleString()})"
 
 
-def parse_document(payload: Column) -> Column:
+def parse_document(payload: str) -> str:
     """Parse a payload for :func:`whole_object`.
 
     The parser stops after the first JSON value and would overlook anything behind it, so the payload is parsed as
     the first element of an array that ends in a mark.
     """
-    marked = F.concat(F.lit("["), payload, F.lit(f',"{_END_MARK}"]'))
-    return F.when(payload.rlike(r"\A\s*+\{"), F.try_parse_json(marked))
+    marked = f"'[' || {payload} || ',\"{_END_MARK}\"]'"
+    return rf"CASE WHEN {payload} RLIKE r'\A\s*+\{{' THEN try_parse_json({marked}) END"
 
 
-def whole_object(document: Column) -> Column:
+def whole_object(document: str) -> str:
     """The payload as a variant if all of it is one well-formed JSON object; otherwise null."""
-    is_whole = F.try_variant_get(document, "$[1]", "string") == _END_MARK
-    return F.when(is_whole, F.try_variant_get(document, "$[0]", "variant"))
+    is_whole = f"try_variant_get({document}, '$[1]', 'string') = '{_END_MARK}'"
+    return f"CASE WHEN {is_whole} THEN try_variant_get({document}, '$[0]') END"
 
 
-def object_field(json_object: Column, field: StructField) -> Column:
+def object_field(json_object: str, field: StructField) -> str:
     """A field of a parsed object, or null if it is missing or unreadable."""
 
-    def as_type(type_name: str) -> Column:
-        return F.try_variant_get(json_object, f"$.{field.name}", type_name)
+    def as_type(type_name: str) -> str:
+        return f"try_variant_get({json_object}, '$.{field.name}', '{type_name}')"
 
     text = as_type("string")
     if field.dataType == TEXT:
-        return F.when(F.schema_of_variant(as_type("variant")) == "STRING", text)
+        return f"CASE WHEN schema_of_variant({as_type('variant')}) = 'STRING' THEN {text} END"
     if field.dataType == DOUBLE:
         return parse_double(text)
-    # Only the cast to long cuts a fraction exactly; the cast to int goes through a double.
-    return F.when(is_decimal(text), as_type("long").try_cast(field.dataType))
+    # Only the cast to bigint cuts a fraction exactly; the cast to int goes through a double.
+    return f"CASE WHEN {is_decimal(text)} THEN try_cast({as_type('bigint')} AS {field.dataType.simpleString()}) END"

@@ -1,41 +1,27 @@
-"""Strict conversions between text and numbers.
+"""Strict conversions from text to numbers, as Spark SQL text.
 
 A plain cast is too forgiving for validation: it takes ``" 4"`` as an int, and ``"5d"`` or ``"NaN"`` as a double.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
-
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def is_decimal(text: Column) -> Column:
+def is_decimal(text: str) -> str:
     """Whether text is a decimal number such as ``5``, ``.5`` or ``5E-2``."""
-    return text.rlike(_DECIMAL)
+    return f"{text} RLIKE r'{_DECIMAL}'"
 
 
-def finite(number: Column) -> Column:
+def finite(number: str) -> str:
     """The number, or null if it is infinite or NaN."""
-    return F.when(F.abs(number.cast("double")) < float("inf"), number)
+    return f"CASE WHEN abs(double({number})) < double('Infinity') THEN {number} END"
 
 
-def parse_integer(text: Column, data_type: DataType) -> Column:
-    """Digits with an optional sign, if they fit the type; otherwise null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+def parse_int(text: str) -> str:
+    """Digits with an optional sign, if they fit 32 bits; otherwise null."""
+    return f"CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS INT) END"
 
 
-def parse_double(text: Column) -> Column:
+def parse_double(text: str) -> str:
     """A finite decimal number; otherwise null."""
-    return F.when(is_decimal(text), finite(text.try_cast("double")))
-
-
-def two_places(number: Column) -> Column:
-    """The nearest hundredth in binary floating point, halves going up. 41 / 40 gives 1.02, not 1.03."""
-    return F.floor(number * 100.0 + 0.5) / 100.0
-
-
-def plain_decimal_text(number: Column) -> Column:
-    """A number of up to two places as ``450.0``, ``199.5`` or ``212.25``, never with an exponent."""
-    return F.regexp_replace(number.cast("decimal(22, 2)").cast("string"), r"0\z", "")
+    return f"CASE WHEN {is_decimal(text)} THEN {finite(f'try_cast({text} AS DOUBLE)')} END"

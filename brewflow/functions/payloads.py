@@ -14,8 +14,8 @@ _OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "
 
 def encode(layout: StructType) -> Column:
     """The row's columns that the layout names, as a JSON object. Non-finite numbers are written as null."""
-    values = [finite(F.col(f.name)).alias(f.name) if f.dataType == DOUBLE else F.col(f.name) for f in layout]
-    return F.to_json(F.struct(*values), _OPTIONS)
+    values = [f"{finite(field.name)} AS {field.name}" if field.dataType == DOUBLE else field.name for field in layout]
+    return F.to_json(F.expr(f"struct({', '.join(values)})"), _OPTIONS)
 
 
 def assemble(**members: Column | str | int) -> Column:
@@ -28,3 +28,13 @@ def assemble(**members: Column | str | int) -> Column:
         text = value.cast("string") if isinstance(value, Column) else F.lit(json.dumps(value, ensure_ascii=False))
         pieces += [F.lit(("," if pieces else "{") + f'"{name}":'), text]
     return F.concat(*pieces, F.lit("}"))
+
+
+def two_places(number: Column) -> Column:
+    """The nearest hundredth in binary floating point, halves going up. 41 / 40 gives 1.02, not 1.03."""
+    return F.floor(number * 100.0 + 0.5) / 100.0
+
+
+def plain_decimal_text(number: Column) -> Column:
+    """A number of up to two places as ``450.0``, ``199.5`` or ``212.25``, never with an exponent."""
+    return F.regexp_replace(number.cast("decimal(22, 2)").cast("string"), r"0\z", "")

@@ -11,9 +11,7 @@ from brewflow.functions.numbers import finite
 
 def complete_rows(products: DataFrame, names: Sequence[str]) -> DataFrame:
     """The rows in which all the named columns are finite numbers."""
-    for name in names:
-        products = products.where(finite(F.col(name)).isNotNull())
-    return products
+    return products.where(" AND ".join(f"{finite(name)} IS NOT NULL" for name in names))
 
 
 def feature_vector(values: Sequence[Column]) -> Column:

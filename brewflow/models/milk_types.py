@@ -24,7 +24,7 @@ _RATIOS = (
 )
 
 # Stands in for a missing value. It lies below all real ones, so a tree can split it off.
-_MISSING = -1.0
+_MISSING = -1
 
 
 def train(products: DataFrame) -> DecisionTreeClassificationModel | None:
@@ -67,6 +67,6 @@ def _is_held_out() -> Column:
 
 
 def _features() -> Column:
-    amounts = [F.col(name) for name in ("whip", "serv_size_m_l", "calories", *NUTRIENTS.names)]
-    ratios = [F.try_divide(numerator, denominator) for numerator, denominator in _RATIOS]
-    return feature_vector([F.coalesce(finite(value), F.lit(_MISSING)) for value in amounts + ratios])
+    amounts = ["whip", "serv_size_m_l", "calories", *NUTRIENTS.names]
+    ratios = [f"try_divide({numerator}, {denominator})" for numerator, denominator in _RATIOS]
+    return feature_vector([F.expr(f"coalesce({finite(value)}, {_MISSING})") for value in amounts + ratios])

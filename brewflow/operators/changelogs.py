@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brewflow.operators.lookups import Lookup
+
 TOPIC_AND_KEY = ("topic", "msg_key")
 PARTITION = ("topic", "msg_partition")
 
@@ -42,7 +44,7 @@ def withdrawing_records(published: DataFrame) -> DataFrame:
 def unread_records(records: DataFrame, positions: DataFrame | None) -> DataFrame:
     """Each record at or past its partition's saved ``next_offset``, once however often it is delivered."""
     if positions is not None:
-        placed = records.join(positions, list(PARTITION), "left")
+        placed = Lookup(positions, PARTITION).join(records)
         records = placed.where(F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset")))
     return records.drop("next_offset").distinct()
 

@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns so that they are computed once per row.
+def with_columns_once(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Add costly SQL expressions as columns so that they are computed once per row.
 
     Catalyst pushes a filter through a projection by copying the projected expressions into it, which would parse a
     payload again for every condition on its fields. It does not push filters through a generator.
     """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+    values = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
+    return rows.selectExpr("*", f"inline(array(struct({values})))")
 
 
 def one_row_each(*alternatives: Mapping[str, Column]) -> Column:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from brewflow.functions.csv_fields import convert, split_line, unquote
 from brewflow.operators.columns import failing_if, with_columns_once
 from brewflow.operators.decoding import OK
+from brewflow.operators.lookups import Lookup
 from brewflow.schemas import PRODUCT, TEXT
-from brewflow.storage import materialize
 
 # The widths of the product table's text columns, in code points.
 TEXT_LIMITS = {"product_name": 255, "size": 50}
@@ -23,39 +23,37 @@ def scan_lines(lines: DataFrame, for_table: bool = False, strict: bool = False)
     ``too_long`` for text that does not fit the table (only checked ``for_table``), and otherwise ``ok``. Bad lines
     keep their ``line_text`` and have no product values. In strict mode a bad line fails the query and is named.
     """
-    fields = F.col("_fields")
-    split = lines.where(F.col("line_no") != 1).withColumn("_fields", split_line(F.col("line_text")))
-    texts = split.withColumns({f"_{name}": unquote(F.get(fields, i)) for i, name in enumerate(PRODUCT.names)})
-    values = {field.name: convert(F.col(f"_{field.name}"), field.dataType) for field in PRODUCT}
-    typed = with_columns_once(texts, {"_malformed": F.get(fields, len(PRODUCT) - 1).isNull(), **values})
+    split = lines.where("line_no <> 1").selectExpr("*", f"{split_line('line_text')} AS _fields")
+    written = {name: f"get(_fields, {place})" for place, name in enumerate(PRODUCT.names)}
+    texts = split.selectExpr("*", *[f"{unquote(field)} AS _{name}" for name, field in written.items()])
+    values = {field.name: convert(f"_{field.name}", field.dataType) for field in PRODUCT}
+    typed = with_columns_once(texts, {"_malformed": f"_fields IS NULL OR size(_fields) < {len(PRODUCT)}", **values})
 
-    faults = [F.when(F.col(field.name).isNull(), field.name) for field in PRODUCT if field.dataType != TEXT]
+    faults = [f"WHEN {field.name} IS NULL THEN '{field.name}'" for field in PRODUCT if field.dataType != TEXT]
     if for_table:
-        faults += [F.when(F.length(name) > limit, name) for name, limit in TEXT_LIMITS.items()]
-    bad_field = F.col("bad_field")
-    judged = typed.withColumn("bad_field", F.when(~F.col("_malformed"), F.coalesce(*faults))).withColumn(
+        faults += [f"WHEN length({name}) > {limit} THEN '{name}'" for name, limit in TEXT_LIMITS.items()]
+    judged = typed.selectExpr("*", f"CASE WHEN _malformed THEN NULL {' '.join(faults)} END AS bad_field").withColumn(
         "status",
         F.when(F.col("_malformed"), "malformed")
-        .when(bad_field.isin(*TEXT_LIMITS), "too_long")
-        .when(bad_field.isNotNull(), "bad_number")
+        .when(F.col("bad_field").isin(*TEXT_LIMITS), "too_long")
+        .when(F.col("bad_field").isNotNull(), "bad_number")
         .otherwise(OK),
     )
 
-    is_ok = F.col("status") == OK
-    scanned = judged.select(
+    scanned = judged.selectExpr(
         "line_id",
         "file_id",
         "line_no",
-        F.when(~is_ok, F.col("line_text")).alias("line_text"),
+        f"if(status = '{OK}', NULL, line_text) AS line_text",
         "status",
         "bad_field",
-        *[F.when(is_ok, F.col(name)).alias(name) for name in PRODUCT.names],
+        *[f"if(status = '{OK}', {name}, NULL) AS {name}" for name in PRODUCT.names],
     )
     if not strict:
         return scanned
     fault = F.concat_ws(" in ", "status", "bad_field")
     message = F.format_string("Invalid line %d of file %s (%s): %s", "line_no", "file_id", fault, "line_text")
-    return failing_if(scanned, ~is_ok, message, ["status", *PRODUCT.names])
+    return failing_if(scanned, F.col("status") != OK, message, ["status", *PRODUCT.names])
 
 
 def good_lines(scanned: DataFrame) -> DataFrame:
@@ -69,13 +67,9 @@ def bad_lines(scanned: DataFrame) -> DataFrame:
 
 
 def lines_of_clean_files(scanned: DataFrame) -> DataFrame:
-    """``line_id`` and the product of every line whose file has no bad line.
-
-    The refused files are stored first, so Spark broadcasts them if they are few and otherwise splits the join's
-    oversized partitions. ``scanned`` is read twice and should be materialized.
-    """
-    refused = materialize(bad_lines(scanned).select("file_id").distinct())
-    return good_lines(scanned.join(refused, "file_id", "left_anti"))
+    """``line_id`` and the product of every line whose file has no bad line. ``scanned`` is read twice."""
+    refused = Lookup(bad_lines(scanned).select("file_id").distinct(), ["file_id"])
+    return good_lines(refused.join(scanned, "left_anti"))
 
 
 def file_verdicts(scanned: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,24 +16,22 @@ ANALYSED_FIELDS = ("milk", "calories")
 
 
 def read_fields(
-    records: DataFrame, layout: StructType, names: Sequence[str] | None = None, payload: Column | None = None
+    records: DataFrame, layout: StructType, names: Sequence[str] | None = None, payload: str = "msg_value"
 ) -> DataFrame:
     """Add the named fields of a layout, all by default, and ``is_object``. Unreadable fields are null."""
-    text, compact, json_object = F.col("_payload"), F.col("_compact"), F.col("_object")
     parsed = (
-        records.withColumn("_payload", F.col("msg_value") if payload is None else payload)
-        .withColumn("_compact", json_fields.is_compact(text, layout))
-        .withColumn("_document", F.when(~compact, json_fields.parse_document(text)))
-        .withColumn("_object", json_fields.whole_object(F.col("_document")))
+        records.selectExpr("*", f"{json_fields.is_compact(payload, layout)} AS _compact")
+        .selectExpr("*", f"if(_compact, NULL, {json_fields.parse_document(payload)}) AS _document")
+        .selectExpr("*", f"{json_fields.whole_object('_document')} AS _object")
     )
-    fields = {
-        name: F.when(compact, json_fields.compact_field(text, layout, name)).otherwise(
-            json_fields.object_field(json_object, layout[name])
-        )
-        for name in (layout.names if names is None else names)
-    }
-    fields["is_object"] = F.when(compact, True).otherwise(json_object.isNotNull())
-    return with_columns_once(parsed, fields).select(*records.columns, *fields)
+
+    def value_of(name: str) -> str:
+        sliced = json_fields.compact_field(payload, layout, name)
+        return f"if(_compact, {sliced}, {json_fields.object_field('_object', layout[name])})"
+
+    fields = {name: value_of(name) for name in (layout.names if names is None else names)}
+    fields["is_object"] = "_compact IS TRUE OR _object IS NOT NULL"
+    return with_columns_once(parsed, fields).drop("_compact", "_document", "_object")
 
 
 def decode_drinks(

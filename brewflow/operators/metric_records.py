@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewflow import topic_names
-from brewflow.functions.numbers import plain_decimal_text, two_places
-from brewflow.functions.payloads import assemble
+from brewflow.functions.payloads import assemble, plain_decimal_text, two_places
 from brewflow.functions.result_keys import product_window_key
 from brewflow.functions.times import millis
 from brewflow.operators.windows import TimeWindows

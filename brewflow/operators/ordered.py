@@ -13,6 +13,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brewflow.session import shuffle_partitions
+
 # Several ranges for each shuffle partition even out the collisions of hash partitioning.
 RANGES_PER_PARTITION = 4
 MAX_RANGES = 50_000
@@ -62,23 +64,24 @@ class Ordering:
     """
 
     column: str
-    cuts: tuple[float, ...]
+    cuts: tuple[int, ...]
     descending: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, column: str, ranges: int | None = None) -> "Ordering":
         """Cut the order at approximate quantiles, in one pass over that column."""
         if ranges is None:
-            ranges = RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            ranges = RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         ranges = min(max(ranges, 2), MAX_RANGES)
-        cuts = rows.approxQuantile(column, [i / ranges for i in range(1, ranges)], 0.25 / ranges)
-        return cls(column, tuple(sorted(set(cuts))) or (0.0,))
+        shares = ", ".join(f"{i / ranges}D" for i in range(1, ranges))
+        (row,) = rows.selectExpr(f"percentile_approx({column}, array({shares}), {4 * ranges}) AS cuts").collect()
+        return cls(column, tuple(sorted(set(row.cuts or [0]))))
 
     def ranged(self, rows: DataFrame) -> DataFrame:
         """Label rows with their range. Scans do this themselves; doing it first lets several share one shuffle."""
         if _RANGE in rows.columns:
             return rows
-        splits = [-math.inf, *self.cuts, math.inf]
+        splits = sorted({-math.inf, *map(float, self.cuts), math.inf})
         bucketed = Bucketizer(splits=splits, inputCol=self.column, outputCol=_RANGE).transform(rows)
         return bucketed.withColumn(_RANGE, F.col(_RANGE).cast("int"))
 
@@ -119,7 +122,7 @@ class Ordering:
         """The rows of each range in ascending order, selected by filters that reach the scan."""
         position, rest, slices = F.col(self.column), rows, []
         for cut in self.cuts:
-            below = position < min(int(cut), 2**63 - 1)
+            below = position < cut
             slices.append(rest.where(below))
             rest = rows.where(~below)
         return [*slices, rest]

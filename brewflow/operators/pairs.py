@@ -16,10 +16,11 @@ from brewflow.functions.drinks import CALORIE_THRESHOLD, is_high_band
 from brewflow.functions.payloads import encode
 from brewflow.functions.times import bucket_number, millis
 from brewflow.operators.decoding import readable_nutrition
+from brewflow.operators.lookups import Lookup
 from brewflow.schemas import JOINED_PAIR, LONG, struct_of
 from brewflow.storage import materialize
 
-HIGH_READINGS_PER_LANE = 500
+LOW_READINGS_PER_LANE = 500
 
 # Published with every pair, to trace it back to its two readings.
 PAIR_ORIGIN = struct_of(high_seq=LONG, low_seq=LONG)
@@ -53,16 +54,16 @@ def keyed_readings(records: DataFrame, rule: PairRule = FIVE_MINUTE_PAIRS, named
 
 
 def stored_pairs(
-    readings: DataFrame, rule: PairRule = FIVE_MINUTE_PAIRS, per_lane: int = HIGH_READINGS_PER_LANE
+    readings: DataFrame, rule: PairRule = FIVE_MINUTE_PAIRS, per_lane: int = LOW_READINGS_PER_LANE
 ) -> DataFrame:
     """All pairs in a batch of readings: ``msg_key`` and the other columns, prefixed ``high_`` and ``low_``.
 
-    Each cell gets as many lanes as its high readings call for, so only crowded cells pay for copies.
+    Each cell gets as many lanes as its low readings call for, so only crowded cells pay for copies.
     """
     high, low = _in_cells(materialize(readings), rule)
-    lanes = high.groupBy("msg_key", "cell").agg(F.ceil(F.count("*") / per_lane).alias("lanes"))
-    crowded = materialize(lanes.where(F.col("lanes") > 1))
-    return _join(*[side.join(crowded, ["msg_key", "cell"], "left") for side in (high, low)], rule)
+    lanes = low.groupBy("msg_key", "cell").agg(F.ceil(F.count("*") / per_lane).alias("lanes"))
+    crowded = Lookup(lanes.where(F.col("lanes") > 1), ["msg_key", "cell"])
+    return _join(crowded.join(high), crowded.join(low), rule)
 
 
 def streamed_pairs(
@@ -99,16 +100,16 @@ def pair_records(pairs: DataFrame, topic: str = topic_names.JOINED_NUTRITION) ->
 
 
 def _in_cells(readings: DataFrame, rule: PairRule) -> tuple[DataFrame, DataFrame]:
-    """High readings in their own cell, and low readings in both cells that their reach touches."""
+    """The high readings, which are rarer, in both cells that their reach touches, and the low ones in their own."""
     time, width = F.unix_millis("ts"), 2 * rule.reach_ms
     touched = F.array(bucket_number(time - rule.reach_ms, width), bucket_number(time + rule.reach_ms, width))
-    high = readings.where(F.col("is_high")).withColumn("cell", bucket_number(time, width))
-    low = readings.where(~F.col("is_high")).withColumn("cell", F.explode(touched))
+    high = readings.where(F.col("is_high")).withColumn("cell", F.explode(touched))
+    low = readings.where(~F.col("is_high")).withColumn("cell", bucket_number(time, width))
     return high, low
 
 
 def _join(high: DataFrame, low: DataFrame, rule: PairRule) -> DataFrame:
-    """A high reading takes one of its cell's ``lanes`` and a low reading takes all, so each pair meets once."""
+    """A low reading takes one of its cell's ``lanes`` and a high reading takes all, so each pair meets once."""
     keys = ["msg_key", "cell", "lane"]
     lanes = F.coalesce("lanes", F.lit(1)).cast("long")
 
@@ -116,8 +117,8 @@ def _join(high: DataFrame, low: DataFrame, rule: PairRule) -> DataFrame:
         own = [name for name in side.columns if name not in (*keys, "lanes", "is_high")]
         return side.select(*keys, *[F.col(name).alias(f"{prefix}_{name}") for name in own])
 
-    high = prefixed(high.withColumn("lane", F.pmod(F.xxhash64("seq"), lanes)), "high")
-    low = prefixed(low.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))), "low")
+    high = prefixed(high.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))), "high")
+    low = prefixed(low.withColumn("lane", F.pmod(F.xxhash64("seq"), lanes)), "low")
     reach = F.lit(rule.reach)
     is_near = F.col("low_ts").between(F.col("high_ts") - reach, F.col("high_ts") + reach)
     return high.join(low, keys).where(is_near).drop("cell", "lane")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from brewflow.functions.drinks import is_high_band
 from brewflow.functions.times import bucket_number
 from brewflow.operators.decoding import read_fields
+from brewflow.operators.lookups import Lookup
 from brewflow.operators.pairs import FIVE_MINUTE_PAIRS, PairRule
 from brewflow.operators.sessions import merge_sessions, merged_measures
 from brewflow.schemas import NUTRITION
@@ -114,8 +115,7 @@ def _with_partners(readings: DataFrame, rule: PairRule) -> DataFrame:
     """Add the times of an ``early_partner`` and a ``late_partner``, both null for a reading without any.
 
     In cells as wide as the reach, four readings of the other band stand for all: the first and the last of the
-    reading's own cell, the last of the cell before and the first of the cell after. They are stored before the join
-    so that Spark can split the partition of a crowded cell.
+    reading's own cell, the last of the cell before and the first of the cell after.
     """
     time, side = F.unix_millis("ts"), F.col("side")
     keys = ["msg_key", "is_high", "cell"]
@@ -129,6 +129,6 @@ def _with_partners(readings: DataFrame, rule: PairRule) -> DataFrame:
         *[F.max(F.when(side == place, F.col(end))).alias(name) for name, (place, end) in candidates.items()]
     )
     partners = [F.when(F.abs(F.col(name) - time) <= rule.reach_ms, F.col(name)) for name in candidates]
-    return in_cells.join(materialize(nearest), keys, "left").select(
+    return Lookup(nearest, keys).join(in_cells).select(
         *readings.columns, F.least(*partners).alias("early_partner"), F.greatest(*partners).alias("late_partner")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewflow.operators.columns import stacked
+from brewflow.operators.lookups import Lookup
 from brewflow.operators.publications import as_published
 from brewflow.schemas import DRINK, NUTRIENTS, SERVING
 
@@ -49,13 +50,13 @@ def reconcile(products: DataFrame, drinks: DataFrame) -> DataFrame:
     )
 
 
-def serving_nutrients(products: DataFrame) -> DataFrame:
-    """One row for each serving as published, with the ``product_id`` and nutrients of its newest row."""
+def serving_nutrients(products: DataFrame) -> Lookup:
+    """For each serving as published, the ``product_id`` and the nutrients of its newest row."""
     servings = as_published(products).dropna(subset=SERVING.names)
     newest = [F.max_by(name, "id").alias(name) for name in NUTRIENTS.names]
-    return servings.groupBy(*SERVING.names).agg(F.max("id").alias("product_id"), *newest)
+    return Lookup(servings.groupBy(*SERVING.names).agg(F.max("id").alias("product_id"), *newest), SERVING.names)
 
 
-def with_nutrients(drinks: DataFrame, nutrients: DataFrame) -> DataFrame:
-    """Look each drink of a batch or a stream up in :func:`serving_nutrients`; without a match the columns are null."""
-    return drinks.join(nutrients, SERVING.names, "left").select("seq", "calories", "product_id", *NUTRIENTS.names)
+def with_nutrients(drinks: DataFrame, nutrients: Lookup) -> DataFrame:
+    """Look each drink up in :func:`serving_nutrients`; without a match the added columns are null."""
+    return nutrients.join(drinks).select("seq", "calories", "product_id", *NUTRIENTS.names)

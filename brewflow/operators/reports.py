@@ -49,9 +49,9 @@ def joined_pair_rows(records: DataFrame) -> DataFrame:
 
 def snapshot_rows(records: DataFrame) -> DataFrame:
     """Add the fields of a producer snapshot. A rate of ``Infinity`` or ``NaN`` reads as null and spoils nothing."""
-    payload = F.regexp_replace("msg_value", _NON_FINITE_RATE, "$1null")
-    decoded = read_fields(records, PRODUCER_SNAPSHOT, payload=payload)
-    return decoded.drop("is_object").withColumnRenamed("timestamp", "reported_at")
+    mended = records.withColumn("_mended", F.regexp_replace("msg_value", _NON_FINITE_RATE, "$1null"))
+    decoded = read_fields(mended, PRODUCER_SNAPSHOT, payload="_mended")
+    return decoded.drop("is_object", "_mended").withColumnRenamed("timestamp", "reported_at")
 
 
 def window_metric_rows(records: DataFrame) -> DataFrame:

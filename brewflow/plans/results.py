@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewflow.functions.times import wall_clock_text
 from brewflow.jobs.validation import tabulate_product_windows
 from brewflow.operators.changelogs import PARTITION
-from brewflow.operators.reports import daily_traffic
+from brewflow.operators.lookups import Lookup
+from brewflow.operators.reports import daily_traffic, with_window_keys
 from brewflow.plans.workspace import Workspace
 from brewflow.schemas import RESULT_RECORD
 from brewflow.sources.dataset import read_table, stream_table
-from brewflow.storage import materialize
 from brewflow.streaming import readers
 
 _TABLE = "result_records"
@@ -65,6 +66,13 @@ def window_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return readers.current_windows_table(spark, work.output).read()
 
 
+def windowed_key_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the per-product window topics with the product and the window's start from its key."""
+    decoded = with_window_keys(read_table(spark, data_dir, _TABLE))
+    window_time = wall_clock_text(F.col("window_start"), "UTC").alias("window_time")
+    return decoded.select("topic", "msg_key", "product_name", "window_start", window_time, "msg_value")
+
+
 def windowed_results_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest calories and count of each product and window side by side."""
     return tabulate_product_windows(read_table(spark, data_dir, _TABLE), Workspace(spark).rejects)
@@ -77,6 +85,6 @@ def topic_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _up_to_middle_offset(records: DataFrame) -> DataFrame:
     offset = F.col("msg_offset")
-    bounds = materialize(records.groupBy(*PARTITION).agg(F.min(offset).alias("first"), F.max(offset).alias("last")))
-    bounded = records.join(bounds, list(PARTITION))
+    bounds = records.groupBy(*PARTITION).agg(F.min(offset).alias("first"), F.max(offset).alias("last"))
+    bounded = Lookup(bounds, PARTITION).join(records)
     return bounded.where(offset - F.col("first") <= F.col("last") - offset).select(*records.columns)

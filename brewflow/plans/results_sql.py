@@ -65,6 +65,12 @@ WHERE topic IN ('producer_metrics_tumbling', 'producer_metrics_hopping', 'produc
 QUALIFY row_number() OVER (PARTITION BY topic, msg_key {_NEWEST_FIRST}) = 1 AND msg_value IS NOT NULL
 """
 
+WINDOWED_KEY_DECODE = f"""
+SELECT topic, msg_key, product_name, window_start,
+    strftime(epoch_ms(window_start), '%Y-%m-%d %H:%M:%S') AS window_time, msg_value
+FROM {_SPLIT_KEYS} WHERE is_windowed
+"""
+
 WINDOWED_RESULTS_TABLE = f"""
 WITH winners AS (
     SELECT topic, product_name, window_start,

@@ -11,7 +11,7 @@ from brewflow.operators.columns import stacked
 from brewflow.operators.decoding import read_fields
 from brewflow.schemas import RECORD
 from brewflow.sources.topics import NO_EXTRA, FolderTopics
-from brewflow.storage import SharedPath, scratch_folder
+from brewflow.storage import CommitFolder, SharedPath, scratch_folder
 from brewflow.streaming.job import StreamingJob
 
 
@@ -28,7 +28,7 @@ class Workspace:
         self.rejects = f"{root}/rejects"
 
     def read_output(self) -> DataFrame:
-        return self._spark.read.parquet(self.output)
+        return CommitFolder(self._spark, self.output).read()
 
     def standing(self, *names: str) -> DataFrame:
         """The current record of each key on the named topics."""

@@ -1,14 +1,16 @@
 """A Spark session with the settings that suit these jobs."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# The jobs also run in any other session; adaptive execution, which is on by default, must stay on for skewed joins.
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# None of these changes a result; the jobs also run in any other session.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -18,3 +20,15 @@ SETTINGS = {
 def build_session(name: str = "brewflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and ``spark.checkpoint.dir`` come from the cluster or ``settings``."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this machine's one Spark process."""
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. A local session that has set none gets one per core."""
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -23,7 +23,8 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the lines of the files that arrive in a folder. Pass each micro-batch to :func:`numbered_lines`."""
-    return _with_origin(spark.readStream.text(folder))
+    # By default a file is passed over if it was last modified a week before the newest, as a copied file may be.
+    return _with_origin(spark.readStream.option("maxFileAge", "36500d").text(folder))
 
 
 def numbered_lines(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """A Parquet table that takes inserts, updates and deletes by rewriting only the days that they touch."""
 
 from collections.abc import Callable, Container, Sequence
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,9 +68,10 @@ class DayTable:
 
     def _current(self, days: Container[int] | None = None) -> dict[int, Commit]:
         """For each day, the commit with its newest copy."""
-        commits = {commit.path: commit for commit in self._folder.commits()}
-        copies = (path.rpartition("/day=") for path in SharedPath(self._spark, f"{self._folder.path}/commit=*/day=*").matches())
-        newest = dict(sorted((int(day), commits[parent]) for parent, _, day in copies if parent in commits))
+        commits = {PurePosixPath(commit.path).name: commit for commit in self._folder.commits()}
+        copies = map(PurePosixPath, SharedPath(self._spark, f"{self._folder.path}/commit=*/day=*").matches())
+        placed = [(int(copy.name.removeprefix("day=")), copy.parent.name) for copy in copies]
+        newest = dict(sorted((day, commits[name]) for day, name in placed if name in commits))
         return {day: commit for day, commit in newest.items() if days is None or day in days}
 
     def _read(self, copies: dict[int, Commit]) -> DataFrame:

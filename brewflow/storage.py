@@ -4,31 +4,39 @@ Nothing here overwrites a file, and the only folders ever removed are those that
 """
 
 import json
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from brewflow.session import is_local
+
+# The scratch folders made so far inside the innermost ``scratch_scope``.
+_scoped_folders: ContextVar[list["SharedPath"] | None] = ContextVar("scoped_folders", default=None)
+
 
 class SharedPath:
     """A path on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark.sparkContext._jvm
-        self._hadoop = self._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path(path)
+        self._path = self._class("org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_local(self) -> bool:
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def is_on_local_disk(self) -> bool:
         return self._fs.getUri().getScheme() == "file"
 
     def matches(self) -> list[str]:
@@ -36,21 +44,21 @@ class SharedPath:
         statuses = self._fs.globStatus(self._path)
         if statuses is None:
             return []
-        paths = self._hadoop.fs.FileUtil.stat2Paths(statuses)
-        return self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n").splitlines()
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return self._class("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n").splitlines()
 
     def make_folder(self) -> None:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"Cannot create {self._path}")
 
     def rename(self, target: str) -> None:
-        if not self._fs.rename(self._path, self._hadoop.fs.Path(target)):
+        if not self._fs.rename(self._path, self._class("org.apache.hadoop.fs.Path")(target)):
             raise OSError(f"Cannot rename {self._path} to {target}")
 
     def read_json(self) -> dict:
         stream = self._fs.open(self._path)
         try:
-            return json.loads(self._hadoop.io.IOUtils.readFullyToByteArray(stream))
+            return json.loads(self._class("org.apache.hadoop.io.IOUtils").readFullyToByteArray(stream))
         finally:
             stream.close()
 
@@ -61,6 +69,9 @@ class SharedPath:
         finally:
             stream.close()
 
+    def _class(self, name: str) -> JavaClass:
+        return getattr(self._jvm, name)
+
     def _remove(self) -> None:
         self._fs.delete(self._path, True)
 
@@ -74,28 +85,43 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*])?", context.master):
+    if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="brewflow-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under the shared root that lasts until the Spark application ends."""
+    """Make a new folder under the shared root that lasts until its scope, or else the Spark application, ends."""
     path = f"{shared_root(spark)}/brewflow-{purpose}-{uuid.uuid4().hex}"
     folder = SharedPath(spark, path)
     folder.make_folder()
-    folder._remove_at_exit()
+    if (scoped := _scoped_folders.get()) is None:
+        folder._remove_at_exit()
+    else:
+        scoped.append(folder)
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table and read them from there.
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that a stream does not pile them up."""
+    made: list[SharedPath] = []
+    outer = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in made:
+            folder._remove()
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute rows once into an empty folder, by default a scratch folder, and read them from there.
 
-    Unlike a cache, the table survives the loss of executors, and its true size decides whether a join
-    broadcasts it.
+    Unlike a cache, the written table survives the loss of executors and needs no release.
     """
-    path = scratch_folder(rows.sparkSession, "rows")
+    path = folder or scratch_folder(rows.sparkSession, "rows")
     rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -111,7 +137,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+    return spark.range(0).select().to(schema).limit(0)
 
 
 def first_settings(spark: SparkSession, path: str, choose: Callable[[], dict]) -> dict:
@@ -143,15 +169,12 @@ class CommitFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._own_labels: set[str] = set()
+        self._own: set[Commit] = set()
 
     def commits(self) -> list[Commit]:
         """All commits, oldest first."""
-        found = []
-        for path in SharedPath(self.spark, f"{self.path}/commit=*").matches():
-            number, label = path.rpartition("/commit=")[2].split("-", 1)
-            found.append(Commit(int(number), label, path))
-        return sorted(found)
+        names = [path.rpartition("/commit=")[2] for path in SharedPath(self.spark, f"{self.path}/commit=*").matches()]
+        return sorted(self._commit_named(name) for name in names)
 
     def find(self, label: str | None) -> Commit | None:
         return next((commit for commit in self.commits() if commit.label == label), None)
@@ -171,12 +194,15 @@ class CommitFolder:
     def commit(self, draft: str, label: str | None = None, number: int | None = None) -> Commit:
         """Make a draft visible, unless its label is taken. Either way, return the commit with that label."""
         label = label or uuid.uuid4().hex
-        if earlier := self.find(label):
+        commits = self.commits()
+        if earlier := next((commit for commit in commits if commit.label == label), None):
             return earlier
-        number = self.next_number() if number is None else number
-        SharedPath(self.spark, draft).rename(f"{self.path}/commit={number:010d}-{label}")
-        self._own_labels.add(label)
-        return self.find(label)
+        if number is None:
+            number = commits[-1].number + 1 if commits else 0
+        commit = self._commit_named(f"{number:010d}-{label}")
+        SharedPath(self.spark, draft).rename(commit.path)
+        self._own.add(commit)
+        return commit
 
     def write(self, rows: DataFrame, label: str | None = None) -> Commit:
         """Commit rows as Parquet."""
@@ -184,9 +210,16 @@ class CommitFolder:
             rows.write.parquet(draft)
             return self.commit(draft, label)
 
+    def read(self) -> DataFrame:
+        """The rows of all commits."""
+        return self.spark.read.parquet(self.path).drop("commit")
+
     def prune(self, keep: Collection[Commit]) -> None:
         """Remove the commits that this object made, apart from those to keep."""
-        for commit in self.commits():
-            if commit.label in self._own_labels and commit not in keep:
-                SharedPath(self.spark, commit.path)._remove()
-                self._own_labels.remove(commit.label)
+        for commit in self._own.difference(keep):
+            SharedPath(self.spark, commit.path)._remove()
+            self._own.remove(commit)
+
+    def _commit_named(self, name: str) -> Commit:
+        number, label = name.split("-", 1)
+        return Commit(int(number), label, f"{self.path}/commit={name}")

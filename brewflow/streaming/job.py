@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from brewflow.functions.times import interval_text
+from brewflow.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from brewflow.sources.topics import Topics
-from brewflow.storage import SharedPath
+from brewflow.storage import SharedPath, scratch_scope
 
 log = logging.getLogger(__name__)
 
 # How often a running job publishes. All changes to a key within one interval become one update.
 PUBLISH_INTERVAL = timedelta(seconds=30)
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Used where the session has no setting of its own. RocksDB lets state outgrow memory, and no job here has output
@@ -47,12 +47,10 @@ class Output:
     state_partitions: int | None = None
 
     def start(self, **trigger) -> StreamingQuery:
-        defaults = {**_DEFAULTS, _PARTITIONS: str(self.spark.sparkContext.defaultParallelism)}
-        if SharedPath(self.spark, self.checkpoint).is_local():
-            defaults |= _LOCAL_DISK_DEFAULTS
+        is_on_local_disk = SharedPath(self.spark, self.checkpoint).is_on_local_disk()
+        defaults = _DEFAULTS | _LOCAL_DISK_DEFAULTS if is_on_local_disk else _DEFAULTS
         settings = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
-        if self.state_partitions:
-            settings[_PARTITIONS] = str(self.state_partitions)
+        settings[SHUFFLE_PARTITIONS] = str(self.state_partitions or shuffle_partitions(self.spark))
         log.info("Starting the query with checkpoint %s", self.checkpoint)
         with _session_settings(self.spark, settings):
             return self.writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
@@ -108,7 +106,8 @@ def for_each_batch(
 
     def labelled(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}-{batch_id}")
+        with scratch_scope():
+            handle(batch, f"{query_id}-{batch_id}")
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(labelled)
     return StreamingJob((Output(rows.sparkSession, writer, checkpoint, state_partitions),))

@@ -6,6 +6,7 @@ depend on where the batches are cut. The state is a handful of rows, whatever th
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass, field
 from datetime import timedelta
 from typing import ClassVar, Protocol
@@ -153,4 +154,5 @@ class _SavedMonitors:
             return monitor.updates(state.save(label, monitor.advance(timed, order, state.latest(before=label))))
 
         with cached(with_stream_time(order.ranged(records), order)) as timed, ThreadPoolExecutor() as threads:
-            return list(threads.map(updates_of, self._states))
+            started = [threads.submit(copy_context().run, updates_of, monitor) for monitor in self._states]
+            return [future.result() for future in started]

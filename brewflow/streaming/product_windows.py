@@ -17,7 +17,7 @@ from brewflow.operators.windows import HOURS, PRODUCT_CALORIE_WINDOWS, PRODUCT_C
 from brewflow.schemas import LONG, SESSION_METRICS, TEXT, combined, struct_of, subset
 from brewflow.sources.day_table import DayTable
 from brewflow.sources.topics import Topics
-from brewflow.storage import cached
+from brewflow.storage import materialize
 from brewflow.streaming.job import StreamingJob, for_each_batch, to_topics
 from brewflow.streaming.retention import remembering
 
@@ -83,11 +83,9 @@ def product_sessions_job(records: DataFrame, path: str, checkpoint: str, gap: ti
     table = product_session_table(records.sparkSession, path)
 
     def merge(batch: DataFrame, label: str) -> None:
-        with cached(batch) as drinks:
-            oldest = drinks.agg(F.min(F.unix_millis("ts"))).first()[0]
-            if oldest is None:
-                return
-            parts = session_parts(drinks, "msg_key", gap)
+        parts = materialize(session_parts(batch, "msg_key", gap))
+        oldest = parts.agg(F.min("session_start")).first()[0]
+        if oldest is not None:
             table.rewrite(
                 range((oldest - millis(gap)) // DAY_MS, 2**31),
                 lambda stored: merge_sessions(stored.unionByName(parts), "msg_key", gap, CALORIE_MEASURES),

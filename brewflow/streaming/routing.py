@@ -14,8 +14,8 @@ from brewflow.operators.products import serving_nutrients, with_nutrients
 from brewflow.operators.routing import branch_by_milk, route_high_calorie, split_calorie_bands
 from brewflow.schemas import RECORD, SERVING, TEXT, combined, struct_of
 from brewflow.sources.topics import Topics
-from brewflow.storage import materialize
-from brewflow.streaming.job import StreamingJob, to_parquet, to_topics
+from brewflow.storage import CommitFolder
+from brewflow.streaming.job import StreamingJob, for_each_batch, to_parquet, to_topics
 
 ARCHIVE = combined(RECORD, struct_of(topic=TEXT, event_date=DateType()))
 
@@ -40,13 +40,14 @@ def calorie_band_job(
 
 
 def nutrient_lookup_job(records: DataFrame, products: DataFrame, output: str, checkpoint: str) -> StreamingJob:
-    """Append drinks to a table together with their nutrients, as the product table has them at the job's start.
+    """Append drinks to a folder together with their nutrients, as the product table has them at the job's start."""
+    nutrients, enriched = serving_nutrients(products), CommitFolder(records.sparkSession, output)
+
+    def enrich(batch: DataFrame, label: str) -> None:
+        enriched.write(with_nutrients(batch, nutrients), label)
 
-    The lookup table is computed once and stored. Spark broadcasts it only while its files are small enough, and
-    otherwise shuffles and splits the partitions of hot servings.
-    """
     drinks = readable_drinks(records, also=SERVING.names)
-    return to_parquet(with_nutrients(drinks, materialize(serving_nutrients(products))), output, checkpoint)
+    return for_each_batch(drinks.select("seq", "calories", *SERVING.names), enrich, checkpoint)
 
 
 def archive_job(streams: Mapping[str, DataFrame], archive: str, checkpoint: str) -> StreamingJob:
