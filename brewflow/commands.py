@@ -74,19 +74,17 @@ def publish_fanout(table: Table, topics: Topics) -> None:
 
 
 @command
-def publish_csv(
-    spark: SparkSession, csv: str, topics: Topics, rejects: str, topic: str = topic_names.CSV_PRODUCTS
-) -> None:
+def publish_csv(spark: SparkSession, csv: str, topics: Topics, topic: str = topic_names.CSV_PRODUCTS) -> None:
     """Publish each valid line of the CSV files as an unkeyed record."""
-    publishing.publish_csv(spark, csv, topics, rejects, topic)
+    publishing.publish_csv(spark, csv, topics, topic)
 
 
 @command
 def watch_csv(
-    spark: SparkSession, csv: str, topics: Topics, rejects: str, checkpoint: str, topic: str = topic_names.CSV_PRODUCTS
+    spark: SparkSession, csv: str, topics: Topics, checkpoint: str, topic: str = topic_names.CSV_PRODUCTS
 ) -> StreamingJob:
     """Publish CSV files as they arrive in a folder."""
-    return csv_arrivals_job(watch_folder(spark, csv), topics, rejects, checkpoint, topic)
+    return csv_arrivals_job(watch_folder(spark, csv), topics, checkpoint, topic)
 
 
 @command

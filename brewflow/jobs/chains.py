@@ -48,9 +48,9 @@ def result_amounts(topics: Topics) -> DataFrame:
     )
 
 
-def route_arriving_csv(lines: DataFrame, topics: Topics, report: str, checkpoint: str) -> None:
+def route_arriving_csv(lines: DataFrame, topics: Topics, checkpoint: str) -> None:
     """Publish the CSV files that have arrived since the last call, and route their high-calorie drinks."""
-    csv_arrivals_job(lines, topics, report, f"{checkpoint}/publish").catch_up()
+    csv_arrivals_job(lines, topics, f"{checkpoint}/publish").catch_up()
     high_calorie_routing_job(topics.stream(topic_names.CSV_PRODUCTS), topics, f"{checkpoint}/route").catch_up()
 
 

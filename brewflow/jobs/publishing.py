@@ -1,20 +1,19 @@
 """Publish the product table and the CSV files to topics."""
 
+from collections import Counter
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from brewflow import topic_names
 from brewflow.functions.times import per_second
-from brewflow.operators.csv_lines import bad_lines, good_lines, scan_lines
 from brewflow.operators.metering import publication_snapshots, snapshot_records
 from brewflow.operators.ordered import Ordering
-from brewflow.operators.publications import drink_items, fanout_items, sent_now, unkeyed_product_records
+from brewflow.operators.publications import drink_items, fanout_items, line_records, sent_now
 from brewflow.sources.csv_files import read_lines
 from brewflow.sources.tables import Table
 from brewflow.sources.topics import Topics
-from brewflow.storage import CommitFolder, cached
 
 
 def publish_table(source: Table, topics: Topics, topic: str = topic_names.PRODUCTS) -> None:
@@ -33,39 +32,24 @@ def publish_fanout(
 
 
 def publish_table_live(source: Table, topics: Topics, topic: str = topic_names.PRODUCTS, instalments: int = 4) -> None:
-    """Publish the table in ranges of ``id``, and the measured throughput after each, while the rest is still to come."""
+    """Publish the table in ranges of ``id``, each followed at once by the throughput measured so far."""
     products = source.read()
     parts = Ordering.of(products, "id", instalments).slices(products)
-    started_at, messages, size = datetime.now(UTC), 0, 0
+    started_at, totals = datetime.now(UTC), Counter()
     for part in parts:
-        with cached(drink_items(part, topic)) as items:
-            records = sent_now(items)
-            topics.append(records)
-            sent_at = datetime.now(UTC)
-            sent = records.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("msg_value")))).first()
-        messages, size = messages + sent[0], size + sent[1]
-        snapshot = products.sparkSession.range(1, numPartitions=1).select(
-            F.lit(messages).cast("long").alias("total_messages"),
-            F.lit(size).cast("long").alias("total_bytes"),
-            F.lit(part is parts[-1]).alias("is_final"),
-        )
-        topics.append(_timed_records(snapshot, started_at, sent_at))
-
-
-def publish_csv(
-    spark: SparkSession, location: str, topics: Topics, report: str, topic: str = topic_names.CSV_PRODUCTS
-) -> None:
-    """Publish the lines of the CSV files at a location; see :func:`publish_lines`."""
-    publish_lines(read_lines(spark, location), topics, report, topic)
-
-
-def publish_lines(
-    lines: DataFrame, topics: Topics, report: str, topic: str = topic_names.CSV_PRODUCTS, label: str | None = None
-) -> None:
-    """Publish each valid line as an unkeyed record of all 15 fields, and add the others to the ``report`` folder."""
-    with cached(scan_lines(lines)) as scanned:
-        CommitFolder(lines.sparkSession, report).write(bad_lines(scanned), label)
-        topics.append(unkeyed_product_records(good_lines(scanned), topic), label)
+        sent = Observation()
+        size = F.zeroifnull(F.sum(F.octet_length("msg_value"))).alias("total_bytes")
+        topics.append(sent_now(drink_items(part, topic)).observe(sent, F.count("*").alias("total_messages"), size))
+        sent_at = datetime.now(UTC)
+        totals.update(sent.get)
+        counters = [F.lit(value).cast("long").alias(name) for name, value in totals.items()]
+        snapshot = products.sparkSession.range(1, numPartitions=1).select(*counters)
+        topics.append(_timed_records(snapshot.withColumn("is_final", F.lit(part is parts[-1])), started_at, sent_at))
+
+
+def publish_csv(spark: SparkSession, location: str, topics: Topics, topic: str = topic_names.CSV_PRODUCTS) -> None:
+    """Publish each valid line of the CSV files as an unkeyed record, and report the others on the reject topic."""
+    topics.append(line_records(read_lines(spark, location), topic))
 
 
 def _publish_metered(items: DataFrame, topics: Topics) -> None:

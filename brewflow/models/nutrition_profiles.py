@@ -37,7 +37,7 @@ class NutritionProfiles:
         profiles on any cluster and from any files.
         """
         rows = complete_rows(products, MEASURES).select("id", *MEASURES)
-        size, *moments = rows.agg(F.count("*"), *[F.array(F.avg(name), F.stddev_pop(name)) for name in MEASURES]).first()
+        size, *moments = rows.agg(F.count("*"), *map(_mean_and_spread, MEASURES)).first()
         if size == 0:
             return None
         scaling = dict(zip(MEASURES, moments))
@@ -79,6 +79,11 @@ def group_into_profiles(products: DataFrame, folder: str) -> DataFrame:
     return profiles.assign(products).select("id", "cluster_id")
 
 
+def _mean_and_spread(name: str) -> Column:
+    """A constant column gets a spread of exactly 0, whatever error the sums pick up."""
+    return F.expr(f"array(avg({name}), if(min({name}) = max({name}), 0D, stddev_pop({name})))")
+
+
 def _standardised(scaling: dict[str, list[float]]) -> list[Column]:
     return [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in scaling.items()]
 

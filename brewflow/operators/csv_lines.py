@@ -3,7 +3,7 @@
 Lines come as ``line_id``, ``file_id``, ``line_no`` and ``line_text``; see :mod:`brewflow.sources.csv_files`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewflow.functions.csv_fields import convert, split_line, unquote
@@ -51,14 +51,13 @@ def scan_lines(lines: DataFrame, for_table: bool = False, strict: bool = False)
     )
     if not strict:
         return scanned
-    fault = F.concat_ws(" in ", "status", "bad_field")
-    message = F.format_string("Invalid line %d of file %s (%s): %s", "line_no", "file_id", fault, "line_text")
+    message = F.format_string("Invalid line %d of file %s (%s): %s", "line_no", "file_id", fault_text(), "line_text")
     return failing_if(scanned, F.col("status") != OK, message, ["status", *PRODUCT.names])
 
 
-def good_lines(scanned: DataFrame) -> DataFrame:
-    """``line_id`` and the product of every valid line, whatever else its file holds."""
-    return scanned.where(F.col("status") == OK).select("line_id", *PRODUCT.names)
+def fault_text() -> Column:
+    """What is wrong with a scanned line, such as ``bad_number in milk``."""
+    return F.concat_ws(" in ", "status", "bad_field")
 
 
 def bad_lines(scanned: DataFrame) -> DataFrame:
@@ -69,7 +68,7 @@ def bad_lines(scanned: DataFrame) -> DataFrame:
 def lines_of_clean_files(scanned: DataFrame) -> DataFrame:
     """``line_id`` and the product of every line whose file has no bad line. ``scanned`` is read twice."""
     refused = Lookup(bad_lines(scanned).select("file_id").distinct(), ["file_id"])
-    return good_lines(refused.join(scanned, "left_anti"))
+    return refused.join(scanned.select("file_id", "line_id", *PRODUCT.names), "left_anti").drop("file_id")
 
 
 def file_verdicts(scanned: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from brewflow.operators.sessions import CALORIE_MEASURES, SESSION_GAP, merged_me
 from brewflow.schemas import SESSION_METRICS, subset
 from brewflow.storage import materialize, no_rows
 
-CHUNK_RECORDS = 100_000
+CHUNK_RECORDS = 25_000
 
 # For a session that was already open, its values as last published.
 PUBLISHED = {"published_start": "session_start", "published_end": "session_end", "published_count": "message_count"}

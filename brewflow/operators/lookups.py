@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brewflow.storage import SharedPath, materialize, scratch_folder
 
 # The largest table that is broadcast, measured as Parquet.
-BROADCAST_BYTES = 16 * 2**20
+BROADCAST_BYTES = 10 * 2**20
 
 
 class Lookup:

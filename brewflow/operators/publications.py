@@ -1,4 +1,4 @@
-"""Turn product rows into the messages that publish them.
+"""Turn product rows and CSV lines into the messages that publish them.
 
 An *item* is what one row of the product table sends: its ``id``, its ``msg_key`` and an array of ``messages``, each a
 ``topic`` and a ``msg_value``.
@@ -13,8 +13,12 @@ from pyspark.sql.types import StructType
 from brewflow import topic_names
 from brewflow.functions.payloads import encode
 from brewflow.functions.times import millis
+from brewflow.operators.csv_lines import fault_text, scan_lines
+from brewflow.operators.decoding import OK
 from brewflow.operators.ordered import Ordering, running_count
-from brewflow.schemas import DRINK, INT, NUTRITION, PRODUCT
+from brewflow.schemas import DRINK, INT, LONG, NUTRITION, PRODUCT, TEXT, struct_of
+
+LINE_FAULT = struct_of(line_no=LONG, reason=TEXT)
 
 
 def as_published(products: DataFrame) -> DataFrame:
@@ -46,13 +50,19 @@ def sent_on_schedule(items: DataFrame, first_at: datetime, every: timedelta) ->
     return numbered.select("seq", "msg_key", time.alias("ts"), F.inline("messages"))
 
 
-def unkeyed_product_records(products: DataFrame, topic: str = topic_names.CSV_PRODUCTS) -> DataFrame:
-    """Records without a key that hold all 15 fields of each product."""
-    return products.select(
-        F.lit(topic).alias("topic"),
-        F.lit(None).cast("string").alias("msg_key"),
-        encode(PRODUCT).alias("msg_value"),
+def line_records(lines: DataFrame, topic: str = topic_names.CSV_PRODUCTS) -> DataFrame:
+    """Each valid CSV line as a record without a key that holds all 15 fields.
+
+    An invalid line goes to the reject topic as it was written, keyed by its file and with the ``LINE_FAULT`` columns.
+    """
+    is_ok = F.col("status") == OK
+    return scan_lines(lines).select(
+        F.when(is_ok, topic).otherwise(topic_names.CSV_REJECTS).alias("topic"),
+        F.when(~is_ok, F.col("file_id").cast("string")).alias("msg_key"),
+        F.when(is_ok, encode(PRODUCT)).otherwise(F.col("line_text")).alias("msg_value"),
         F.current_timestamp().alias("ts"),
+        F.when(~is_ok, F.col("line_no")).alias("line_no"),
+        F.when(~is_ok, fault_text()).alias("reason"),
     )
 
 

@@ -57,7 +57,7 @@ def csv_to_results_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_stream_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-calorie drinks of the arriving CSV lines as routed by milk type, with no table in between."""
     work = Workspace(spark)
-    route_arriving_csv(stream_table(spark, data_dir, "product_csv_lines"), work.topics, work.rejects, work.checkpoint)
+    route_arriving_csv(stream_table(spark, data_dir, "product_csv_lines"), work.topics, work.checkpoint)
     routed = read_fields(work.topics.read(*topic_names.ROUTED_DRINKS), schemas.PRODUCT, schemas.DRINK.names)
     return routed.select("topic", *schemas.DRINK.names)
 

@@ -32,7 +32,7 @@ def table_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unkeyed records that publishing the valid CSV lines appends, with the values that they hold."""
     work = Workspace(spark)
-    publish_csv(spark, table_path(data_dir, "product_csv_lines"), work.topics, work.rejects)
+    publish_csv(spark, table_path(data_dir, "product_csv_lines"), work.topics)
     return read_fields(work.topics.read(topic_names.CSV_PRODUCTS), PRODUCT).select(*_RECORD, *PRODUCT.names)
 
 

@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame
 
 from brewflow import topic_names
-from brewflow.jobs.publishing import publish_lines
+from brewflow.operators.publications import line_records
 from brewflow.sources.csv_files import numbered_lines
 from brewflow.sources.topics import Topics
 from brewflow.streaming.job import StreamingJob, for_each_batch
 
 
 def csv_arrivals_job(
-    lines: DataFrame, topics: Topics, report: str, checkpoint: str, topic: str = topic_names.CSV_PRODUCTS
+    lines: DataFrame, topics: Topics, checkpoint: str, topic: str = topic_names.CSV_PRODUCTS
 ) -> StreamingJob:
-    """Publish the valid lines of each new file and report the invalid ones. A restart reads only new files.
+    """Publish the valid lines of each new file, and report the others on the reject topic.
 
-    ``lines`` comes from :func:`brewflow.sources.csv_files.watch_folder` or from a table of lines.
+    ``lines`` comes from :func:`brewflow.sources.csv_files.watch_folder` or from a table of lines. After a restart
+    only the files that have not been published are read.
     """
 
     def publish(batch: DataFrame, label: str) -> None:
-        publish_lines(numbered_lines(batch), topics, report, topic, label)
+        topics.append(line_records(numbered_lines(batch), topic), label)
 
     return for_each_batch(lines, publish, checkpoint)

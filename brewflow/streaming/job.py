@@ -1,6 +1,7 @@
 """Start and stop the streaming queries of a job together."""
 
 import logging
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ log = logging.getLogger(__name__)
 # How often a running job publishes. All changes to a key within one interval become one update.
 PUBLISH_INTERVAL = timedelta(seconds=30)
 
+_STARTING = threading.Lock()
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Used where the session has no setting of its own. RocksDB lets state outgrow memory, and no job here has output
@@ -47,14 +49,16 @@ class Output:
     state_partitions: int | None = None
 
     def start(self, **trigger) -> StreamingQuery:
-        is_on_local_disk = SharedPath(self.spark, self.checkpoint).is_on_local_disk()
-        defaults = _DEFAULTS | _LOCAL_DISK_DEFAULTS if is_on_local_disk else _DEFAULTS
-        settings = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
-        settings[SHUFFLE_PARTITIONS] = str(self.state_partitions or shuffle_partitions(self.spark))
         log.info("Starting the query with checkpoint %s", self.checkpoint)
-        with _session_settings(self.spark, settings):
+        with _STARTING, _session_settings(self.spark, self._settings()):
             return self.writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
+    def _settings(self) -> dict[str, str]:
+        is_on_local_disk = SharedPath(self.spark, self.checkpoint).is_on_local_disk()
+        defaults = _DEFAULTS | _LOCAL_DISK_DEFAULTS if is_on_local_disk else _DEFAULTS
+        unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+        return unset | {SHUFFLE_PARTITIONS: str(self.state_partitions or shuffle_partitions(self.spark))}
+
 
 @dataclass(frozen=True)
 class StreamingJob:

@@ -6,6 +6,7 @@ depend on where the batches are cut. The state is a handful of rows, whatever th
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from contextvars import copy_context
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -32,9 +33,13 @@ from brewflow.streaming.state import CarriedState
 
 
 class Monitor(Protocol):
-    """One kind of window. Its ``repr`` shows the settings on which its saved state depends."""
+    """One kind of window, which reads each batch ``passes`` times.
+
+    Its ``repr`` shows the settings on which its saved state depends.
+    """
 
     name: ClassVar[str]
+    passes: ClassVar[int]
 
     def advance(self, timed: DataFrame, order: Ordering, saved: DataFrame | None) -> DataFrame:
         """The state after a batch whose records have their ``stream_time``."""
@@ -48,6 +53,7 @@ class MessageCount:
     """Counts messages in tumbling windows."""
 
     name: ClassVar[str] = "tumbling"
+    passes: ClassVar[int] = 1
     windows: TimeWindows = THROUGHPUT_WINDOWS
     producer: str = field(default=PRODUCER_LABEL, repr=False)
 
@@ -63,6 +69,7 @@ class CalorieStats:
     """Sums, counts and averages calories in hopping windows."""
 
     name: ClassVar[str] = "hopping"
+    passes: ClassVar[int] = 1
     windows: TimeWindows = CALORIE_WINDOWS
     producer: str = field(default=PRODUCER_LABEL, repr=False)
 
@@ -78,6 +85,7 @@ class MilkSessions:
     """Tracks each milk type's sessions of activity, with their count and calorie range."""
 
     name: ClassVar[str] = "session"
+    passes: ClassVar[int] = 4
     gap: timedelta = SESSION_GAP
     producer: str = field(default=PRODUCER_LABEL, repr=False)
 
@@ -147,12 +155,14 @@ class _SavedMonitors:
         The records are shuffled into arrival order once, and the monitors then work on them side by side.
         """
         order = Ordering.of(records, "seq")
+        timed = with_stream_time(order.ranged(records), order)
+        is_shared = sum(monitor.passes for monitor in self._states) > 1
 
         @inheritable_thread_target(records.sparkSession)
         def updates_of(monitor: Monitor) -> DataFrame:
             state = self._states[monitor]
             return monitor.updates(state.save(label, monitor.advance(timed, order, state.latest(before=label))))
 
-        with cached(with_stream_time(order.ranged(records), order)) as timed, ThreadPoolExecutor() as threads:
+        with cached(timed) if is_shared else nullcontext(), ThreadPoolExecutor() as threads:
             started = [threads.submit(copy_context().run, updates_of, monitor) for monitor in self._states]
             return [future.result() for future in started]

@@ -25,6 +25,7 @@ LOW_CALORIE_NUTRITION = "low-calorie-nutrition"
 JOINED_NUTRITION = "joined-nutrition-info"
 
 # Unreadable input, set aside with a ``reason``; one topic for each job that rejects records.
+CSV_REJECTS = "csv_rejects"
 ROUTING_REJECTS = "routing_rejects"
 BRANCH_REJECTS = "branch_rejects"
 TOTALS_REJECTS = "totals_rejects"

@@ -14,6 +14,7 @@ from brewflow.jobs.loading import load_csv, preview_load
 from brewflow.jobs.publishing import publish_csv
 from brewflow.operators.csv_lines import scan_lines
 from brewflow.operators.decoding import read_fields
+from brewflow.operators.publications import LINE_FAULT
 from brewflow.schemas import CSV_LINE, PRODUCT
 from brewflow.sources.csv_files import read_lines, watch_folder
 from brewflow.sources.tables import FolderTable
@@ -25,6 +26,11 @@ def scanned(spark, texts, **options):
     return scan_lines(lines, **options).orderBy("line_id")
 
 
+def rejected_lines(work) -> list[tuple]:
+    rejects = work.topics.read(topic_names.CSV_REJECTS, extra=LINE_FAULT).collect()
+    return [(Path(row.msg_key).name, row.line_no, row.msg_value, row.reason) for row in rejects]
+
+
 def test_verdicts_on_single_lines(spark):
     cases = [
         (csv_line(), "ok", None),
@@ -114,19 +120,19 @@ def test_preview_compares_the_last_row_of_each_serving(spark, work, tmp_path):
 
 def test_publishing_leaves_out_only_the_bad_lines(spark, work, tmp_path):
     location = write_csv(tmp_path / "mixed.csv", csv_line(product_name="x" * 300), "", csv_line(product_name='"a,""b"'))
-    publish_csv(spark, location, work.topics, work.rejects)
+    publish_csv(spark, location, work.topics)
     published = read_fields(work.topics.read(topic_names.CSV_PRODUCTS), PRODUCT)
     assert_rows(published.select("msg_key", "product_name"), [(None, "x" * 300), (None, 'a,"b')])
-    assert_rows(spark.read.parquet(work.rejects).select("line_no", "status"), [(3, "malformed")])
+    assert rejected_lines(work) == [("mixed.csv", 3, "", "malformed")]
 
 
 def test_a_watched_folder_is_read_once_across_restarts(spark, work, tmp_path):
     def routed_after_catching_up():
-        route_arriving_csv(watch_folder(spark, str(tmp_path)), work.topics, work.rejects, work.checkpoint)
+        route_arriving_csv(watch_folder(spark, str(tmp_path)), work.topics, work.checkpoint)
         return read_fields(work.topics.read(*topic_names.ROUTED_DRINKS), PRODUCT).select("topic", "calories")
 
     write_csv(tmp_path / "monday.csv", csv_line(milk=0, calories=201), csv_line(calories=200), "short,line")
     assert_rows(routed_after_catching_up(), [("no_milk_drinks", 201)])
     write_csv(tmp_path / "tuesday.csv", csv_line(milk=5, calories=300))
     assert_rows(routed_after_catching_up(), [("no_milk_drinks", 201), ("coconut_milk_drinks", 300)])
-    assert_rows(spark.read.parquet(work.rejects).select("line_no", "line_text"), [(4, "short,line")])
+    assert rejected_lines(work) == [("monday.csv", 4, "short,line", "malformed")]
