@@ -2,7 +2,8 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from brewflow.operators.csv_lines import bad_lines, lines_of_clean_files, scan_lines
 from brewflow.operators.ordered import with_serial_ids
@@ -21,8 +22,10 @@ def load_csv(spark: SparkSession, location: str, target: Table, report: str, str
     added to the ``report`` folder. In strict mode one bad line fails the whole load.
     """
     scanned = materialize(scan_lines(read_lines(spark, location), for_table=True, strict=strict))
-    reported = CommitFolder(spark, report).write(bad_lines(scanned))
-    log.info("The bad lines of any refused files are in %s", reported.path)
+    faults = Observation()
+    reported = CommitFolder(spark, report).write(bad_lines(scanned).observe(faults, F.count("*").alias("lines")))
+    if count := faults.get["lines"]:
+        log.warning("Refused the files that hold the %d bad lines listed in %s", count, reported.path)
     target.replace(with_serial_ids(lines_of_clean_files(scanned), "line_id"))
 
 

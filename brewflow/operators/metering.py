@@ -30,7 +30,7 @@ def publication_snapshots(items: DataFrame, every: int = SNAPSHOT_EVERY) -> Data
         return F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
 
     sizes = F.col("sizes")
-    sized = materialize(items.select("id", F.transform("messages.msg_value", lambda v: F.octet_length(v)).alias("sizes")))
+    sized = materialize(items.select("id", F.transform("messages.msg_value", F.octet_length).alias("sizes")))
     after_item = Ordering.of(sized, "id").scan(
         sized, messages=running_sum(F.size(sizes)), bytes=running_sum(sum_of(sizes))
     )

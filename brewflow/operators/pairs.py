@@ -1,14 +1,16 @@
 """Pair high and low calorie readings of one product that lie close together in time.
 
 Joining on the key alone would compare every reading of a product with every other, in one task. The join key here
-also holds a *cell* of time, so a reading only meets its neighbours, and a *lane*, which splits a crowded cell.
+also holds a *cell* of time, so a reading only meets its neighbours. A crowded cell is further split into a grid: each
+band is dealt into *lanes*, and every lane of one band meets every lane of the other in a task of its own.
 """
 
-from collections.abc import Collection
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewflow import topic_names
@@ -17,14 +19,19 @@ from brewflow.functions.payloads import encode
 from brewflow.functions.times import bucket_number, millis
 from brewflow.operators.decoding import readable_nutrition
 from brewflow.operators.lookups import Lookup
+from brewflow.operators.profiles import hot_keys
 from brewflow.schemas import JOINED_PAIR, LONG, struct_of
 from brewflow.storage import materialize
 
-LOW_READINGS_PER_LANE = 500
+READINGS_PER_LANE = 1_000
+HOT_KEY_SHARE = 0.02
 
 # Published with every pair, to trace it back to its two readings.
 PAIR_ORIGIN = struct_of(high_seq=LONG, low_seq=LONG)
 
+_LANES = ("high_lanes", "low_lanes")
+_PLACE = ("cell", "high_lane", "low_lane")
+
 
 @dataclass(frozen=True)
 class PairRule:
@@ -54,24 +61,41 @@ def keyed_readings(records: DataFrame, rule: PairRule = FIVE_MINUTE_PAIRS, named
 
 
 def stored_pairs(
-    readings: DataFrame, rule: PairRule = FIVE_MINUTE_PAIRS, per_lane: int = LOW_READINGS_PER_LANE
+    readings: DataFrame, rule: PairRule = FIVE_MINUTE_PAIRS, per_lane: int = READINGS_PER_LANE
 ) -> DataFrame:
     """All pairs in a batch of readings: ``msg_key`` and the other columns, prefixed ``high_`` and ``low_``.
 
-    Each cell gets as many lanes as its low readings call for, so only crowded cells pay for copies.
+    Each cell gets as many lanes as its readings call for, so only crowded cells pay for copies.
     """
     high, low = _in_cells(materialize(readings), rule)
-    lanes = low.groupBy("msg_key", "cell").agg(F.ceil(F.count("*") / per_lane).alias("lanes"))
-    crowded = Lookup(lanes.where(F.col("lanes") > 1), ["msg_key", "cell"])
+    lanes = high.unionByName(low).groupBy("msg_key", "cell").agg(
+        F.ceil(F.count_if(F.col("is_high")) / per_lane).alias("high_lanes"),
+        F.ceil(F.count_if(~F.col("is_high")) / per_lane).alias("low_lanes"),
+    )
+    crowded = Lookup(lanes.where(F.greatest(*_LANES) > 1), ["msg_key", "cell"])
     return _join(crowded.join(high), crowded.join(low), rule)
 
 
-def streamed_pairs(
-    readings: DataFrame, rule: PairRule = FIVE_MINUTE_PAIRS, hot_keys: Collection[str] = (), hot_lanes: int = 1
-) -> DataFrame:
-    """The same pairs from a stream. Its cells cannot be counted ahead, so the lanes go to known hot keys."""
-    lanes = F.when(F.col("msg_key").isin(list(hot_keys)), hot_lanes)
-    return _join(*[side.withColumn("lanes", lanes) for side in _in_cells(readings, rule)], rule)
+def streamed_pairs(readings: DataFrame, rule: PairRule, grids: Mapping[str, Sequence[int]]) -> DataFrame:
+    """The same pairs from a stream. Its cells cannot be counted ahead, so lanes come from :func:`hot_key_grids`."""
+    by_key = [F.when(F.col("msg_key") == key, F.lit(list(lanes))) for key, lanes in grids.items()]
+    grid = F.coalesce(*by_key, F.lit([1, 1]))
+    lanes = {name: grid[place] for place, name in enumerate(_LANES)}
+    return _join(*[side.withColumns(lanes) for side in _in_cells(readings, rule)], rule)
+
+
+def hot_key_grids(records: DataFrame, rule: PairRule, tasks: int) -> dict[str, list[int]]:
+    """The high and low lanes that spread each dominant key of the records over about ``tasks`` tasks.
+
+    Lanes in proportion to the bands need the fewest copies. At most ``1 / HOT_KEY_SHARE`` keys qualify.
+    """
+    keys = [row.msg_key for row in hot_keys(records, HOT_KEY_SHARE).collect()]
+    readings = keyed_readings(records.where(F.col("msg_key").isin(keys)), rule)
+    grids = {}
+    for key, highs, total in readings.groupBy("msg_key").agg(F.count_if("is_high"), F.count("*")).collect():
+        high_lanes = min(max(math.isqrt(tasks * highs // max(total - highs, 1)), 1), tasks)
+        grids[key] = [high_lanes, tasks // high_lanes]
+    return grids
 
 
 def pair_table(pairs: DataFrame) -> DataFrame:
@@ -109,16 +133,23 @@ def _in_cells(readings: DataFrame, rule: PairRule) -> tuple[DataFrame, DataFrame
 
 
 def _join(high: DataFrame, low: DataFrame, rule: PairRule) -> DataFrame:
-    """A low reading takes one of its cell's ``lanes`` and a high reading takes all, so each pair meets once."""
-    keys = ["msg_key", "cell", "lane"]
-    lanes = F.coalesce("lanes", F.lit(1)).cast("long")
-
-    def prefixed(side: DataFrame, prefix: str) -> DataFrame:
-        own = [name for name in side.columns if name not in (*keys, "lanes", "is_high")]
-        return side.select(*keys, *[F.col(name).alias(f"{prefix}_{name}") for name in own])
-
-    high = prefixed(high.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))), "high")
-    low = prefixed(low.withColumn("lane", F.pmod(F.xxhash64("seq"), lanes)), "low")
     reach = F.lit(rule.reach)
     is_near = F.col("low_ts").between(F.col("high_ts") - reach, F.col("high_ts") + reach)
-    return high.join(low, keys).where(is_near).drop("cell", "lane")
+    joined = _on_grid(high, "high", "low").join(_on_grid(low, "low", "high"), ["msg_key", *_PLACE])
+    return joined.where(is_near).drop(*_PLACE)
+
+
+def _on_grid(readings: DataFrame, band: str, other: str) -> DataFrame:
+    """Put each reading in one lane of its own band and in every lane of the other, so that each pair meets once."""
+
+    def lanes(name: str) -> Column:
+        return F.greatest(f"{name}_lanes", F.lit(1)).cast("long")
+
+    own = [name for name in readings.columns if name not in ("msg_key", "cell", "is_high", *_LANES)]
+    return readings.select(
+        "msg_key",
+        "cell",
+        F.pmod(F.xxhash64("seq"), lanes(band)).alias(f"{band}_lane"),
+        F.explode(F.sequence(F.lit(0), lanes(other) - 1)).alias(f"{other}_lane"),
+        *[F.col(name).alias(f"{band}_{name}") for name in own],
+    )

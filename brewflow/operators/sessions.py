@@ -23,7 +23,8 @@ CALORIE_MEASURES: Measures = {"message_count": F.sum, "min_calories": F.min, "ma
 
 def merged_measures(measures: Measures) -> list[Column]:
     """The aggregates that merge parts of a session into one: its bounds and the given measures."""
-    return [merge(name).alias(name) for name, merge in {"session_start": F.min, "session_end": F.max, **measures}.items()]
+    merges = {"session_start": F.min, "session_end": F.max, **measures}
+    return [merge(name).alias(name) for name, merge in merges.items()]
 
 
 def single_drink_sessions(drinks: DataFrame, *keep: str) -> DataFrame:
@@ -72,4 +73,5 @@ def _merge_sorted(parts: DataFrame, group: Sequence[str], gap_ms: int, measures:
     by_start = Window.partitionBy(*group).orderBy("session_start")
     reached = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1)) + gap_ms
     number = F.count_if(F.col("session_start") > reached).over(by_start.rowsBetween(Window.unboundedPreceding, 0))
-    return parts.withColumn("_number", number).groupBy(*group, "_number").agg(*merged_measures(measures)).drop("_number")
+    sessions = parts.withColumn("_number", number).groupBy(*group, "_number")
+    return sessions.agg(*merged_measures(measures)).drop("_number")

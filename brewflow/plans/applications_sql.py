@@ -23,5 +23,6 @@ WITH sent AS (
 )
 SELECT msg_key, h.calories AS high_calorie_value, l.calories AS low_calorie_value,
     TIMESTAMPTZ '2024-01-01 00:00:00+00' + to_milliseconds(greatest(h.ms, l.ms)) AS ts
-FROM sent AS h JOIN sent AS l USING (msg_key) WHERE h.calories >= 200 AND l.calories < 200 AND abs(h.ms - l.ms) <= 300000
+FROM sent AS h JOIN sent AS l USING (msg_key)
+WHERE h.calories >= 200 AND l.calories < 200 AND abs(h.ms - l.ms) <= 300000
 """

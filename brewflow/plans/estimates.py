@@ -25,7 +25,7 @@ def distinct_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calorie_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily median and upper percentiles of calories per milk type, to judge the threshold by."""
+    """The daily median and upper percentiles of calories per milk type, to assess the threshold by."""
     return daily_calorie_percentiles(readable_drinks(read_table(spark, data_dir, "drink_records")))
 
 

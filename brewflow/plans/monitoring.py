@@ -1,7 +1,6 @@
 """The windows that monitor the drink topic, live and rebuilt from its history."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from brewflow import schemas, topic_names
 from brewflow.jobs.repairs import backfill_sessions, backfill_windows

@@ -3,7 +3,7 @@
 from pyspark.sql.types import StructType
 
 from brewflow.plans.shared_sql import DRINK_COLUMNS, DRINKS, PUBLISHED_DRINKS, SCANNED_LINES
-from brewflow.schemas import DRINK, NUTRITION, PRODUCT
+from brewflow.schemas import DOUBLE, DRINK, NUTRITION, PRODUCT
 
 
 def _value(layout: StructType) -> str:
@@ -15,6 +15,8 @@ def _value_and_fields(layout: StructType) -> str:
     return f"{_value(layout)} AS msg_value, {', '.join(layout.names)}"
 
 
+_FINITE_ONLY = ", ".join(f"if(isfinite({f.name}), {f.name}, NULL) AS {f.name}" for f in PRODUCT if f.dataType == DOUBLE)
+
 DRINK_PROJECTION = f"SELECT id, {DRINK_COLUMNS} FROM {PUBLISHED_DRINKS}"
 
 TABLE_TOPIC_PUBLISH = f"""
@@ -29,7 +31,8 @@ FROM {SCANNED_LINES} WHERE status = 'ok'
 DRINK_NUTRITION_FANOUT = f"""
 SELECT 'drinks-info' AS topic, product_name AS msg_key, {_value_and_fields(DRINK)} FROM coffee_products
 UNION ALL BY NAME
-SELECT 'nutrition-info' AS topic, product_name AS msg_key, {_value_and_fields(NUTRITION)} FROM coffee_products
+SELECT 'nutrition-info' AS topic, product_name AS msg_key, {_value_and_fields(NUTRITION)}
+FROM (SELECT * REPLACE ({_FINITE_ONLY}) FROM coffee_products)
 """
 
 PUBLISH_RUNNING_TOTALS = f"""

@@ -35,7 +35,7 @@ def decoded(table: str, layout: StructType) -> str:
     return rf"""(
     SELECT *, {fields}
     FROM (
-        SELECT *, CASE WHEN json_valid(msg_value) AND regexp_matches(msg_value, '^\s*[{{]') THEN msg_value END AS payload
+        SELECT *, if(json_valid(msg_value) AND regexp_matches(msg_value, '^\s*[{{]'), msg_value, NULL) AS payload
         FROM {table}
     )
 )"""
@@ -43,7 +43,9 @@ def decoded(table: str, layout: StructType) -> str:
 
 def _csv_field(position: int, field: StructField) -> str:
     text = f"fields[{position}]"
-    return text if field.dataType == TEXT else _from_text(f"trim({text}, ' ')" if field.dataType == DOUBLE else text, field)
+    if field.dataType == TEXT:
+        return text
+    return _from_text(f"trim({text}, ' ')" if field.dataType == DOUBLE else text, field)
 
 
 _CSV_VALUES = ", ".join(f"{_csv_field(i, field)} AS {field.name}" for i, field in enumerate(PRODUCT, start=1))

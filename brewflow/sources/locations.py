@@ -1,6 +1,7 @@
 """Open tables and topics from the text that names them on a command line or in a scheduler."""
 
 import os
+from urllib.parse import parse_qsl
 
 from pyspark.sql import SparkSession
 
@@ -25,7 +26,9 @@ def open_table(spark: SparkSession, location: str) -> Table:
 
 
 def open_topics(spark: SparkSession, location: str) -> Topics:
-    """``broker://HOST:PORT`` is a message broker, and anything else a folder."""
-    if location.startswith("broker://"):
-        return BrokerTopics(spark, location.removeprefix("broker://"))
-    return FolderTopics(spark, location)
+    """``broker://HOST:PORT`` is a message broker, and anything else a folder. Options follow as ``?NAME=VALUE&...``."""
+    place, _, query = location.partition("?")
+    options = dict(parse_qsl(query))
+    if place.startswith("broker://"):
+        return BrokerTopics(spark, place.removeprefix("broker://"), options)
+    return FolderTopics(spark, place, options)

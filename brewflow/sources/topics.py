@@ -40,10 +40,12 @@ class FolderTopics:
     """Topics as Parquet files under one folder, for batch chains, replays and clusters without a broker.
 
     An append reaches all its topics at once, and a repeated label is ignored, so delivery is exactly once. Each topic
-    has one partition and takes one writer at a time.
+    has one partition and takes one writer at a time. ``options`` go to Spark's file stream, where
+    ``maxBytesPerTrigger`` cuts a large backlog into several micro-batches.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
+        self._options = options or {}
         self._spark = spark
         self._folder = CommitFolder(spark, path)
 
@@ -68,7 +70,7 @@ class FolderTopics:
 
     def stream(self, *names: str, extra: StructType = NO_EXTRA) -> DataFrame:
         SharedPath(self._spark, self._folder.path).make_folder()
-        return self._load(self._spark.readStream, names, extra)
+        return self._load(self._spark.readStream.options(**self._options), names, extra)
 
     def appends(self, *names: str) -> int:
         """How often records have been appended to these topics, counted per topic."""

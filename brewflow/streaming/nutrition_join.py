@@ -4,8 +4,15 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from brewflow.operators.pairs import FIVE_MINUTE_PAIRS, PairRule, keyed_readings, pair_records, streamed_pairs
-from brewflow.operators.profiles import hot_keys
+from brewflow.operators.pairs import (
+    FIVE_MINUTE_PAIRS,
+    PairRule,
+    hot_key_grids,
+    keyed_readings,
+    pair_records,
+    streamed_pairs,
+)
+from brewflow.session import shuffle_partitions
 from brewflow.sources.topics import Topics
 from brewflow.storage import first_settings
 from brewflow.streaming.job import StreamingJob, to_topics
@@ -15,8 +22,8 @@ from brewflow.streaming.routing import calorie_band_job
 # How long, in event time, a reading waits for partners that arrive late.
 PARTNER_WAIT = timedelta(hours=24)
 
-HOT_KEY_SHARE = 0.02
-HOT_KEY_LANES = 8
+# The most tasks for one cell of a hot key. Its waiting readings are copied about the square root of this many times.
+HOT_KEY_TASKS = 256
 
 
 def pairs_job(
@@ -26,24 +33,23 @@ def pairs_job(
     rule: PairRule = FIVE_MINUTE_PAIRS,
     wait: timedelta | None = PARTNER_WAIT,
     history: DataFrame | None = None,
-    lanes: int = HOT_KEY_LANES,
 ) -> StreamingJob:
     """Append each pair to the joined topic as soon as its second reading has arrived.
 
     With ``wait=None`` readings wait for ever. Keys that dominate ``history``, a batch of the topic's records, are
-    spread over ``lanes`` tasks. The waiting readings are filed by lane, so the hot keys and the lanes of the first
-    start are kept for as long as the checkpoint.
+    spread over many tasks. Waiting readings are filed by lane, so the layout of the first start is kept for as long as
+    the checkpoint.
     """
 
     def first_layout() -> dict:
-        hot = [] if history is None else [row.msg_key for row in hot_keys(history, HOT_KEY_SHARE).collect()]
-        return {"rule": repr(rule), "hot_keys": hot, "lanes": lanes}
+        tasks = min(shuffle_partitions(records.sparkSession), HOT_KEY_TASKS)
+        return {"rule": repr(rule), "grids": {} if history is None else hot_key_grids(history, rule, tasks)}
 
     layout = first_settings(records.sparkSession, f"{checkpoint}/layout.json", first_layout)
     if layout["rule"] != repr(rule):
         raise ValueError(f"The state in {checkpoint} belongs to another rule: {layout['rule']}")
     readings = remembering(keyed_readings(records, rule, named=True), wait)
-    pairs = streamed_pairs(readings, rule, layout["hot_keys"], layout["lanes"])
+    pairs = streamed_pairs(readings, rule, layout["grids"])
     return to_topics(pair_records(pairs), topics, checkpoint)
 
 
@@ -54,8 +60,7 @@ def nutrition_join_job(
     rule: PairRule = FIVE_MINUTE_PAIRS,
     wait: timedelta | None = PARTNER_WAIT,
     history: DataFrame | None = None,
-    lanes: int = HOT_KEY_LANES,
 ) -> StreamingJob:
     """Both band topics and the joined topic as one job; see :func:`pairs_job` for the settings."""
-    pairs = pairs_job(records, topics, f"{checkpoint}/pairs", rule, wait, history, lanes)
+    pairs = pairs_job(records, topics, f"{checkpoint}/pairs", rule, wait, history)
     return pairs + calorie_band_job(records, topics, f"{checkpoint}/bands", rule.threshold)

@@ -13,7 +13,13 @@ from brewflow.operators.decoding import product_calories, readable_drinks
 from brewflow.operators.metric_records import product_window_records
 from brewflow.operators.profiles import product_variety
 from brewflow.operators.sessions import CALORIE_MEASURES, SESSION_GAP, merge_sessions, session_parts
-from brewflow.operators.windows import HOURS, PRODUCT_CALORIE_WINDOWS, PRODUCT_COUNT_WINDOWS, TimeWindows, message_counts
+from brewflow.operators.windows import (
+    HOURS,
+    PRODUCT_CALORIE_WINDOWS,
+    PRODUCT_COUNT_WINDOWS,
+    TimeWindows,
+    message_counts,
+)
 from brewflow.schemas import LONG, SESSION_METRICS, TEXT, combined, struct_of, subset
 from brewflow.sources.day_table import DayTable
 from brewflow.sources.topics import Topics
@@ -56,7 +62,11 @@ def product_counts_job(
 
 
 def product_variety_job(
-    records: DataFrame, topics: Topics, checkpoint: str, windows: TimeWindows = HOURS, retention: timedelta | None = None
+    records: DataFrame,
+    topics: Topics,
+    checkpoint: str,
+    windows: TimeWindows = HOURS,
+    retention: timedelta | None = None,
 ) -> StreamingJob:
     """Publish the estimated number of different products as JSON under ``{milk type}@{start}``."""
     variety = product_variety(remembering(readable_drinks(records), retention), windows)

@@ -22,7 +22,7 @@ class CarriedState:
         return self._spark.read.parquet(earlier[-1].path) if earlier else None
 
     def save(self, label: str, state: DataFrame) -> DataFrame:
-        """Save the state after the labelled batch and read it back. If the batch is repeated, its first state stands."""
+        """Save the state after the labelled batch and read it back. A repeated batch keeps its first state."""
         saved = self._folder.write(state, label)
         self._folder.prune(keep=self._folder.commits()[-2:])
         return self._spark.read.schema(state.schema).parquet(saved.path)

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import json
+import math
 import random
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -105,12 +106,18 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType = RECOR
 
 
 def bag(rows: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
-    """Rows as a multiset, with doubles cut to twelve significant digits."""
+    """Rows as a multiset, with doubles cut to twelve significant digits and NaN equal to itself."""
+
+    def comparable(value):
+        if not isinstance(value, float):
+            return value
+        return "NaN" if math.isnan(value) else float(f"{value:.12g}")
+
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
     if isinstance(rows, pa.Table):
         rows = zip(*[column.to_pylist() for column in rows.columns])
-    return Counter(tuple(float(f"{v:.12g}") if isinstance(v, float) else v for v in row) for row in rows)
+    return Counter(tuple(map(comparable, row)) for row in rows)
 
 
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | pa.Table | Iterable[tuple]) -> None:

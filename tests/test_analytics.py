@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from brewflow import topic_names
 from brewflow.operators.windows import TimeWindows
-from brewflow.plans import applications, monitoring, shared_sql
-from brewflow.schemas import TEXT, struct_of
+from brewflow.plans import applications, monitoring
+from brewflow.plans.shared_sql import DRINKS
+from brewflow.schemas import TEXT, TUMBLING_METRICS, struct_of
 from brewflow.streaming.analytics import drink_analytics_job, reset_aggregates
 from brewflow.streaming.monitors import MilkSessions, drink_monitor_job, throughput_job
 from brewflow.streaming.product_windows import product_calories_job, product_counts_job
@@ -57,7 +58,7 @@ def standing_amounts(work, *names: str) -> list[tuple]:
 @pytest.fixture(scope="module")
 def sample_facts(data_root):
     def facts(size: str) -> list[tuple]:
-        table = run_sql(f"SELECT seq, ms, milk_type, calories FROM {shared_sql.DRINKS}", f"{data_root}/{size}")
+        table = run_sql(f"SELECT seq, ms, milk_type, calories FROM {DRINKS}", f"{data_root}/{size}")
         return [tuple(row.values()) for row in table.to_pylist()]
 
     return facts
@@ -70,7 +71,7 @@ def test_sessions_of_the_sample_topic(spark, data_root, sample_facts):
 
 
 def test_application_on_the_sample_topic(spark, data_root, sample_facts):
-    routed = f"SELECT milk_type || '_drinks', msg_key, count(*) FROM {shared_sql.DRINKS} WHERE calories > 200 GROUP BY ALL"
+    routed = f"SELECT milk_type || '_drinks', msg_key, count(*) FROM {DRINKS} WHERE calories > 200 GROUP BY ALL"
     expected = [tuple(row.values()) for row in run_sql(routed, f"{data_root}/sf0.01").to_pylist()]
     outputs = applications.drink_analytics_app(spark, f"{data_root}/sf0.01")
     assert_rows(outputs, expected + expected_aggregates(sample_facts("sf0.01")))
@@ -152,9 +153,9 @@ def test_window_settings_apply_and_are_bound_to_the_checkpoint(spark, work):
     windows = TimeWindows(timedelta(seconds=10), grace=timedelta(seconds=3))
     work.deliver(frame(spark, [(seq, None, None, at(ms)) for seq, ms in enumerate([12_999, 9_000, 13_000, 9_000])]))
     throughput_job(work.inbox(), work.topics, work.checkpoint, windows, "till-7").catch_up()
-    values = [json.loads(row.msg_value) for row in work.standing(topic_names.TUMBLING_METRICS).collect()]
-    fields = [(v["window_end"] - START_MS, v["message_count"], v["window_duration_ms"], v["producer_id"]) for v in values]
-    assert_rows(fields, [(10_000, 1, 10_000, "till-7"), (20_000, 2, 10_000, "till-7")])
+    fields = ("window_end", "message_count", "window_duration_ms", "producer_id")
+    published = work.standing_fields(topic_names.TUMBLING_METRICS, TUMBLING_METRICS, *fields)
+    assert_rows(published, [(START_MS + 10_000, 1, 10_000, "till-7"), (START_MS + 20_000, 2, 10_000, "till-7")])
     with pytest.raises(ValueError, match="other windows"):
         throughput_job(work.inbox(), work.topics, work.checkpoint)
 

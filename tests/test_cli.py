@@ -21,7 +21,8 @@ def brewflow(spark):
 @pytest.fixture
 def table(brewflow, tmp_path):
     lines = [csv_line(milk=0, calories=250), csv_line(milk=0, calories=5), csv_line(product_name="Tea", calories=200)]
-    brewflow("load-csv", csv=write_csv(tmp_path / "menu.csv", *lines), table=tmp_path / "table", rejects=tmp_path / "bad")
+    menu = write_csv(tmp_path / "menu.csv", *lines)
+    brewflow("load-csv", csv=menu, table=tmp_path / "table", rejects=tmp_path / "bad")
     return tmp_path / "table"
 
 

@@ -52,8 +52,8 @@ def test_small_distinct_counts_are_exact(spark, data_root):
 
 def test_a_large_distinct_count_is_close_and_ignores_repeats(spark):
     def estimate(records: int, partitions: int) -> int:
-        key = (F.col("id") % 50_000).cast("string").alias("msg_key")
-        drinks = spark.range(0, records, 1, partitions).select(key, F.lit(at(0)).alias("ts"), F.lit("x").alias("milk_type"))
+        columns = {"msg_key": (F.col("id") % 50_000).cast("string"), "ts": F.lit(at(0)), "milk_type": F.lit("no_milk")}
+        drinks = spark.range(0, records, 1, partitions).withColumns(columns)
         return product_variety(drinks).first().distinct_products
 
     assert 47_500 < estimate(50_000, 1) == estimate(170_000, 7) < 52_500

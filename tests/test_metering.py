@@ -25,7 +25,7 @@ def product_table(spark, work, count: int) -> FolderTable:
 
 def test_counters_carry_on_and_each_run_closes_once(spark, work):
     runs = FolderTable(spark, work.output)
-    messages = [(i, run, "coffee_products", None, "Caffè", at(1_000 * i)) for i, run in enumerate([1] * 20 + [9] * 10, 1)]
+    messages = [(i, run, "any", None, "Caffè", at(1_000 * i)) for i, run in enumerate([1] * 20 + [9] * 10, 1)]
 
     def meter():
         meter_and_close(work.inbox(SENT_MESSAGE), runs, work.topics, work.checkpoint)
@@ -95,6 +95,6 @@ def test_the_audit_accepts_only_the_very_next_message_of_the_run(spark):
         (1, nutrition, "a", 5, None),
         (1, drink, "a", 5, "missing"),
     ]
-    messages = [(i, run, topic, key, f'{{"calories":{value}}}', at(0)) for i, (run, topic, key, value, _) in enumerate(sent)]
+    messages = [(i, *message[:3], f'{{"calories":{message[3]}}}', at(0)) for i, message in enumerate(sent)]
     audit = fanout_audit(frame(spark, messages, SENT_MESSAGE)).select("send_id", "status")
     assert_rows(audit, [(i, message[-1]) for i, message in enumerate(sent) if message[-1]])

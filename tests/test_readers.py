@@ -82,7 +82,7 @@ def test_one_archived_topic_can_be_replayed_into_a_job(spark, work):
 
 
 def test_the_lookup_takes_the_newest_serving_and_resumes(spark, work):
-    servings = [(1, "Latte", "tall", 0, 0, 1, 1, 1.5), (2, "Latte", "tall", None, None, 1, 1, None), (3, None, "tall", 0, 0)]
+    servings = [(1, "Latte", "tall", 0, 0, 1, 1, 1.5), (2, "Latte", "tall", None, None), (3, None, "tall", 0, 0)]
     products = frame(spark, servings, PRODUCT_TABLE)
     for part in ([drink(1, 0, milk=0)], [drink(2, 0, milk=0, name="latte"), drink(3, 0, milk=0, name=None)]):
         work.deliver(frame(spark, part))

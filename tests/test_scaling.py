@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from brewflow.operators import lookups
 from brewflow.operators.lookups import Lookup
 from brewflow.operators.ordered import Ordering, running_count
-from brewflow.operators.pairs import stored_pairs
+from brewflow.operators.pairs import FIVE_MINUTE_PAIRS, hot_key_grids, stored_pairs
 from brewflow.plans import ingest, late_records, monitoring, nutrition, producers, product_windows, records, totals
 from brewflow.storage import shared_root
 from brewflow.streaming.monitors import MilkSessions, drink_monitor_job
@@ -56,17 +56,24 @@ def test_a_scan_spreads_one_key_with_uneven_positions(spark, by):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_the_pairs_of_one_key_at_one_instant_are_spread(spark):
-    readings = spark.range(1_000).selectExpr("'hot' AS msg_key", "id < 50 AS is_high", "id AS seq", "1 AS calories")
-    pairs = stored_pairs(readings.withColumn("ts", F.lit(at(0))), per_lane=10)
-    assert pairs.count() == 50 * 950
+@pytest.mark.parametrize("highs", [1, 200, 399])
+def test_the_pairs_of_one_key_at_one_instant_are_spread(spark, highs):
+    readings = spark.range(400).selectExpr("'hot' AS msg_key", f"id < {highs} AS is_high", "id AS seq", "1 AS calories")
+    pairs = stored_pairs(readings.withColumn("ts", F.lit(at(0))), per_lane=5)
+    assert pairs.count() == highs * (400 - highs)
     assert largest_share(pairs) < 0.3
 
 
+def test_a_hot_key_gets_lanes_in_proportion_to_its_bands(spark):
+    bands = {"even": [300, 100] * 40, "high": [300] * 80, "low": [100] * 79 + [300], "rare": [300]}
+    history = frame(spark, [reading(0, 0, calories, key) for key, values in bands.items() for calories in values])
+    assert hot_key_grids(history, FIVE_MINUTE_PAIRS, tasks=16) == {"even": [4, 4], "high": [16, 1], "low": [1, 16]}
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["left", "left_anti"])
 def test_a_table_too_large_to_broadcast_is_joined_under_a_salt(spark, monkeypatch, plan_of, how):
-    rows = spark.range(0, ROWS, 1, 48).selectExpr("id", "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 2 THEN id END AS key")
+    rows = spark.range(0, ROWS, 1, 48).selectExpr("id", "array(0, 1, id, NULL)[int(id % 4)] AS key")
     table = spark.range(0, 100, 2).selectExpr("id AS key", "-id AS value")
     assert "BroadcastHashJoin" in plan_of(Lookup(table, ["key"]).join(rows, how))
 

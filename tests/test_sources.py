@@ -15,6 +15,7 @@ from brewflow.sources.locations import open_table, open_topics
 from brewflow.sources.tables import FolderTable
 from brewflow.sources.topics import BrokerTopics, from_broker_rows, to_broker_rows
 from brewflow.storage import CommitFolder, scratch_folder, shared_root
+from brewflow.streaming.job import for_each_batch
 from tests.helpers import assert_rows, at, frame, settings
 
 OUTGOING = struct_of(topic=TEXT, msg_key=TEXT, msg_value=TEXT, high_seq=LONG)
@@ -29,7 +30,11 @@ def outgoing(spark, *records):
 def table(request, spark, work):
     """The JDBC table is kept by the Derby library that ships with Spark, inside the test's own process."""
     name = f"products_{uuid.uuid4().hex}"
-    locations = {"folder": work.output, "catalog": f"catalog:{name}", "jdbc": f"jdbc:derby:memory:tests;create=true#{name}"}
+    locations = {
+        "folder": work.output,
+        "catalog": f"catalog:{name}",
+        "jdbc": f"jdbc:derby:memory:tests;create=true#{name}",
+    }
     filled = open_table(spark, locations[request.param])
     filled.replace(frame(spark, PRODUCTS, PRODUCT_TABLE))
     return filled
@@ -81,6 +86,14 @@ def test_an_append_with_a_repeated_label_is_ignored(spark, work):
     assert_rows(work.topics.read("a").select("msg_value"), [("1",), ("2",)])
 
 
+def test_a_backlog_can_be_read_in_several_batches(spark, work):
+    topics, sizes = open_topics(spark, f"{work.output}?maxFilesPerTrigger=1"), []
+    topics.append(outgoing(spark, *[("a", key, None) for key in "uvwxyz"]).repartitionByRange(3, "msg_key"))
+    for_each_batch(topics.stream("a"), lambda batch, _: sizes.append(batch.count()), work.checkpoint).catch_up()
+    assert len(sizes) > 1
+    assert sum(sizes) == 6
+
+
 def test_topic_names_cannot_reach_into_other_folders(work):
     with pytest.raises(ValueError, match="topic names"):
         work.topics.read("../*")

@@ -52,7 +52,8 @@ def test_hopping_records_spell_plain_decimals(spark, calories, count, total, ave
 
 def test_silences_lie_between_windows_with_records(spark):
     records = frame(spark, [drink(seq, ms) for seq, ms in enumerate([200_000, 0, 29_999, 30_000, 90_000])])
-    assert_rows(silences(records), [(START_MS + 60_000, START_MS + 90_000, 1), (START_MS + 120_000, START_MS + 180_000, 2)])
+    expected = [(START_MS + 60_000, START_MS + 90_000, 1), (START_MS + 120_000, START_MS + 180_000, 2)]
+    assert_rows(silences(records), expected)
 
 
 def test_leaders_break_ties_by_code_point(spark):
