@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from brewflow import topic_names
 from brewflow.functions.times import per_second
 from brewflow.operators.metering import publication_snapshots, snapshot_records
-from brewflow.operators.ordered import Ordering
+from brewflow.operators.ordered import slices
 from brewflow.operators.publications import drink_items, fanout_items, line_records, sent_now
 from brewflow.sources.csv_files import read_lines
 from brewflow.sources.tables import Table
@@ -34,7 +34,7 @@ def publish_fanout(
 def publish_table_live(source: Table, topics: Topics, topic: str = topic_names.PRODUCTS, instalments: int = 4) -> None:
     """Publish the table in ranges of ``id``, each followed at once by the throughput measured so far."""
     products = source.read()
-    parts = Ordering.of(products, "id", instalments).slices(products)
+    parts = slices(products, "id", instalments)
     started_at, totals = datetime.now(UTC), Counter()
     for part in parts:
         sent = Observation()

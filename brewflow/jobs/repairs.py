@@ -16,7 +16,7 @@ from brewflow.operators.windows import CALORIE_WINDOWS, THROUGHPUT_WINDOWS, Time
 from brewflow.schemas import TUMBLING_METRICS, subset
 from brewflow.sources.day_table import DayTable
 from brewflow.sources.topics import Topics
-from brewflow.storage import cached, materialize
+from brewflow.storage import materialize
 
 
 def backfill_windows(
@@ -47,8 +47,7 @@ def window_count_table(spark: SparkSession, path: str) -> DayTable:
 
 def write_live_counts(records: DataFrame, table: DayTable, windows: TimeWindows = THROUGHPUT_WINDOWS) -> None:
     """Fill a :func:`window_count_table` with the counts that the live monitor publishes for these records."""
-    with cached(live_counts(records, windows)) as counts:
-        table.merge(counts, ["window_start"])
+    table.merge(materialize(live_counts(records, windows)), ["window_start"])
 
 
 def merge_late_records(records: DataFrame, table: DayTable, windows: TimeWindows = THROUGHPUT_WINDOWS) -> DataFrame:

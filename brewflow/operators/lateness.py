@@ -3,15 +3,22 @@
 *Stream time* is the largest ``ts`` among the records that have arrived so far, in ``seq`` order. A window accepts a
 record only while its end plus the grace period lies after the stream time. A Spark watermark cannot express this:
 it moves only between micro-batches, so its verdicts depend on where the batches are cut.
+
+Only results that show each record's stream time need the records in order. For aggregates it is enough to know each
+window's *closing position*, the first ``seq`` whose time reaches its end plus grace. That takes a scan over windows,
+and the records themselves are neither shuffled nor sorted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brewflow.functions.times import bucket_start, millis
 from brewflow.operators.columns import one_row_each, stacked
-from brewflow.operators.ordered import Ordering, running_max
+from brewflow.operators.lookups import Lookup
+from brewflow.operators.ordered import Ordering, running_max, running_min
 from brewflow.operators.windows import CALORIE_WINDOWS, THROUGHPUT_WINDOWS, TimeWindows, message_counts
 
 GRACE_SECONDS = (0, 5, 30, 300, 3_600, 86_400)
@@ -23,6 +30,13 @@ def with_stream_time(records: DataFrame, order: Ordering | None = None) -> DataF
     return order.scan(records, stream_time=running_max(F.unix_millis("ts")))
 
 
+def lateness(records: DataFrame) -> DataFrame:
+    """``lateness_ms``, the distance behind stream time, of each record that arrived out of order."""
+    timed = with_stream_time(records.select("seq", "ts"))
+    behind = timed.select("seq", (F.col("stream_time") - F.unix_millis("ts")).alias("lateness_ms"))
+    return behind.where(F.col("lateness_ms") > 0)
+
+
 def window_verdicts(
     records: DataFrame, tumbling: TimeWindows = THROUGHPUT_WINDOWS, hopping: TimeWindows = CALORIE_WINDOWS
 ) -> DataFrame:
@@ -40,10 +54,36 @@ def window_verdicts(
     )
 
 
+def advance_windows(
+    records: DataFrame, windows: TimeWindows, sums: Sequence[str] = (), saved: DataFrame | None = None
+) -> DataFrame:
+    """Count the next records into their windows, going on from ``saved``: this function's result for those before.
+
+    The result has one row for each window that was still open or has accepted a record: ``message_count``,
+    ``total_{name}`` for each column in ``sums``, the time of its ``latest_ms`` record, and ``is_changed``. The record
+    that sets the stream time is always accepted, so the result also holds the stream time: its largest ``latest_ms``.
+    """
+    assigned = _with_closing_positions(records, windows, {"closed_by": windows.grace})
+    parts = assigned.where(~_is_too_late("closed_by")).select(
+        "window_start",
+        F.lit(1).cast("long").alias("message_count"),
+        *[F.col(name).cast("long").alias(f"total_{name}") for name in sums],
+        F.unix_millis("ts").alias("latest_ms"),
+        F.lit(True).alias("is_changed"),
+    )
+    if saved is not None:
+        time_before = F.coalesce(saved.agg(F.max("latest_ms")).scalar(), "window_start")
+        parts = parts.unionByName(saved.withColumn("is_changed", F.lit(False))).where(windows.is_open_at(time_before))
+    return parts.groupBy("window_start").agg(
+        *[F.sum(name).alias(name) for name in ("message_count", *[f"total_{name}" for name in sums])],
+        F.max("latest_ms").alias("latest_ms"),
+        F.bool_or("is_changed").alias("is_changed"),
+    )
+
+
 def live_counts(records: DataFrame, windows: TimeWindows = THROUGHPUT_WINDOWS) -> DataFrame:
     """The ``message_count`` of each window as a live monitor reports it: without the late records."""
-    counted = advance_windows(with_stream_time(records.select("seq", "ts")), windows)
-    return counted.select("window_start", "message_count")
+    return advance_windows(records.select("seq", "ts"), windows).select("window_start", "message_count")
 
 
 def count_corrections(records: DataFrame, published: DataFrame, windows: TimeWindows = THROUGHPUT_WINDOWS) -> DataFrame:
@@ -61,15 +101,15 @@ def count_corrections(records: DataFrame, published: DataFrame, windows: TimeWin
 def grace_sweep(
     records: DataFrame, windows: TimeWindows = THROUGHPUT_WINDOWS, grace_seconds: Sequence[int] = GRACE_SECONDS
 ) -> DataFrame:
-    """What tumbling windows would lose under each grace period, from one replay of the records."""
-    assigned = windows.assign(with_stream_time(records.select("seq", "ts")))
-    overdue_ms = F.col("stream_time") - F.col("window_start") - windows.length_ms
+    """What tumbling windows would lose under each grace period. All periods share the passes over the records."""
+    graces = {f"closed_by_{grace}": timedelta(seconds=grace) for grace in grace_seconds}
+    assigned = _with_closing_positions(records.select("seq", "ts"), windows, graces)
     per_window = assigned.groupBy("window_start").agg(
         F.count("*").alias("records"),
-        *[F.count_if(overdue_ms >= grace * 1000).alias(f"dropped_{grace}") for grace in grace_seconds],
+        *[F.count_if(_is_too_late(f"closed_by_{grace}")).alias(f"dropped_{grace}") for grace in grace_seconds],
     )
 
-    def losses(grace: int) -> dict:
+    def losses(grace: int) -> dict[str, Column]:
         dropped = F.col(f"dropped_{grace}")
         return {
             "grace_seconds": F.lit(grace),
@@ -82,36 +122,26 @@ def grace_sweep(
     return per_window.select(one_row_each(*map(losses, grace_seconds)))
 
 
-def lateness(records: DataFrame) -> DataFrame:
-    """``lateness_ms``, the distance behind stream time, of each record that arrived out of order."""
-    timed = with_stream_time(records.select("seq", "ts"))
-    behind = timed.select("seq", (F.col("stream_time") - F.unix_millis("ts")).alias("lateness_ms"))
-    return behind.where(F.col("lateness_ms") > 0)
+def _is_too_late(closing_position: str) -> Column:
+    return F.coalesce(F.col("seq") > F.col(closing_position), F.lit(False))
 
 
-def advance_windows(
-    timed: DataFrame, windows: TimeWindows, sums: Sequence[str] = (), saved: DataFrame | None = None
-) -> DataFrame:
-    """Count the next records into their windows, going on from ``saved``: this function's result for those before.
+def _with_closing_positions(records: DataFrame, windows: TimeWindows, graces: Mapping[str, timedelta]) -> DataFrame:
+    """One row for each record and window, with the window's closing position under each named grace period.
 
-    ``timed`` comes from :func:`with_stream_time`. The result has one row for each window that was still open or has
-    accepted a record: ``message_count``, ``total_{name}`` for each column in ``sums``, the time of its ``latest_ms``
-    record, and ``is_changed``. The record that sets the stream time is always accepted, so the result also holds the
-    stream time: its largest ``latest_ms``.
+    The position is null for a window that no record closes. ``records`` is read twice.
     """
-    time_before = F.lit(None if saved is None else saved.agg(F.max("latest_ms")).first()[0])
-    assigned = windows.assign(timed)
-    parts = assigned.where(windows.is_open_at(F.greatest("stream_time", time_before))).select(
-        "window_start",
-        F.lit(1).cast("long").alias("message_count"),
-        *[F.col(name).cast("long").alias(f"total_{name}") for name in sums],
-        F.unix_millis("ts").alias("latest_ms"),
-        F.lit(True).alias("is_changed"),
-    )
-    if saved is not None:
-        parts = parts.unionByName(saved.where(windows.is_open_at(time_before)).withColumn("is_changed", F.lit(False)))
-    return parts.groupBy("window_start").agg(
-        *[F.sum(name).alias(name) for name in ("message_count", *[f"total_{name}" for name in sums])],
-        F.max("latest_ms").alias("latest_ms"),
-        F.bool_or("is_changed").alias("is_changed"),
+    time, step, start = F.unix_millis("ts"), windows.advance_ms, F.col("window_start")
+
+    # A record closes one latest window, and with it all earlier ones.
+    ended = time - windows.length_ms
+    closes = [bucket_start(ended - millis(grace), step).alias(name) for name, grace in graces.items()]
+    slots = records.groupBy(bucket_start(time, step).alias("newest"), *closes).agg(F.min("seq").alias("first_seq"))
+
+    holding = [F.col("newest") - age for age in range(0, windows.length_ms, step)]
+    per_window = slots.withColumn("window_start", F.explode(F.array(*holding, *graces))).groupBy(start)
+    closed_last = per_window.agg(
+        *[F.min(F.when(F.col(name) == start, F.col("first_seq"))).alias(name) for name in graces]
     )
+    closed = windows.order().reversed().scan(closed_last, **{name: running_min(F.col(name)) for name in graces})
+    return Lookup(closed, ["window_start"]).join(windows.assign(records))

@@ -12,15 +12,16 @@ What remains are the records that *reach back* before the opening record. Each i
 of the session's start at that moment, and may move the start further. Those are folded in order, in bounded chunks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from brewflow.functions.drinks import MILK_TYPES
 from brewflow.functions.times import bucket_number, millis
 from brewflow.operators.columns import stacked
-from brewflow.operators.ordered import Ordering, max_before, running_count, running_max
+from brewflow.operators.ordered import Ordering, running_count, running_max
 from brewflow.operators.sessions import CALORIE_MEASURES, SESSION_GAP, merged_measures, single_drink_sessions
 from brewflow.schemas import SESSION_METRICS, subset
 from brewflow.storage import materialize, no_rows
@@ -36,23 +37,19 @@ _CHUNK = [*_SESSION, "chunk"]
 
 
 def advance_sessions(
-    timed: DataFrame,
-    order: Ordering,
-    gap: timedelta = SESSION_GAP,
-    saved: DataFrame | None = None,
-    chunk_records: int = CHUNK_RECORDS,
+    drinks: DataFrame, gap: timedelta = SESSION_GAP, saved: DataFrame | None = None, chunk_records: int = CHUNK_RECORDS
 ) -> DataFrame:
     """Take the next drinks into sessions, going on from ``saved``: this function's result for those before.
 
-    ``timed`` holds the drinks with their ``stream_time``. The result has one row for each session that was still open
-    or has been opened since: ``milk_type``, its bounds, count and calorie range, and the ``PUBLISHED`` columns, which
-    are null for a new session.
+    The result has one row for each session that was still open or has been opened since: ``milk_type``, its bounds,
+    count and calorie range, and the ``PUBLISHED`` columns, which are null for a new session.
     """
-    gap_ms = millis(gap)
-    carried = _still_open(saved or no_rows(timed.sparkSession, _SAVED), gap_ms)
+    gap_ms, order = millis(gap), Ordering.of(drinks, "seq")
+    carried = _still_open(no_rows(drinks.sparkSession, _SAVED) if saved is None else saved, gap_ms)
+    pieces = materialize(_candidate_pieces(drinks, order, gap_ms, carried.collect()))
+    members = order.scan(pieces, ["milk_type"], few_groups=True, opened_at=running_max(F.col("opened_at")))
 
     # The sure members of a session collapse into one row without a seq; those that reach back stay apart.
-    members = _with_session(timed, order, gap_ms, [] if saved is None else carried.collect())
     undecided_seq = F.when(F.col("session_start") < F.col("opened_at"), F.col("seq")).alias("seq")
     parts = materialize(members.groupBy(*_SESSION, undecided_seq).agg(*merged_measures(CALORIE_MEASURES)))
 
@@ -69,23 +66,42 @@ def _still_open(saved: DataFrame, gap_ms: int) -> DataFrame:
     return saved.where(F.col("session_end") >= stream_time - gap_ms).withColumns(copies)
 
 
-def _with_session(timed: DataFrame, order: Ordering, gap_ms: int, open_sessions: Sequence[Row]) -> DataFrame:
-    """Drop the drinks that no session can take, and name the session of the others by ``opened_at``."""
+def _candidate_pieces(drinks: DataFrame, order: Ordering, gap_ms: int, open_sessions: Sequence[Row]) -> DataFrame:
+    """The one pass over all drinks in arrival order, which drops those that no session can take.
 
-    def of_open_session(bound: str) -> Column:
-        by_type = [F.when(F.col("milk_type") == session.milk_type, session[bound]) for session in open_sessions]
-        return F.coalesce(*by_type, F.lit(None))
-
-    time = F.unix_millis("ts")
-    time_before = F.lit(max((session.session_end for session in open_sessions), default=None))
-    horizon = F.greatest("stream_time", time_before) - gap_ms
-    finds_open_session = F.coalesce(F.greatest("type_time", of_open_session("session_end")) >= horizon, F.lit(False))
-
-    typed = order.scan(timed, ["milk_type"], few_groups=True, type_time=max_before(time))
-    candidates = typed.where(finds_open_session | (time >= horizon))
-    opening = F.when(finds_open_session, of_open_session("session_start")).otherwise(time)
-    named = order.scan(candidates, ["milk_type"], few_groups=True, opened_at=running_max(opening))
-    return single_drink_sessions(named, "seq", *_SESSION)
+    A drink that is older than an earlier one of its type stays a piece of its own. The others are condensed into one
+    piece per session and range. A piece has ``opened_at`` if it is known to open a session or continue a saved one.
+    """
+    time, seq = F.unix_millis("ts"), F.col("seq")
+    saved_start = {session.milk_type: F.lit(session.session_start) for session in open_sessions}
+    saved_end = {session.milk_type: session.session_end for session in open_sessions}
+
+    times_before = {kind: running_max(_of_own_type({kind: time})).before_own_row() for kind in MILK_TYPES}
+    latest = {kind: F.greatest(kind, F.lit(saved_end.get(kind))) for kind in MILK_TYPES}
+    horizon = F.greatest(time, *latest.values()) - gap_ms
+    judged = order.scan(order.ranged(drinks), **times_before).withColumns(
+        {
+            "is_recent": time >= horizon,
+            "finds_none_open": F.coalesce(_of_own_type(latest) < horizon, F.lit(True)),
+            "is_in_order": F.coalesce(_of_own_type(latest) <= time, F.lit(True)),
+        }
+    )
+
+    opens, is_in_order, so_far = F.col("finds_none_open"), F.col("is_in_order"), order.within_range(["milk_type"])
+    first_of_piece = F.coalesce(F.max(F.when(opens, seq)).over(so_far), F.min(F.when(is_in_order, seq)).over(so_far))
+    candidates = judged.where(F.col("is_recent") | ~opens).withColumns(
+        {
+            "seq": F.when(is_in_order, first_of_piece).otherwise(seq),
+            "opened_at": F.when(opens, time).otherwise(_of_own_type(saved_start)),
+        }
+    )
+    pieces = single_drink_sessions(candidates, "seq", *_SESSION).groupBy("milk_type", "seq")
+    return pieces.agg(*merged_measures({**CALORIE_MEASURES, "opened_at": F.max}))
+
+
+def _of_own_type(values: Mapping[str, Column]) -> Column:
+    """The value for the row's milk type; null if there is none."""
+    return F.coalesce(*[F.when(F.col("milk_type") == kind, value) for kind, value in values.items()], F.lit(None))
 
 
 def _accept_reaching(records: DataFrame, order: Ordering, gap_ms: int, chunk_records: int) -> DataFrame:

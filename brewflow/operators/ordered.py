@@ -1,18 +1,20 @@
 """Running values along a total order, without sending a table or a key through one task.
 
 ``Window.orderBy`` alone sorts everything in one task, and ``partitionBy(key)`` does the same to a hot key. Here the
-order is cut into ranges of about equal size. Each range is scanned by itself and then combined with a *carry*: the
+order is cut into ranges of bounded size. Each range is scanned by itself and then combined with a *carry*: the
 aggregate of all earlier ranges, found by a scan over one summary row per range.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from brewflow.functions.times import bucket_number
 from brewflow.session import shuffle_partitions
 
 # Several ranges for each shuffle partition even out the collisions of hash partitioning.
@@ -34,6 +36,10 @@ class Running:
     combine: Callable[[Column, Column], Column]
     includes_own_row: bool = True
 
+    def before_own_row(self) -> "Running":
+        """The same value over the earlier rows only."""
+        return replace(self, includes_own_row=False)
+
 
 def running_sum(value: Column) -> Running:
     """The sum up to and including each row; nulls count as 0."""
@@ -46,50 +52,59 @@ def running_count() -> Running:
 
 
 def running_max(value: Column) -> Running:
-    """The largest value up to and including each row."""
     return Running(value, F.max, F.greatest)
 
 
-def max_before(value: Column) -> Running:
-    """The largest value among the earlier rows; null for the first row."""
-    return replace(running_max(value), includes_own_row=False)
+def running_min(value: Column) -> Running:
+    return Running(value, F.min, F.least)
 
 
 @dataclass(frozen=True)
 class Ordering:
     """The order of a unique integer column, cut into ranges.
 
-    The cuts are constants, so a task that is run again sees the same ranges. They only decide how evenly the work is
-    spread, never the result.
+    A row's range follows from its position alone, so a task that is run again sees the same ranges. They only decide
+    how evenly the work is spread, never the result.
     """
 
     column: str
-    cuts: tuple[int, ...]
+    add_range: Callable[[DataFrame], DataFrame]
+    has_few_ranges: bool
     descending: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, column: str, ranges: int | None = None) -> "Ordering":
-        """Cut the order at approximate quantiles, in one pass over that column."""
-        if ranges is None:
-            ranges = RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        ranges = min(max(ranges, 2), MAX_RANGES)
-        shares = ", ".join(f"{i / ranges}D" for i in range(1, ranges))
-        (row,) = rows.selectExpr(f"percentile_approx({column}, array({shares}), {4 * ranges}) AS cuts").collect()
-        return cls(column, tuple(sorted(set(row.cuts or [0]))))
+        """At most ``MAX_RANGES`` ranges of about equal size, for positions with gaps of any length."""
+        cuts = _quantile_cuts(rows, column, ranges or RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+        splits = sorted({-math.inf, *map(float, cuts), math.inf})
+        bucketizer = Bucketizer(splits=splits, inputCol=column, outputCol=_RANGE)
+
+        def add_range(unranged: DataFrame) -> DataFrame:
+            return bucketizer.transform(unranged).withColumn(_RANGE, F.col(_RANGE).cast("int"))
+
+        return cls(column, add_range, has_few_ranges=True)
+
+    @classmethod
+    def in_steps(cls, column: str, width: int) -> "Ordering":
+        """Ranges of a fixed width, for positions on a known grid. This needs no pass over the rows."""
+        return cls(column, lambda rows: rows.withColumn(_RANGE, bucket_number(F.col(column), width)), False)
+
+    def reversed(self) -> "Ordering":
+        return replace(self, descending=not self.descending)
 
     def ranged(self, rows: DataFrame) -> DataFrame:
-        """Label rows with their range. Scans do this themselves; doing it first lets several share one shuffle."""
-        if _RANGE in rows.columns:
-            return rows
-        splits = sorted({-math.inf, *map(float, self.cuts), math.inf})
-        bucketed = Bucketizer(splits=splits, inputCol=self.column, outputCol=_RANGE).transform(rows)
-        return bucketed.withColumn(_RANGE, F.col(_RANGE).cast("int"))
+        """Label rows with their range. A scan keeps labels that it finds, and otherwise uses its own."""
+        return rows if _RANGE in rows.columns else self.add_range(rows)
+
+    def within_range(self, by: Sequence[str] = ()) -> WindowSpec:
+        """The order inside each range of labelled rows. After a scan, windows over it need no further shuffle."""
+        return Window.partitionBy(*by, _RANGE).orderBy(self._directed(self.column))
 
     def scan(self, rows: DataFrame, by: Sequence[str] = (), few_groups: bool = False, **values: Running) -> DataFrame:
         """Add running values, over all rows or separately for each group of the non-null columns ``by``.
 
-        The carries of one group are at most ``MAX_RANGES`` rows. They are broadcast if there is one group, or if
-        ``few_groups`` states that ``by`` has a small fixed set of values. ``rows`` is read twice.
+        There is one carry per group and range. They are broadcast only if both numbers are bounded; ``few_groups``
+        states that ``by`` has a small fixed set of values. ``rows`` is read twice.
         """
         ranged = self.ranged(rows)
         summaries = ranged.groupBy(*by, _RANGE).agg(*[v.aggregate(v.value).alias(name) for name, v in values.items()])
@@ -97,11 +112,10 @@ class Ordering:
         carries = summaries.select(
             *by, _RANGE, *[v.aggregate(F.col(name)).over(earlier).alias(f"_carry_{name}") for name, v in values.items()]
         )
-        if few_groups or not by:
+        if self.has_few_ranges and (few_groups or not by):
             carries = F.broadcast(carries)
 
-        in_range = Window.partitionBy(*by, _RANGE).orderBy(self._directed(self.column))
-        results = []
+        in_range, results = self.within_range(by), []
         for name, v in values.items():
             so_far = in_range.rowsBetween(Window.unboundedPreceding, 0 if v.includes_own_row else -1)
             results.append(v.combine(F.col(f"_carry_{name}"), v.aggregate(v.value).over(so_far)).alias(name))
@@ -110,22 +124,12 @@ class Ordering:
 
     def with_previous(self, rows: DataFrame, name: str, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
         """Add a struct with the position and the given columns of the previous row; null for the first."""
-        row = F.struct(self.column, *columns)
-        nearest = Running(row, F.min, F.least, includes_own_row=False) if self.descending else max_before(row)
-        return self.scan(rows, by, **{name: nearest})
+        nearest = running_min if self.descending else running_max
+        return self.scan(rows, by, **{name: nearest(F.struct(self.column, *columns)).before_own_row()})
 
     def with_next(self, rows: DataFrame, name: str, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
         """Add a struct with the position and the given columns of the next row; null for the last."""
-        return replace(self, descending=not self.descending).with_previous(rows, name, columns, by)
-
-    def slices(self, rows: DataFrame) -> list[DataFrame]:
-        """The rows of each range in ascending order, selected by filters that reach the scan."""
-        position, rest, slices = F.col(self.column), rows, []
-        for cut in self.cuts:
-            below = position < cut
-            slices.append(rest.where(below))
-            rest = rows.where(~below)
-        return [*slices, rest]
+        return self.reversed().with_previous(rows, name, columns, by)
 
     def _directed(self, column: str) -> Column:
         return F.desc(column) if self.descending else F.asc(column)
@@ -137,9 +141,34 @@ def with_serial_ids(rows: DataFrame, order_by: str) -> DataFrame:
     return numbered.select(F.col("_serial").alias("id"), *[name for name in rows.columns if name != order_by])
 
 
-def halves(rows: DataFrame, order_by: str) -> tuple[DataFrame, DataFrame]:
+def slices(rows: DataFrame, order_by: str, count: int) -> list[DataFrame]:
+    """The rows in about ``count`` consecutive parts of similar size."""
+    return _split_before(rows, order_by, _quantile_cuts(rows, order_by, count))
+
+
+def halves(rows: DataFrame, order_by: str) -> list[DataFrame]:
     """The exact first half of the rows by a unique column, and the rest, which gets the odd row."""
-    positions = rows.select(order_by)
-    numbered = Ordering.of(positions, order_by).scan(positions, number=running_count())
-    first_of_rest = numbered.where(F.col("number") == positions.count() // 2 + 1).agg(F.min(order_by)).first()[0]
-    return rows.where(F.col(order_by) < F.lit(first_of_rest)), rows.where(F.col(order_by) >= F.lit(first_of_rest))
+    order = Ordering.of(rows, order_by)
+    ranged = order.ranged(rows.select(order_by))
+    sizes = sorted(ranged.groupBy(_RANGE).count().collect())
+    ahead = sum(size for _, size in sizes) // 2
+    for number, size in sizes:
+        if ahead < size:
+            # Only the range that holds the middle row is sorted.
+            placed = ranged.where(F.col(_RANGE) == number).withColumn("place", F.rank().over(order.within_range()))
+            return _split_before(rows, order_by, [placed.where(F.col("place") == ahead + 1).first()[order_by]])
+        ahead -= size
+    return [rows, rows]
+
+
+def _quantile_cuts(rows: DataFrame, column: str, ranges: int) -> list[int]:
+    ranges = min(max(ranges, 2), MAX_RANGES)
+    shares = ", ".join(f"{i / ranges}D" for i in range(1, ranges))
+    (row,) = rows.selectExpr(f"percentile_approx({column}, array({shares}), {max(4 * ranges, 100)}) AS cuts").collect()
+    return sorted(set(row.cuts or [0]))
+
+
+def _split_before(rows: DataFrame, column: str, cuts: Sequence[int]) -> list[DataFrame]:
+    """Consecutive parts of the rows, selected by filters that reach the scan."""
+    is_before = [F.lit(False), *[F.col(column) < cut for cut in cuts], F.lit(True)]
+    return [rows.where(~earlier & own) for earlier, own in pairwise(is_before)]

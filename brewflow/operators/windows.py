@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from brewflow.functions.drinks import is_high_calorie
 from brewflow.functions.times import bucket_start, interval_text, millis
-from brewflow.operators.ordered import Ordering, max_before
-from brewflow.storage import materialize
+from brewflow.operators.ordered import Ordering, running_max
+
+WINDOWS_PER_RANGE = 20_000
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,10 @@ class TimeWindows:
         grouped = records.groupBy(self.column(), *by).agg(*[value.alias(name) for name, value in measures.items()])
         return grouped.select(F.unix_millis("window.start").alias("window_start"), *by, *measures)
 
+    def order(self) -> Ordering:
+        """The order of rows that are unique in ``window_start``."""
+        return Ordering.in_steps("window_start", WINDOWS_PER_RANGE * self.advance_ms)
+
     def is_open_at(self, stream_time: Column) -> Column:
         """Whether the window in ``window_start`` still accepts records."""
         return F.col("window_start") + (self.length_ms + millis(self.grace)) > stream_time
@@ -121,8 +126,8 @@ def milk_type_rollup(drinks: DataFrame, seconds: Sequence[int] = ROLLUP_SECONDS)
 def silences(records: DataFrame, windows: TimeWindows = THROUGHPUT_WINDOWS) -> DataFrame:
     """Each run of empty tumbling windows that lies between two windows with records."""
     start = F.col("window_start")
-    busy = materialize(windows.assign(records).select(start).distinct())
-    gaps = Ordering.of(busy, "window_start").scan(busy, silence_start=max_before(start + windows.length_ms))
+    busy = windows.assign(records).select(start).distinct()
+    gaps = windows.order().scan(busy, silence_start=running_max(start + windows.length_ms).before_own_row())
     return gaps.where(F.col("silence_start") < start).select(
         "silence_start",
         start.alias("silence_end"),

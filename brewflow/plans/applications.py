@@ -7,7 +7,7 @@ from brewflow import schemas, topic_names
 from brewflow.jobs.chains import csv_to_results, fanout_to_pairs, route_arriving_csv
 from brewflow.operators.columns import stacked
 from brewflow.operators.decoding import read_fields
-from brewflow.operators.ordered import Ordering
+from brewflow.operators.ordered import slices
 from brewflow.plans.workspace import Workspace
 from brewflow.sources.dataset import product_table, read_table, stream_table, table_path
 from brewflow.sources.tables import FolderTable
@@ -40,7 +40,7 @@ def live_changelog_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark)
     records = read_table(spark, data_dir, "drink_records")
     updates = work.replay(
-        Ordering.of(records, "seq", REPLAY_INTERVALS).slices(records),
+        slices(records, "seq", REPLAY_INTERVALS),
         lambda arrivals: aggregates_job(arrivals, work.topics, work.checkpoint),
         *topic_names.AGGREGATES,
     )

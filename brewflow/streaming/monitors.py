@@ -6,7 +6,6 @@ depend on where the batches are cut. The state is a handful of rows, whatever th
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import nullcontext
 from contextvars import copy_context
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -20,29 +19,24 @@ from brewflow import topic_names
 from brewflow.functions.drinks import milk_type
 from brewflow.operators.columns import stacked
 from brewflow.operators.decoding import OK, decode_drinks, rejected_drinks
-from brewflow.operators.lateness import advance_windows, with_stream_time
+from brewflow.operators.lateness import advance_windows
 from brewflow.operators.live_sessions import advance_sessions
 from brewflow.operators.metric_records import PRODUCER_LABEL, hopping_records, session_updates, tumbling_records
-from brewflow.operators.ordered import Ordering
 from brewflow.operators.sessions import SESSION_GAP
 from brewflow.operators.windows import CALORIE_WINDOWS, THROUGHPUT_WINDOWS, TimeWindows
 from brewflow.sources.topics import Topics
-from brewflow.storage import cached, first_settings
+from brewflow.storage import first_settings, materialize
 from brewflow.streaming.job import StreamingJob, for_each_batch
 from brewflow.streaming.state import CarriedState
 
 
 class Monitor(Protocol):
-    """One kind of window, which reads each batch ``passes`` times.
-
-    Its ``repr`` shows the settings on which its saved state depends.
-    """
+    """One kind of window. Its ``repr`` shows the settings on which its saved state depends."""
 
     name: ClassVar[str]
-    passes: ClassVar[int]
 
-    def advance(self, timed: DataFrame, order: Ordering, saved: DataFrame | None) -> DataFrame:
-        """The state after a batch whose records have their ``stream_time``."""
+    def advance(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
+        """The state after these records."""
 
     def updates(self, state: DataFrame) -> DataFrame:
         """The records that publish what has just changed in the state."""
@@ -53,12 +47,11 @@ class MessageCount:
     """Counts messages in tumbling windows."""
 
     name: ClassVar[str] = "tumbling"
-    passes: ClassVar[int] = 1
     windows: TimeWindows = THROUGHPUT_WINDOWS
     producer: str = field(default=PRODUCER_LABEL, repr=False)
 
-    def advance(self, timed: DataFrame, order: Ordering, saved: DataFrame | None) -> DataFrame:
-        return advance_windows(timed, self.windows, saved=saved)
+    def advance(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
+        return advance_windows(records, self.windows, saved=saved)
 
     def updates(self, state: DataFrame) -> DataFrame:
         return tumbling_records(state.where("is_changed"), self.windows, self.producer)
@@ -69,12 +62,11 @@ class CalorieStats:
     """Sums, counts and averages calories in hopping windows."""
 
     name: ClassVar[str] = "hopping"
-    passes: ClassVar[int] = 1
     windows: TimeWindows = CALORIE_WINDOWS
     producer: str = field(default=PRODUCER_LABEL, repr=False)
 
-    def advance(self, timed: DataFrame, order: Ordering, saved: DataFrame | None) -> DataFrame:
-        return advance_windows(timed, self.windows, ["calories"], saved)
+    def advance(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
+        return advance_windows(records, self.windows, ["calories"], saved)
 
     def updates(self, state: DataFrame) -> DataFrame:
         return hopping_records(state.where("is_changed"), self.windows, self.producer)
@@ -85,12 +77,11 @@ class MilkSessions:
     """Tracks each milk type's sessions of activity, with their count and calorie range."""
 
     name: ClassVar[str] = "session"
-    passes: ClassVar[int] = 4
     gap: timedelta = SESSION_GAP
     producer: str = field(default=PRODUCER_LABEL, repr=False)
 
-    def advance(self, timed: DataFrame, order: Ordering, saved: DataFrame | None) -> DataFrame:
-        return advance_sessions(timed, order, self.gap, saved)
+    def advance(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
+        return advance_sessions(records, self.gap, saved)
 
     def updates(self, state: DataFrame) -> DataFrame:
         return session_updates(state, self.gap, self.producer)
@@ -107,8 +98,7 @@ def throughput_job(
     monitors = _SavedMonitors(records, checkpoint, [MessageCount(windows, producer)])
 
     def publish(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            topics.append(stacked(monitors.advance(batch, label)), label)
+        topics.append(stacked(monitors.advance(materialize(batch), label)), label)
 
     return for_each_batch(records.select("seq", "ts"), publish, checkpoint)
 
@@ -126,12 +116,12 @@ def drink_monitor_job(
     is_ok = F.col("status") == OK
 
     def publish(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            drinks = batch.where(is_ok).select("seq", "ts", "calories", milk_type(F.col("milk")).alias("milk_type"))
-            outputs = monitors.advance(drinks, label)
-            if reject_topic:
-                outputs.append(rejected_drinks(batch).withColumn("topic", F.lit(reject_topic)))
-            topics.append(stacked(outputs), label)
+        decoded = materialize(batch)
+        drinks = decoded.where(is_ok).select("seq", "ts", "calories", milk_type(F.col("milk")).alias("milk_type"))
+        outputs = monitors.advance(drinks, label)
+        if reject_topic:
+            outputs.append(rejected_drinks(decoded).withColumn("topic", F.lit(reject_topic)))
+        topics.append(stacked(outputs), label)
 
     only_if_rejected = {name: F.when(~is_ok, F.col(name)) for name in ("msg_key", "msg_value")}
     return for_each_batch(decode_drinks(records, strict=strict).withColumns(only_if_rejected), publish, checkpoint)
@@ -150,19 +140,13 @@ class _SavedMonitors:
         self._states = {monitor: CarriedState(spark, f"{checkpoint}/{monitor.name}") for monitor in monitors}
 
     def advance(self, records: DataFrame, label: str) -> list[DataFrame]:
-        """Save each monitor's state after a batch, and return its updates.
-
-        The records are shuffled into arrival order once, and the monitors then work on them side by side.
-        """
-        order = Ordering.of(records, "seq")
-        timed = with_stream_time(order.ranged(records), order)
-        is_shared = sum(monitor.passes for monitor in self._states) > 1
+        """Save each monitor's state after a batch, and return its updates. The monitors work side by side."""
 
         @inheritable_thread_target(records.sparkSession)
         def updates_of(monitor: Monitor) -> DataFrame:
             state = self._states[monitor]
-            return monitor.updates(state.save(label, monitor.advance(timed, order, state.latest(before=label))))
+            return monitor.updates(state.save(label, monitor.advance(records, state.latest(before=label))))
 
-        with cached(timed) if is_shared else nullcontext(), ThreadPoolExecutor() as threads:
+        with ThreadPoolExecutor() as threads:
             started = [threads.submit(copy_context().run, updates_of, monitor) for monitor in self._states]
             return [future.result() for future in started]

@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from brewflow.operators.ordered import Ordering, halves, max_before, running_max, running_sum, with_serial_ids
+from brewflow.operators.ordered import Ordering, halves, running_max, running_sum, slices, with_serial_ids
 from brewflow.schemas import LONG, struct_of
 from tests.helpers import assert_rows, frame
 
@@ -26,11 +26,11 @@ def shuffled(spark, rows):
     return frame(spark, random.Random(3).sample(rows, len(rows)), ROW)
 
 
-@pytest.mark.parametrize("ranges", [2, 7, 500])
+@pytest.mark.parametrize("ranges", [2, 7, 500, None])
 def test_running_values_over_all_rows(rows, shuffled, ranges):
-    value = F.col("value")
-    order = Ordering.of(shuffled, "seq", ranges)
-    scanned = order.scan(shuffled, total=running_sum(value), peak=running_max(value), earlier=max_before(value))
+    total, peak = running_sum(F.col("value")), running_max(F.col("value"))
+    order = Ordering.of(shuffled, "seq", ranges) if ranges else Ordering.in_steps("seq", 64)
+    scanned = order.scan(shuffled, total=total, peak=peak, earlier=peak.before_own_row())
     seqs, _, values = zip(*rows)
     peaks = list(accumulate(values, max))
     assert_rows(scanned.drop("group", "value"), zip(seqs, accumulate(values), peaks, [None, *peaks]))
@@ -52,8 +52,7 @@ def test_serial_ids_have_no_gaps(rows, shuffled):
 
 
 def test_slices_are_consecutive_and_complete(rows, shuffled):
-    slices = Ordering.of(shuffled, "seq", 6).slices(shuffled)
-    assert [tuple(row) for part in slices for row in sorted(part.collect())] == rows
+    assert [tuple(row) for part in slices(shuffled, "seq", 6) for row in sorted(part.collect())] == rows
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 201])

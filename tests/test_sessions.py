@@ -6,9 +6,7 @@ from datetime import timedelta
 import pytest
 
 from brewflow.operators.decoding import readable_drinks
-from brewflow.operators.lateness import with_stream_time
 from brewflow.operators.live_sessions import CHUNK_RECORDS, PUBLISHED, advance_sessions
-from brewflow.operators.ordered import Ordering
 from brewflow.operators.sessions import BLOCK_MS, calorie_sessions
 from brewflow.streaming.product_windows import product_session_table, product_sessions_job
 from tests import brute_force
@@ -16,9 +14,7 @@ from tests.helpers import START_MS, assert_rows, disorderly_drinks, drink, facts
 
 
 def live(spark, records, chunk_records=CHUNK_RECORDS):
-    drinks = readable_drinks(frame(spark, records))
-    order = Ordering.of(drinks, "seq")
-    return advance_sessions(with_stream_time(drinks, order), order, chunk_records=chunk_records).drop(*PUBLISHED)
+    return advance_sessions(readable_drinks(frame(spark, records)), chunk_records=chunk_records).drop(*PUBLISHED)
 
 
 @pytest.mark.parametrize("seed", range(3))

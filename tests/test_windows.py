@@ -7,12 +7,14 @@ import pytest
 
 from brewflow import topic_names
 from brewflow.jobs.repairs import backfill_windows, merge_late_records, window_count_table, write_live_counts
-from brewflow.operators.decoding import product_calories
-from brewflow.operators.lateness import grace_sweep, window_verdicts
+from brewflow.operators.decoding import product_calories, readable_drinks
+from brewflow.operators.lateness import advance_windows, grace_sweep, window_verdicts
 from brewflow.operators.metric_records import hopping_records
 from brewflow.operators.windows import CALORIE_WINDOWS, TimeWindows, calorie_leaders, silences
 from brewflow.schemas import LONG, struct_of
-from tests.helpers import START_MS, assert_rows, drink, frame
+from brewflow.storage import materialize
+from tests import brute_force
+from tests.helpers import START_MS, assert_rows, disorderly_drinks, drink, facts_of, frame
 
 
 def test_a_window_closes_exactly_at_its_end_plus_grace(spark):
@@ -22,6 +24,18 @@ def test_a_window_closes_exactly_at_its_end_plus_grace(spark):
     assert_rows(late, [(2, "tumbling", closed), (4, "tumbling", closed), (4, "hopping", closed)])
 
 
+@pytest.mark.parametrize(
+    ("length", "advance", "grace"), [(30_000, 30_000, 0), (30_000, 10_000, 5_000), (7_000, 3_000, 11_500), (2, 1, 0)]
+)
+def test_live_windows_of_a_disorderly_stream_in_two_steps(spark, length, advance, grace):
+    windows = TimeWindows(*[timedelta(milliseconds=ms) for ms in (length, advance, grace)])
+    records, state, final = disorderly_drinks(length, 2_000), None, {}
+    for part in ([], records[:900], records[900:]):
+        state = materialize(advance_windows(readable_drinks(frame(spark, part)), windows, ["calories"], state))
+        final |= {row.window_start: row[:3] for row in state.where("is_changed").collect()}
+    assert_rows(final.values(), brute_force.live_windows(facts_of(records), length, advance, grace))
+
+
 def test_grace_sweep_counts_short_and_lost_windows(spark):
     records = frame(spark, [drink(1, 30_000), drink(2, 64_000), drink(3, 59_999), drink(4, 0)])
     expected = [(0, 2, 2, 2, 1), (5, 3, 1, 1, 1), (34, 3, 1, 1, 1), (35, 4, 0, 0, 0)]
