@@ -2,6 +2,7 @@
 
 import logging
 import threading
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,9 @@ log = logging.getLogger(__name__)
 # How often a running job publishes. All changes to a key within one interval become one update.
 PUBLISH_INTERVAL = timedelta(seconds=30)
 
+# How long a stop waits for the batches under way. One that is interrupted after all is repeated at the next start.
+STOP_PATIENCE = timedelta(seconds=20)
+
 _STARTING = threading.Lock()
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -79,9 +83,14 @@ class StreamingJob:
 
     @contextmanager
     def running(self, interval: timedelta = PUBLISH_INTERVAL) -> Iterator[list[StreamingQuery]]:
-        """Keep processing new input once per interval until the block is left."""
+        """Keep processing new input once per interval. When the block is left, stop between two batches."""
         with self._started(processingTime=interval_text(interval)) as queries:
             yield queries
+            deadline = time.monotonic() + STOP_PATIENCE.total_seconds()
+            for query in queries:
+                while _is_in_batch(query) and time.monotonic() < deadline:
+                    time.sleep(0.05)
+                query.stop()
 
     @contextmanager
     def _started(self, **trigger) -> Iterator[list[StreamingQuery]]:
@@ -130,6 +139,11 @@ def to_parquet(rows: DataFrame, path: str, checkpoint: str, partition_by: Sequen
     return StreamingJob((Output(rows.sparkSession, writer, checkpoint),))
 
 
+def _is_in_batch(query: StreamingQuery) -> bool:
+    status = query.status
+    return query.isActive and status["isTriggerActive"] and status["isDataAvailable"]
+
+
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they can be put back straight afterwards."""

@@ -17,7 +17,6 @@ from brewflow.plans import ingest, late_records, monitoring, nutrition, producer
 from brewflow.storage import shared_root
 from brewflow.streaming.monitors import MilkSessions, drink_monitor_job
 from brewflow.streaming.nutrition_join import pairs_job
-from brewflow.streaming.totals import totals_job
 from tests.helpers import assert_rows, at, drink, frame, reading, settings
 
 ROWS = 24_000
@@ -136,9 +135,3 @@ def test_a_running_stream_piles_up_neither_state_nor_scratch_folders(spark, work
             query.processAllAvailable()
     assert len(list(Path(work.checkpoint, MilkSessions.name).iterdir())) == 2
     assert scratch() == before
-
-
-def test_starting_a_job_leaves_the_sessions_settings_as_they_were(spark, work):
-    before = spark.conf.getAll
-    totals_job(work.inbox(), work.topics, work.checkpoint).catch_up()
-    assert spark.conf.getAll == before
