@@ -19,6 +19,7 @@ class DayTable:
 
     A change commits new copies of the days it touches, all at once, and the table is the newest copy of each day.
     Updates to windows, sessions and runs fall on recent days, so their cost does not grow with the table's history.
+    A superseded copy stays until the next change, for readers that are still at work on it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, time_ms: Column):

@@ -11,9 +11,11 @@ import pytest
 from brewflow import topic_names
 from brewflow.operators.pairs import PAIR_ORIGIN, PairRule, keyed_readings, pair_records, stored_pairs
 from brewflow.operators.partners import episodes, pair_summary, unpaired_records
+from brewflow.plans.nutrition import joined_pair_episodes
+from brewflow.plans.shared_sql import DECODED_NUTRITION
 from brewflow.streaming.nutrition_join import nutrition_join_job, pairs_job
 from tests import brute_force
-from tests.helpers import START_MS, assert_rows, at, frame, reading, repeat_last_batch
+from tests.helpers import START_MS, assert_rows, at, frame, reading, repeat_last_batch, run_sql
 
 MINUTE = 60_000
 
@@ -79,6 +81,12 @@ def test_episodes(facts, records, reach_ms):
     assert_rows(episodes(keyed_readings(records), rule), brute_force.episodes(facts, reach_ms))
 
 
+def test_episodes_of_the_sample_topic(spark, data_root):
+    sql = f"SELECT seq, epoch_ms(ts), msg_key, calories FROM {DECODED_NUTRITION} WHERE calories IS NOT NULL"
+    readings = [tuple(row.values()) for row in run_sql(sql, f"{data_root}/sf0.01").to_pylist()]
+    assert_rows(joined_pair_episodes(spark, f"{data_root}/sf0.01"), brute_force.episodes(readings))
+
+
 def test_a_pair_without_both_names_has_a_null_value(spark):
     records = frame(spark, [reading(1, 0, 200), reading(2, 7, 199), (3, "Latte", '{"calories":5}', at(-7))])
     published = {row.low_seq: row for row in pair_records(stored_pairs(keyed_readings(records, named=True))).collect()}
