@@ -30,6 +30,17 @@ def totals(
     return wanted.groupBy("topic").agg(F.sum("amount").alias("amount"), F.max("ts").alias("ts"))
 
 
+def advance_totals(drinks: DataFrame, threshold: int = CALORIE_THRESHOLD, saved: DataFrame | None = None) -> DataFrame:
+    """Add the next drinks to ``saved``, this function's result for those before, and mark what ``is_changed``."""
+    added = totals(drinks, threshold=threshold).withColumn("is_changed", F.lit(True))
+    if saved is None:
+        return added
+    both = added.unionByName(saved.withColumn("is_changed", F.lit(False)))
+    return both.groupBy("topic").agg(
+        F.sum("amount").alias("amount"), F.max("ts").alias("ts"), F.bool_or("is_changed").alias("is_changed")
+    )
+
+
 def total_records(amounts: DataFrame) -> DataFrame:
     """Replace ``amount`` by the key and the decimal text under which totals are published."""
     record = {"msg_key": F.lit(TOTAL_KEY), "msg_value": F.col("amount").cast("string")}

@@ -9,9 +9,8 @@ from brewflow.operators.metric_records import PRODUCER_LABEL
 from brewflow.sources.topics import Topics
 from brewflow.storage import SharedPath
 from brewflow.streaming.job import StreamingJob
-from brewflow.streaming.monitors import CalorieStats, MessageCount, MilkSessions, drink_monitor_job
+from brewflow.streaming.monitors import CalorieStats, MessageCount, MilkSessions, RunningTotals, drink_monitor_job
 from brewflow.streaming.routing import high_calorie_routing_job
-from brewflow.streaming.totals import totals_job
 
 
 def aggregates_job(
@@ -24,11 +23,12 @@ def aggregates_job(
 ) -> StreamingJob:
     """Publish both totals and the three kinds of window over the readable drinks, as they change.
 
-    While the job is running, each key gets at most one update per interval, by default every 30 seconds.
+    All five share one read of the input and are published together. While the job is running, each key gets at most
+    one update per interval, by default every 30 seconds.
     """
-    monitors = [MessageCount(producer=producer), CalorieStats(producer=producer), MilkSessions(producer=producer)]
-    windows = drink_monitor_job(records, topics, f"{checkpoint}/windows", monitors, strict, reject_topic=None)
-    return windows + totals_job(records, topics, checkpoint, threshold=threshold, strict=strict, reject_topic=None)
+    windows = [MilkSessions(producer=producer), CalorieStats(producer=producer), MessageCount(producer=producer)]
+    monitors = [*windows, RunningTotals(threshold)]
+    return drink_monitor_job(records, topics, checkpoint, monitors, strict, reject_topic=None)
 
 
 def drink_analytics_job(

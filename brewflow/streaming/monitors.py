@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewflow import topic_names
-from brewflow.functions.drinks import milk_type
+from brewflow.functions.drinks import CALORIE_THRESHOLD, milk_type
 from brewflow.operators.columns import stacked
 from brewflow.operators.decoding import OK, decode_drinks, rejected_drinks
 from brewflow.operators.lateness import advance_windows
 from brewflow.operators.live_sessions import advance_sessions
 from brewflow.operators.metric_records import PRODUCER_LABEL, hopping_records, session_updates, tumbling_records
 from brewflow.operators.sessions import SESSION_GAP
+from brewflow.operators.totals import advance_totals, total_records
 from brewflow.operators.windows import CALORIE_WINDOWS, THROUGHPUT_WINDOWS, TimeWindows
 from brewflow.sources.topics import Topics
 from brewflow.storage import first_settings, materialize
@@ -31,7 +32,7 @@ from brewflow.streaming.state import CarriedState
 
 
 class Monitor(Protocol):
-    """One kind of window. Its ``repr`` shows the settings on which its saved state depends."""
+    """One kind of aggregate. Its ``repr`` shows the settings on which its saved state depends."""
 
     name: ClassVar[str]
 
@@ -87,6 +88,20 @@ class MilkSessions:
         return session_updates(state, self.gap, self.producer)
 
 
+@dataclass(frozen=True)
+class RunningTotals:
+    """Keeps both totals from the records that the windows have decoded, which spares them a stream of their own."""
+
+    name: ClassVar[str] = "totals"
+    threshold: int = CALORIE_THRESHOLD
+
+    def advance(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
+        return advance_totals(records, self.threshold, saved)
+
+    def updates(self, state: DataFrame) -> DataFrame:
+        return total_records(state.where("is_changed").drop("is_changed"))
+
+
 def throughput_job(
     records: DataFrame,
     topics: Topics,
@@ -136,7 +151,7 @@ class _SavedMonitors:
         if not monitors or len(settings) < len(monitors):
             raise ValueError("A job takes at least one monitor, and at most one of each kind")
         if (saved := first_settings(spark, f"{checkpoint}/monitors.json", lambda: settings)) != settings:
-            raise ValueError(f"The state in {checkpoint} belongs to other windows: {saved}")
+            raise ValueError(f"The state in {checkpoint} belongs to other windows or thresholds: {saved}")
         self._states = {monitor: CarriedState(spark, f"{checkpoint}/{monitor.name}") for monitor in monitors}
 
     def advance(self, records: DataFrame, label: str) -> list[DataFrame]:

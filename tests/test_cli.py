@@ -5,7 +5,9 @@ from pyspark.errors import AnalysisException
 
 from brewflow import topic_names
 from brewflow.cli import build_parser, run
-from brewflow.streaming.readers import current_windows_table
+from brewflow.sources.tables import FolderTable
+from brewflow.streaming.product_windows import product_session_table
+from brewflow.streaming.readers import current_windows_table, latest_results_table
 from tests.helpers import assert_rows, csv_line, write_csv
 
 
@@ -50,6 +52,35 @@ def test_from_files_to_the_pairs_report(spark, brewflow, table, tmp_path):
     assert_rows(pairs, [("Latte", 250, 5)])
 
 
+def test_side_outputs_of_the_published_drinks(spark, brewflow, table, tmp_path):
+    topics = tmp_path / "topics"
+
+    def output_of(command: str, **options) -> str:
+        brewflow(command, topics=topics, output=tmp_path / command, checkpoint=tmp_path / f"{command}-state", **options)
+        return str(tmp_path / command)
+
+    brewflow("publish-table", table=table, topics=topics, instalments=2)
+    brewflow("route", topics=topics, checkpoint=tmp_path / "route", threshold=100)
+    brewflow("backfill", topics=topics)
+
+    assert spark.read.parquet(output_of("archive")).count() == 3
+    assert spark.read.parquet(output_of("add-nutrients", table=table)).where("product_id IS NOT NULL").count() == 3
+    assert_rows(spark.read.parquet(output_of("report-metrics")).groupBy().max("total_messages"), [(3,)])
+    sessions = product_session_table(spark, output_of("product-sessions")).read()
+    assert_rows(sessions.groupBy("msg_key").sum("message_count"), [("Latte", 2), ("Tea", 1)])
+    latest = latest_results_table(spark, output_of("latest-results")).read()
+    written = ["no_milk_drinks", "other_milk_drinks", topic_names.PRODUCER_METRICS, *topic_names.WINDOW_METRICS]
+    assert {row.topic for row in latest.collect()} == set(written)
+
+
+def test_table_upkeep(spark, brewflow, table, tmp_path, capsys):
+    brewflow("reload-table", table=table, source=table)
+    assert FolderTable(spark, str(table)).read().count() == 3
+    brewflow("clear-table", table=table)
+    brewflow("preview-load", csv=tmp_path / "menu.csv", table=table)
+    assert capsys.readouterr().out.count("added") == 2
+
+
 def test_a_failed_stage_stops_the_chain(brewflow, table, tmp_path):
     places = {name: tmp_path / name for name in ("csv", "topics", "rejects", "checkpoint")}
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
