@@ -1,5 +1,7 @@
 """Whole applications and end-to-end chains."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from brewflow.sources.dataset import product_table, read_table, stream_table, ta
 from brewflow.sources.tables import FolderTable
 from brewflow.streaming.analytics import aggregates_job, drink_analytics_job
 
-# Into how many publishing intervals a replay of the stored topic is divided.
-REPLAY_INTERVALS = 3
+# A live replay feeds the stored topic in this many parts, and publishes this often.
+REPLAY_PARTS = 3
+REPLAY_INTERVAL = timedelta(milliseconds=200)
 
 
 def drink_analytics_app(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,17 +37,22 @@ def drink_analytics_app(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_changelog_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intermediate totals, windows and sessions that are published as the stream goes on.
 
-    A running job publishes one update per changed key every 30 seconds. The stored topic is all there at once, so it
-    is fed in consecutive parts, each standing for what arrives within one such interval. A null value withdraws a key.
+    The running job publishes one update per changed key and interval; a null value withdraws a key. In production an
+    interval lasts 30 seconds. Here the stored topic is fed to the job in consecutive parts, one per interval, and the
+    interval is cut short so that the replay does not sit idle.
     """
     work = Workspace(spark)
-    records = read_table(spark, data_dir, "drink_records")
-    updates = work.replay(
-        slices(records, "seq", REPLAY_INTERVALS),
-        lambda arrivals: aggregates_job(arrivals, work.topics, work.checkpoint),
-        *topic_names.AGGREGATES,
-    )
-    return updates.select(F.col("run_no").alias("interval_no"), "topic", "msg_key", "msg_value")
+    records = read_table(spark, data_dir, "drink_records").withColumn("topic", F.lit(topic_names.PRODUCTS))
+    job = aggregates_job(work.topics.stream(topic_names.PRODUCTS), work.topics, work.checkpoint)
+    updates = []
+    with job.running(REPLAY_INTERVAL) as (query,):
+        for interval_no, arrivals in enumerate(slices(records, "seq", REPLAY_PARTS), start=1):
+            is_new = F.col("msg_offset") >= work.topics.next_offset()
+            work.topics.append(arrivals)
+            query.processAllAvailable()
+            published = work.topics.read(*topic_names.AGGREGATES).where(is_new)
+            updates.append(published.select(F.lit(interval_no).alias("interval_no"), "topic", "msg_key", "msg_value"))
+    return stacked(updates)
 
 
 def csv_to_results_run(spark: SparkSession, data_dir: str) -> DataFrame:

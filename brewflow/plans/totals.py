@@ -1,6 +1,6 @@
 """The running totals over the drink topic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewflow import topic_names
@@ -64,7 +64,7 @@ def _last_published(spark: SparkSession, data_dir: str, topic: str) -> DataFrame
 def _both_totals(published: DataFrame, *amounts: str) -> DataFrame:
     """One row for each total, with zeros if it has never been published."""
 
-    def row(topic: str) -> dict:
+    def row(topic: str) -> dict[str, Column]:
         values = {name: F.zeroifnull(F.max(F.when(F.col("topic") == topic, F.col(name)))) for name in amounts}
         return {"topic": F.lit(topic), **values}
 

@@ -5,7 +5,7 @@ and ``line_text``. Lines come from real files, where ``file_id`` is the file's p
 A location that ends in ``.parquet`` is such a table. A quoted field cannot span lines.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brewflow.schemas import CSV_LINE
@@ -39,7 +39,7 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
     blocks = placed.groupBy(*block).agg(F.min("place").alias("first_place"), F.count("*").alias("lines"))
 
-    def shift(*within: str):
+    def shift(*within: str) -> Column:
         return F.sum("lines").over(Window.partitionBy(*within).orderBy(*block)) - F.col("lines") - F.col("first_place")
 
     shifts = blocks.select(*block, shift().alias("id_shift"), shift("file_id").alias("no_shift"))

@@ -10,8 +10,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from brewflow.schemas import LONG, RESULT_RECORD, TEXT, combined, struct_of, subset
@@ -24,6 +25,8 @@ NO_EXTRA = StructType()
 # ``monotonically_increasing_id`` holds the task's number above this many bits of row number.
 _ROW_BITS = 33
 
+_Reader = DataFrameReader | DataStreamReader
+
 
 class Topics(Protocol):
     def append(self, records: DataFrame, label: str | None = None) -> None:
@@ -83,7 +86,7 @@ class FolderTopics:
     def _pattern(self, names: Sequence[str]) -> str:
         return f"{self._folder.path}/commit=*/topic={{{_name_list(names)}}}"
 
-    def _load(self, reader, names: Sequence[str], extra: StructType) -> DataFrame:
+    def _load(self, reader: _Reader, names: Sequence[str], extra: StructType) -> DataFrame:
         schema = combined(STORED_RECORD, extra)
         # The columns that come from folder names go last, where Spark moves them once the first folder exists.
         in_folders = struct_of(commit=TEXT, topic=TEXT)
@@ -105,7 +108,7 @@ class BrokerTopics:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def append(self, records: DataFrame, label: str | None = None) -> None:
-        self._connected(to_broker_rows(records).write).save()
+        to_broker_rows(records).write.save(**self._connection())
 
     def read(self, *names: str, extra: StructType = NO_EXTRA) -> DataFrame:
         return self._load(self.spark.read, names, extra)
@@ -113,12 +116,12 @@ class BrokerTopics:
     def stream(self, *names: str, extra: StructType = NO_EXTRA) -> DataFrame:
         return self._load(self.spark.readStream, names, extra)
 
-    def _connected(self, reader_or_writer):
-        return reader_or_writer.format("kafka").option("kafka.bootstrap.servers", self.servers).options(**self.options)
+    def _connection(self) -> dict[str, str]:
+        return {"format": "kafka", "kafka.bootstrap.servers": self.servers, **self.options}
 
-    def _load(self, reader, names: Sequence[str], extra: StructType) -> DataFrame:
+    def _load(self, reader: _Reader, names: Sequence[str], extra: StructType) -> DataFrame:
         subscribed = reader.options(subscribe=_name_list(names), startingOffsets="earliest", includeHeaders=True)
-        return from_broker_rows(self._connected(subscribed).load(), extra)
+        return from_broker_rows(subscribed.load(**self._connection()), extra)
 
 
 def to_broker_rows(records: DataFrame) -> DataFrame:

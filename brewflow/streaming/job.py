@@ -26,15 +26,17 @@ STOP_PATIENCE = timedelta(seconds=20)
 
 _STARTING = threading.Lock()
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
-# Used where the session has no setting of its own. RocksDB lets state outgrow memory, and no job here has output
-# that waits for a batch without data.
-_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+# The following apply where the session has no setting of its own. No job here has output that waits for an empty batch.
+_DEFAULTS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+# RocksDB lets state outgrow memory, and can keep both sides of a join in one store.
+_STATE_STORE_DEFAULTS = {
+    _STATE_STORE: f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 # On a local disk, the default manager starts several processes for each checkpoint file that it renames.
@@ -58,8 +60,11 @@ class Output:
             return self.writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def _settings(self) -> dict[str, str]:
-        is_on_local_disk = SharedPath(self.spark, self.checkpoint).is_on_local_disk()
-        defaults = _DEFAULTS | _LOCAL_DISK_DEFAULTS if is_on_local_disk else _DEFAULTS
+        defaults = dict(_DEFAULTS)
+        if self.spark.conf.get(_STATE_STORE, None) is None:
+            defaults |= _STATE_STORE_DEFAULTS
+        if SharedPath(self.spark, self.checkpoint).is_on_local_disk():
+            defaults |= _LOCAL_DISK_DEFAULTS
         unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
         return unset | {SHUFFLE_PARTITIONS: str(self.state_partitions or shuffle_partitions(self.spark))}
 

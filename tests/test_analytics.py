@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from datetime import timedelta
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +14,7 @@ from brewflow.plans import applications, monitoring
 from brewflow.plans.shared_sql import DRINKS
 from brewflow.schemas import TEXT, TUMBLING_METRICS, struct_of
 from brewflow.streaming.analytics import drink_analytics_job, reset_aggregates
-from brewflow.streaming.monitors import MilkSessions, drink_monitor_job, throughput_job
+from brewflow.streaming.monitors import MessageCount, MilkSessions, RunningTotals, drink_monitor_job, throughput_job
 from brewflow.streaming.product_windows import product_calories_job, product_counts_job
 from brewflow.streaming.totals import resend_free_totals_job, totals_job
 from tests import brute_force
@@ -80,7 +81,7 @@ def test_application_on_the_sample_topic(spark, data_root, sample_facts):
 def test_live_updates_come_once_per_interval_and_end_in_the_final_values(spark, data_root, sample_facts):
     updates = applications.live_changelog_updates(spark, f"{data_root}/sf0.001").orderBy("interval_no").collect()
     assert set(Counter(update[:3] for update in updates).values()) == {1}
-    assert sum(update.topic == topic_names.HIGH_CALORIE_COUNT for update in updates) == applications.REPLAY_INTERVALS
+    assert sum(update.topic == topic_names.HIGH_CALORIE_COUNT for update in updates) == applications.REPLAY_PARTS
     final = {(update.topic, update.msg_key): update.msg_value for update in updates}
     standing = [(*key, amount_of(value)) for key, value in final.items() if value is not None]
     assert_rows(standing, expected_aggregates(sample_facts("sf0.001")))
@@ -103,6 +104,25 @@ def test_restarts_and_repeated_batches_change_no_output(spark, work):
     assert not spark.streams.active
 
 
+def test_a_failure_between_saving_and_publishing_loses_and_repeats_nothing(spark, work, monkeypatch):
+    def catch_up():
+        drink_monitor_job(work.inbox(), work.topics, work.checkpoint, [MessageCount(), RunningTotals()]).catch_up()
+
+    def unreachable(*_):
+        raise OSError("made-up outage")
+
+    work.deliver(frame(spark, [drink(1, 0, calories=300)]))
+    catch_up()
+    work.deliver(frame(spark, [drink(2, 1, calories=300)]))
+    with monkeypatch.context() as outage, pytest.raises(StreamingQueryException, match="made-up outage"):
+        outage.setattr(work.topics, "append", unreachable)
+        catch_up()
+    catch_up()
+    updates = work.topics.read(*topic_names.AGGREGATES).collect()
+    expected = product([topic_names.HIGH_CALORIE_COUNT, topic_names.TUMBLING_METRICS], [1, 2])
+    assert_rows([(update.topic, amount_of(update.msg_value)) for update in updates], expected)
+
+
 def test_a_session_that_grows_is_withdrawn_under_its_old_key(spark, work):
     parts = [[drink(0, 10_000), BROKEN], [drink(2, 15_000)], [drink(3, 5_000)], [drink(4, 7_000)], [drink(5, -1)]]
     updates = work.replay(

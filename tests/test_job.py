@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from brewflow import topic_names
 from brewflow.streaming.job import for_each_batch, to_parquet
+from brewflow.streaming.nutrition_join import pairs_job
 from brewflow.streaming.totals import totals_job
-from tests.helpers import drink, frame
+from tests.helpers import drink, frame, reading, settings
 
 
 def test_a_stop_lets_the_batch_under_way_finish(spark, work):
@@ -34,6 +36,14 @@ def test_starting_a_job_leaves_the_sessions_settings_as_they_were(spark, work):
     assert spark.conf.getAll == before
 
 
+def test_a_session_may_choose_another_state_store(spark, work):
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    work.deliver(frame(spark, [reading(1, 0, 300), reading(2, 0, 100)]))
+    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": in_memory}):
+        pairs_job(work.inbox(), work.topics, work.checkpoint).catch_up()
+    assert work.topics.read(topic_names.JOINED_NUTRITION).count() == 1
+
+
 def test_a_query_that_cannot_start_stops_those_that_have(spark, work):
     unwritable = to_parquet(work.inbox().groupBy().count(), work.output, f"{work.checkpoint}/count")
     job = totals_job(work.inbox(), work.topics, work.checkpoint) + unwritable
