@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewflow.functions.times import bucket_start, millis
-from brewflow.operators.columns import one_row_each, stacked
+from brewflow.operators.columns import one_row_each
 from brewflow.operators.lookups import Lookup
 from brewflow.operators.ordered import Ordering, running_max, running_min
 from brewflow.operators.windows import CALORIE_WINDOWS, THROUGHPUT_WINDOWS, TimeWindows, message_counts
@@ -41,16 +41,14 @@ def window_verdicts(
     records: DataFrame, tumbling: TimeWindows = THROUGHPUT_WINDOWS, hopping: TimeWindows = CALORIE_WINDOWS
 ) -> DataFrame:
     """For each record and each window that contains it, whether the window ``accepted`` it."""
-    timed = with_stream_time(records.select("seq", "ts"))
-    return stacked(
-        windows.assign(timed).select(
-            "seq",
-            F.lit(window_type).alias("window_type"),
-            "window_start",
-            "stream_time",
-            windows.is_open_at(F.col("stream_time")).alias("accepted"),
-        )
-        for window_type, windows in (("tumbling", tumbling), ("hopping", hopping))
+    kinds = {"tumbling": tumbling, "hopping": hopping}
+    by_kind = one_row_each(*[{"window_type": F.lit(name), "starts": kind.starts()} for name, kind in kinds.items()])
+    verdicts = [F.when(F.col("window_type") == name, kinds[name].is_open_at(F.col("stream_time"))) for name in kinds]
+    return (
+        with_stream_time(records.select("seq", "ts"))
+        .select("*", by_kind)
+        .select("seq", "window_type", F.explode("starts").alias("window_start"), "stream_time")
+        .withColumn("accepted", F.coalesce(*verdicts))
     )
 
 

@@ -84,7 +84,7 @@ def closing_snapshots(totals: DataFrame, runs: DataFrame) -> DataFrame:
 
 def stored_snapshots(messages: DataFrame, runs: DataFrame, every: int = SNAPSHOT_EVERY) -> DataFrame:
     """All snapshots of all runs, from the stored history of what they sent."""
-    sizes = message_sizes(messages)
+    sizes = materialize(message_sizes(messages))
     periodic = periodic_snapshots(sizes, runs.select("run_id", "started_at"), every)
     return periodic.unionByName(closing_snapshots(run_totals(sizes), runs))
 

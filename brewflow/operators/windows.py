@@ -43,18 +43,19 @@ class TimeWindows:
     def advance_ms(self) -> int:
         return millis(self.length if self.advance is None else self.advance)
 
-    def column(self) -> Column:
-        """Spark's ``window`` column over ``ts``."""
-        return F.window("ts", interval_text(self.length), interval_text(self.advance or self.length))
+    def starts(self) -> Column:
+        """An array with the start of each window that contains ``ts``."""
+        time = F.unix_millis("ts")
+        return F.sequence(bucket_start(time, self.advance_ms), time - self.length_ms + 1, F.lit(-self.advance_ms))
 
     def assign(self, records: DataFrame) -> DataFrame:
         """One row for each record and window that contains it, with ``window_start``."""
-        windowed = records.select("*", self.column())
-        return windowed.withColumn("window_start", F.unix_millis("window.start")).drop("window")
+        return records.withColumn("window_start", F.explode(self.starts()))
 
     def aggregate(self, records: DataFrame, by: Sequence[str] = (), **measures: Column) -> DataFrame:
         """The measures for each ``window_start`` and group with a record, on a batch or a stream."""
-        grouped = records.groupBy(self.column(), *by).agg(*[value.alias(name) for name, value in measures.items()])
+        window = F.window("ts", interval_text(self.length), interval_text(self.advance or self.length))
+        grouped = records.groupBy(window, *by).agg(*[value.alias(name) for name, value in measures.items()])
         return grouped.select(F.unix_millis("window.start").alias("window_start"), *by, *measures)
 
     def order(self) -> Ordering:
