@@ -107,7 +107,7 @@ def sessions(drinks: str, key: str) -> str:
         SELECT {key}, seq, ms, calories, ms - lag(ms) OVER (PARTITION BY {key} ORDER BY ms, seq) > 5000 AS is_first
         FROM {drinks}
     ), numbered AS (
-        SELECT *, count(*) FILTER (is_first) OVER (PARTITION BY {key} ORDER BY ms, seq) AS number FROM marked
+        SELECT *, sum(if(is_first, 1, 0)) OVER (PARTITION BY {key} ORDER BY ms, seq) AS number FROM marked
     )
     SELECT {key}, min(ms) AS session_start, max(ms) AS session_end, count(*) AS message_count,
         min(calories) AS min_calories, max(calories) AS max_calories
