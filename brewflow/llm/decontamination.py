@@ -55,7 +55,8 @@ def find_contamination(
     met = documents.select("row", F.inline("prints")).alias("doc").join(items.alias("item"), ["hash", "gram", "length"])
     start = F.col("doc.position") - _words_in_common("before")
     end = F.col("doc.position") + F.col("length") + _words_in_common("after")
-    hits = stored(met.select("row", "item_id", "needed", start.alias("start"), end.alias("end")).where("end - start >= needed"))
+    extended = met.withColumns({"start": start, "end": end})
+    hits = stored(extended.where("end - start >= needed").select("row", "item_id", "start", "end"))
 
     named = hits.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     found = merged_spans(hits, "row").join(named, "row")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from brewflow.llm.patience import common_blocks
 from brewflow.llm.skew import join_in_lanes
-from brewflow.llm.spans import merged_spans, outside, with_spans
+from brewflow.llm.spans import SPANS, merged_spans, outside, with_spans
 from brewflow.llm.steps import identified_texts, stored, with_results
 
 # White space that does not count at either end of a line.
@@ -52,7 +52,7 @@ def remove_shared_blocks(
     partners = stored(pairs.groupBy("partner_id").count().join(earlier, "partner_id"))
     both = join_in_lanes(pairs, partners, "partner_id", "count").join(outlines, "doc_id")
     inputs = ["partner_hashes", "lines.hash", "lines.chars"]
-    aligned = with_results(both, partial(_align, min_block_chars), inputs, "blocks array<struct<start: long, end: long>>")
+    aligned = with_results(both, partial(_align, min_block_chars), inputs, f"blocks {SPANS}")
     blocks = stored(aligned.select("doc_id", "partner_id", F.inline("blocks")))
 
     named = blocks.groupBy("doc_id").agg(F.sort_array(F.collect_set("partner_id")).alias("partner_ids"))

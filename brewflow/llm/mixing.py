@@ -2,7 +2,7 @@
 
 A source's target over its size is the number of copies that each of its documents should get on average. The whole
 part of that is certain, and the cube method draws the fraction. Its flight runs in parallel on blocks of a source. The
-few documents that a block leaves undecided are pooled into fewer blocks and fly again, until a source's last block lands.
+few documents that a block leaves undecided are pooled into fewer blocks and fly again, until a single block can land.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -76,7 +76,8 @@ def draw_mix(
 
     # A null in an array equals itself in a join.
     key = F.array("source")
-    known = Lookup(targets.withColumn("key", key).drop("source"), ["key"]).join(sized.withColumn("key", key)).drop("key")
+    by_source = Lookup(targets.withColumn("key", key).drop("source"), ["key"])
+    known = by_source.join(sized.withColumn("key", key)).drop("key")
     rate = F.least(F.zeroifnull(F.try_divide("target", "source_size")), F.lit(max_copies))
     lot = F.xxhash64("doc_id", "source", "size", F.lit(seed))
     flying = known.withColumns({"certain": F.floor(rate), "chance": rate - F.floor(rate), "lot": lot})

@@ -61,7 +61,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     losses = [*[f"n_{fault}_lines" for fault in LINE_FAULTS], "lost_share"]
     digest = F.sha2("clean_text", 256).alias("clean_sha256")
-    return clean_lines(read_documents(spark, data_dir)).select("doc_id", *measures, "base_failed", "kept", *losses, digest)
+    judged = clean_lines(read_documents(spark, data_dir))
+    return judged.select("doc_id", *measures, "base_failed", "kept", *losses, digest)
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,10 +83,11 @@ def _shared_anchors(texts: DataFrame, min_words: int, anchor_words: int, lane_do
 
     A sample of the documents tells which anchors need several lanes. Those count as shared without being gathered.
     """
+    distinct_anchors = partial(_distinct_anchors, min_words, anchor_words)
 
     def anchors_of(part: DataFrame) -> DataFrame:
-        listed = with_results(part, partial(_distinct_anchors, min_words, anchor_words), ["text"], "anchors array<long>")
-        return listed.select("doc_id", F.explode("anchors").alias("anchor"))
+        anchored = with_results(part, distinct_anchors, ["text"], "anchors array<long>")
+        return anchored.select("doc_id", F.explode("anchors").alias("anchor"))
 
     per_lane = min(_SAMPLES_PER_LANE, lane_documents)
     sample = anchors_of(texts.where(in_sample(per_lane / lane_documents, "doc_id")))
