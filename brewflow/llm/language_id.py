@@ -5,6 +5,7 @@ language's training vectors, so that its scripts, registers and lengths get cent
 language of the centroid with the largest cosine, and is rejected if it lies farther out than that language's own texts.
 """
 
+import math
 import sys
 import unicodedata
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewflow.llm.arrays import gram_hashes
-from brewflow.llm.steps import stored, utf8, with_results
+from brewflow.llm.steps import lot, stored, utf8, with_results
 
 UNDETERMINED = "und"
 
@@ -52,12 +53,7 @@ def fit_languages(
     the three columns, or without a letter, teach nothing; with no others, the model knows no language.
     """
     labelled = docs.select("doc_id", F.col("lang").cast("string"), utf8().alias("text")).dropna()
-    # Spark keeps the first rows of each language in every task before it shuffles them.
-    draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    drawn = stored(labelled.select("doc_id", "lang", draw.alias("draw")).where(F.col("draw") <= sample_per_language))
-    if drawn.where("draw = 1").count() * centroids_per_language > MAX_CENTROIDS:
-        raise ValueError(f"These languages would need more than {MAX_CENTROIDS} centroids")
-
+    drawn = _draw_sample(labelled, sample_per_language, MAX_CENTROIDS // centroids_per_language)
     texts = labelled.join(F.broadcast(drawn), ["doc_id", "lang"], "semi")
     count = partial(_count_grams, _character_kinds())
     counted = with_results(texts, count, ["text"], "features array<long>, weights array<float>")
@@ -93,6 +89,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_results(docs, partial(_classify, shared), [utf8()], "lang_pred string, score double, rejected boolean")
 
 
+def _draw_sample(labelled: DataFrame, per_language: int, max_languages: int) -> DataFrame:
+    """The ids with the least hashes in each language. A threshold leaves only a few more than that to be ranked."""
+    ids = stored(labelled.select("doc_id", "lang"))
+    sizes = stored(ids.groupBy("lang").count())
+    if sizes.count() > max_languages:
+        raise ValueError(f"At most {max_languages} languages fit into a model of {MAX_CENTROIDS} centroids")
+    share = (per_language + 4 * math.sqrt(per_language) + 16) / F.col("count")
+    likely = ids.join(F.broadcast(sizes), "lang").where(lot("doc_id") < share).distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(lot("doc_id"), "doc_id"))
+    return likely.withColumn("place", place).where(F.col("place") <= per_language).select("doc_id", "lang")
+
+
 def _classify(shared: Broadcast, text: bytes | None) -> tuple:
     model = shared.value
     features, weights = _count_grams(model["kinds"], text)

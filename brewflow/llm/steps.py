@@ -59,6 +59,6 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def in_sample(share: float, *identity: Column | str) -> Column:
-    """True for about that share of rows, and for the same ones in every run."""
-    return F.pmod(F.xxhash64(*identity), F.lit(2**30)) < share * 2**30
+def lot(*identity: Column | str) -> Column:
+    """A number from 0 to 1 for drawing samples: evenly spread, and the same for a row in every run."""
+    return F.pmod(F.xxhash64(*identity), F.lit(2**52)) / 2**52

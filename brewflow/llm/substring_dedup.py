@@ -28,7 +28,7 @@ from brewflow.llm.arrays import gram_hashes, hashes_of, minimizers, ranges
 from brewflow.llm.fm_index import FmIndex
 from brewflow.llm.skew import hot_keys, with_lane
 from brewflow.llm.spans import merged_spans, outside, with_spans
-from brewflow.llm.steps import identified_texts, in_sample, stored, with_results
+from brewflow.llm.steps import identified_texts, lot, stored, with_results
 
 # ``starts`` are the places at which a passage stands in its document.
 _PASSAGES = "passages array<struct<anchor: long, lane: long, words: binary, starts: array<int>>>"
@@ -90,7 +90,7 @@ def _shared_anchors(texts: DataFrame, min_words: int, anchor_words: int, lane_do
         return anchored.select("doc_id", F.explode("anchors").alias("anchor"))
 
     per_lane = min(_SAMPLES_PER_LANE, lane_documents)
-    sample = anchors_of(texts.where(in_sample(per_lane / lane_documents, "doc_id")))
+    sample = anchors_of(texts.where(lot("doc_id") < per_lane / lane_documents))
     hot = stored(hot_keys(sample.groupBy("anchor").count(), "anchor", "count", per_lane))
     holders = F.count("*").over(Window.partitionBy("anchor", "lane"))
     shared = with_lane(anchors_of(texts), hot, "anchor").withColumn("holders", holders).where("holders > 1 OR lane > 0")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewflow.llm.spans import merged_spans, outside, with_spans
-from brewflow.llm.steps import identified_texts, in_sample, stored, with_results
+from brewflow.llm.steps import identified_texts, lot, stored, with_results
 from brewflow.llm.suffix_buckets import FINDINGS, SuffixLayout
 from brewflow.session import shuffle_partitions
 
@@ -60,7 +60,7 @@ def _choose_splitters(texts: DataFrame, layout: SuffixLayout, bucket_suffixes: i
     """Sorted range keys. One keeps its salt only if its leading tokens are so common that a neighbour has them."""
     stride = min(_SAMPLES_PER_BUCKET, bucket_suffixes)
     offsets = F.sequence(F.lit(0), F.length("text") - layout.window, F.lit(_SAMPLE_PIECE_WINDOWS))
-    is_sampled = in_sample(stride / bucket_suffixes, "doc_id", "offset")
+    is_sampled = lot("doc_id", "offset") < stride / bucket_suffixes
     pieces = texts.withColumn("offset", F.explode(offsets)).where(is_sampled)
     piece = F.substring("text", F.col("offset") + 1, _SAMPLE_PIECE_WINDOWS + layout.window - 1)
     keyed = with_results(pieces, partial(_sample_keys, layout), ["doc_id", piece, "offset"], "keys array<binary>")
