@@ -1,7 +1,8 @@
 """A Spark session with the settings that suit these jobs."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,3 +36,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
         return spark.sparkContext.defaultParallelism
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

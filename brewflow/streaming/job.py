@@ -3,7 +3,7 @@
 import logging
 import threading
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from brewflow.functions.times import interval_text
-from brewflow.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from brewflow.session import SHUFFLE_PARTITIONS, session_settings, shuffle_partitions
 from brewflow.sources.topics import Topics
 from brewflow.storage import SharedPath, scratch_scope
 
@@ -56,7 +56,8 @@ class Output:
 
     def start(self, **trigger) -> StreamingQuery:
         log.info("Starting the query with checkpoint %s", self.checkpoint)
-        with _STARTING, _session_settings(self.spark, self._settings()):
+        # A query copies the session's settings as it starts, so they can be put back straight afterwards.
+        with _STARTING, session_settings(self.spark, self._settings()):
             return self.writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def _settings(self) -> dict[str, str]:
@@ -147,19 +148,3 @@ def to_parquet(rows: DataFrame, path: str, checkpoint: str, partition_by: Sequen
 def _is_in_batch(query: StreamingQuery) -> bool:
     status = query.status
     return query.isActive and status["isTriggerActive"] and status["isDataAvailable"]
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they can be put back straight afterwards."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
