@@ -21,6 +21,9 @@ from brewflow.session import shuffle_partitions
 RANGES_PER_PARTITION = 4
 MAX_RANGES = 50_000
 
+# The cuts between ranges are chosen among this many positions per range.
+SAMPLES_PER_RANGE = 32
+
 # A position ahead of all others, for rows that bring in the state from before the scan.
 BEFORE_ALL = -(2**63)
 
@@ -64,25 +67,28 @@ class Ordering:
     """The order of a unique integer column, cut into ranges.
 
     A row's range follows from its position alone, so a task that is run again sees the same ranges. They only decide
-    how evenly the work is spread, never the result.
+    how evenly the work is spread, never the result. If positions repeat, ``ties`` names the columns that order them.
     """
 
     column: str
     add_range: Callable[[DataFrame], DataFrame]
     has_few_ranges: bool
     descending: bool = False
+    ties: Sequence[str] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str, ranges: int | None = None) -> "Ordering":
+    def of(
+        cls, rows: DataFrame, column: str, ranges: int | None = None, count: int | None = None, ties: Sequence[str] = ()
+    ) -> "Ordering":
         """At most ``MAX_RANGES`` ranges of about equal size, for positions with gaps of any length."""
-        cuts = _quantile_cuts(rows, column, ranges or RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-        splits = sorted({-math.inf, *map(float, cuts), math.inf})
+        ranges = ranges or RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        splits = sorted({-math.inf, *map(float, quantile_cuts(rows, column, ranges, count, ties) or [0]), math.inf})
         bucketizer = Bucketizer(splits=splits, inputCol=column, outputCol=_RANGE)
 
         def add_range(unranged: DataFrame) -> DataFrame:
             return bucketizer.transform(unranged).withColumn(_RANGE, F.col(_RANGE).cast("int"))
 
-        return cls(column, add_range, has_few_ranges=True)
+        return cls(column, add_range, has_few_ranges=True, ties=ties)
 
     @classmethod
     def in_steps(cls, column: str, width: int) -> "Ordering":
@@ -98,7 +104,7 @@ class Ordering:
 
     def within_range(self, by: Sequence[str] = ()) -> WindowSpec:
         """The order inside each range of labelled rows. After a scan, windows over it need no further shuffle."""
-        return Window.partitionBy(*by, _RANGE).orderBy(self._directed(self.column))
+        return Window.partitionBy(*by, _RANGE).orderBy(*map(self._directed, (self.column, *self.ties)))
 
     def scan(self, rows: DataFrame, by: Sequence[str] = (), few_groups: bool = False, **values: Running) -> DataFrame:
         """Add running values, over all rows or separately for each group of the non-null columns ``by``.
@@ -135,15 +141,15 @@ class Ordering:
         return F.desc(column) if self.descending else F.asc(column)
 
 
-def with_serial_ids(rows: DataFrame, order_by: str) -> DataFrame:
+def with_serial_ids(rows: DataFrame, order_by: str, order: Ordering | None = None) -> DataFrame:
     """Replace a unique column by ``id``, which runs from 1 without gaps in that column's order."""
-    numbered = Ordering.of(rows, order_by).scan(rows, _serial=running_count())
+    numbered = (order or Ordering.of(rows, order_by)).scan(rows, _serial=running_count())
     return numbered.select(F.col("_serial").alias("id"), *[name for name in rows.columns if name != order_by])
 
 
 def slices(rows: DataFrame, order_by: str, count: int) -> list[DataFrame]:
     """The rows in about ``count`` consecutive parts of similar size."""
-    return _split_before(rows, order_by, _quantile_cuts(rows, order_by, count))
+    return split_before(rows, order_by, quantile_cuts(rows, order_by, count) if count > 1 else [])
 
 
 def halves(rows: DataFrame, order_by: str) -> list[DataFrame]:
@@ -156,19 +162,27 @@ def halves(rows: DataFrame, order_by: str) -> list[DataFrame]:
         if ahead < size:
             # Only the range that holds the middle row is sorted.
             placed = ranged.where(F.col(_RANGE) == number).withColumn("place", F.rank().over(order.within_range()))
-            return _split_before(rows, order_by, [placed.where(F.col("place") == ahead + 1).first()[order_by]])
+            return split_before(rows, order_by, [placed.where(F.col("place") == ahead + 1).first()[order_by]])
         ahead -= size
     return [rows, rows]
 
 
-def _quantile_cuts(rows: DataFrame, column: str, ranges: int) -> list[int]:
-    ranges = min(max(ranges, 2), MAX_RANGES)
-    shares = ", ".join(f"{i / ranges}D" for i in range(1, ranges))
-    (row,) = rows.selectExpr(f"percentile_approx({column}, array({shares}), {max(4 * ranges, 100)}) AS cuts").collect()
-    return sorted(set(row.cuts or [0]))
+def quantile_cuts(
+    rows: DataFrame, column: str, ranges: int, count: int | None = None, ties: Sequence[str] = ()
+) -> list[int]:
+    """Positions that cut the rows, of which there are ``count`` if that is known, into ranges of about equal size.
+
+    They come from a set of positions chosen by their hash. Its size depends on neither the rows nor their splits, and
+    no task merges anything.
+    """
+    ranges = min(ranges, MAX_RANGES)
+    one_in = max((rows.count() if count is None else count) // (ranges * SAMPLES_PER_RANGE), 1)
+    sample = rows.where(F.xxhash64(column, *ties) % one_in == 0).select(column)
+    chosen = sorted(position for (position,) in sample.collect())
+    return sorted({chosen[len(chosen) * number // ranges] for number in range(1, ranges) if chosen})
 
 
-def _split_before(rows: DataFrame, column: str, cuts: Sequence[int]) -> list[DataFrame]:
+def split_before(rows: DataFrame, column: str, cuts: Sequence[int]) -> list[DataFrame]:
     """Consecutive parts of the rows, selected by filters that reach the scan."""
     is_before = [F.lit(False), *[F.col(column) < cut for cut in cuts], F.lit(True)]
     return [rows.where(~earlier & own) for earlier, own in pairwise(is_before)]

@@ -18,6 +18,7 @@ DISTINCT_SKETCH_BITS = 13
 
 HOT_SHARE = 0.002
 SMALLEST_HOT_SHARE = 0.0002
+KEY_BUCKETS = 2**16
 
 
 def milk_type_breakdown(drinks: DataFrame, threshold: int = CALORIE_THRESHOLD) -> DataFrame:
@@ -57,19 +58,17 @@ def product_variety(drinks: DataFrame, windows: TimeWindows = HOURS) -> DataFram
 def hot_keys(records: DataFrame, share: float = HOT_SHARE) -> DataFrame:
     """The keys that hold at least ``share`` of the keyed records, with their number of records.
 
-    A frequent-items summary first names at most ``2 / share`` candidates, among them every hot key. Only those are
-    counted by name, so the shuffle does not grow with the number of keys.
+    Records are first counted in a fixed number of hash buckets. A hot key makes its bucket hot, and at most
+    ``1 / share`` buckets can be. Only the keys in those are counted by name, and no task merges all splits' keys.
     """
     if not SMALLEST_HOT_SHARE <= share <= 1:
         raise ValueError(f"The share must lie between {SMALLEST_HOT_SHARE} and 1")
-    key = F.col("msg_key")
-    keys = records.select(key).where(key.isNotNull())
-    candidates = keys.freqItems(["msg_key"], share / 2).select(F.explode("msg_key_freqItems").alias("candidate"))
-    counts = keys.join(F.broadcast(candidates), key == F.col("candidate"), "left").groupBy("candidate").count()
-    entry = F.struct(F.col("candidate").alias("msg_key"), F.col("count").alias("estimated_records"))
-    with_total = counts.agg(F.sum("count").alias("total"), F.collect_list(entry).alias("entries"))
-    listed = with_total.select("total", F.inline("entries"))
-    return listed.where(key.isNotNull() & (F.col("estimated_records") / F.col("total") >= share)).drop("total")
+    bucket = F.pmod(F.xxhash64("msg_key"), F.lit(KEY_BUCKETS)).alias("bucket")
+    keys = records.where(F.col("msg_key").isNotNull()).select("msg_key", bucket)
+    is_hot = F.try_divide("count", keys.agg(F.count("*")).scalar()) >= share
+    hot_buckets = keys.groupBy("bucket").count().where(is_hot)
+    counts = keys.join(F.broadcast(hot_buckets), "bucket", "semi").groupBy("msg_key").count()
+    return counts.where(is_hot).withColumnRenamed("count", "estimated_records")
 
 
 def _percentiles(column: str, unit: str) -> list[Column]:

@@ -12,7 +12,7 @@ from contextvars import ContextVar
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaClass
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from brewflow.session import is_local
@@ -126,6 +126,13 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with(rows: DataFrame, folder: str | None = None, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, and also return the values of some aggregates, taken while the rows are written."""
+    observation, named = Observation(), [measure.alias(name) for name, measure in measures.items()]
+    written = materialize(rows.observe(observation, *named), folder)
+    return written, observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the length of a block that reads them several times."""
