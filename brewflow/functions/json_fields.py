@@ -22,7 +22,6 @@ _COMPACT_VALUES = {
     LONG: r"-?(?:0|[1-9][0-9]{0,17}+)",
     DOUBLE: r"-?(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]{1,20}+)?+",
 }
-_END_MARK = "end of payload 5c1e0b7d"
 
 
 def is_compact(payload: str, layout: StructType) -> str:
@@ -45,15 +44,15 @@ def parse_document(payload: str) -> str:
     """Parse a payload for :func:`whole_object`.
 
     The parser stops after the first JSON value and would overlook anything behind it, so the payload is parsed as
-    the first element of an array that ends in a mark.
+    the first element of an array that ends in a mark. The mark is the payload's own hash, which it cannot contain.
     """
-    marked = f"'[' || {payload} || ',\"{_END_MARK}\"]'"
+    marked = f"'[' || {payload} || ',\"' || md5({payload}) || '\"]'"
     return rf"CASE WHEN {payload} RLIKE r'\A\s*+\{{' THEN try_parse_json({marked}) END"
 
 
-def whole_object(document: str) -> str:
+def whole_object(document: str, payload: str) -> str:
     """The payload as a variant if all of it is one well-formed JSON object; otherwise null."""
-    is_whole = f"try_variant_get({document}, '$[1]', 'string') = '{_END_MARK}'"
+    is_whole = f"try_variant_get({document}, '$[1]', 'string') = md5({payload})"
     return f"CASE WHEN {is_whole} THEN try_variant_get({document}, '$[0]') END"
 
 

@@ -22,7 +22,7 @@ def read_fields(
     parsed = (
         records.selectExpr("*", f"{json_fields.is_compact(payload, layout)} AS _compact")
         .selectExpr("*", f"if(_compact, NULL, {json_fields.parse_document(payload)}) AS _document")
-        .selectExpr("*", f"{json_fields.whole_object('_document')} AS _object")
+        .selectExpr("*", f"{json_fields.whole_object('_document', payload)} AS _object")
     )
 
     def value_of(name: str) -> str:

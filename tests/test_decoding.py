@@ -1,5 +1,6 @@
 """Which payloads are readable, and how payloads are written."""
 
+import hashlib
 import json
 
 import pytest
@@ -36,6 +37,8 @@ CALORIES = {
     '{"drink":{"calories":200}}': None,
     '{"calories":200} trailing': None,
     '{"calories":200}]': None,
+    '{"calories":200},"end of payload 5c1e0b7d"] junk': None,
+    '{"calories":200},"' + hashlib.md5(b'{"calories":200}').hexdigest() + '"]': None,
     '{"calories":200},{"calories":1}': None,
     '{"calories":200,}': None,
     '{"calories":200,"fat":NaN}': None,
