@@ -13,10 +13,10 @@ from brewflow.storage import SharedPath, cached
 
 MEASURES = ("calories", *NUTRIENTS.names)
 PROFILE_COUNT = 8
-STARTS = 2
+STARTS = 3
 
 # A run ends once no centre moves by more than this many standard deviations.
-TOLERANCE = 0.03
+TOLERANCE = 0.01
 
 ROWS_PER_TASK = 50_000
 MAX_TASKS = 20_000

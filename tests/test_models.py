@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassificationModel
 
-from brewflow.models import milk_types
+from brewflow.models import milk_types, nutrition_profiles
 from brewflow.models.calories import CalorieModel, estimate_calories
 from brewflow.models.nutrition_profiles import MEASURES, NutritionProfiles, group_into_profiles
 from brewflow.schemas import NUTRIENTS, PRODUCT_TABLE
@@ -80,6 +80,19 @@ def test_profiles_are_close_to_the_best_grouping_and_repeatable(spark, work, pro
     assert_rows(group_into_profiles(products.repartition(5), f"{work.output}/again"), grouped)
 
 
+def test_profiles_fitted_in_many_tasks_are_as_good_and_as_repeatable(products, monkeypatch):
+    def cost(profiles: NutritionProfiles) -> float:
+        means, spreads = np.array([profiles.scaling[name] for name in MEASURES]).T
+        points = (products.select(*MEASURES).dropna().toPandas().to_numpy() - means) / spreads
+        return ((points[:, None] - profiles.centres) ** 2).sum(axis=2).min(axis=1).sum()
+
+    in_one_task = NutritionProfiles.fit(products)
+    monkeypatch.setattr(nutrition_profiles, "ROWS_PER_TASK", 700)
+    in_many_tasks = NutritionProfiles.fit(products)
+    assert cost(in_many_tasks) <= 1.15 * cost(in_one_task)
+    assert np.allclose(NutritionProfiles.fit(products.repartition(3)).centres, in_many_tasks.centres)
+
+
 @pytest.mark.parametrize("different", [0, 1, 3, 8])
 def test_each_of_few_different_servings_gets_its_own_profile(spark, work, different):
     calories = [4**power for power in range(different)]
