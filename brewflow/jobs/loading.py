@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from brewflow.operators.csv_lines import bad_lines, lines_of_clean_files, scan_lines
-from brewflow.operators.ordered import with_serial_ids
+from brewflow.operators.csv_lines import TEXT_LIMITS, bad_lines, lines_of_clean_files, scan_lines
+from brewflow.operators.ordered import Ordering, with_serial_ids
 from brewflow.operators.products import reload_changes
 from brewflow.sources.csv_files import read_lines
 from brewflow.sources.tables import Table
@@ -26,7 +26,8 @@ def load_csv(spark: SparkSession, location: str, target: Table, report: str, str
     reported = CommitFolder(spark, report).write(bad_lines(scanned).observe(faults, F.count("*").alias("lines")))
     if count := faults.get["lines"]:
         log.warning("Refused the files that hold the %d bad lines listed in %s", count, reported.path)
-    target.replace(with_serial_ids(lines_of_clean_files(scanned), "line_id"))
+    numbered = with_serial_ids(lines_of_clean_files(scanned), "line_id", Ordering.of(scanned, "line_id"))
+    target.replace(numbered, TEXT_LIMITS)
 
 
 def preview_load(spark: SparkSession, location: str, target: Table) -> DataFrame:

@@ -1,10 +1,14 @@
 """Whole tables that are read, replaced, emptied and appended to: in a folder, in the catalog or over JDBC."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from brewflow.storage import CommitFolder
 
@@ -13,8 +17,8 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """All rows, in no particular order."""
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the rows and the definition, creating the table if it is absent."""
+    def replace(self, rows: DataFrame, widths: Mapping[str, int] | None = None) -> None:
+        """Replace the rows and the definition, creating the table if it is absent. A database enforces ``widths``."""
 
     def refill(self, rows: DataFrame) -> None:
         """Remove all rows of the existing table, keep its definition, and insert these."""
@@ -40,7 +44,7 @@ class FolderTable:
         versions = CommitFolder(self.spark, self.path).commits()
         return self.spark.read.parquet(versions[-1].path if versions else self.path)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, widths: Mapping[str, int] | None = None) -> None:
         CommitFolder(self.spark, self.path).write(rows)
 
     def refill(self, rows: DataFrame) -> None:
@@ -57,7 +61,7 @@ class CatalogTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, widths: Mapping[str, int] | None = None) -> None:
         rows.write.mode("overwrite").saveAsTable(self.name)
 
     def refill(self, rows: DataFrame) -> None:
@@ -68,7 +72,9 @@ class CatalogTable:
 class JdbcTable:
     """A database table with an integer ``id``, read and written over at most ``connections`` connections.
 
-    ``options`` go to Spark's JDBC source, for instance ``user`` and ``password``.
+    Rows are first written to a staging table. One transaction then moves them into place, so a failed write leaves the
+    old table as it was, in any database whose transactions cover definitions. ``options`` go to Spark's JDBC source,
+    for instance ``user`` and ``password``.
     """
 
     spark: SparkSession
@@ -84,15 +90,57 @@ class JdbcTable:
         ranges = {"lowerBound": lowest or 0, "upperBound": highest or 0, "numPartitions": self.connections}
         return self._reader().options(dbtable=self.name, partitionColumn="id", **ranges).load()
 
-    def replace(self, rows: DataFrame) -> None:
-        self._writer(rows).save()
+    def replace(self, rows: DataFrame, widths: Mapping[str, int] | None = None) -> None:
+        """``id`` becomes the primary key, and the text columns with a width become ``VARCHAR``."""
+        sized = {name: f'CAST("{name}" AS VARCHAR({width})) AS "{name}"' for name, width in (widths or {}).items()}
+        columns = ", ".join(sized.get(name, f'"{name}"') for name in rows.columns)
+        with self._staged(rows) as (staging, execute):
+            if self._exists(self.name):
+                execute(f"DROP TABLE {self.name}")
+            execute(f"CREATE TABLE {self.name} AS SELECT {columns} FROM {staging} WITH NO DATA")
+            execute(f'ALTER TABLE {self.name} ALTER COLUMN "id" SET NOT NULL')
+            execute(f"INSERT INTO {self.name} SELECT * FROM {staging}")
+            execute(f'ALTER TABLE {self.name} ADD PRIMARY KEY ("id")')
 
     def refill(self, rows: DataFrame) -> None:
-        self._writer(_conformed(rows, self)).option("truncate", True).save()
+        with self._staged(_conformed(rows, self)) as (staging, execute):
+            execute(f"TRUNCATE TABLE {self.name}")
+            execute(f"INSERT INTO {self.name} SELECT * FROM {staging}")
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(url=self.url, fetchsize=10_000).options(**self.options)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        settings = {"url": self.url, "dbtable": self.name, "numPartitions": self.connections, "batchsize": 10_000}
-        return rows.write.format("jdbc").mode("overwrite").options(**settings).options(**self.options)
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[tuple[str, Callable[[str], object]]]:
+        """Write the rows to a new table. Give its name and a function that runs statements in one transaction."""
+        staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
+        settings = {"url": self.url, "dbtable": staging, "numPartitions": self.connections, "batchsize": 10_000}
+        plain = rows.select(*[rows[name].alias(name, metadata={"staged": True}) for name in rows.columns])
+        try:
+            plain.write.format("jdbc").options(**settings).options(**self.options).save()
+            with closing(self._connect()) as connection:
+                connection.setAutoCommit(False)
+                try:
+                    yield staging, connection.createStatement().execute
+                    connection.commit()
+                finally:
+                    connection.rollback()
+        finally:
+            if self._exists(staging):
+                with closing(self._connect()) as connection:
+                    connection.createStatement().execute(f"DROP TABLE {staging}")
+
+    def _exists(self, table: str) -> bool:
+        with closing(self._connect()) as connection:
+            try:
+                connection.createStatement().executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0").close()
+            except Py4JJavaError:
+                return False
+        return True
+
+    def _connect(self) -> JavaObject:
+        java = self.spark.sparkContext._jvm.java
+        properties = java.util.Properties()
+        for option, value in self.options.items():
+            properties.setProperty(option, value)
+        return java.sql.DriverManager.getConnection(self.url, properties)

@@ -1,14 +1,17 @@
 """Tables, topics and the folders beneath them."""
 
 import uuid
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from brewflow.jobs.loading import clear_table, reload_table
+from brewflow.operators.csv_lines import TEXT_LIMITS
 from brewflow.schemas import LONG, PRODUCT_TABLE, TEXT, struct_of
 from brewflow.sources.day_table import DayTable
 from brewflow.sources.locations import open_table, open_topics
@@ -61,6 +64,24 @@ def test_a_database_is_scanned_in_parallel_with_filters_pushed_down(table, capsy
     assert "GreaterThan(calories,200)" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("table", ["jdbc"], indirect=True)
+def test_a_database_table_has_its_key_and_widths_and_outlives_failed_writes(spark, table):
+    products = frame(spark, PRODUCTS, PRODUCT_TABLE)
+    table.replace(products, TEXT_LIMITS)
+    faulty = {
+        "duplicate key": products.withColumn("id", F.lit(1)),
+        "to length 50": products.withColumn("size", F.lit("x" * 51)),
+        "to length 255": products.withColumn("product_name", F.lit("x" * 256)),
+        "halfway": products.withColumn("milk", F.when(F.col("id") == 12, F.raise_error("halfway")).otherwise(1)),
+    }
+    for (message, rows), write in zip(faulty.items(), [table.refill, partial(table.replace, widths=TEXT_LIMITS)] * 2):
+        with pytest.raises((PySparkException, Py4JJavaError), match=message):
+            write(rows)
+        assert_rows(table.read(), products)
+    reload_table(table, table)
+    assert_rows(table.read().select("id", "product_name"), [(1, None), (2, "Mocha"), (3, "Caffè ")])
+
+
 def test_a_write_that_fails_halfway_leaves_no_trace(spark, work):
     table = FolderTable(spark, work.output)
     table.replace(spark.range(3))
