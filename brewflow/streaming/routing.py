@@ -13,6 +13,7 @@ from brewflow.operators.decoding import readable_drinks
 from brewflow.operators.products import serving_nutrients, with_nutrients
 from brewflow.operators.routing import branch_by_milk, route_high_calorie, split_calorie_bands
 from brewflow.schemas import RECORD, SERVING, TEXT, combined, struct_of
+from brewflow.session import shuffle_partitions
 from brewflow.sources.topics import Topics
 from brewflow.storage import CommitFolder
 from brewflow.streaming.job import StreamingJob, for_each_batch, to_parquet, to_topics
@@ -56,7 +57,10 @@ def archive_job(streams: Mapping[str, DataFrame], archive: str, checkpoint: str)
         records.select(*RECORD.names, F.lit(topic).alias("topic"), utc_date(F.col("ts")).alias("event_date"))
         for topic, records in streams.items()
     )
-    return to_parquet(dated, archive, checkpoint, partition_by=["topic", "event_date"])
+    # A day is written by a few tasks rather than by every one, and by more of them on a larger cluster.
+    writer = F.pmod(F.xxhash64("seq"), F.lit(max(shuffle_partitions(dated.sparkSession) // 8, 1)))
+    gathered = dated.repartition("topic", "event_date", writer)
+    return to_parquet(gathered, archive, checkpoint, partition_by=["topic", "event_date"])
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
