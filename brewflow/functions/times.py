@@ -46,3 +46,8 @@ def per_second(count: Column, start: Column, end: Column) -> Column:
     """A count divided by the seconds between two timestamps; null unless time has passed."""
     elapsed_ms = F.unix_millis(end) - F.unix_millis(start)
     return F.when(elapsed_ms > 0, count / (elapsed_ms / 1000.0))
+
+
+def clock() -> Column:
+    """The time at which a task gets to each row. Spark's ``current_timestamp`` is one value for a whole query."""
+    return F.expr("timestamp_millis(bigint(reflect('java.lang.System', 'currentTimeMillis')))")

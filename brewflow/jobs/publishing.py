@@ -1,24 +1,34 @@
-"""Publish the product table and the CSV files to topics."""
+"""Publish the product table and the CSV files to topics. Each record gets the time at which a task writes it."""
 
-from collections import Counter
-from datetime import UTC, datetime
+import time
+import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewflow import topic_names
 from brewflow.functions.times import per_second
-from brewflow.operators.metering import publication_snapshots, snapshot_records
+from brewflow.operators.columns import stacked
+from brewflow.operators.metering import COUNTERS, SNAPSHOT_EVERY, in_send_order, snapshot_records
 from brewflow.operators.ordered import slices
 from brewflow.operators.publications import drink_items, fanout_items, line_records, sent_now
+from brewflow.schemas import LONG, TEXT, struct_of
 from brewflow.sources.csv_files import read_lines
 from brewflow.sources.tables import Table
 from brewflow.sources.topics import Topics
+from brewflow.storage import materialize_with
 
+# Travels with a published record: the row that it came from, the write that sent it, and when sending began.
+PUBLICATION = struct_of(id=LONG, instalment=TEXT, started_ms=LONG)
 
-def publish_table(source: Table, topics: Topics, topic: str = topic_names.PRODUCTS) -> None:
-    """Publish every product as a Drink record keyed by its name, followed by the publication's metrics."""
-    _publish_metered(drink_items(source.read(), topic), topics)
+
+def publish_table(source: Table, topics: Topics, topic: str = topic_names.PRODUCTS, instalments: int = 1) -> None:
+    """Publish every product as a Drink record keyed by its name, with metrics at every tenth message and at the close.
+
+    With several ``instalments``, ranges of ``id``, the metrics of each are published before the next is sent.
+    """
+    _publish_metered(drink_items(source.read(), topic), topics, [topic], instalments)
 
 
 def publish_fanout(
@@ -26,25 +36,11 @@ def publish_fanout(
     topics: Topics,
     drink_topic: str = topic_names.DRINKS_INFO,
     nutrition_topic: str = topic_names.NUTRITION_INFO,
+    instalments: int = 1,
 ) -> None:
-    """Publish every product as a Drink and a Nutrition record, followed by metrics over both topics together."""
-    _publish_metered(fanout_items(source.read(), drink_topic, nutrition_topic), topics)
-
-
-def publish_table_live(source: Table, topics: Topics, topic: str = topic_names.PRODUCTS, instalments: int = 4) -> None:
-    """Publish the table in ranges of ``id``, each followed at once by the throughput measured so far."""
-    products = source.read()
-    parts = slices(products, "id", instalments)
-    started_at, totals = datetime.now(UTC), Counter()
-    for part in parts:
-        sent = Observation()
-        size = F.zeroifnull(F.sum(F.octet_length("msg_value"))).alias("total_bytes")
-        topics.append(sent_now(drink_items(part, topic)).observe(sent, F.count("*").alias("total_messages"), size))
-        sent_at = datetime.now(UTC)
-        totals.update(sent.get)
-        counters = [F.lit(value).cast("long").alias(name) for name, value in totals.items()]
-        snapshot = products.sparkSession.range(1, numPartitions=1).select(*counters)
-        topics.append(_timed_records(snapshot.withColumn("is_final", F.lit(part is parts[-1])), started_at, sent_at))
+    """Publish every product as a Drink and a Nutrition record, with metrics over both topics together."""
+    items = fanout_items(source.read(), drink_topic, nutrition_topic)
+    _publish_metered(items, topics, [drink_topic, nutrition_topic], instalments)
 
 
 def publish_csv(spark: SparkSession, location: str, topics: Topics, topic: str = topic_names.CSV_PRODUCTS) -> None:
@@ -52,14 +48,30 @@ def publish_csv(spark: SparkSession, location: str, topics: Topics, topic: str =
     topics.append(line_records(read_lines(spark, location), topic))
 
 
-def _publish_metered(items: DataFrame, topics: Topics) -> None:
-    """Send all messages in one parallel write. They count as sent when it ends, so all snapshots bear that time."""
-    started_at = datetime.now(UTC)
-    topics.append(sent_now(items))
-    sent_at = datetime.now(UTC)
-    topics.append(_timed_records(publication_snapshots(items), started_at, sent_at))
+def _publish_metered(items: DataFrame, topics: Topics, names: Sequence[str], instalments: int) -> None:
+    """Each row is read and encoded once. The snapshots come from the records as they were written."""
+    parts = slices(items, "id", instalments)
+    started_ms, totals = _now_ms(), dict.fromkeys(COUNTERS, 0)
+    for part in parts:
+        origin = {"instalment": F.lit(uuid.uuid4().hex), "started_ms": started_ms}
+        topics.append(sent_now(part).withColumns(origin))
+        written = topics.read(*names, extra=PUBLICATION).where(F.col("instalment") == origin["instalment"])
+        sent_by = _now_ms()
+
+        sizes = written.select("ts", "topic", "id", F.octet_length("msg_value").alias("bytes"))
+        sizes, sent = materialize_with(sizes, total_messages=F.count("*"), total_bytes=F.zeroifnull(F.sum("bytes")))
+        counted = in_send_order(sizes, sent["total_messages"])
+        so_far = counted.selectExpr("ts AS snapshot_at", *[f"{name} + {totals[name]} AS {name}" for name in COUNTERS])
+        snapshots = [so_far.where(F.col("total_messages") % SNAPSHOT_EVERY == 0).withColumn("is_final", F.lit(False))]
+        totals = {name: totals[name] + sent[name] for name in COUNTERS}
+        if part is parts[-1]:
+            closing = {name: F.lit(total) for name, total in totals.items()}
+            closing |= {"snapshot_at": F.timestamp_millis(sent_by), "is_final": F.lit(True)}
+            snapshots.append(items.sparkSession.range(1, numPartitions=1).select().withColumns(closing))
+
+        rate = per_second(F.col("total_messages"), F.timestamp_millis(started_ms), F.col("snapshot_at"))
+        topics.append(snapshot_records(stacked(snapshots).withColumns({**origin, "messages_per_second": rate})))
 
 
-def _timed_records(snapshots: DataFrame, started_at: datetime, at: datetime) -> DataFrame:
-    rate = per_second(F.col("total_messages"), F.lit(started_at), F.lit(at))
-    return snapshot_records(snapshots.withColumns({"snapshot_at": F.lit(at), "messages_per_second": rate}))
+def _now_ms() -> Column:
+    return F.lit(time.time_ns() // 1_000_000)

@@ -12,7 +12,7 @@ from brewflow.functions.payloads import encode
 from brewflow.functions.times import per_second
 from brewflow.operators.columns import stacked
 from brewflow.operators.decoding import read_fields
-from brewflow.operators.ordered import BEFORE_ALL, Ordering, running_max, running_sum
+from brewflow.operators.ordered import BEFORE_ALL, Ordering, running_count, running_max, running_sum
 from brewflow.schemas import DRINK, FLAG, LONG, NUTRITION, PRODUCER_SNAPSHOT, struct_of
 from brewflow.storage import materialize
 
@@ -48,9 +48,17 @@ def publication_snapshots(items: DataFrame, every: int = SNAPSHOT_EVERY) -> Data
     return after_message.where(F.col("total_messages") % every == 0).unionByName(closing)
 
 
-def message_sizes(messages: DataFrame) -> DataFrame:
+def in_send_order(sent: DataFrame, count: int | None = None) -> DataFrame:
+    """Add ``sent_ms`` and the counters to a publication's ``count`` records, which have ``id`` and ``bytes``."""
+    timed = sent.withColumn("sent_ms", F.unix_millis("ts"))
+    order = Ordering.of(timed, "sent_ms", count=count, ties=["id", "topic"])
+    return order.scan(timed, total_messages=running_count(), total_bytes=running_sum(F.col("bytes")))
+
+
+def message_sizes(messages: DataFrame, *also: str) -> DataFrame:
     """All that metering needs of sent messages: the payload is replaced by its ``bytes``."""
-    return messages.select("run_id", "send_id", "sent_at", F.octet_length("msg_value").cast("long").alias("bytes"))
+    size = F.octet_length("msg_value").cast("long").alias("bytes")
+    return messages.select("run_id", "send_id", "sent_at", size, *also)
 
 
 def run_totals(sizes: DataFrame) -> DataFrame:
@@ -78,8 +86,12 @@ def periodic_snapshots(sizes: DataFrame, openings: DataFrame, every: int = SNAPS
 
 def closing_snapshots(totals: DataFrame, runs: DataFrame) -> DataFrame:
     """The final snapshot of each run that has shut down, even if it sent nothing."""
-    closed = runs.where(F.col("closed_at").isNotNull()).join(totals.select("run_id", *COUNTERS), "run_id", "left")
-    return _run_snapshots(closed.fillna(0, list(COUNTERS)), "closed_at", is_final=True)
+    return final_snapshots(runs.join(totals.select("run_id", *COUNTERS), "run_id", "left").fillna(0, list(COUNTERS)))
+
+
+def final_snapshots(counted_runs: DataFrame) -> DataFrame:
+    """The same from runs that already have their counters."""
+    return _run_snapshots(counted_runs.where(F.col("closed_at").isNotNull()), "closed_at", is_final=True)
 
 
 def stored_snapshots(messages: DataFrame, runs: DataFrame, every: int = SNAPSHOT_EVERY) -> DataFrame:

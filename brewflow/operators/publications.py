@@ -39,8 +39,8 @@ def fanout_items(
 
 
 def sent_now(items: DataFrame) -> DataFrame:
-    """The items' messages as records, timed at the moment they are written."""
-    return items.select("msg_key", F.current_timestamp().alias("ts"), F.inline("messages"))
+    """The items' messages as records with their ``id``. They have no time yet, and get it as they are written."""
+    return items.select("id", "msg_key", F.inline("messages"))
 
 
 def sent_on_schedule(items: DataFrame, first_at: datetime, every: timedelta) -> DataFrame:
@@ -60,7 +60,6 @@ def line_records(lines: DataFrame, topic: str = topic_names.CSV_PRODUCTS) -> Dat
         F.when(is_ok, topic).otherwise(topic_names.CSV_REJECTS).alias("topic"),
         F.when(~is_ok, F.col("file_id").cast("string")).alias("msg_key"),
         F.when(is_ok, encode(PRODUCT)).otherwise(F.col("line_text")).alias("msg_value"),
-        F.current_timestamp().alias("ts"),
         F.when(~is_ok, F.col("line_no")).alias("line_no"),
         F.when(~is_ok, fault_text()).alias("reason"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from brewflow import topic_names
-from brewflow.jobs.publishing import publish_csv, publish_fanout, publish_table, publish_table_live
+from brewflow.jobs.publishing import publish_csv, publish_fanout, publish_table
 from brewflow.operators.columns import stacked
 from brewflow.operators.decoding import read_fields, readable_drinks
 from brewflow.operators.metering import publication_snapshots
@@ -51,9 +51,12 @@ def publish_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_publish_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rates that were measured on the clock, and published, while the product table was being published."""
+    """The rate at every tenth message of a publication of the table and at its close, from the real send times.
+
+    The rates of the table's first half are on their topic before the second half is sent.
+    """
     work = Workspace(spark)
-    publish_table_live(product_table(spark, data_dir), work.topics)
+    publish_table(product_table(spark, data_dir), work.topics, instalments=2)
     snapshots = snapshot_rows(work.topics.read(topic_names.PRODUCER_METRICS))
     return snapshots.select("reported_at", "total_messages", "total_bytes", "messages_per_second")
 

@@ -59,6 +59,10 @@ RECORD = struct_of(seq=LONG, msg_key=TEXT, msg_value=TEXT, ts=TIME)
 RESULT_RECORD = struct_of(topic=TEXT, msg_partition=INT, msg_offset=LONG, msg_key=TEXT, msg_value=TEXT, ts=TIME)
 PRODUCER_RUN = struct_of(run_id=LONG, started_at=TIME, closed_at=TIME)
 SENT_MESSAGE = struct_of(send_id=LONG, run_id=LONG, topic=TEXT, msg_key=TEXT, msg_value=TEXT, sent_at=TIME)
+METER_ENTRY = combined(SENT_MESSAGE, struct_of(closed_at=TIME))
+
+# The column that travels with an update which was published for one interval of stream time.
+INTERVAL = "interval_start"
 
 # Payloads of the result topics. Window and session times are epoch milliseconds.
 PRODUCER_SNAPSHOT = struct_of(timestamp=TEXT, total_messages=LONG, total_bytes=LONG, messages_per_second=DOUBLE)

@@ -3,6 +3,8 @@
 A record to append has ``topic``, ``msg_key``, ``msg_value`` and ``ts``; key and value may be null. Further columns
 travel with it. A record that is read also has ``msg_partition``, ``msg_offset`` and ``seq``, which is the ``seq`` it
 was appended with, so that a forwarded record keeps its identity, or else its offset.
+
+Records that are appended without a ``ts`` column get the time at which each is written.
 """
 
 import re
@@ -15,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from brewflow.functions.times import clock
 from brewflow.schemas import LONG, RESULT_RECORD, TEXT, combined, struct_of, subset
+from brewflow.session import shuffle_partitions
 from brewflow.storage import CommitFolder, SharedPath, no_rows
 
 ENVELOPE = ("topic", "msg_key", "msg_value", "ts")
@@ -25,6 +29,14 @@ NO_EXTRA = StructType()
 # ``monotonically_increasing_id`` holds the task's number above this many bits of row number.
 _ROW_BITS = 33
 
+# A position in the order of sending: the millisecond, then 11 bits of the task's number and 10 of the row's. Two
+# records can share one only if they have the same time, and then their order changes no window.
+_SEND_POSITION = f"(unix_millis(ts) << 21) + (((msg_offset >> {_ROW_BITS}) & 2047) << 10) + (msg_offset & 1023)"
+
+# In the metadata of a stream's ``seq``: the option that makes its micro-batches ignore the order of the log.
+FILE_CAP = "file_cap"
+_FILE_CAPS = ("maxfilespertrigger", "maxbytespertrigger")
+
 _Reader = DataFrameReader | DataStreamReader
 
 
@@ -43,8 +55,11 @@ class FolderTopics:
     """Topics as Parquet files under one folder, for batch chains, replays and clusters without a broker.
 
     An append reaches all its topics at once, and a repeated label is ignored, so delivery is exactly once. Each topic
-    has one partition and takes one writer at a time. ``options`` go to Spark's file stream, where
-    ``maxBytesPerTrigger`` cuts a large backlog into several micro-batches.
+    has one partition and takes one writer at a time. The tasks of an append write side by side, so records that are
+    timed as they are written also get a ``seq`` in the order of those times.
+
+    ``options`` go to Spark's file stream. Its ``maxBytesPerTrigger`` and ``maxFilesPerTrigger`` take files by age, so
+    the jobs that depend on the order of the log refuse them.
     """
 
     def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
@@ -59,6 +74,8 @@ class FolderTopics:
         placed = records.withColumns(
             {"msg_partition": F.lit(0), "msg_offset": F.monotonically_increasing_id() + (first_block << _ROW_BITS)}
         )
+        if "ts" not in records.columns:
+            placed = placed.withColumn("ts", clock()).withColumn("seq", F.expr(_SEND_POSITION))
         with self._folder.draft() as draft:
             placed.write.partitionBy("topic").parquet(draft)
             files = SharedPath(self._spark, f"{draft}/topic=*/part-*").matches()
@@ -73,7 +90,9 @@ class FolderTopics:
 
     def stream(self, *names: str, extra: StructType = NO_EXTRA) -> DataFrame:
         SharedPath(self._spark, self._folder.path).make_folder()
-        return self._load(self._spark.readStream.options(**self._options), names, extra)
+        records = self._load(self._spark.readStream.options(**self._options), names, extra)
+        caps = [option for option in self._options if option.lower() in _FILE_CAPS]
+        return records.withMetadata("seq", {FILE_CAP: caps[0]}) if caps else records
 
     def appends(self, *names: str) -> int:
         """How often records have been appended to these topics, counted per topic."""
@@ -121,12 +140,15 @@ class BrokerTopics:
 
     def _load(self, reader: _Reader, names: Sequence[str], extra: StructType) -> DataFrame:
         subscribed = reader.options(subscribe=_name_list(names), startingOffsets="earliest", includeHeaders=True)
+        # A topic with a single partition is still read by many tasks, each with a range of its offsets.
+        subscribed.option("minPartitions", shuffle_partitions(self.spark))
         return from_broker_rows(subscribed.load(**self._connection()), extra)
 
 
 def to_broker_rows(records: DataFrame) -> DataFrame:
     """Records in the connector's columns. It cannot set a record's time, so that becomes a header too."""
-    carried = {name: F.col(name) for name in records.columns if name not in ENVELOPE} | {"ts_ms": F.unix_millis("ts")}
+    carried = {name: F.col(name) for name in records.columns if name not in ENVELOPE}
+    carried["ts_ms"] = F.unix_millis("ts" if "ts" in records.columns else clock())
     headers = [
         F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
         for name, value in carried.items()

@@ -24,12 +24,18 @@ HIGH_CALORIE_NUTRITION = "high-calorie-nutrition"
 LOW_CALORIE_NUTRITION = "low-calorie-nutrition"
 JOINED_NUTRITION = "joined-nutrition-info"
 
-# Unreadable input, set aside with a ``reason``; one topic for each job that rejects records.
+# Unreadable or overdue input, set aside with a ``reason``; one topic for each job that rejects records.
 CSV_REJECTS = "csv_rejects"
 ROUTING_REJECTS = "routing_rejects"
 BRANCH_REJECTS = "branch_rejects"
 TOTALS_REJECTS = "totals_rejects"
 WINDOW_REJECTS = "window_rejects"
+JOIN_REJECTS = "join_rejects"
+
+# Written by the replay of rejected drinks.
+REPAIRED_DRINKS = "repaired_drinks"
+UNREPAIRED_DRINKS = "unrepaired_drinks"
+REPAIRED_TOTALS = "repaired_totals"
 
 TOTALS = (HIGH_CALORIE_COUNT, NO_MILK_CALORIES_SUM)
 WINDOW_METRICS = (TUMBLING_METRICS, HOPPING_METRICS, SESSION_METRICS)
