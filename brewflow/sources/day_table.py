@@ -1,4 +1,4 @@
-"""A Parquet table that takes inserts, updates and deletes by rewriting only the days that they touch."""
+"""A Parquet table that takes inserts, updates and deletes by rewriting only the parts that they touch."""
 
 from collections.abc import Callable, Container, Sequence
 from pathlib import PurePosixPath
@@ -8,32 +8,55 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brewflow.functions.times import epoch_day
-from brewflow.storage import Commit, CommitFolder, SharedPath, no_rows
+from brewflow.session import shuffle_partitions
+from brewflow.storage import Commit, CommitFolder, SharedPath, first_settings, no_rows
 
-# The partition of the rows that have no time.
+# The day of the rows that have no time.
 UNDATED = -1
 
+MAX_KEY_BUCKETS = 256
+
+# A day and a bucket.
+Part = tuple[int, int]
+
+
+def key_bucket(spark: SparkSession, path: str, key: str) -> Column:
+    """A hash bucket for the table at ``path``. Their number suits the session that first opens it, and then stays."""
+    first = {"buckets": min(max(shuffle_partitions(spark) // 4, 2), MAX_KEY_BUCKETS)}
+    return F.pmod(F.xxhash64(key), F.lit(first_settings(spark, f"{path}/_layout.json", lambda: first)["buckets"]))
+
 
 class DayTable:
-    """Rows are partitioned by the UTC day of ``time_ms``, an expression over their columns.
+    """Rows are partitioned by the UTC day of ``time_ms`` and by ``bucket``, two expressions over their columns.
 
-    A change commits new copies of the days it touches, all at once, and the table is the newest copy of each day.
-    Updates to windows, sessions and runs fall on recent days, so their cost does not grow with the table's history.
+    A change commits new copies of the parts it touches, all at once, and the table is the newest copy of each part.
+    Updates to windows, sessions and runs fall on few parts, so their cost does not grow with the table's history.
     A superseded copy stays until the next change, for readers that are still at work on it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, time_ms: Column):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, time_ms: Column, bucket: Column | None = None
+    ):
         self._spark = spark
         self._folder = CommitFolder(spark, path)
         self._schema = schema
-        self._day = F.coalesce(epoch_day(time_ms), F.lit(UNDATED)).alias("day")
+        self._part = [
+            F.coalesce(epoch_day(time_ms), F.lit(UNDATED)).alias("day"),
+            (F.lit(0) if bucket is None else bucket).alias("bucket"),
+        ]
 
     def read(self, days: Container[int] | None = None) -> DataFrame:
         """The current rows, of all days or only of the given ones."""
-        return self._read(self._current(days))
+        return self._read({part: copy for part, copy in self._current().items() if days is None or part[0] in days})
 
-    def days_of(self, rows: DataFrame) -> set[int]:
-        return {row.day for row in rows.select(self._day).distinct().collect()}
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the parts on which these rows fall."""
+        current = self._current()
+        wanted = self.parts_of(rows) if current else ()
+        return self._read({part: copy for part, copy in current.items() if part in wanted})
+
+    def parts_of(self, rows: DataFrame) -> set[Part]:
+        return set(map(tuple, rows.select(*self._part).distinct().collect()))
 
     def has_applied(self, label: str | None) -> bool:
         return self._folder.find(label) is not None
@@ -43,39 +66,44 @@ class DayTable:
     ) -> None:
         """Apply one change per key: delete the key's row where ``is_delete`` holds, otherwise insert or update it.
 
-        A key must always fall on the same day. ``changes`` is read several times, so cache or materialize it.
+        A key must always fall on the same part. ``changes`` is read several times, so cache or materialize it.
         """
         upserts = (changes if is_delete is None else changes.where(~is_delete)).select(*self._schema.names)
-        if days := self.days_of(changes):
-            self.rewrite(days, lambda rows: rows.join(changes, list(keys), "left_anti").unionByName(upserts), label)
+        if parts := self.parts_of(changes):
+            self.rewrite(parts, lambda rows: rows.join(changes, list(keys), "left_anti").unionByName(upserts), label)
 
-    def rewrite(self, days: Container[int], change: Callable[[DataFrame], DataFrame], label: str | None = None) -> None:
-        """Replace the rows of some days by what ``change`` makes of them, unless the label has been applied.
+    def rewrite(
+        self, parts: Container[Part], change: Callable[[DataFrame], DataFrame], label: str | None = None
+    ) -> None:
+        """Replace the rows of some parts by what ``change`` makes of them, unless the label has been applied.
 
-        The new rows must fall on those days.
+        The new rows must fall on those parts.
         """
         if self.has_applied(label):
             return
         before = self._current()
-        touched = {day: commit for day, commit in before.items() if day in days}
-        rows = change(self._read(touched)).select(*self._schema.names, self._day)
+        touched = {part: commit for part, commit in before.items() if part in parts}
+        rows = change(self._read(touched)).select(*self._schema.names, *self._part)
         with self._folder.draft() as draft:
-            rows.hint("rebalance", "day").write.partitionBy("day").parquet(draft)
-            for day in touched:
-                # A day that has lost all its rows needs an empty copy to hide the old one.
-                SharedPath(self._spark, f"{draft}/day={day}").make_folder()
+            rows.hint("rebalance", "day", "bucket").write.partitionBy("day", "bucket").parquet(draft)
+            for day, bucket in touched:
+                # A part that has lost all its rows needs an empty copy to hide the old one.
+                SharedPath(self._spark, f"{draft}/day={day}/bucket={bucket}").make_folder()
             newest = self._folder.commit(draft, label)
         self._folder.prune(keep={newest, *before.values()})
 
-    def _current(self, days: Container[int] | None = None) -> dict[int, Commit]:
-        """For each day, the commit with its newest copy."""
+    def _current(self) -> dict[Part, Commit]:
+        """For each part, the commit with its newest copy."""
         commits = {PurePosixPath(commit.path).name: commit for commit in self._folder.commits()}
-        copies = map(PurePosixPath, SharedPath(self._spark, f"{self._folder.path}/commit=*/day=*").matches())
-        placed = [(int(copy.name.removeprefix("day=")), copy.parent.name) for copy in copies]
-        newest = dict(sorted((day, commits[name]) for day, name in placed if name in commits))
-        return {day: commit for day, commit in newest.items() if days is None or day in days}
-
-    def _read(self, copies: dict[int, Commit]) -> DataFrame:
+        placed = []
+        for copy in SharedPath(self._spark, f"{self._folder.path}/commit=*/day=*/bucket=*").matches():
+            *_, name, day, bucket = copy.split("/")
+            if name in commits:
+                placed.append(((int(day.removeprefix("day=")), int(bucket.removeprefix("bucket="))), commits[name]))
+        return dict(sorted(placed))
+
+    def _read(self, copies: dict[Part, Commit]) -> DataFrame:
         if not copies:
             return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*[f"{c.path}/day={day}" for day, c in copies.items()])
+        folders = [f"{commit.path}/day={day}/bucket={bucket}" for (day, bucket), commit in copies.items()]
+        return self._spark.read.schema(self._schema).parquet(*folders)

@@ -5,37 +5,66 @@ from pyspark.sql import functions as F
 
 from brewflow import topic_names
 from brewflow.operators import metering
-from brewflow.operators.columns import stacked
+from brewflow.operators.columns import failing_if, stacked
 from brewflow.operators.reports import snapshot_rows
-from brewflow.schemas import LONG, struct_of
+from brewflow.schemas import FLAG, LONG, METER_ENTRY, struct_of
+from brewflow.sources.day_table import DayTable
 from brewflow.sources.tables import Table
 from brewflow.sources.topics import Topics
-from brewflow.storage import materialize, no_rows
+from brewflow.storage import materialize
 from brewflow.streaming.job import StreamingJob, for_each_batch
-from brewflow.streaming.state import CarriedState
 
-RUN_COUNTERS = struct_of(run_id=LONG, total_messages=LONG, total_bytes=LONG)
+RUN_COUNTERS = struct_of(run_id=LONG, total_messages=LONG, total_bytes=LONG, last_send_id=LONG, is_closed=FLAG)
+
+
+def run_counters(spark: SparkSession, checkpoint: str) -> DayTable:
+    """The meter's state: one row per run. Runs with nearby ids, which tend to be active together, share a bucket."""
+    bucket = F.pmod(F.shiftright("run_id", 12), F.lit(1_024))
+    return DayTable(spark, f"{checkpoint}/runs", RUN_COUNTERS, F.lit(None).cast("long"), bucket)
 
 
 def metering_job(
-    messages: DataFrame, runs: Table, topics: Topics, checkpoint: str, every: int = metering.SNAPSHOT_EVERY
+    log: DataFrame, runs: Table, topics: Topics, checkpoint: str, every: int = metering.SNAPSHOT_EVERY
 ) -> StreamingJob:
-    """Publish each run's message count, bytes and rate after every ``every``-th message.
+    """Publish each run's message count, bytes and rate after every ``every``-th message, and once at its close mark.
 
-    ``runs`` is read anew for each micro-batch, and the runs that it does not list get no snapshots. The state is one
-    row of counters per run.
+    The log holds sent messages and perhaps *close marks*: entries with just a ``run_id`` and a ``closed_at``, which
+    follow that run's last message. ``runs`` gives the start times and is read anew for each micro-batch; the runs that
+    it does not list get no snapshots. A message that comes in a later micro-batch than its successor fails the job.
     """
-    counters = _counters(messages.sparkSession, checkpoint)
+    counters = run_counters(log.sparkSession, checkpoint)
 
     def meter(batch: DataFrame, label: str) -> None:
-        sizes = materialize(batch)
-        saved = counters.latest(before=label) or no_rows(batch.sparkSession, RUN_COUNTERS)
-        openings = runs.read().select("run_id", "started_at").join(saved, "run_id", "left")
-        topics.append(metering.snapshot_records(metering.periodic_snapshots(sizes, openings, every)), label)
-        per_run = stacked([metering.run_totals(sizes), saved]).groupBy("run_id")
-        counters.save(label, per_run.agg(*[F.sum(name).alias(name) for name in metering.COUNTERS]))
+        if counters.has_applied(label):
+            return
+        entries = materialize(batch)
+        news = entries.groupBy("run_id").agg(
+            F.count("send_id").alias("messages"),
+            F.sum("bytes").alias("bytes"),
+            F.min("send_id").alias("first_send_id"),
+            F.max("send_id").alias("newest_send_id"),
+            F.min("closed_at").alias("closed_at"),
+        )
+        known = news.join(counters.read_near(entries), "run_id", "left")
+        backward = F.format_string("The stream goes backward in run %d, at send_id %d", "run_id", "first_send_id")
+        checked = failing_if(known, F.col("first_send_id") <= F.col("last_send_id"), backward, ["messages"])
+        before = materialize(checked.join(runs.read().select("run_id", "started_at"), "run_id", "left"))
 
-    return for_each_batch(metering.message_sizes(messages), meter, checkpoint)
+        was_closed = F.coalesce("is_closed", F.lit(False))
+        after = before.withColumns(
+            {
+                "total_messages": F.zeroifnull("total_messages") + F.col("messages"),
+                "total_bytes": F.zeroifnull("total_bytes") + F.zeroifnull("bytes"),
+                "last_send_id": F.greatest("last_send_id", "newest_send_id"),
+                "closed_at": F.when(~was_closed & F.col("started_at").isNotNull(), F.col("closed_at")),
+            }
+        ).withColumn("is_closed", was_closed | F.col("closed_at").isNotNull())
+        openings = before.select("run_id", "started_at", *metering.COUNTERS)
+        periodic = metering.periodic_snapshots(entries.where("closed_at IS NULL").drop("closed_at"), openings, every)
+        topics.append(metering.snapshot_records(stacked([periodic, metering.final_snapshots(after)])), label)
+        counters.merge(after, ["run_id"], label=label)
+
+    return for_each_batch(metering.message_sizes(log.to(METER_ENTRY), "closed_at"), meter, checkpoint)
 
 
 def meter_and_close(
@@ -43,19 +72,13 @@ def meter_and_close(
 ) -> None:
     """Catch up with the messages, then publish the closing snapshot of each run that had shut down beforehand.
 
-    Nothing in the stream marks a run's last message, but a run that closed before the stream was drained has sent
-    them all. A closing snapshot is published once; should more messages turn up, the next call corrects it.
+    This serves logs without close marks: a run that closed before the stream was drained has sent all its messages. A
+    closing snapshot is published once; should more messages turn up, the next call corrects it.
     """
-    spark = messages.sparkSession
     closed_runs = materialize(runs.read().where(F.col("closed_at").isNotNull()))
     metering_job(messages, runs, topics, checkpoint, every).catch_up()
 
-    totals = _counters(spark, checkpoint).latest() or no_rows(spark, RUN_COUNTERS)
     published = topics.read(topic_names.PRODUCER_METRICS, extra=metering.SNAPSHOT_ORIGIN).where("is_final")
-    closings = metering.closing_snapshots(totals, closed_runs)
+    closings = metering.closing_snapshots(run_counters(messages.sparkSession, checkpoint).read(), closed_runs)
     due = closings.join(snapshot_rows(published), ["run_id", "total_messages"], "left_anti")
     topics.append(metering.snapshot_records(due))
-
-
-def _counters(spark: SparkSession, checkpoint: str) -> CarriedState:
-    return CarriedState(spark, f"{checkpoint}/counters")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brewflow import topic_names
 from brewflow.functions.payloads import encode
 from brewflow.functions.result_keys import product_window_key
-from brewflow.functions.times import DAY_MS, millis
+from brewflow.functions.times import DAY_MS, epoch_day, millis
 from brewflow.operators.decoding import product_calories, readable_drinks
 from brewflow.operators.metric_records import product_window_records
 from brewflow.operators.profiles import product_variety
@@ -21,7 +21,7 @@ from brewflow.operators.windows import (
     message_counts,
 )
 from brewflow.schemas import LONG, SESSION_METRICS, TEXT, combined, struct_of, subset
-from brewflow.sources.day_table import DayTable
+from brewflow.sources.day_table import UNDATED, DayTable, key_bucket
 from brewflow.sources.topics import Topics
 from brewflow.storage import materialize
 from brewflow.streaming.job import StreamingJob, for_each_batch, to_topics
@@ -80,24 +80,28 @@ def product_variety_job(
 
 
 def product_session_table(spark: SparkSession, path: str) -> DayTable:
-    """The table that :func:`product_sessions_job` keeps, partitioned by the day on which a session ends."""
-    return DayTable(spark, path, PRODUCT_SESSION, F.col("session_end"))
+    """The table that :func:`product_sessions_job` keeps, by day and product. A session over midnight is undated."""
+    start, end = F.col("session_start"), F.col("session_end")
+    time = F.when(epoch_day(start) == epoch_day(end), end)
+    return DayTable(spark, path, PRODUCT_SESSION, time, key_bucket(spark, path, "msg_key"))
 
 
 def product_sessions_job(records: DataFrame, path: str, checkpoint: str, gap: timedelta = SESSION_GAP) -> StreamingJob:
     """Keep a table of each product's sessions, in which late records extend and merge earlier sessions.
 
-    The table is the job's only state. A batch can only touch sessions that end no earlier than the gap before its
-    oldest record, so the days before that are left alone.
+    The table is the job's only state. A record can touch only its own product's bucket, and there only the days within
+    the gap of it and the sessions over midnight. All other parts of the table are left alone.
     """
     table = product_session_table(records.sparkSession, path)
+    start, end = F.col("session_start"), F.col("session_end")
+    days_in_reach = F.sequence(epoch_day(start - millis(gap)), epoch_day(end + millis(gap)))
+    on_that_day = dict.fromkeys(["session_start", "session_end"], F.col("day").cast("long") * DAY_MS)
 
     def merge(batch: DataFrame, label: str) -> None:
         parts = materialize(session_parts(batch, "msg_key", gap))
-        oldest = parts.agg(F.min("session_start")).first()[0]
-        if oldest is not None:
+        if touched := table.parts_of(parts.withColumn("day", F.explode(days_in_reach)).withColumns(on_that_day)):
             table.rewrite(
-                range((oldest - millis(gap)) // DAY_MS, 2**31),
+                touched | {(UNDATED, bucket) for _, bucket in touched},
                 lambda stored: merge_sessions(stored.unionByName(parts), "msg_key", gap, CALORIE_MEASURES),
                 label,
             )

@@ -1,15 +1,24 @@
 """Producer metrics: of runs that are metered as a stream, and of the library's own publications."""
 
+import json
+from collections import Counter
+from datetime import timedelta
+from itertools import accumulate
+
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from brewflow import topic_names
-from brewflow.jobs.publishing import publish_fanout, publish_table, publish_table_live
+from brewflow.jobs.publishing import PUBLICATION, publish_fanout, publish_table
 from brewflow.operators.metering import SNAPSHOT_ORIGIN, fanout_audit
 from brewflow.operators.reports import snapshot_rows
-from brewflow.plans import producers, producers_sql
-from brewflow.schemas import PRODUCER_RUN, PRODUCT_TABLE, SENT_MESSAGE
+from brewflow.plans import applications, producers, producers_sql
+from brewflow.schemas import METER_ENTRY, PRODUCER_RUN, PRODUCT_TABLE, SENT_MESSAGE
 from brewflow.sources.tables import FolderTable
-from brewflow.streaming.metering import meter_and_close
+from brewflow.storage import CommitFolder
+from brewflow.streaming.metering import meter_and_close, metering_job, run_counters
+from tests import brute_force
 from tests.helpers import assert_rows, at, frame, repeat_last_batch, run_sql
 
 
@@ -63,20 +72,69 @@ def test_a_publication_reports_every_tenth_message_and_its_close(spark, work, co
 
 def test_a_fanout_is_metered_over_both_topics(spark, work):
     publish_fanout(product_table(spark, work, 7), work.topics)
-    sent = work.topics.read(topic_names.DRINKS_INFO, topic_names.NUTRITION_INFO).orderBy("msg_key").collect()
-    sizes = [len(record.msg_value.encode()) for record in sent]
+    sent = work.topics.read(topic_names.DRINKS_INFO, topic_names.NUTRITION_INFO).orderBy("ts", "msg_key", "topic")
+    sizes = [len(record.msg_value.encode()) for record in sent.collect()]
     assert_rows(snapshots(work).select("total_messages", "total_bytes"), [(10, sum(sizes[:10])), (14, sum(sizes))])
 
 
 def test_live_throughput_is_published_between_the_instalments(spark, work):
-    publish_table_live(product_table(spark, work, 30), work.topics, instalments=3)
-    sent, reports = work.topics.read(topic_names.PRODUCTS).collect(), snapshots(work).orderBy("msg_offset").collect()
-    assert len({record.msg_key for record in sent}) == len(sent) == 30
-    assert [report.is_final for report in reports] == [False, False, True]
-    for report in reports:
-        before = [len(record.msg_value.encode()) for record in sent if record.msg_offset < report.msg_offset]
-        assert (report.total_messages, report.total_bytes) == (len(before), sum(before))
-        assert report.messages_per_second > 0
+    publish_table(product_table(spark, work, 90), work.topics, instalments=3)
+    in_ms = {"ms": F.unix_millis("ts")}
+    sent = work.topics.read(topic_names.PRODUCTS, extra=PUBLICATION).withColumns(in_ms).orderBy("ts", "id").collect()
+    *periodic, closing = snapshots(work).withColumns(in_ms).orderBy("total_messages", "is_final").collect()
+    assert len({record.msg_key for record in sent}) == len(sent) == closing.total_messages == 90
+    assert [report.total_messages for report in periodic] == list(range(10, 91, 10))
+    assert [report.ms for report in periodic] == [record.ms for record in sent[9::10]]
+    assert sent[29].msg_offset < periodic[2].msg_offset < sent[30].msg_offset
+    assert closing.is_final and closing.ms >= sent[-1].ms
+    for report in (*periodic, closing):
+        assert report.total_bytes == sum(len(record.msg_value.encode()) for record in sent[: report.total_messages])
+        assert report.messages_per_second == report.total_messages / ((report.ms - sent[0].started_ms) / 1000)
+
+
+def test_every_published_record_is_traced_into_its_window_and_session(spark, data_root, tmp_path):
+    products = spark.read.parquet(f"{data_root}/sf0.01/coffee_products.parquet")
+    products.repartition(4).write.parquet(str(tmp_path / "coffee_products.parquet"))
+    rows = applications.publish_to_windows_run(spark, str(tmp_path)).orderBy("message_no").collect()
+    times, calories = [row.sent_ms for row in rows], [json.loads(row.msg_value)["calories"] for row in rows]
+    assert [row.message_no for row in rows] == list(range(1, products.count() + 1))
+    assert times == sorted(times) and rows[0].started_ms <= times[0] < times[-1]
+
+    counts, sums = Counter(time // 30_000 for time in times), Counter()
+    for time, amount in zip(times, calories):
+        sums[time // 30_000] += amount
+    sessions = {session[:3] for session in brute_force.history_sessions((0, r.sent_ms, r.milk_type, 0) for r in rows)}
+    for row, size in zip(rows, accumulate(len(row.msg_value.encode()) for row in rows)):
+        rate = row.message_no / ((row.sent_ms - row.started_ms) / 1000)
+        assert (row.total_bytes, row.messages_per_second) == ((None, None) if row.message_no % 10 else (size, rate))
+        assert (row.window_count, row.window_calories) == (counts[row.sent_ms // 30_000], sums[row.sent_ms // 30_000])
+        assert (row.milk_type, row.session_start, row.session_end) in sessions
+        assert row.session_start <= row.sent_ms <= row.session_end
+
+
+def test_a_running_meter_closes_each_run_once_and_rewrites_only_the_active_ones(spark, work):
+    runs, log, far = FolderTable(spark, work.output), CommitFolder(spark, work.rejects), 5_000
+    runs.replace(frame(spark, [(1, at(0), None), (2, at(0), at(1)), (far, at(0), None)], PRODUCER_RUN))
+    messages = [(i, 1 + i % 2, "any", None, "ab", at(1_000)) for i in range(20)]
+    marks = {run: (None, run, None, None, None, None, at(4_000)) for run in (1, far)}
+    log.write(frame(spark, [*messages[:19], *marks.values()], METER_ENTRY))
+    entries = spark.readStream.schema(METER_ENTRY).parquet(f"{log.path}/commit=*")
+    columns, published = ("run_id", "total_messages", "is_final", "messages_per_second"), []
+
+    with metering_job(entries, runs, work.topics, work.checkpoint).running(timedelta(milliseconds=50)) as (meter,):
+        meter.processAllAvailable()
+        published += [(1, 10, False, 10.0), (1, 10, True, 2.5), (far, 0, True, 0.0)]
+        assert_rows(snapshots(work).select(*columns), published)
+        files = set(run_counters(spark, work.checkpoint).read().inputFiles())
+
+        log.write(frame(spark, [messages[19], marks[1]], METER_ENTRY))
+        meter.processAllAvailable()
+        assert_rows(snapshots(work).select(*columns), [*published, (2, 10, False, 10.0)])
+        assert len(files & set(run_counters(spark, work.checkpoint).read().inputFiles())) == 1
+
+        log.write(frame(spark, [messages[1]], METER_ENTRY))
+        with pytest.raises(StreamingQueryException, match="backward in run 2"):
+            meter.processAllAvailable()
 
 
 def test_the_audit_accepts_only_the_very_next_message_of_the_run(spark):

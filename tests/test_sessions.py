@@ -62,3 +62,14 @@ def test_a_late_record_merges_stored_sessions_across_midnight(spark, work):
     assert sessions_after(*first) == [long_ago, (-5_000, -5_000, 1), (5_000, 5_000, 1)]
     assert sessions_after(drink(4, 0)) == [long_ago, (-5_000, 5_000, 3)]
     assert sessions_after(drink(5, 0, name=None)) == [long_ago, (-5_000, 5_000, 3)]
+
+
+def test_one_very_late_record_rewrites_only_its_own_day_and_bucket(spark, work):
+    def files_after(records) -> set[str]:
+        work.deliver(frame(spark, records))
+        product_sessions_job(work.inbox(), work.output, work.checkpoint).catch_up()
+        return set(product_session_table(spark, work.output).read().inputFiles())
+
+    before = files_after([drink(seq, seq // 10 * 86_400_000 + 60_000, name=str(seq % 10)) for seq in range(30)])
+    assert len(before) == 6
+    assert len(before - files_after([drink(30, 61_000, name="0")])) == 1
