@@ -10,9 +10,10 @@ from brewflow.functions.result_keys import trailing_time
 from brewflow.operators import reports
 from brewflow.operators.changelogs import TOPIC_AND_KEY, advanced_positions, latest_records, unread_records
 from brewflow.schemas import INT, RESULT_RECORD, TEXT, combined, struct_of, subset
-from brewflow.sources.day_table import DayTable
+from brewflow.sources.day_table import DayTable, key_bucket
 from brewflow.storage import CommitFolder, materialize
 from brewflow.streaming.job import StreamingJob, for_each_batch, to_parquet
+from brewflow.streaming.log_order import require_log_order
 from brewflow.streaming.state import CarriedState
 
 LATEST_RESULT = subset(RESULT_RECORD, *TOPIC_AND_KEY, "msg_value", "msg_offset", "ts")
@@ -49,6 +50,7 @@ def once_only_reader_job(records: DataFrame, report: str, checkpoint: str, run_n
     The reader keeps its own position in every partition, and saves it only after the records before it are written.
     It expects each partition's new records in the order of their offsets from one micro-batch to the next.
     """
+    require_log_order(records)
     spark = records.sparkSession
     reported = CommitFolder(spark, report)
     positions = CarriedState(spark, f"{checkpoint}/positions")
@@ -63,8 +65,8 @@ def once_only_reader_job(records: DataFrame, report: str, checkpoint: str, run_n
 
 
 def latest_results_table(spark: SparkSession, path: str) -> DayTable:
-    """The table that :func:`latest_results_job` keeps, partitioned by the time in the key."""
-    return DayTable(spark, path, LATEST_RESULT, trailing_time(F.col("msg_key")))
+    """The table that :func:`latest_results_job` keeps, partitioned by the time in the key and by its hash."""
+    return DayTable(spark, path, LATEST_RESULT, trailing_time(F.col("msg_key")), key_bucket(spark, path, "msg_key"))
 
 
 def latest_results_job(records: DataFrame, path: str, checkpoint: str) -> StreamingJob:
@@ -74,8 +76,8 @@ def latest_results_job(records: DataFrame, path: str, checkpoint: str) -> Stream
 
 
 def current_windows_table(spark: SparkSession, path: str) -> DayTable:
-    """The table that :func:`current_windows_job` keeps, partitioned by the time in the key."""
-    return DayTable(spark, path, CURRENT_WINDOW, trailing_time(F.col("msg_key")))
+    """The table that :func:`current_windows_job` keeps, partitioned by the time in the key and by its hash."""
+    return DayTable(spark, path, CURRENT_WINDOW, trailing_time(F.col("msg_key")), key_bucket(spark, path, "msg_key"))
 
 
 def current_windows_job(records: DataFrame, path: str, rejects: str, checkpoint: str) -> StreamingJob:

@@ -1,8 +1,8 @@
-"""State that a job hands from one micro-batch to the next as a DataFrame."""
+"""State that a job hands from one micro-batch to the next."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brewflow.storage import CommitFolder
+from brewflow.storage import CommitFolder, SharedPath
 
 
 class CarriedState:
@@ -26,3 +26,21 @@ class CarriedState:
         saved = self._folder.write(state, label)
         self._folder.prune(keep=self._folder.commits()[-2:])
         return self._spark.read.schema(state.schema).parquet(saved.path)
+
+
+class Bookmark:
+    """A few values that say how far a job has come."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._folder = CommitFolder(spark, path)
+
+    def read(self) -> dict:
+        """What was saved last; nothing at first."""
+        commits = self._folder.commits()
+        return SharedPath(self._spark, commits[-1].path).read_json() if commits else {}
+
+    def save(self, values: dict) -> None:
+        with self._folder.draft() as draft:
+            SharedPath(self._spark, draft).write_new_json(values)
+            self._folder.prune(keep=[self._folder.commit(draft)])
