@@ -5,8 +5,6 @@ also holds a *cell* of time, so a reading only meets its neighbours. A crowded c
 band is dealt into *lanes*, and every lane of one band meets every lane of the other in a task of its own.
 """
 
-import math
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -19,12 +17,10 @@ from brewflow.functions.payloads import encode
 from brewflow.functions.times import bucket_number, millis
 from brewflow.operators.decoding import readable_nutrition
 from brewflow.operators.lookups import Lookup
-from brewflow.operators.profiles import hot_keys
 from brewflow.schemas import JOINED_PAIR, LONG, struct_of
 from brewflow.storage import materialize
 
 READINGS_PER_LANE = 1_000
-HOT_KEY_SHARE = 0.02
 
 # Published with every pair, to trace it back to its two readings.
 PAIR_ORIGIN = struct_of(high_seq=LONG, low_seq=LONG)
@@ -67,7 +63,20 @@ def stored_pairs(
 
     Each cell gets as many lanes as its readings call for, so only crowded cells pay for copies.
     """
-    high, low = _in_cells(materialize(readings), rule)
+    return new_pairs(materialize(readings), None, rule, per_lane)
+
+
+def new_pairs(
+    arrived: DataFrame, waiting: DataFrame | None, rule: PairRule, per_lane: int = READINGS_PER_LANE
+) -> DataFrame:
+    """The pairs that some stored readings form with each other, and with those that were ``waiting`` before them."""
+    high, low = _in_cells(arrived, rule)
+    if waiting is not None:
+        # Each cell becomes two, so that waiting readings never meet again: new highs meet all lows in the first, and
+        # waiting highs meet new lows in the second.
+        old_high, old_low = _awaited(waiting, high, low, rule)
+        high = _in_half(high, 0).unionByName(_in_half(old_high, 1))
+        low = _in_half(low.unionByName(old_low), 0).unionByName(_in_half(low, 1))
     lanes = high.unionByName(low).groupBy("msg_key", "cell").agg(
         F.ceil(F.count_if(F.col("is_high")) / per_lane).alias("high_lanes"),
         F.ceil(F.count_if(~F.col("is_high")) / per_lane).alias("low_lanes"),
@@ -76,28 +85,6 @@ def stored_pairs(
     return _join(crowded.join(high), crowded.join(low), rule)
 
 
-def streamed_pairs(readings: DataFrame, rule: PairRule, grids: Mapping[str, Sequence[int]]) -> DataFrame:
-    """The same pairs from a stream. Its cells cannot be counted ahead, so lanes come from :func:`hot_key_grids`."""
-    by_key = [F.when(F.col("msg_key") == key, F.lit(list(lanes))) for key, lanes in grids.items()]
-    grid = F.coalesce(*by_key, F.lit([1, 1]))
-    lanes = {name: grid[place] for place, name in enumerate(_LANES)}
-    return _join(*[side.withColumns(lanes) for side in _in_cells(readings, rule)], rule)
-
-
-def hot_key_grids(records: DataFrame, rule: PairRule, tasks: int) -> dict[str, list[int]]:
-    """The high and low lanes that spread each dominant key of the records over about ``tasks`` tasks.
-
-    Lanes in proportion to the bands need the fewest copies. At most ``1 / HOT_KEY_SHARE`` keys qualify.
-    """
-    keys = [row.msg_key for row in hot_keys(records, HOT_KEY_SHARE).collect()]
-    readings = keyed_readings(records.where(F.col("msg_key").isin(keys)), rule)
-    grids = {}
-    for key, highs, total in readings.groupBy("msg_key").agg(F.count_if("is_high"), F.count("*")).collect():
-        high_lanes = min(max(math.isqrt(tasks * highs // max(total - highs, 1)), 1), tasks)
-        grids[key] = [high_lanes, tasks // high_lanes]
-    return grids
-
-
 def pair_table(pairs: DataFrame) -> DataFrame:
     """Pairs as typed rows; ``lag_ms`` is how long after the high reading the low one came."""
     return pairs.select(
@@ -132,6 +119,20 @@ def _in_cells(readings: DataFrame, rule: PairRule) -> tuple[DataFrame, DataFrame
     return high, low
 
 
+def _awaited(waiting: DataFrame, high: DataFrame, low: DataFrame, rule: PairRule) -> tuple[DataFrame, DataFrame]:
+    """The waiting highs and lows in whose cell a reading of the other band has arrived. Older files are skipped."""
+    arrived = high.unionByName(low)
+    oldest = arrived.agg(F.min(F.unix_millis("ts")) - rule.reach_ms).first()[0]
+    old_high, old_low = _in_cells(waiting.where(F.col("ts") >= F.timestamp_millis(F.lit(oldest).cast("long"))), rule)
+    wanted = arrived.select("msg_key", "cell", (~F.col("is_high")).alias("is_high")).distinct()
+    met = materialize(Lookup(wanted, wanted.columns).join(old_high.unionByName(old_low), "left_semi"))
+    return met.where(F.col("is_high")), met.where(~F.col("is_high"))
+
+
+def _in_half(readings: DataFrame, half: int) -> DataFrame:
+    return readings.withColumn("cell", 2 * F.col("cell") + half)
+
+
 def _join(high: DataFrame, low: DataFrame, rule: PairRule) -> DataFrame:
     reach = F.lit(rule.reach)
     is_near = F.col("low_ts").between(F.col("high_ts") - reach, F.col("high_ts") + reach)

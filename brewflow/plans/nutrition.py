@@ -16,18 +16,16 @@ _TABLE = "nutrition_records"
 def nutrition_join_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined topic after the whole join application has run over the nutrition stream."""
     work = Workspace(spark)
-    records, history = stream_table(spark, data_dir, _TABLE), read_table(spark, data_dir, _TABLE)
-    nutrition_join_job(records, work.topics, work.checkpoint, history=history).catch_up()
+    nutrition_join_job(stream_table(spark, data_dir, _TABLE), work.topics, work.checkpoint).catch_up()
     return work.topics.read(topic_names.JOINED_NUTRITION).select("msg_key", "msg_value", "ts")
 
 
 def nutrition_join_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair and the run that published it, when the join is stopped halfway through the topic."""
     work = Workspace(spark)
-    history = read_table(spark, data_dir, _TABLE)
     published = work.replay(
-        halves(history, "seq"),
-        lambda records: pairs_job(records, work.topics, work.checkpoint, wait=None, history=history),
+        halves(read_table(spark, data_dir, _TABLE), "seq"),
+        lambda records: pairs_job(records, work.topics, work.checkpoint, wait=None),
         topic_names.JOINED_NUTRITION,
         extra=PAIR_ORIGIN,
     )

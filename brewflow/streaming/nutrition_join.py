@@ -3,27 +3,31 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from brewflow import topic_names
+from brewflow.functions.payloads import encode
+from brewflow.functions.times import millis
+from brewflow.operators.columns import stacked
 from brewflow.operators.pairs import (
     FIVE_MINUTE_PAIRS,
+    READINGS_PER_LANE,
     PairRule,
-    hot_key_grids,
     keyed_readings,
+    new_pairs,
     pair_records,
-    streamed_pairs,
 )
-from brewflow.session import shuffle_partitions
+from brewflow.schemas import NUTRITION, subset
 from brewflow.sources.topics import Topics
-from brewflow.storage import first_settings
-from brewflow.streaming.job import StreamingJob, to_topics
-from brewflow.streaming.retention import remembering
+from brewflow.storage import CommitFolder, first_settings, materialize_with
+from brewflow.streaming.job import StreamingJob, for_each_batch
+from brewflow.streaming.log_order import require_log_order
 from brewflow.streaming.routing import calorie_band_job
 
 # How long, in event time, a reading waits for partners that arrive late.
 PARTNER_WAIT = timedelta(hours=24)
 
-# The most tasks for one cell of a hot key. Its waiting readings are copied about the square root of this many times.
-HOT_KEY_TASKS = 256
+_LATE_READING = subset(NUTRITION, "product_name", "calories")
 
 
 def pairs_job(
@@ -32,25 +36,43 @@ def pairs_job(
     checkpoint: str,
     rule: PairRule = FIVE_MINUTE_PAIRS,
     wait: timedelta | None = PARTNER_WAIT,
-    history: DataFrame | None = None,
+    per_lane: int = READINGS_PER_LANE,
 ) -> StreamingJob:
     """Append each pair to the joined topic as soon as its second reading has arrived.
 
-    With ``wait=None`` readings wait for ever. Keys that dominate ``history``, a batch of the topic's records, are
-    spread over many tasks. Waiting readings are filed by lane, so the layout of the first start is kept for as long as
-    the checkpoint.
+    Spark's own stream join would tie a key to the tasks of its first start. Here each micro-batch saves its readings as
+    a table and joins them to those that still wait, so lanes are chosen afresh and a key is split once it turns hot.
+
+    With ``wait=None`` readings wait for ever. Otherwise one that arrives more than ``wait`` behind the newest may have
+    missed partners, and is reported on the join's reject topic. It still pairs with those that it finds.
     """
+    spark = records.sparkSession
+    if wait is not None:
+        require_log_order(records)
+    settings = {"rule": repr(rule)}
+    if (saved := first_settings(spark, f"{checkpoint}/layout.json", lambda: settings)) != settings:
+        raise ValueError(f"The state in {checkpoint} belongs to another rule: {saved}")
+    batches = CommitFolder(spark, f"{checkpoint}/readings")
+
+    def join(batch: DataFrame, label: str) -> None:
+        # A saved batch is numbered by the time of its newest reading, which tells when it can be let go.
+        earlier = [commit for commit in batches.commits() if commit.label != label]
+        horizon = earlier[-1].number - millis(wait) if earlier and wait is not None else None
+        held = [commit for commit in earlier if horizon is None or commit.number + rule.reach_ms >= horizon]
+        with batches.draft() as draft:
+            _, found = materialize_with(batch, draft, newest=F.greatest(F.max(F.unix_millis("ts")), F.lit(0)))
+            own = batches.commit(draft, label, found["newest"])
 
-    def first_layout() -> dict:
-        tasks = min(shuffle_partitions(records.sparkSession), HOT_KEY_TASKS)
-        return {"rule": repr(rule), "grids": {} if history is None else hot_key_grids(history, rule, tasks)}
+        reader = batch.sparkSession.read.schema(batch.schema)
+        arrived = reader.parquet(own.path)
+        waiting = reader.parquet(*[commit.path for commit in held]) if held else None
+        outputs = [pair_records(new_pairs(arrived, waiting, rule, per_lane))]
+        if horizon is not None:
+            outputs.append(_late_records(arrived.where(F.unix_millis("ts") < horizon)))
+        topics.append(stacked(outputs), label)
+        batches.prune(keep={own, *held})
 
-    layout = first_settings(records.sparkSession, f"{checkpoint}/layout.json", first_layout)
-    if layout["rule"] != repr(rule):
-        raise ValueError(f"The state in {checkpoint} belongs to another rule: {layout['rule']}")
-    readings = remembering(keyed_readings(records, rule, named=True), wait)
-    pairs = streamed_pairs(readings, rule, layout["grids"])
-    return to_topics(pair_records(pairs), topics, checkpoint)
+    return for_each_batch(keyed_readings(records, rule, named=True), join, checkpoint)
 
 
 def nutrition_join_job(
@@ -59,8 +81,12 @@ def nutrition_join_job(
     checkpoint: str,
     rule: PairRule = FIVE_MINUTE_PAIRS,
     wait: timedelta | None = PARTNER_WAIT,
-    history: DataFrame | None = None,
 ) -> StreamingJob:
     """Both band topics and the joined topic as one job; see :func:`pairs_job` for the settings."""
-    pairs = pairs_job(records, topics, f"{checkpoint}/pairs", rule, wait, history)
+    pairs = pairs_job(records, topics, f"{checkpoint}/pairs", rule, wait)
     return pairs + calorie_band_job(records, topics, f"{checkpoint}/bands", rule.threshold)
+
+
+def _late_records(readings: DataFrame) -> DataFrame:
+    topic, reason = F.lit(topic_names.JOIN_REJECTS).alias("topic"), F.lit("too_late").alias("reason")
+    return readings.select(topic, "seq", "msg_key", encode(_LATE_READING).alias("msg_value"), "ts", reason)

@@ -50,11 +50,11 @@ def test_stored_pairs_whether_or_not_cells_are_split(facts, records, per_lane):
     assert_rows(pairs, [(high[0], low[0]) for high, low in brute_force.pairs(facts)])
 
 
-def test_streamed_pairs_are_published_once_across_restarts(work, facts, records):
-    # Only the first start is told the hot keys; later starts must keep its lanes.
-    for part, history in (("seq < 4000", records), ("seq >= 4000", None)):
+@pytest.mark.parametrize("per_lane", [2, 500])
+def test_streamed_pairs_are_published_once_across_restarts(work, facts, records, per_lane):
+    for part in ("seq < 4000", "seq >= 4000"):
         work.deliver(records.where(part))
-        pairs_job(work.inbox(), work.topics, work.checkpoint, history=history).catch_up()
+        pairs_job(work.inbox(), work.topics, work.checkpoint, per_lane=per_lane).catch_up()
     repeat_last_batch(work.checkpoint)
     pairs_job(work.inbox(), work.topics, work.checkpoint).catch_up()
     assert_rows(joined(work), [(high[0], low[0]) for high, low in brute_force.pairs(facts)])
@@ -107,6 +107,15 @@ def test_a_reading_waits_a_day_for_late_partners_and_no_longer(spark, work):
         nutrition_join_job(work.inbox(), work.topics, work.checkpoint).catch_up()
     assert_rows(joined(work), [(1, 4)])
     assert work.topics.read(*topic_names.CALORIE_BANDS).count() == 8
+    assert_rows(work.topics.read(topic_names.JOIN_REJECTS).select("seq", "msg_key", "msg_value", "ts"), deliveries[-1])
+
+
+def test_readings_behind_a_clock_that_ran_ahead_still_pair_and_are_reported(spark, work):
+    for delivery in ([reading(1, 1_800 * MINUTE, 1, "fast")], [reading(2, 0, 300), reading(3, 0, 100)]):
+        work.deliver(frame(spark, delivery))
+        pairs_job(work.inbox(), work.topics, work.checkpoint).catch_up()
+    assert_rows(joined(work), [(2, 3)])
+    assert_rows(work.topics.read(topic_names.JOIN_REJECTS).select("seq"), [(2,), (3,)])
 
 
 def test_saved_readings_cannot_be_resumed_under_another_rule(work):

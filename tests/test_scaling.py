@@ -2,6 +2,7 @@
 
 import re
 from datetime import timedelta
+from itertools import pairwise
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,14 +10,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brewflow import topic_names
 from brewflow.operators import lookups
 from brewflow.operators.lookups import Lookup
-from brewflow.operators.ordered import Ordering, running_count
-from brewflow.operators.pairs import FIVE_MINUTE_PAIRS, hot_key_grids, stored_pairs
+from brewflow.operators.ordered import Ordering, quantile_cuts, running_count
+from brewflow.operators.pairs import PAIR_ORIGIN, stored_pairs
 from brewflow.plans import ingest, late_records, monitoring, nutrition, producers, product_windows, records, totals
 from brewflow.storage import shared_root
 from brewflow.streaming.monitors import MilkSessions, drink_monitor_job
 from brewflow.streaming.nutrition_join import pairs_job
+from tests import brute_force
 from tests.helpers import assert_rows, at, drink, frame, reading, settings
 
 ROWS = 24_000
@@ -63,10 +66,25 @@ def test_the_pairs_of_one_key_at_one_instant_are_spread(spark, highs):
     assert largest_share(pairs) < 0.3
 
 
-def test_a_hot_key_gets_lanes_in_proportion_to_its_bands(spark):
-    bands = {"even": [300, 100] * 40, "high": [300] * 80, "low": [100] * 79 + [300], "rare": [300]}
-    history = frame(spark, [reading(0, 0, calories, key) for key, values in bands.items() for calories in values])
-    assert hot_key_grids(history, FIVE_MINUTE_PAIRS, tasks=16) == {"even": [4, 4], "high": [16, 1], "low": [1, 16]}
+@pytest.mark.usefixtures("as_if_large")
+def test_a_join_started_on_an_empty_topic_spreads_a_key_that_turns_hot(spark, work):
+    arrivals = [reading(seq, seq, 300 if seq % 3 else 100) for seq in range(400)]
+    for part in ([], arrivals[:200], arrivals[200:]):
+        work.deliver(frame(spark, part))
+        is_new = F.col("msg_offset") >= work.topics.next_offset()
+        pairs_job(work.inbox(), work.topics, work.checkpoint, per_lane=10).catch_up()
+        pairs = work.topics.read(topic_names.JOINED_NUTRITION, extra=PAIR_ORIGIN)
+        per_task = [size for _, size in pairs.where(is_new).groupBy(F.shiftright("msg_offset", 33)).count().collect()]
+        assert not part or max(per_task) < 0.3 * sum(per_task)
+    expected = brute_force.pairs((seq, seq, "Latte", 300 if seq % 3 else 100) for seq in range(400))
+    assert_rows(pairs.select(*PAIR_ORIGIN.names), [(high[0], low[0]) for high, low in expected])
+
+
+@pytest.mark.parametrize("rows", [ROWS, 50 * ROWS])
+def test_cuts_are_even_and_do_not_depend_on_the_splits(spark, rows):
+    cuts, again = (quantile_cuts(spark.range(0, rows, 1, splits), "id", 8) for splits in (4, 64))
+    assert cuts == again
+    assert max(end - start for start, end in pairwise([0, *cuts, rows])) < 1.6 * rows / 8
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -116,11 +134,14 @@ def test_leaders_are_cut_down_before_they_are_shuffled(spark, data_root, plan_of
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-def test_the_streaming_join_forgets_old_readings_of_both_bands(spark, work, plan_of):
-    work.deliver(frame(spark, [reading(1, 0, 300)]))
-    with pairs_job(work.inbox(), work.topics, work.checkpoint).running(timedelta(0)) as (query,):
-        query.processAllAvailable()
-        assert re.search("left value predicate: .* right value predicate: ", plan_of(query))
+def test_the_streaming_join_forgets_old_readings_of_both_bands(spark, work):
+    job = pairs_job(work.topics.stream("readings"), work.topics, work.checkpoint, wait=timedelta(hours=1))
+    with job.running(timedelta(0)) as (query,):
+        for seq, ms in ((0, 0), (2, 10**7), (4, 10**7)):
+            both_bands = frame(spark, [reading(seq, ms, 300), reading(seq + 1, ms, 100)])
+            work.topics.append(both_bands.withColumn("topic", F.lit("readings")))
+            query.processAllAvailable()
+    assert_rows(spark.read.parquet(f"{work.checkpoint}/readings").select("seq"), [(2,), (3,), (4,), (5,)])
 
 
 def test_a_running_stream_piles_up_neither_state_nor_scratch_folders(spark, work):
