@@ -1,14 +1,16 @@
 """The two running totals: how many drinks are high in calories, and the calories of all drinks without milk."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewflow import topic_names
-from brewflow.functions.drinks import CALORIE_THRESHOLD, NO_MILK, is_high_calorie
+from brewflow.functions.drinks import CALORIE_THRESHOLD, NO_MILK, is_high_calorie, milk_type
 from brewflow.operators.columns import one_row_each, stacked
+from brewflow.operators.decoding import OK
 from brewflow.operators.ordered import Ordering, running_sum
+from brewflow.schemas import RECORD
 from brewflow.storage import materialize
 
 TOTAL_KEY = "total"
@@ -17,9 +19,9 @@ TOTAL_KEY = "total"
 RESEND_SPREAD = 1024
 
 
-def contributions(drinks: DataFrame, threshold: int = CALORIE_THRESHOLD) -> DataFrame:
+def contributions(drinks: DataFrame, threshold: int = CALORIE_THRESHOLD, also: Sequence[str] = ()) -> DataFrame:
     """One row for each drink and total that it counts in, with the total's ``topic`` and the ``amount`` added."""
-    return _by_topic(drinks.select("seq", "ts", "milk_type", "calories"), _amounts(threshold))
+    return _by_topic(drinks.select("seq", "ts", "milk_type", "calories", *also), _amounts(threshold))
 
 
 def totals(
@@ -30,9 +32,23 @@ def totals(
     return wanted.groupBy("topic").agg(F.sum("amount").alias("amount"), F.max("ts").alias("ts"))
 
 
-def advance_totals(drinks: DataFrame, threshold: int = CALORIE_THRESHOLD, saved: DataFrame | None = None) -> DataFrame:
-    """Add the next drinks to ``saved``, this function's result for those before, and mark what ``is_changed``."""
-    added = totals(drinks, threshold=threshold).withColumn("is_changed", F.lit(True))
+def totals_and_rejects(decoded: DataFrame, threshold: int = CALORIE_THRESHOLD) -> tuple[DataFrame, DataFrame]:
+    """The :func:`totals` of the readable records, and the unreadable ones, from a single pass over them all."""
+    is_ok, amounts = F.col("status") == OK, _amounts(threshold)
+    reject = F.when(~is_ok, F.struct(*RECORD.names, F.col("status").alias("reason"))).alias("reject")
+    sums = [
+        F.struct(F.lit(topic), F.sum(amount), F.max(F.when(amount.isNotNull(), F.col("ts"))))
+        for topic, amount in amounts.items()
+    ]
+    listed = F.array(*sums).cast("array<struct<topic: string, amount: long, ts: timestamp>>").alias("totals")
+    condensed = materialize(decoded.withColumn("milk_type", milk_type(F.col("milk"))).groupBy(reject).agg(listed))
+    added = condensed.where("reject IS NULL").select(F.inline("totals")).where("amount IS NOT NULL")
+    return added, condensed.where("reject IS NOT NULL").select("reject.*")
+
+
+def advance_totals(added: DataFrame, saved: DataFrame | None = None) -> DataFrame:
+    """Add the next drinks' :func:`totals` to ``saved``, this function's last result, and mark what ``is_changed``."""
+    added = added.withColumn("is_changed", F.lit(True))
     if saved is None:
         return added
     both = added.unionByName(saved.withColumn("is_changed", F.lit(False)))
@@ -41,9 +57,10 @@ def advance_totals(drinks: DataFrame, threshold: int = CALORIE_THRESHOLD, saved:
     )
 
 
-def total_records(amounts: DataFrame) -> DataFrame:
-    """Replace ``amount`` by the key and the decimal text under which totals are published."""
-    record = {"msg_key": F.lit(TOTAL_KEY), "msg_value": F.col("amount").cast("string")}
+def total_records(amounts: DataFrame, on_top_of: Mapping[str, int] | None = None) -> DataFrame:
+    """Replace ``amount``, plus any given for its topic, by the key and the decimal text of a published total."""
+    bases = [F.when(F.col("topic") == topic, base).otherwise(0) for topic, base in (on_top_of or {}).items()]
+    record = {"msg_key": F.lit(TOTAL_KEY), "msg_value": sum(bases, F.col("amount")).cast("string")}
     return amounts.withColumns(record).drop("amount")
 
 

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from brewflow import topic_names
 from brewflow.functions.drinks import CALORIE_THRESHOLD
 from brewflow.functions.payloads import encode
-from brewflow.operators.decoding import decode_drinks, readable_drinks, rejected_drinks
-from brewflow.operators.totals import total_records, totals, totals_without_resends
+from brewflow.jobs.replays import repaired_amounts
+from brewflow.operators.columns import stacked
+from brewflow.operators.decoding import decode_drinks, readable_drinks
+from brewflow.operators.totals import advance_totals, total_records, totals_and_rejects, totals_without_resends
 from brewflow.schemas import LONG, struct_of
 from brewflow.sources.topics import Topics
-from brewflow.streaming.job import StreamingJob, to_topics
+from brewflow.streaming.job import StreamingJob, for_each_batch, to_topics
 from brewflow.streaming.retention import remembering
+from brewflow.streaming.state import CarriedState
 
 RESEND_FREE_TOTAL = struct_of(delivered_amount=LONG, distinct_amount=LONG)
 
@@ -30,14 +33,21 @@ def totals_job(
 ) -> StreamingJob:
     """Publish each named total to its topic as decimal text, once for each micro-batch that adds to it.
 
-    Every task adds up its own records first, so a single state partition serves any volume.
+    Every task adds up its own records first, and the state is one row per total. The published totals include the
+    rejects that had been repaired and replayed when the job was started.
     """
-    updates = total_records(totals(readable_drinks(records, strict=strict), names, threshold))
-    job = to_topics(updates, topics, f"{checkpoint}/totals", mode="update", state_partitions=1)
-    if reject_topic and not strict:
-        rejects = rejected_drinks(decode_drinks(records)).withColumn("topic", F.lit(reject_topic))
-        job += to_topics(rejects, topics, f"{checkpoint}/rejects")
-    return job
+    state, repaired = CarriedState(records.sparkSession, f"{checkpoint}/amounts"), repaired_amounts(topics)
+
+    def publish(batch: DataFrame, label: str) -> None:
+        added, rejects = totals_and_rejects(batch, threshold)
+        amounts = state.save(label, advance_totals(added, state.latest(before=label)))
+        changed = amounts.where(F.col("is_changed") & F.col("topic").isin(*names)).drop("is_changed")
+        outputs = [total_records(changed, repaired)]
+        if reject_topic:
+            outputs.append(rejects.withColumn("topic", F.lit(reject_topic)))
+        topics.append(stacked(outputs), label)
+
+    return for_each_batch(decode_drinks(records, strict=strict), publish, checkpoint)
 
 
 def resend_free_totals_job(
