@@ -34,11 +34,12 @@ OPTIONS = {
     "checkpoint": {"help": "shared folder for the job's read position and state"},
     "csv": {"help": "CSV file, folder or glob pattern"},
     "data_dir": {"help": "folder that holds the tables as NAME.parquet"},
-    "instalments": {"type": int, "help": "publish in this many parts, with the measured rate after each"},
-    "messages": {"help": "folder of Parquet files with the sent messages"},
+    "instalments": {"type": int, "help": "publish in this many parts, each followed by its metrics"},
+    "messages": {"help": "folder of Parquet files with the sent messages and close marks"},
     "name": {"choices": sorted(available_plans()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "output": {"help": "folder to write to"},
     "producer": {"help": "producer label in the window records"},
+    "range_records": {"type": int, "help": "work through a backlog in ranges of about this many records"},
     "reach": {"type": duration, "help": "largest distance in time between the readings of a pair"},
     "rejects": {"help": "folder for the lines or records that cannot be used"},
     "reset": {"action": "store_true", "help": "recompute totals and windows from the first record"},
@@ -50,6 +51,7 @@ OPTIONS = {
     "threshold": {"type": int, "help": "calories that separate high from low"},
     "topic": {"help": "name of the topic"},
     "topics": {"help": "where the topics are kept: a folder or broker://HOST:PORT"},
+    "update_every": {"type": duration, "help": "publish a backlog's values once per this much stream time"},
     "zone": {"help": "time zone of the window times"},
 }
 

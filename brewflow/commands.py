@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brewflow import plans, topic_names
 from brewflow.functions.drinks import CALORIE_THRESHOLD
-from brewflow.jobs import chains, loading, publishing, repairs
+from brewflow.jobs import chains, loading, publishing, repairs, replays
 from brewflow.operators.metric_records import PRODUCER_LABEL
 from brewflow.operators.pairs import FIVE_MINUTE_PAIRS, PairRule
-from brewflow.schemas import SENT_MESSAGE
+from brewflow.schemas import METER_ENTRY
 from brewflow.sources.csv_files import watch_folder
 from brewflow.sources.tables import Table
 from brewflow.sources.topics import Topics
@@ -21,7 +21,8 @@ from brewflow.streaming import readers
 from brewflow.streaming.analytics import drink_analytics_job, reset_aggregates
 from brewflow.streaming.csv_arrivals import csv_arrivals_job
 from brewflow.streaming.job import StreamingJob
-from brewflow.streaming.metering import meter_and_close
+from brewflow.streaming.log_order import RANGE_RECORDS
+from brewflow.streaming.metering import meter_and_close, metering_job
 from brewflow.streaming.nutrition_join import PARTNER_WAIT, nutrition_join_job
 from brewflow.streaming.product_windows import product_calories_job, product_counts_job, product_sessions_job
 from brewflow.streaming.routing import archive_job, high_calorie_routing_job, nutrient_lookup_job
@@ -61,16 +62,13 @@ def clear_table(table: Table) -> None:
 @command
 def publish_table(table: Table, topics: Topics, topic: str = topic_names.PRODUCTS, instalments: int = 1) -> None:
     """Publish every product as a Drink record, with producer metrics."""
-    if instalments > 1:
-        publishing.publish_table_live(table, topics, topic, instalments)
-    else:
-        publishing.publish_table(table, topics, topic)
+    publishing.publish_table(table, topics, topic, instalments)
 
 
 @command
-def publish_fanout(table: Table, topics: Topics) -> None:
+def publish_fanout(table: Table, topics: Topics, instalments: int = 1) -> None:
     """Publish every product as a Drink and as a Nutrition record, with producer metrics."""
-    publishing.publish_fanout(table, topics)
+    publishing.publish_fanout(table, topics, instalments=instalments)
 
 
 @command
@@ -105,11 +103,22 @@ def analytics(
     producer: str = PRODUCER_LABEL,
     strict: bool = False,
     reset: bool = False,
+    range_records: int = RANGE_RECORDS,
+    update_every: timedelta | None = None,
 ) -> StreamingJob:
     """Run the drink analytics: three routed topics, two totals and three window topics."""
     if reset:
         reset_aggregates(spark, topics, checkpoint)
-    return drink_analytics_job(topics.stream(topic), topics, checkpoint, threshold, producer, strict)
+    drinks = topics.stream(topic)
+    return drink_analytics_job(drinks, topics, checkpoint, threshold, producer, strict, range_records, update_every)
+
+
+@command
+def replay_rejects(
+    topics: Topics, topic: str = topic_names.ROUTING_REJECTS, threshold: int = CALORIE_THRESHOLD
+) -> None:
+    """Repair rejected drinks with an unescaped name, route them and count them. Stop the analytics first."""
+    replays.replay_rejects(topics.read(topic), topics, threshold)
 
 
 @command
@@ -147,13 +156,19 @@ def join(
 ) -> StreamingJob:
     """Split nutrition records into calorie bands, and pair each product's high and low readings."""
     rule = PairRule(reach, threshold)
-    return nutrition_join_job(topics.stream(topic), topics, checkpoint, rule, retention, history=topics.read(topic))
+    return nutrition_join_job(topics.stream(topic), topics, checkpoint, rule, retention)
+
+
+@command
+def meter(spark: SparkSession, messages: str, runs: Table, topics: Topics, checkpoint: str) -> StreamingJob:
+    """Publish the running snapshots of producer runs, and each closing snapshot when the run's mark arrives."""
+    return metering_job(spark.readStream.schema(METER_ENTRY).parquet(messages), runs, topics, checkpoint)
 
 
 @command
-def meter(spark: SparkSession, messages: str, runs: Table, topics: Topics, checkpoint: str) -> None:
-    """Publish the running and closing snapshots of producer runs."""
-    meter_and_close(spark.readStream.schema(SENT_MESSAGE).parquet(messages), runs, topics, checkpoint)
+def close_runs(spark: SparkSession, messages: str, runs: Table, topics: Topics, checkpoint: str) -> None:
+    """Meter a log without close marks to its end, then close the runs that the table of runs shows as closed."""
+    meter_and_close(spark.readStream.schema(METER_ENTRY).parquet(messages), runs, topics, checkpoint)
 
 
 @command
@@ -214,6 +229,12 @@ def csv_to_results(
     return chains.csv_to_results(spark, csv, table, topics, rejects, checkpoint)
 
 
+@command
+def publish_to_windows(table: Table, topics: Topics, checkpoint: str) -> DataFrame:
+    """Publish the table to new topics, monitor them, and show each record with its rate, window and session."""
+    return chains.publish_to_windows(table, topics, checkpoint)
+
+
 @command
 def fanout_to_pairs(table: Table, topics: Topics, checkpoint: str) -> DataFrame:
     """Replay the products at ten a second, run the join and show the pairs."""

@@ -4,19 +4,27 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from brewflow import topic_names
+from brewflow.functions.drinks import milk_type
+from brewflow.functions.times import bucket_start
 from brewflow.jobs.loading import load_csv
-from brewflow.jobs.publishing import publish_table
+from brewflow.jobs.publishing import PUBLICATION, publish_table
 from brewflow.operators.changelogs import standing_records
 from brewflow.operators.columns import stacked
-from brewflow.operators.metering import SNAPSHOT_ORIGIN
+from brewflow.operators.decoding import read_fields
+from brewflow.operators.lookups import Lookup
+from brewflow.operators.metering import SNAPSHOT_ORIGIN, in_send_order
 from brewflow.operators.publications import fanout_items, sent_on_schedule
 from brewflow.operators.reports import joined_pair_rows, snapshot_rows
+from brewflow.operators.windows import THROUGHPUT_WINDOWS
+from brewflow.schemas import DRINK, HOPPING_METRICS, PRODUCT, SESSION_METRICS, TUMBLING_METRICS
 from brewflow.sources.tables import Table
 from brewflow.sources.topics import Topics
 from brewflow.streaming.analytics import drink_analytics_job
 from brewflow.streaming.csv_arrivals import csv_arrivals_job
+from brewflow.streaming.monitors import CalorieStats, MessageCount, MilkSessions, drink_monitor_job
 from brewflow.streaming.nutrition_join import nutrition_join_job
 from brewflow.streaming.routing import high_calorie_routing_job
 
@@ -48,17 +56,70 @@ def result_amounts(topics: Topics) -> DataFrame:
     )
 
 
+def publish_to_windows(source: Table, topics: Topics, checkpoint: str) -> DataFrame:
+    """Publish the table to new topics, monitor the published stream, and return :func:`traced_records`."""
+    publish_table(source, topics)
+    monitors = [MilkSessions(), CalorieStats(), MessageCount()]
+    drink_monitor_job(topics.stream(topic_names.PRODUCTS), topics, checkpoint, monitors).catch_up()
+    return traced_records(topics)
+
+
+def traced_records(topics: Topics) -> DataFrame:
+    """Each record of a single publication with its number, its snapshot if it has one, its window and its session."""
+
+    def standing(topic: str, layout: StructType) -> DataFrame:
+        return read_fields(standing_records(topics.read(topic)), layout)
+
+    sent = read_fields(topics.read(topic_names.PRODUCTS, extra=PUBLICATION), DRINK, ["milk"])
+    length = THROUGHPUT_WINDOWS.length_ms
+    records = in_send_order(sent.withColumn("bytes", F.octet_length("msg_value"))).select(
+        "id",
+        "msg_key",
+        "msg_value",
+        milk_type(F.col("milk")).alias("milk_type"),
+        "started_ms",
+        "sent_ms",
+        F.col("total_messages").alias("message_no"),
+    )
+    periodic = snapshot_rows(topics.read(topic_names.PRODUCER_METRICS, extra=SNAPSHOT_ORIGIN).where("NOT is_final"))
+    snapshots = periodic.selectExpr("total_messages AS message_no", "total_bytes", "messages_per_second")
+
+    # A window holds only a few sessions, so each is listed under every window that it touches.
+    start, end = F.col("session_start"), F.col("session_end")
+    touched = F.explode(F.sequence(bucket_start(start, length), end, F.lit(length))).alias("window_start")
+    sessions = standing(topic_names.SESSION_METRICS, SESSION_METRICS).select("milk_type", start, end, touched)
+    listed = sessions.groupBy("window_start", "milk_type").agg(F.collect_list(F.struct(start, end)).alias("sessions"))
+    counts = standing(topic_names.TUMBLING_METRICS, TUMBLING_METRICS).select("window_start", "message_count")
+    calories = standing(topic_names.HOPPING_METRICS, HOPPING_METRICS).select("window_start", "total_calories")
+    windows = Lookup(listed.join(counts, "window_start").join(calories, "window_start"), ["window_start", "milk_type"])
+
+    metered = records.join(snapshots, "message_no", "left")
+    own = F.filter("sessions", lambda session: F.col("sent_ms").between(session.session_start, session.session_end))
+    return windows.join(metered.withColumn("window_start", bucket_start(F.col("sent_ms"), length))).select(
+        *records.columns,
+        "total_bytes",
+        "messages_per_second",
+        F.col("message_count").alias("window_count"),
+        F.col("total_calories").alias("window_calories"),
+        F.inline_outer(own),
+    )
+
+
 def route_arriving_csv(lines: DataFrame, topics: Topics, checkpoint: str) -> None:
     """Publish the CSV files that have arrived since the last call, and route their high-calorie drinks."""
     csv_arrivals_job(lines, topics, f"{checkpoint}/publish").catch_up()
     high_calorie_routing_job(topics.stream(topic_names.CSV_PRODUCTS), topics, f"{checkpoint}/route").catch_up()
 
 
+def routed_products(topics: Topics) -> DataFrame:
+    """The topic and the Drink fields of every routed record that holds a whole product."""
+    return read_fields(topics.read(*topic_names.ROUTED_DRINKS), PRODUCT, DRINK.names).select("topic", *DRINK.names)
+
+
 def fanout_to_pairs(
     source: Table, topics: Topics, checkpoint: str, first_at: datetime = REPLAY_START, every: timedelta = REPLAY_PACE
 ) -> DataFrame:
     """Publish the products on a schedule, join the published nutrition stream, and return the joined topic's pairs."""
     topics.append(sent_on_schedule(fanout_items(source.read()), first_at, every))
-    nutrition = topic_names.NUTRITION_INFO
-    nutrition_join_job(topics.stream(nutrition), topics, checkpoint, history=topics.read(nutrition)).catch_up()
+    nutrition_join_job(topics.stream(topic_names.NUTRITION_INFO), topics, checkpoint).catch_up()
     return joined_pair_rows(topics.read(topic_names.JOINED_NUTRITION))

@@ -24,16 +24,16 @@ from brewflow.operators.columns import stacked
 from brewflow.operators.ordered import Ordering, running_count, running_max
 from brewflow.operators.sessions import CALORIE_MEASURES, SESSION_GAP, merged_measures, single_drink_sessions
 from brewflow.schemas import SESSION_METRICS, subset
-from brewflow.storage import materialize, no_rows
+from brewflow.storage import materialize, materialize_with, no_rows
 
 CHUNK_RECORDS = 25_000
 
 # For a session that was already open, its values as last published.
 PUBLISHED = {"published_start": "session_start", "published_end": "session_end", "published_count": "message_count"}
 
+SESSION_KEY = ("milk_type", "opened_at")
+
 _SAVED = subset(SESSION_METRICS, "milk_type", "session_start", "session_end", *CALORIE_MEASURES)
-_SESSION = ["milk_type", "opened_at"]
-_CHUNK = [*_SESSION, "chunk"]
 
 
 def advance_sessions(
@@ -44,19 +44,37 @@ def advance_sessions(
     The result has one row for each session that was still open or has been opened since: ``milk_type``, its bounds,
     count and calorie range, and the ``PUBLISHED`` columns, which are null for a new session.
     """
+    measures = merged_measures({**CALORIE_MEASURES, **dict.fromkeys(PUBLISHED, F.max)})
+    return accepted_parts(drinks, gap, saved, chunk_records).groupBy(*SESSION_KEY).agg(*measures).drop("opened_at")
+
+
+def accepted_parts(
+    drinks: DataFrame,
+    gap: timedelta,
+    saved: DataFrame | None,
+    chunk_records: int = CHUNK_RECORDS,
+    stages: Sequence[str] = (),
+) -> DataFrame:
+    """Parts that add up to the sessions under ``SESSION_KEY``: those still open in ``saved``, and the accepted drinks.
+
+    ``stages`` are columns that never decrease along ``seq``. No part mixes drinks that differ in them.
+    """
     gap_ms, order = millis(gap), Ordering.of(drinks, "seq")
     carried = _still_open(no_rows(drinks.sparkSession, _SAVED) if saved is None else saved, gap_ms)
-    pieces = materialize(_candidate_pieces(drinks, order, gap_ms, carried.collect()))
+    pieces = materialize(_candidate_pieces(drinks, order, gap_ms, [] if saved is None else carried.collect(), stages))
     members = order.scan(pieces, ["milk_type"], few_groups=True, opened_at=running_max(F.col("opened_at")))
 
     # The sure members of a session collapse into one row without a seq; those that reach back stay apart.
     undecided_seq = F.when(F.col("session_start") < F.col("opened_at"), F.col("seq")).alias("seq")
-    parts = materialize(members.groupBy(*_SESSION, undecided_seq).agg(*merged_measures(CALORIE_MEASURES)))
+    collapsed = members.groupBy(*SESSION_KEY, *stages, undecided_seq).agg(*merged_measures(CALORIE_MEASURES))
+    parts, found = materialize_with(collapsed, reaching=F.count("seq"))
 
-    reached = _accept_reaching(parts.where(F.col("seq").isNotNull()), order, gap_ms, chunk_records)
-    accepted = stacked([carried, parts.where(F.col("seq").isNull()), reached])
-    measures = merged_measures({**CALORIE_MEASURES, **dict.fromkeys(PUBLISHED, F.max)})
-    return accepted.groupBy(*_SESSION).agg(*measures).drop("opened_at")
+    reaching = parts.where(F.col("seq").isNotNull())
+    if stages or found["reaching"] > chunk_records:
+        reached = _fold_in_chunks(reaching, order, gap_ms, chunk_records, stages)
+    else:
+        reached = _fold(_chunks(reaching, SESSION_KEY), SESSION_KEY, F.col("opened_at"), gap_ms)
+    return stacked([carried, parts.where(F.col("seq").isNull()), reached])
 
 
 def _still_open(saved: DataFrame, gap_ms: int) -> DataFrame:
@@ -66,7 +84,9 @@ def _still_open(saved: DataFrame, gap_ms: int) -> DataFrame:
     return saved.where(F.col("session_end") >= stream_time - gap_ms).withColumns(copies)
 
 
-def _candidate_pieces(drinks: DataFrame, order: Ordering, gap_ms: int, open_sessions: Sequence[Row]) -> DataFrame:
+def _candidate_pieces(
+    drinks: DataFrame, order: Ordering, gap_ms: int, open_sessions: Sequence[Row], stages: Sequence[str]
+) -> DataFrame:
     """The one pass over all drinks in arrival order, which drops those that no session can take.
 
     A drink that is older than an earlier one of its type stays a piece of its own. The others are condensed into one
@@ -87,7 +107,8 @@ def _candidate_pieces(drinks: DataFrame, order: Ordering, gap_ms: int, open_sess
         }
     )
 
-    opens, is_in_order, so_far = F.col("finds_none_open"), F.col("is_in_order"), order.within_range(["milk_type"])
+    opens, is_in_order = F.col("finds_none_open"), F.col("is_in_order")
+    so_far = order.within_range(["milk_type", *stages])
     first_of_piece = F.coalesce(F.max(F.when(opens, seq)).over(so_far), F.min(F.when(is_in_order, seq)).over(so_far))
     candidates = judged.where(F.col("is_recent") | ~opens).withColumns(
         {
@@ -95,7 +116,7 @@ def _candidate_pieces(drinks: DataFrame, order: Ordering, gap_ms: int, open_sess
             "opened_at": F.when(opens, time).otherwise(_of_own_type(saved_start)),
         }
     )
-    pieces = single_drink_sessions(candidates, "seq", *_SESSION).groupBy("milk_type", "seq")
+    pieces = single_drink_sessions(candidates, "seq", *SESSION_KEY, *stages).groupBy("milk_type", "seq", *stages)
     return pieces.agg(*merged_measures({**CALORIE_MEASURES, "opened_at": F.max}))
 
 
@@ -104,35 +125,37 @@ def _of_own_type(values: Mapping[str, Column]) -> Column:
     return F.coalesce(*[F.when(F.col("milk_type") == kind, value) for kind, value in values.items()], F.lit(None))
 
 
-def _accept_reaching(records: DataFrame, order: Ordering, gap_ms: int, chunk_records: int) -> DataFrame:
+def _fold_in_chunks(
+    records: DataFrame, order: Ordering, gap_ms: int, chunk_records: int, stages: Sequence[str]
+) -> DataFrame:
     """The parts that the records reaching back add to their sessions.
 
-    A chunk needs the session's start as the chunks before it left it. All chunks first assume the opening time; each
-    further pass hands the resulting starts on, which settles at least one more chunk, until nothing moves.
+    A chunk needs the session's start as the chunks before it left it. All chunks first assume the opening time. Each
+    further pass hands the resulting starts on, and folds again only the chunks for which that matters: their start has
+    moved, and they hold a record that was turned away. That settles at least one more chunk, until none is left.
     """
-    most = records.groupBy(*_SESSION).count().agg(F.max("count")).first()[0] or 0
-    if most <= chunk_records:
-        return _fold(_chunks(records.withColumn("chunk", F.lit(0))), F.col("opened_at"), gap_ms)
-
-    numbered = order.scan(records, _SESSION, number=running_count())
-    chunks = materialize(_chunks(numbered.withColumn("chunk", bucket_number(F.col("number") - 1, chunk_records))))
-    earlier = Window.partitionBy(*_SESSION).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    handed_on = F.least("opened_at", F.min("session_start").over(earlier)).alias("handed_on")
-
-    folded = materialize(_fold(chunks, F.col("opened_at"), gap_ms))
+    key = [*SESSION_KEY, *stages, "chunk"]
+    numbered = order.scan(records, SESSION_KEY, number=running_count())
+    chunks = materialize(_chunks(numbered.withColumn("chunk", bucket_number(F.col("number") - 1, chunk_records)), key))
+    earlier = Window.partitionBy(*SESSION_KEY).orderBy(*stages, "chunk").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = F.least("opened_at", F.min("session_start").over(earlier))
+    is_stale = (F.col("assumed_start") != F.col("handed_on")) & (F.col("message_count") < F.col("offered"))
+
+    folded = _fold(chunks, key, F.col("opened_at"), gap_ms)
     while True:
-        starts = folded.select(*_CHUNK, "assumed_start", handed_on)
-        if starts.where(F.col("assumed_start") != F.col("handed_on")).isEmpty():
+        folded, found = materialize_with(folded.withColumn("handed_on", handed_on), stale=F.count_if(is_stale))
+        if not found["stale"]:
             return folded
-        folded = materialize(_fold(chunks.join(starts, _CHUNK), F.col("handed_on"), gap_ms))
+        moved = chunks.join(folded.where(is_stale).select(*key, "handed_on"), key)
+        folded = stacked([folded.where(~is_stale), _fold(moved, key, F.col("handed_on"), gap_ms)])
 
 
-def _chunks(records: DataFrame) -> DataFrame:
+def _chunks(records: DataFrame, key: Sequence[str]) -> DataFrame:
     record = F.struct("seq", F.col("session_start").alias("time"), F.col("min_calories").alias("calories"))
-    return records.groupBy(*_CHUNK).agg(F.sort_array(F.collect_list(record)).alias("records"))
+    return records.groupBy(*key).agg(F.sort_array(F.collect_list(record)).alias("records"))
 
 
-def _fold(chunks: DataFrame, start: Column, gap_ms: int) -> DataFrame:
+def _fold(chunks: DataFrame, key: Sequence[str], start: Column, gap_ms: int) -> DataFrame:
     """Apply the rule to each chunk's records in arrival order, from the given session start."""
 
     def part(session_start: Column, count: Column, least: Column, most: Column) -> Column:
@@ -150,4 +173,5 @@ def _fold(chunks: DataFrame, start: Column, gap_ms: int) -> DataFrame:
 
     no_calories = F.lit(None).cast("int")
     outcome = F.aggregate("records", part(start, F.lit(0).cast("long"), no_calories, no_calories), take)
-    return chunks.select(*_CHUNK, start.alias("assumed_start"), F.inline(F.array(outcome)))
+    offered = F.size("records").alias("offered")
+    return chunks.select(*key, start.alias("assumed_start"), offered, F.inline(F.array(outcome)))

@@ -1,6 +1,7 @@
 """The keyed records under which window and session results are published.
 
-A record's ``ts`` is the start of its window or the end of its session.
+A record's ``ts`` is the start of its window or the end of its session. If the results are those of one interval of
+stream time, that column travels with their records.
 """
 
 from datetime import timedelta
@@ -13,6 +14,7 @@ from brewflow.functions.payloads import assemble, plain_decimal_text, two_places
 from brewflow.functions.result_keys import product_window_key
 from brewflow.functions.times import millis
 from brewflow.operators.windows import TimeWindows
+from brewflow.schemas import INTERVAL
 
 PRODUCER_LABEL = "drink-producer"
 
@@ -96,4 +98,5 @@ def _records(rows: DataFrame, topic: str, key: Column, value: Column, time_ms: C
         key.alias("msg_key"),
         value.cast("string").alias("msg_value"),
         F.timestamp_millis(time_ms).alias("ts"),
+        *{INTERVAL}.intersection(rows.columns),
     )

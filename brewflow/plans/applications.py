@@ -1,77 +1,111 @@
 """Whole applications and end-to-end chains."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewflow import schemas, topic_names
-from brewflow.jobs.chains import csv_to_results, fanout_to_pairs, route_arriving_csv
+from brewflow.jobs import chains
+from brewflow.jobs.replays import replay_rejects
 from brewflow.operators.columns import stacked
 from brewflow.operators.decoding import read_fields
-from brewflow.operators.ordered import slices
+from brewflow.operators.ordered import halves
 from brewflow.plans.workspace import Workspace
 from brewflow.sources.dataset import product_table, read_table, stream_table, table_path
 from brewflow.sources.tables import FolderTable
-from brewflow.streaming.analytics import aggregates_job, drink_analytics_job
-
-# A live replay feeds the stored topic in this many parts, and publishes this often.
-REPLAY_PARTS = 3
-REPLAY_INTERVAL = timedelta(milliseconds=200)
+from brewflow.streaming.analytics import aggregates_job, drink_analytics_job, reset_aggregates
+from brewflow.streaming.job import PUBLISH_INTERVAL
+from brewflow.streaming.routing import high_calorie_routing_job
+from brewflow.streaming.totals import totals_job
 
 
 def drink_analytics_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eight outputs of the drink analytics: per topic and key, its number of records or its total."""
     work = Workspace(spark)
     drink_analytics_job(stream_table(spark, data_dir, "drink_records"), work.topics, work.checkpoint).catch_up()
-    layouts = (schemas.TUMBLING_METRICS, schemas.HOPPING_METRICS, schemas.SESSION_METRICS)
-    routed = work.topics.read(*topic_names.ROUTED_DRINKS).groupBy("topic", "msg_key").agg(F.count("*").alias("amount"))
-    totals = work.standing(*topic_names.TOTALS).withColumn("amount", F.col("msg_value").cast("long"))
-    windows = [
-        read_fields(work.standing(topic), layout, ["message_count"]).withColumnRenamed("message_count", "amount")
-        for topic, layout in zip(topic_names.WINDOW_METRICS, layouts)
-    ]
-    return stacked(output.select("topic", "msg_key", "amount") for output in (routed, totals, *windows))
+    return _analytics_amounts(work)
+
+
+def analytics_reset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same outputs at three stages: after half of the topic, after a reset, and after all of the topic.
+
+    The reset leaves only the routed drinks. The last stage recomputes the rest and routes no drink again.
+    """
+    work = Workspace(spark)
+
+    def catch_up(arrivals: DataFrame) -> DataFrame:
+        work.deliver(arrivals)
+        drink_analytics_job(work.inbox(), work.topics, work.checkpoint).catch_up()
+        return _analytics_amounts(work)
+
+    first_half, second_half = halves(read_table(spark, data_dir, "drink_records"), "seq")
+    halfway = catch_up(first_half)
+    reset_aggregates(spark, work.topics, work.checkpoint)
+    stages = [halfway, _analytics_amounts(work), catch_up(second_half)]
+    return stacked(rows.select(F.lit(number).alias("stage_no"), "*") for number, rows in enumerate(stages, start=1))
 
 
 def live_changelog_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The intermediate totals, windows and sessions that are published as the stream goes on.
+    """The totals, windows and sessions that are published as the stream goes on; a null value withdraws a key.
 
-    The running job publishes one update per changed key and interval; a null value withdraws a key. In production an
-    interval lasts 30 seconds. Here the stored topic is fed to the job in consecutive parts, one per interval, and the
-    interval is cut short so that the replay does not sit idle.
+    A key gets one update for every 30 seconds of stream time in which it changed, with its value at their end.
     """
     work = Workspace(spark)
-    records = read_table(spark, data_dir, "drink_records").withColumn("topic", F.lit(topic_names.PRODUCTS))
-    job = aggregates_job(work.topics.stream(topic_names.PRODUCTS), work.topics, work.checkpoint)
-    updates = []
-    with job.running(REPLAY_INTERVAL) as (query,):
-        for interval_no, arrivals in enumerate(slices(records, "seq", REPLAY_PARTS), start=1):
-            is_new = F.col("msg_offset") >= work.topics.next_offset()
-            work.topics.append(arrivals)
-            query.processAllAvailable()
-            published = work.topics.read(*topic_names.AGGREGATES).where(is_new)
-            updates.append(published.select(F.lit(interval_no).alias("interval_no"), "topic", "msg_key", "msg_value"))
-    return stacked(updates)
+    records = stream_table(spark, data_dir, "drink_records")
+    aggregates_job(records, work.topics, work.checkpoint, update_every=PUBLISH_INTERVAL).catch_up()
+    published = work.topics.read(*topic_names.AGGREGATES, extra=schemas.struct_of(interval_start=schemas.LONG))
+    return published.select("interval_start", "topic", "msg_key", "msg_value")
+
+
+def reject_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rejected drink record: whether escaping its pasted name repaired it, what it then held and where it went."""
+    work = Workspace(spark)
+    records = stream_table(spark, data_dir, "drink_records")
+    routing = high_calorie_routing_job(records, work.topics, f"{work.checkpoint}/routing")
+    (routing + totals_job(records, work.topics, f"{work.checkpoint}/totals", reject_topic=None)).catch_up()
+    is_replayed = F.col("msg_offset") >= work.topics.next_offset()
+    replay_rejects(work.topics.read(topic_names.ROUTING_REJECTS), work.topics)
+
+    is_repaired, fields = F.col("topic") == topic_names.REPAIRED_DRINKS, ["product_name", "milk", "calories"]
+    filed = work.topics.read(topic_names.REPAIRED_DRINKS, topic_names.UNREPAIRED_DRINKS)
+    decoded = read_fields(filed.withColumn("msg_value", F.when(is_repaired, F.col("msg_value"))), schemas.DRINK, fields)
+    routed = work.topics.read(*topic_names.ROUTED_DRINKS).where(is_replayed).select("seq", "topic")
+    return decoded.select("seq", "msg_key", is_repaired.alias("is_repaired"), *fields).join(routed, "seq", "left")
+
+
+def publish_to_windows_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product as it was published: its real send time and number, the rate so far, its window and its session."""
+    work = Workspace(spark)
+    return chains.publish_to_windows(product_table(spark, data_dir), work.topics, work.checkpoint)
 
 
 def csv_to_results_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the result topics hold after the CSV files have been loaded, published and analysed."""
     work = Workspace(spark)
     location, table = table_path(data_dir, "product_csv_lines"), FolderTable(spark, work.output)
-    return csv_to_results(spark, location, table, work.topics, work.rejects, work.checkpoint)
+    return chains.csv_to_results(spark, location, table, work.topics, work.rejects, work.checkpoint)
 
 
 def csv_stream_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-calorie drinks of the arriving CSV lines as routed by milk type, with no table in between."""
     work = Workspace(spark)
-    route_arriving_csv(stream_table(spark, data_dir, "product_csv_lines"), work.topics, work.checkpoint)
-    routed = read_fields(work.topics.read(*topic_names.ROUTED_DRINKS), schemas.PRODUCT, schemas.DRINK.names)
-    return routed.select("topic", *schemas.DRINK.names)
+    chains.route_arriving_csv(stream_table(spark, data_dir, "product_csv_lines"), work.topics, work.checkpoint)
+    return chains.routed_products(work.topics)
 
 
 def fanout_to_join_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs on the joined topic after the products have been sent ten a second and their readings joined."""
     work = Workspace(spark)
-    pairs = fanout_to_pairs(product_table(spark, data_dir), work.topics, work.checkpoint)
+    pairs = chains.fanout_to_pairs(product_table(spark, data_dir), work.topics, work.checkpoint)
     return pairs.select("msg_key", "high_calorie_value", "low_calorie_value", "ts")
+
+
+def _analytics_amounts(work: Workspace) -> DataFrame:
+    """What the eight topics hold now; later appends do not show in it."""
+    layouts = (schemas.TUMBLING_METRICS, schemas.HOPPING_METRICS, schemas.SESSION_METRICS)
+    routed = work.topics.read(*topic_names.ROUTED_DRINKS).groupBy("topic", "msg_key").agg(F.count("*").alias("amount"))
+    totals = work.standing(*topic_names.TOTALS).withColumn("amount", F.col("msg_value").cast("long"))
+    windows = [
+        read_fields(work.standing(topic), layout, ["message_count"]).withColumnRenamed("message_count", "amount")
+        for topic, layout in zip(topic_names.WINDOW_METRICS, layouts)
+    ]
+    return stacked(output.select("topic", "msg_key", "amount") for output in (routed, totals, *windows))

@@ -1,6 +1,7 @@
 """The results of :mod:`brewflow.plans.applications` in DuckDB's SQL."""
 
-from brewflow.plans.shared_sql import DRINK_COLUMNS, LOADED_LINES, MILK_TYPE, SCANNED_LINES
+from brewflow.plans.shared_sql import DECODED_DRINKS, DRINK_COLUMNS, LOADED_LINES, MILK_TYPE, SCANNED_LINES, decoded
+from brewflow.schemas import DRINK
 
 CSV_TO_RESULTS_RUN = f"""
 WITH loaded AS MATERIALIZED {LOADED_LINES}
@@ -26,3 +27,18 @@ SELECT msg_key, h.calories AS high_calorie_value, l.calories AS low_calorie_valu
 FROM sent AS h JOIN sent AS l USING (msg_key)
 WHERE h.calories >= 200 AND l.calories < 200 AND abs(h.ms - l.ms) <= 300000
 """
+
+_PASTED = r"""'(?s)^\{"product_name":"(.*)(","size":".*)$'"""
+_MENDED = f"""(
+    SELECT seq, msg_key, '{{"product_name":' || CAST(to_json(regexp_extract(raw, {_PASTED}, 1)) AS VARCHAR)[:-2]
+        || regexp_extract(raw, {_PASTED}, 2) AS msg_value
+    FROM (SELECT seq, msg_key, msg_value AS raw FROM {DECODED_DRINKS} WHERE milk IS NULL OR calories IS NULL)
+)"""
+
+REJECT_REPAIR_REPLAY = f"""
+SELECT seq, msg_key, milk IS NOT NULL AND calories IS NOT NULL AS is_repaired,
+    if(is_repaired, product_name, NULL) AS product_name, if(is_repaired, milk, NULL) AS milk,
+    if(is_repaired, calories, NULL) AS calories,
+    if(is_repaired AND calories > 200, {MILK_TYPE} || '_drinks', NULL) AS topic
+FROM {decoded(_MENDED, DRINK)}
+"""

@@ -1,12 +1,15 @@
 """The windows that monitor the drink topic, live and rebuilt from its history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brewflow import schemas, topic_names
 from brewflow.jobs.repairs import backfill_sessions, backfill_windows
-from brewflow.operators.changelogs import latest_records
+from brewflow.operators.changelogs import latest_records, replacing_records, standing_records
+from brewflow.operators.columns import stacked
 from brewflow.operators.decoding import read_fields, readable_drinks
 from brewflow.operators.ordered import halves
+from brewflow.operators.sessions import CALORIE_MEASURES
 from brewflow.operators.windows import milk_type_rollup, silences
 from brewflow.plans.workspace import Workspace
 from brewflow.sources.dataset import read_table, stream_table
@@ -53,6 +56,27 @@ def window_state_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_fields(at_end_of_run, schemas.HOPPING_METRICS, fields).select("run_no", *fields)
 
 
+def session_state_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions that each of two runs publishes or withdraws, when the job is stopped halfway through the topic."""
+    work, topic, changes = Workspace(spark), topic_names.SESSION_METRICS, []
+    for run_no, arrivals in enumerate(halves(read_table(spark, data_dir, "drink_records"), "seq"), start=1):
+        before = work.topics.read(topic)
+        work.deliver(arrivals)
+        drink_monitor_job(work.inbox(), work.topics, work.checkpoint, [MilkSessions()]).catch_up()
+        after = standing_records(work.topics.read(topic))
+        changes.append(replacing_records(before, after).withColumn("run_no", F.lit(run_no)))
+
+    milk_type, start, end = (F.regexp_extract("msg_key", r"session_(.+)_(.+)_(.+)", part) for part in (1, 2, 3))
+    return read_fields(stacked(changes), schemas.SESSION_METRICS, list(CALORIE_MEASURES)).select(
+        "run_no",
+        milk_type.alias("milk_type"),
+        start.cast("long").alias("session_start"),
+        end.cast("long").alias("session_end"),
+        F.when(F.col("msg_value").isNull(), "withdrawn").otherwise("published").alias("action"),
+        *CALORIE_MEASURES,
+    )
+
+
 def window_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tumbling and hopping topics rebuilt from the stored history, late records included."""
     work = Workspace(spark)

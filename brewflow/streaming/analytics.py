@@ -1,14 +1,18 @@
 """The drink analytics application: one input stream, three routed topics, two totals and three window topics."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from brewflow import topic_names
 from brewflow.functions.drinks import CALORIE_THRESHOLD
+from brewflow.jobs.replays import repaired_amounts
 from brewflow.operators.changelogs import withdrawing_records
 from brewflow.operators.metric_records import PRODUCER_LABEL
 from brewflow.sources.topics import Topics
 from brewflow.storage import SharedPath
 from brewflow.streaming.job import StreamingJob
+from brewflow.streaming.log_order import RANGE_RECORDS
 from brewflow.streaming.monitors import CalorieStats, MessageCount, MilkSessions, RunningTotals, drink_monitor_job
 from brewflow.streaming.routing import high_calorie_routing_job
 
@@ -20,15 +24,17 @@ def aggregates_job(
     threshold: int = CALORIE_THRESHOLD,
     producer: str = PRODUCER_LABEL,
     strict: bool = False,
+    range_records: int = RANGE_RECORDS,
+    update_every: timedelta | None = None,
 ) -> StreamingJob:
     """Publish both totals and the three kinds of window over the readable drinks, as they change.
 
     All five share one read of the input and are published together. While the job is running, each key gets at most
-    one update per interval, by default every 30 seconds.
+    one update per interval, by default every 30 seconds. ``update_every`` gives a backlog that rhythm in stream time.
     """
     windows = [MilkSessions(producer=producer), CalorieStats(producer=producer), MessageCount(producer=producer)]
-    monitors = [*windows, RunningTotals(threshold)]
-    return drink_monitor_job(records, topics, checkpoint, monitors, strict, reject_topic=None)
+    monitors = [*windows, RunningTotals(threshold, repaired_amounts(topics))]
+    return drink_monitor_job(records, topics, checkpoint, monitors, strict, None, range_records, update_every)
 
 
 def drink_analytics_job(
@@ -38,14 +44,16 @@ def drink_analytics_job(
     threshold: int = CALORIE_THRESHOLD,
     producer: str = PRODUCER_LABEL,
     strict: bool = False,
+    range_records: int = RANGE_RECORDS,
+    update_every: timedelta | None = None,
 ) -> StreamingJob:
     """All eight outputs as one job.
 
     Unreadable records are set aside once, by the routing. In strict mode the first one stops the job instead, and
     nothing from its micro-batch is published.
     """
-    state = f"{checkpoint}/aggregates-{_resets(records.sparkSession, checkpoint)}"
-    aggregates = aggregates_job(records, topics, state, threshold, producer, strict)
+    state = f"{checkpoint}/aggregates-{_finish_reset(records.sparkSession, topics, checkpoint)}"
+    aggregates = aggregates_job(records, topics, state, threshold, producer, strict, range_records, update_every)
     return aggregates + high_calorie_routing_job(records, topics, f"{checkpoint}/routing", threshold, strict)
 
 
@@ -53,12 +61,22 @@ def reset_aggregates(spark: SparkSession, topics: Topics, checkpoint: str) -> No
     """Make the stopped application recompute its totals and windows from the first record when it next starts.
 
     The published values are withdrawn and the aggregates move on to a fresh state folder. Nothing is deleted, and the
-    routing keeps its position, so no drink is routed twice.
+    routing keeps its position, so no drink is routed twice. The intent is recorded first: should the reset be
+    interrupted, the application's next start completes it.
     """
-    topics.append(withdrawing_records(topics.read(*topic_names.AGGREGATES)))
-    SharedPath(spark, f"{checkpoint}/aggregates-{_resets(spark, checkpoint) + 1}").make_folder()
+    SharedPath(spark, f"{checkpoint}/reset-{_highest(spark, checkpoint, 'aggregates') + 1}").make_folder()
+    _finish_reset(spark, topics, checkpoint)
+
+
+def _finish_reset(spark: SparkSession, topics: Topics, checkpoint: str) -> int:
+    """Carry out the reset that has been asked for, if any, and return the number of the current state folder."""
+    wanted, current = _highest(spark, checkpoint, "reset"), _highest(spark, checkpoint, "aggregates")
+    if wanted > current:
+        topics.append(withdrawing_records(topics.read(*topic_names.AGGREGATES)))
+        SharedPath(spark, f"{checkpoint}/aggregates-{wanted}").make_folder()
+    return max(wanted, current)
 
 
-def _resets(spark: SparkSession, checkpoint: str) -> int:
-    folders = SharedPath(spark, f"{checkpoint}/aggregates-*").matches()
+def _highest(spark: SparkSession, checkpoint: str, kind: str) -> int:
+    folders = SharedPath(spark, f"{checkpoint}/{kind}-*").matches()
     return max((int(folder.rpartition("-")[2]) for folder in folders), default=0)

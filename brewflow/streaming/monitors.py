@@ -1,10 +1,11 @@
 """Streams that monitor a producer with tumbling, hopping and session windows that close in arrival order.
 
 Each micro-batch is judged in ``seq`` order from the open windows that the batch before left, so the results do not
-depend on where the batches are cut. The state is a handful of rows, whatever the volume.
+depend on where the batches are cut. The state is a handful of rows, whatever the volume. A batch that does
+not follow the one before fails the job (see :mod:`brewflow.streaming.log_order`).
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass, field
@@ -19,15 +20,18 @@ from brewflow import topic_names
 from brewflow.functions.drinks import CALORIE_THRESHOLD, milk_type
 from brewflow.operators.columns import stacked
 from brewflow.operators.decoding import OK, decode_drinks, rejected_drinks
+from brewflow.operators.intervals import sessions_by_interval, totals_by_interval, windows_by_interval, with_intervals
 from brewflow.operators.lateness import advance_windows
 from brewflow.operators.live_sessions import advance_sessions
 from brewflow.operators.metric_records import PRODUCER_LABEL, hopping_records, session_updates, tumbling_records
 from brewflow.operators.sessions import SESSION_GAP
-from brewflow.operators.totals import advance_totals, total_records
+from brewflow.operators.totals import advance_totals, total_records, totals
 from brewflow.operators.windows import CALORIE_WINDOWS, THROUGHPUT_WINDOWS, TimeWindows
+from brewflow.schemas import INTERVAL
 from brewflow.sources.topics import Topics
 from brewflow.storage import first_settings, materialize
-from brewflow.streaming.job import StreamingJob, for_each_batch
+from brewflow.streaming.job import StreamingJob
+from brewflow.streaming.log_order import RANGE_RECORDS, for_each_range
 from brewflow.streaming.state import CarriedState
 
 
@@ -39,6 +43,9 @@ class Monitor(Protocol):
     def advance(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
         """The state after these records."""
 
+    def history(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
+        """What changes in the state during each interval of stream time."""
+
     def updates(self, state: DataFrame) -> DataFrame:
         """The records that publish what has just changed in the state."""
 
@@ -54,6 +61,9 @@ class MessageCount:
     def advance(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
         return advance_windows(records, self.windows, saved=saved)
 
+    def history(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
+        return windows_by_interval(records, self.windows, [], saved)
+
     def updates(self, state: DataFrame) -> DataFrame:
         return tumbling_records(state.where("is_changed"), self.windows, self.producer)
 
@@ -69,6 +79,9 @@ class CalorieStats:
     def advance(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
         return advance_windows(records, self.windows, ["calories"], saved)
 
+    def history(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
+        return windows_by_interval(records, self.windows, ["calories"], saved)
+
     def updates(self, state: DataFrame) -> DataFrame:
         return hopping_records(state.where("is_changed"), self.windows, self.producer)
 
@@ -84,6 +97,9 @@ class MilkSessions:
     def advance(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
         return advance_sessions(records, self.gap, saved)
 
+    def history(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
+        return sessions_by_interval(records, self.gap, saved)
+
     def updates(self, state: DataFrame) -> DataFrame:
         return session_updates(state, self.gap, self.producer)
 
@@ -94,12 +110,16 @@ class RunningTotals:
 
     name: ClassVar[str] = "totals"
     threshold: int = CALORIE_THRESHOLD
+    repaired: Mapping[str, int] | None = field(default=None, repr=False, compare=False)
 
     def advance(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
-        return advance_totals(records, self.threshold, saved)
+        return advance_totals(totals(records, threshold=self.threshold), saved)
+
+    def history(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
+        return totals_by_interval(records, self.threshold, saved)
 
     def updates(self, state: DataFrame) -> DataFrame:
-        return total_records(state.where("is_changed").drop("is_changed"))
+        return total_records(state.where("is_changed").drop("is_changed"), self.repaired)
 
 
 def throughput_job(
@@ -108,14 +128,15 @@ def throughput_job(
     checkpoint: str,
     windows: TimeWindows = THROUGHPUT_WINDOWS,
     producer: str = PRODUCER_LABEL,
+    range_records: int = RANGE_RECORDS,
 ) -> StreamingJob:
     """Count all records in tumbling windows, without reading their keys or payloads."""
     monitors = _SavedMonitors(records, checkpoint, [MessageCount(windows, producer)])
 
     def publish(batch: DataFrame, label: str) -> None:
-        topics.append(stacked(monitors.advance(materialize(batch), label)), label)
+        topics.append(stacked(monitors.advance(batch, label)), label)
 
-    return for_each_batch(records.select("seq", "ts"), publish, checkpoint)
+    return for_each_range(records.drop("msg_key", "msg_value"), publish, checkpoint, range_records)
 
 
 def drink_monitor_job(
@@ -125,43 +146,69 @@ def drink_monitor_job(
     kinds: Sequence[Monitor],
     strict: bool = False,
     reject_topic: str | None = topic_names.WINDOW_REJECTS,
+    range_records: int = RANGE_RECORDS,
+    update_every: timedelta | None = None,
 ) -> StreamingJob:
-    """Feed the readable drinks to several monitors, decoding each record once. The others are set aside."""
-    monitors = _SavedMonitors(records, checkpoint, kinds)
+    """Feed the readable drinks to several monitors, decoding each record once. The others are set aside.
+
+    A changed key gets one update per micro-batch. With ``update_every`` it gets one for each such interval of stream
+    time in the batch, and the update carries its ``interval_start``.
+    """
+    monitors = _SavedMonitors(records, checkpoint, kinds, update_every)
     is_ok = F.col("status") == OK
 
-    def publish(batch: DataFrame, label: str) -> None:
-        decoded = materialize(batch)
+    def publish(decoded: DataFrame, label: str) -> None:
         drinks = decoded.where(is_ok).select("seq", "ts", "calories", milk_type(F.col("milk")).alias("milk_type"))
         outputs = monitors.advance(drinks, label)
         if reject_topic:
             outputs.append(rejected_drinks(decoded).withColumn("topic", F.lit(reject_topic)))
-        topics.append(stacked(outputs), label)
+        # A key's later update must get the higher offset.
+        topics.append(stacked(outputs).orderBy(INTERVAL, "msg_key") if update_every else stacked(outputs), label)
 
     only_if_rejected = {name: F.when(~is_ok, F.col(name)) for name in ("msg_key", "msg_value")}
-    return for_each_batch(decode_drinks(records, strict=strict).withColumns(only_if_rejected), publish, checkpoint)
+    narrow = decode_drinks(records, strict=strict).withColumns(only_if_rejected)
+    return for_each_range(narrow, publish, checkpoint, range_records)
 
 
 class _SavedMonitors:
     """Monitors together with their state in a checkpoint folder."""
 
-    def __init__(self, records: DataFrame, checkpoint: str, monitors: Sequence[Monitor]):
+    def __init__(
+        self, records: DataFrame, checkpoint: str, monitors: Sequence[Monitor], interval: timedelta | None = None
+    ):
         spark = records.sparkSession
         settings = {monitor.name: repr(monitor) for monitor in monitors}
         if not monitors or len(settings) < len(monitors):
             raise ValueError("A job takes at least one monitor, and at most one of each kind")
+        if interval:
+            settings["interval"] = repr(interval)
         if (saved := first_settings(spark, f"{checkpoint}/monitors.json", lambda: settings)) != settings:
             raise ValueError(f"The state in {checkpoint} belongs to other windows or thresholds: {saved}")
         self._states = {monitor: CarriedState(spark, f"{checkpoint}/{monitor.name}") for monitor in monitors}
+        self._interval, self._stream_time = interval, CarriedState(spark, f"{checkpoint}/stream_time")
 
     def advance(self, records: DataFrame, label: str) -> list[DataFrame]:
         """Save each monitor's state after a batch, and return its updates. The monitors work side by side."""
+        if self._interval:
+            records = self._with_intervals(records, label)
 
         @inheritable_thread_target(records.sparkSession)
         def updates_of(monitor: Monitor) -> DataFrame:
             state = self._states[monitor]
-            return monitor.updates(state.save(label, monitor.advance(records, state.latest(before=label))))
+            if not self._interval:
+                return monitor.updates(state.save(label, monitor.advance(records, state.latest(before=label))))
+            history = materialize(monitor.history(records, state.latest(before=label)))
+            state.save(label, history.where("is_last").drop("is_last", INTERVAL))
+            return monitor.updates(history.where(F.col(INTERVAL).isNotNull()).drop("is_last"))
 
         with ThreadPoolExecutor() as threads:
             started = [threads.submit(copy_context().run, updates_of, monitor) for monitor in self._states]
             return [future.result() for future in started]
+
+    def _with_intervals(self, records: DataFrame, label: str) -> DataFrame:
+        saved = self._stream_time.latest(before=label)
+        time_before = saved and saved.first().stream_time
+        timed = materialize(with_intervals(records, self._interval, time_before))
+        time_after = F.coalesce(F.max("stream_time"), F.lit(time_before))
+        self._stream_time.save(label, timed.agg(time_after.alias("stream_time")))
+        return timed

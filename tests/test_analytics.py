@@ -3,7 +3,7 @@
 import json
 from collections import Counter
 from datetime import timedelta
-from itertools import product
+from itertools import accumulate, product
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,8 +12,8 @@ from brewflow import topic_names
 from brewflow.operators.windows import TimeWindows
 from brewflow.plans import applications, monitoring
 from brewflow.plans.shared_sql import DRINKS
-from brewflow.schemas import TEXT, TUMBLING_METRICS, struct_of
-from brewflow.streaming.analytics import drink_analytics_job, reset_aggregates
+from brewflow.schemas import LONG, TEXT, TUMBLING_METRICS, struct_of
+from brewflow.streaming.analytics import aggregates_job, drink_analytics_job, reset_aggregates
 from brewflow.streaming.monitors import MessageCount, MilkSessions, RunningTotals, drink_monitor_job, throughput_job
 from brewflow.streaming.product_windows import product_calories_job, product_counts_job
 from brewflow.streaming.totals import resend_free_totals_job, totals_job
@@ -48,6 +48,17 @@ def expected_aggregates(facts: list[tuple]) -> list[tuple]:
     return rows
 
 
+def intervals_of(facts: list[tuple]) -> list[int]:
+    """For drinks in order, the start of the 30 seconds of stream time in which each arrives."""
+    return [time - time % 30_000 for time in accumulate((fact[1] for fact in facts), max)]
+
+
+def middle_seq(data_dir: str) -> int:
+    """The first position of the drink topic's second half."""
+    positions = run_sql("SELECT seq FROM drink_records ORDER BY seq", data_dir)["seq"]
+    return positions[len(positions) // 2].as_py()
+
+
 def amount_of(value: str) -> int:
     return json.loads(value)["message_count"] if value.startswith("{") else int(value)
 
@@ -79,12 +90,75 @@ def test_application_on_the_sample_topic(spark, data_root, sample_facts):
 
 
 def test_live_updates_come_once_per_interval_and_end_in_the_final_values(spark, data_root, sample_facts):
-    updates = applications.live_changelog_updates(spark, f"{data_root}/sf0.001").orderBy("interval_no").collect()
+    updates = applications.live_changelog_updates(spark, f"{data_root}/sf0.001").orderBy("interval_start").collect()
     assert set(Counter(update[:3] for update in updates).values()) == {1}
-    assert sum(update.topic == topic_names.HIGH_CALORIE_COUNT for update in updates) == applications.REPLAY_PARTS
+    facts = sorted(sample_facts("sf0.001"))
+    counted_in = {interval for fact, interval in zip(facts, intervals_of(facts)) if fact[3] > 200}
+    assert {update.interval_start for update in updates if update.topic == topic_names.HIGH_CALORIE_COUNT} == counted_in
     final = {(update.topic, update.msg_key): update.msg_value for update in updates}
     standing = [(*key, amount_of(value)) for key, value in final.items() if value is not None]
-    assert_rows(standing, expected_aggregates(sample_facts("sf0.001")))
+    assert_rows(standing, expected_aggregates(facts))
+
+
+def test_each_interval_publishes_exactly_what_changed_in_it_across_a_restart(spark, work):
+    # The stream opens with a session whose start late records move back in three different intervals.
+    opening = [time for step in range(20) for time in (4_000 * step - 90_000, -90_000 - 4_000 * (step // 5))]
+    records = [drink(seq - 100, time, 0, 201) for seq, time in enumerate(opening)] + disorderly_drinks(5, 300)
+    facts = facts_of(records)
+    intervals = intervals_of(facts)
+    restart = intervals.index(intervals[200])
+    for part in (records[:restart], records[restart:]):
+        work.deliver(frame(spark, part))
+        aggregates_job(work.inbox(), work.topics, work.checkpoint, update_every=timedelta(seconds=30)).catch_up()
+
+    expected, before = [], {}
+    for interval in sorted(set(intervals)):
+        so_far = [fact for fact, own in zip(facts, intervals) if own <= interval]
+        after = {(topic, key): amount for topic, key, amount in expected_aggregates(so_far)}
+        expected += [(interval, *key, after.get(key)) for key in before | after if before.get(key) != after.get(key)]
+        before = after
+    updates = work.topics.read(*topic_names.AGGREGATES, extra=struct_of(interval_start=LONG)).collect()
+    found = [(u.interval_start, u.topic, u.msg_key, u.msg_value and amount_of(u.msg_value)) for u in updates]
+    assert_rows(found, expected)
+    assert_rows(standing_amounts(work, *topic_names.AGGREGATES), expected_aggregates(facts))
+
+
+def test_a_reset_halfway_through_the_sample_topic(spark, data_root, sample_facts):
+    data_dir, facts, expected = f"{data_root}/sf0.001", sample_facts("sf0.001"), []
+    middle = middle_seq(data_dir)
+    for stage_no, end in ((1, middle), (2, middle), (3, 2**63 - 1)):
+        routed = f"SELECT milk_type || '_drinks', msg_key, count(*) FROM {DRINKS} WHERE calories > 200 AND seq < {end}"
+        rows = [tuple(row.values()) for row in run_sql(f"{routed} GROUP BY ALL", data_dir).to_pylist()]
+        rows += [] if stage_no == 2 else expected_aggregates([fact for fact in facts if fact[0] < end])
+        expected += [(stage_no, *row) for row in rows]
+    assert_rows(applications.analytics_reset(spark, data_dir), expected)
+
+
+def test_sessions_across_a_stop_halfway_through_the_sample_topic(spark, data_root, sample_facts):
+    facts, middle = sample_facts("sf0.01"), middle_seq(f"{data_root}/sf0.01")
+    first = set(brute_force.live_sessions(fact for fact in facts if fact[0] < middle))
+    second = set(brute_force.live_sessions(facts))
+    vanished = {session[:3] for session in first} - {session[:3] for session in second}
+    assert vanished
+    published = [(1 if session in first else 2, *session[:3], "published", *session[3:]) for session in first | second]
+    withdrawn = [(2, *bounds, "withdrawn", None, None, None) for bounds in vanished]
+    assert_rows(monitoring.session_state_restart(spark, f"{data_root}/sf0.01"), published + withdrawn)
+
+
+def test_an_interrupted_reset_is_completed_by_the_next_start(spark, work, monkeypatch):
+    records, append = [drink(1, 0, milk=0, calories=300), drink(2, 90_000, milk=0)], work.topics.append
+
+    def append_and_die(rows):
+        append(rows)
+        raise OSError("made-up crash")
+
+    work.deliver(frame(spark, records))
+    drink_analytics_job(work.inbox(), work.topics, work.checkpoint).catch_up()
+    with monkeypatch.context() as crash, pytest.raises(OSError, match="made-up crash"):
+        crash.setattr(work.topics, "append", append_and_die)
+        reset_aggregates(spark, work.topics, work.checkpoint)
+    drink_analytics_job(work.inbox(), work.topics, work.checkpoint).catch_up()
+    assert_rows(standing_amounts(work, *topic_names.AGGREGATES), expected_aggregates(facts_of(records)))
 
 
 def test_restarts_and_repeated_batches_change_no_output(spark, work):
