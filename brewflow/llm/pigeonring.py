@@ -22,9 +22,10 @@ from brewflow.llm.components import local_roots
 from brewflow.llm.steps import stored
 from brewflow.operators.columns import stacked
 
-# A bucket's fingerprints are equal outside the bits of ``ring``, and on the ring's segment number ``head``.
+# A bucket's fingerprints are equal outside the bits of ``ring``, and on the ring's segment number ``head``. They
+# can differ only in the bits of ``rest``.
 _BUCKET = ["ring", "head", "key"]
-_ENTRY = "ring long, head long, key long, fingerprint long, id long"
+_ENTRY = "ring long, head long, key long, rest long, fingerprint long, id long"
 _ALL_BITS = -1
 
 
@@ -50,8 +51,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, bucket_size: int)
         if crowded.isEmpty():
             break
         searchable.append(entries.join(crowded, _BUCKET, "anti"))
-        waiting = entries.join(crowded, _BUCKET, "semi")
-    buckets = stacked([*searchable, entries]).repartition(*_BUCKET).sortWithinPartitions(*_BUCKET, "id")
+        waiting = entries.join(crowded, _BUCKET, "semi").selectExpr("id", "fingerprint", "rest AS ring").distinct()
+    buckets = stacked([*searchable, entries]).drop("rest").repartition(*_BUCKET).sortWithinPartitions(*_BUCKET, "id")
     return buckets.mapInArrow(search_buckets, "high long, low long")
 
 
@@ -72,8 +73,9 @@ def _entries(batch: pa.RecordBatch, segments: int) -> Iterator[pa.RecordBatch]:
     rings, which = np.unique(ring, return_inverse=True)
     masks = np.array([segment_masks(bits, segments) for bits in rings.tolist()], np.uint64).view(np.int64)
     for head in range(segments):
-        bucket = {"ring": ring, "head": np.full(len(ring), head), "key": fingerprint & (~ring | masks[which, head])}
-        yield pa.record_batch({**bucket, "fingerprint": fingerprint, "id": batch["id"]})
+        rest = ring & ~masks[which, head]
+        bucket = {"ring": ring, "head": np.full(len(ring), head), "key": fingerprint & ~rest}
+        yield pa.record_batch({**bucket, "rest": rest, "fingerprint": fingerprint, "id": batch["id"]})
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
