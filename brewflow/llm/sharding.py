@@ -95,6 +95,12 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
     )
 
 
+def write_shards(placed: DataFrame, folder: str, position: str = "position") -> None:
+    """Write placed records to a new folder as ``shard=N``. A shard's files, taken by name, are in position order."""
+    in_order = placed.repartitionByRange("shard", position).sortWithinPartitions("shard", position)
+    in_order.write.partitionBy("shard").parquet(folder)
+
+
 def _virtual_slot(slots: int) -> Column:
     return F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(slots)).cast("int")
 

@@ -5,10 +5,11 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from brewflow.llm import plans
-from brewflow.llm.sharding import SlotMaps, assign_shards
+from brewflow.llm.sharding import SlotMaps, assign_shards, write_shards
 from tests.helpers import assert_rows
 from tests.llm.corpora import by_id, documents, sample_texts
 
@@ -55,6 +56,13 @@ def test_new_data_is_rebalanced_by_editing_the_map(spark, docs, tmp_path):
     assert spread_of(assign_shards(docs, after).select("shard", "position", "size").collect()) <= 0.01
 
 
+def test_written_shards_hold_their_records_in_order(spark, docs, tmp_path):
+    write_shards(assign_shards(docs, SlotMaps(spark, f"{tmp_path}/maps").rebalance(docs, 3)), f"{tmp_path}/out")
+    shards = [pq.read_table(sorted(folder.glob("part-*"))) for folder in tmp_path.glob("out/shard=*")]
+    assert len(shards) == 3 and sum(map(len, shards)) == 6_000
+    assert all(shard["position"].to_pylist() == list(range(len(shard))) for shard in shards)
+
+
 def test_nulls_repeated_rows_a_huge_text_and_no_rows(spark, tmp_path):
     maps, empty = SlotMaps(spark, str(tmp_path)), documents(spark, [])
     assert assign_shards(empty, maps.rebalance(empty, 3)).collect() == []
