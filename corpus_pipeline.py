@@ -5,6 +5,8 @@ columns that they were given, so extra columns pass through whatever their names
 nulls in ``lang`` and ``source`` are kept, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,10 @@ from brewflow.llm.decontamination import find_contamination
 from brewflow.llm.plans import production_mix, production_shards, read_benchmark, read_documents
 from brewflow.llm.quality import clean_lines
 from brewflow.llm.selection import take_copies
+from brewflow.llm.sharding import write_shards
 from brewflow.llm.simhash import near_duplicate_groups
 from brewflow.llm.steps import stored
+from brewflow.session import build_session
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,3 +82,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        write_shards(run(spark, options.data_dir), options.output, position="slot")
+
+
+if __name__ == "__main__":
+    main()
