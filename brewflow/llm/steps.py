@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from brewflow.session import session_settings
 from brewflow.storage import materialize
 
 # An Arrow batch becomes Python objects in slices of about this size.
 _SLICE_BYTES = 2**20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Nothing needs the shuffle files behind a written table again. Small Arrow batches spare memory outside the JVM's heap.
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def utf8(column: str = "text") -> Column:
@@ -46,17 +51,9 @@ def with_results(rows: DataFrame, function: Callable, inputs: Sequence[Column |
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write rows under ``spark.checkpoint.dir`` and read them back, which cuts their lineage.
-
-    Nothing needs the shuffle files behind the written table again, so Spark is asked to free them at once.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    """Write rows under ``spark.checkpoint.dir`` and read them back, which cuts their lineage."""
+    with session_settings(rows.sparkSession, _WHILE_STORING):
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def lot(*identity: Column | str) -> Column:
