@@ -115,6 +115,7 @@ class JdbcTable:
         """Write the rows to a new table. Give its name and a function that runs statements in one transaction."""
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
         settings = {"url": self.url, "dbtable": staging, "numPartitions": self.connections, "batchsize": 10_000}
+        # New metadata drops the widths of columns that came from a database, which the staging table must not have.
         plain = rows.select(*[rows[name].alias(name, metadata={"staged": True}) for name in rows.columns])
         try:
             plain.write.format("jdbc").options(**settings).options(**self.options).save()

@@ -123,6 +123,15 @@ def test_each_interval_publishes_exactly_what_changed_in_it_across_a_restart(spa
     assert_rows(standing_amounts(work, *topic_names.AGGREGATES), expected_aggregates(facts))
 
 
+@pytest.mark.parametrize("update_every", [None, timedelta(seconds=30)])
+def test_a_first_batch_without_a_readable_drink_leaves_usable_state(spark, work, update_every):
+    readable = [drink(2, 0, milk=0, calories=300)]
+    for part in ([BROKEN], readable):
+        work.deliver(frame(spark, part))
+        aggregates_job(work.inbox(), work.topics, work.checkpoint, update_every=update_every).catch_up()
+    assert_rows(standing_amounts(work, *topic_names.AGGREGATES), expected_aggregates(facts_of(readable)))
+
+
 def test_a_reset_halfway_through_the_sample_topic(spark, data_root, sample_facts):
     data_dir, facts, expected = f"{data_root}/sf0.001", sample_facts("sf0.001"), []
     middle = middle_seq(data_dir)
