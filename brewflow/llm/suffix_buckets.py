@@ -91,7 +91,7 @@ class SuffixLayout:
 
         # The windows of one suffix all overlap, so its repeated ones form a single span.
         found = farthest >= 0
-        start, end = records["position"] - farthest, records["position"] + records["stretch"] + self.window - nearest
+        start, end = records["position"] - farthest, records["position"] + self.window - nearest
         yield _findings(records[found], start[found], end[found], [None] * found.sum())
 
     def _cut(self, piece: bytes) -> np.ndarray:
@@ -119,5 +119,6 @@ def _without_runs(records: np.ndarray) -> np.ndarray:
 
 
 def _findings(records: np.ndarray, start: np.ndarray, end: np.ndarray, digests: list) -> pa.RecordBatch:
-    span = {"doc_id": records["doc_id"], "start": start.astype(np.int64), "end": end.astype(np.int64)}
-    return pa.record_batch({**span, "digest": pa.array(digests, pa.binary())})
+    """What repeats at the first record of a run repeats all along it."""
+    span = {"start": start.astype(np.int64), "end": end.astype(np.int64) + records["stretch"]}
+    return pa.record_batch({"doc_id": records["doc_id"], **span, "digest": pa.array(digests, pa.binary())})
