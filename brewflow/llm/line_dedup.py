@@ -41,7 +41,7 @@ def remove_shared_blocks(
     outline = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("chars")))
     outlines = stored(texts.dropna().select("doc_id", outline.alias("lines")).distinct())
 
-    held = outlines.select("doc_id", F.inline(F.array_distinct("lines"))).where("chars > 0")
+    held = _distinct_lines(outlines).where("chars > 0")
     holders = held.groupBy("hash").agg(F.min("doc_id").alias("partner_id"), F.count("*").alias("holders"))
     borrowed = join_in_lanes(held, stored(holders.where("holders > 1")), "hash", "holders").where("partner_id < doc_id")
     is_rare = (F.col("holders") <= max_rare_holders) & (F.col("chars") >= min_rare_chars)
@@ -62,6 +62,12 @@ def remove_shared_blocks(
     return cut.select("doc_id", "n_lines", "n_removed", "spans", partner_ids, F.col("kept_text").cast("string"))
 
 
+def _distinct_lines(outlines: DataFrame) -> DataFrame:
+    """Each document's lines once. They are sorted, because ``array_distinct`` compares all pairs of structs."""
+    firsts = F.filter("lines", lambda line, place: ~line.eqNullSafe(F.get("lines", place - 1)))
+    return outlines.withColumn("lines", F.sort_array("lines")).select("doc_id", F.inline(firsts))
+
+
 def _align(min_block_chars: int, earlier: list[int], later: list[int], chars: list[int]) -> tuple:
     blocks = [(start, start + length) for _, start, length in common_blocks(earlier, later)]
     return ([(start, end) for start, end in blocks if sum(chars[start:end]) >= min_block_chars],)
