@@ -19,8 +19,12 @@ def merged_spans(spans: DataFrame, owner: str = "doc_id") -> DataFrame:
 
 
 def with_spans(rows: DataFrame, merged: DataFrame, owner: str = "doc_id") -> DataFrame:
-    """Join the result of :func:`merged_spans` to its owners. One without spans gets an empty list."""
-    return rows.join(merged, owner, "left").withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
+    """Join the result of :func:`merged_spans` to its owners. One without spans gets an empty list.
+
+    Spans grow with the corpus, so they are never broadcast, and a small trial shows the plan of a large run.
+    """
+    joined = rows.join(merged.hint("merge"), owner, "left")
+    return joined.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
 
 
 def outside(items: Sequence, spans: Sequence[dict]) -> list[Sequence]:
