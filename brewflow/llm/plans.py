@@ -47,13 +47,10 @@ def production_shards(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     slot_map = SlotMaps(spark, scratch_folder(spark, "slot-maps")).rebalance(docs, SHARDS)
-    manifest = {
-        "slot": F.col("position"),
-        "text_crc32": F.zeroifnull(F.crc32(utf8())),
-        "law": F.lit("bytes"),
-        "grown_shard": F.lit(None).cast("int"),
-    }
-    return assign_shards(docs, slot_map).withColumns(manifest).drop("position")
+    # With the checksum taken first, a caller that does not want the texts does not shuffle them.
+    placed = assign_shards(docs.withColumn("text_crc32", F.zeroifnull(F.crc32(utf8()))), slot_map)
+    manifest = {"slot": F.col("position"), "law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")}
+    return placed.withColumns(manifest).drop("position")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
