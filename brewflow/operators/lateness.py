@@ -142,12 +142,13 @@ def _with_closing_positions(records: DataFrame, windows: TimeWindows, graces: Ma
         *[F.min(F.when(F.col(name) == start, F.col("first_seq"))).alias(name) for name in graces]
     )
     closed = windows.order().reversed().scan(closed_last, **{name: running_min(F.col(name)) for name in graces})
-    if step == windows.length_ms:
-        return Lookup(closed, ["window_start"]).join(windows.assign(records))
+    by_window = Lookup(closed, ["window_start"])
+    if by_window.is_small or step == windows.length_ms:
+        return by_window.join(windows.assign(records))
 
-    # Overlapping windows are looked up together, so that a record is copied for each only after the join.
+    # The join may shuffle the records, so each is copied for its overlapping windows only afterwards.
     slot = F.explode(F.sequence(start, start + (windows.length_ms - 1), F.lit(step))).alias("slot")
-    by_slot = closed.select(slot, F.struct("*").alias("window")).groupBy("slot")
+    by_slot = by_window.table.select(slot, F.struct("*").alias("window")).groupBy("slot")
     lookup = Lookup(by_slot.agg(F.collect_list("window").alias("windows")), ["slot"])
     joined = lookup.join(records.withColumn("slot", bucket_start(time, step)))
     return joined.select(*records.columns, F.inline("windows")).where(time < start + windows.length_ms)

@@ -16,9 +16,9 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         folder = scratch_folder(table.sparkSession, "lookup")
-        self._table = materialize(table, folder)
+        self.table = materialize(table, folder)
         self._keys = list(keys)
-        self._is_small = SharedPath(table.sparkSession, folder).size() <= BROADCAST_BYTES
+        self.is_small = SharedPath(table.sparkSession, folder).size() <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join a batch of rows to the table, which is broadcast if it is small.
@@ -26,9 +26,9 @@ class Lookup:
         Otherwise the rows are salted with the number of the task that produced them, and the table's row for a key is
         copied for exactly the salts that ask for it. No group of the join is then larger than an input partition.
         """
-        if self._is_small:
-            return rows.join(F.broadcast(self._table), self._keys, how)
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self._keys, how)
         salted_keys = [*self._keys, "_salt"]
         salted = materialize(rows.withColumn("_salt", F.spark_partition_id()))
-        copies = salted.select(*salted_keys).distinct().join(self._table, self._keys)
+        copies = salted.select(*salted_keys).distinct().join(self.table, self._keys)
         return salted.join(copies, salted_keys, how).drop("_salt")

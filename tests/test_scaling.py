@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from brewflow import topic_names
 from brewflow.operators import lookups
+from brewflow.operators.decoding import readable_drinks
+from brewflow.operators.lateness import advance_windows
 from brewflow.operators.lookups import Lookup
 from brewflow.operators.ordered import Ordering, quantile_cuts, running_count
 from brewflow.operators.pairs import PAIR_ORIGIN, stored_pairs
+from brewflow.operators.windows import TimeWindows
 from brewflow.plans import ingest, late_records, monitoring, nutrition, producers, product_windows, records, totals
 from brewflow.storage import shared_root
 from brewflow.streaming.monitors import MilkSessions, drink_monitor_job
 from brewflow.streaming.nutrition_join import pairs_job
 from tests import brute_force
-from tests.helpers import assert_rows, at, drink, frame, reading, settings
+from tests.helpers import assert_rows, at, disorderly_drinks, drink, facts_of, frame, reading, settings
 
 ROWS = 24_000
 
@@ -101,6 +104,16 @@ def test_a_table_too_large_to_broadcast_is_joined_under_a_salt(spark, monkeypatc
     assert_rows(salted, rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("length_ms", [30_000, 25_000])
+def test_overlapping_windows_too_many_to_broadcast_are_looked_up_by_slot(spark, monkeypatch, length_ms):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    drinks = disorderly_drinks(3, 500)
+    windows = TimeWindows(*[timedelta(milliseconds=ms) for ms in (length_ms, 10_000, 5_000)])
+    found = advance_windows(readable_drinks(frame(spark, drinks)), windows, ["calories"])
+    expected = brute_force.live_windows(facts_of(drinks), length_ms, 10_000, 5_000)
+    assert_rows(found.select("window_start", "message_count", "total_calories"), expected)
+
+
 @pytest.mark.parametrize(
     "plan",
     [
