@@ -1,8 +1,11 @@
 """Finding benchmark passages in training documents by winnowing.
 
 Both sides keep the least k-gram hash of every window of words as a *fingerprint*. Equal windows keep the same k-gram,
-so joining the fingerprints meets every shared window. Each meeting is then extended word by word in both directions,
-and counts if it reaches a window's length. Words are compared as they are, so a hash collision costs only time.
+so joining the fingerprints meets every shared window. Each hit is then extended in both directions to the windows that
+kept it. Those that an item has too, word for word, merge into the shared spans, so a hash collision costs only time.
+
+The benchmark has one row per fingerprint and one per extension. A phrase that many items and many documents use
+therefore never pairs them off, and its hits are not gathered in one task.
 
 The corpus is read once and its text is never shuffled: a Bloom filter of fixed size holds back the fingerprints that
 the benchmark cannot have, and the others travel with the few words around them.
@@ -12,18 +15,19 @@ from functools import partial
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewflow.llm.arrays import gram_hashes, hashes_of, minimizers
 from brewflow.llm.spans import merged_spans, with_spans
 from brewflow.llm.steps import stored, utf8, with_results
+from brewflow.operators.lookups import Lookup
 
 # Lower-cases A-Z, and turns every ASCII character other than a letter or a digit into a space.
 _NORMAL_FORM = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 
-_WINNOWED = """n_words long, prints array<struct<
-    hash: long, position: long, length: int, gram: binary, before: array<binary>, after: array<binary>>>"""
+# A fingerprint is kept by all windows of ``length`` words in its ``context``, which begins at the word ``start``.
+_WINNOWED = "n_words long, prints array<struct<hash: long, start: long, length: int, context: array<binary>>>"
 
 
 def find_contamination(
@@ -44,21 +48,24 @@ def find_contamination(
     if not 0 < gram <= window:
         raise ValueError("gram must lie between 1 and window")
     items = with_results(benchmark.select("item_id", "text"), partial(_winnow_item, window, gram), [utf8()], _WINNOWED)
-    items = stored(items.select("item_id", F.least("n_words", F.lit(window)).alias("needed"), F.inline("prints")))
-    short_lengths = [row.needed for row in items.where(F.col("needed") < window).select("needed").distinct().collect()]
+    items = stored(items.select("item_id", F.inline("prints")))
+    short_lengths = [row.length for row in items.where(F.col("length") < window).select("length").distinct().collect()]
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items, filter_words))
 
     winnow = partial(_winnow_document, window, gram, short_lengths, bloom)
     winnowed = with_results(docs.select("doc_id", "text"), winnow, [utf8()], _WINNOWED).drop("text")
     documents = stored(winnowed.withColumn("row", F.monotonically_increasing_id()))
 
-    met = documents.select("row", F.inline("prints")).alias("doc").join(items.alias("item"), ["hash", "gram", "length"])
-    start = F.col("doc.position") - _words_in_common("before")
-    end = F.col("doc.position") + F.col("length") + _words_in_common("after")
-    extended = met.withColumns({"start": start, "end": end})
-    hits = stored(extended.where("end - start >= needed").select("row", "item_id", "start", "end"))
+    fingerprints = Lookup(items.select("hash").distinct(), ["hash"])
+    met = fingerprints.join(documents.select("row", F.inline("prints")), "inner")
+
+    key = ["hash", "words"]
+    extensions = Lookup(_extended(items, "item_id").groupBy(*key).agg(F.collect_set("item_id").alias("holders")), key)
+    hits = stored(extensions.join(_extended(met, "row"), "inner").drop("holders"))
 
-    named = hits.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    shared = extensions.join(hits.select("row", *key).distinct(), "inner")
+    held = shared.select("row", F.explode_outer("holders").alias("item_id"))
+    named = held.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     found = merged_spans(hits, "row").join(named, "row")
     return with_spans(documents, found, "row").select(
         "doc_id",
@@ -70,18 +77,20 @@ def find_contamination(
     )
 
 
-def _words_in_common(side: str) -> Column:
-    """How far the document and the item agree on one side of a k-gram."""
-    same = F.zip_with(f"doc.{side}", f"item.{side}", lambda ours, theirs: ours.eqNullSafe(theirs))
-    return F.array_position(F.array_append(same, False), False) - 1
+def _extended(prints: DataFrame, owner: str) -> DataFrame:
+    """Each fingerprint grown to the windows that kept it, with their ``start``, ``end`` and ``words``."""
+    shift, length = F.col("shift"), F.col("length")
+    shifted = prints.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("context") - length)))
+    start = F.col("start") + shift
+    words = F.array_join(F.slice("context", shift + 1, length).cast("array<string>"), " ")
+    return shifted.select(owner, "hash", start.alias("start"), (start + length).alias("end"), words.alias("words"))
 
 
 def _winnow_item(window: int, gram: int, text: bytes | None) -> tuple:
     words = _words(text)
     if 0 < len(words) < window:
         window = gram = len(words)
-    hashes, positions = _winnow(hashes_of(words), window, gram)
-    return len(words), _prints(words, hashes, positions, window, gram)
+    return len(words), _prints(words, window, *_winnow(hashes_of(words), window, gram))
 
 
 def _winnow_document(window: int, gram: int, short_lengths: list[int], bloom: Broadcast, text: bytes | None) -> tuple:
@@ -89,9 +98,9 @@ def _winnow_document(window: int, gram: int, short_lengths: list[int], bloom: Br
     words, prints = _words(text), []
     word_hashes = hashes_of(words)
     for span, length in [(window, gram), *[(length, length) for length in short_lengths]]:
-        hashes, positions = _winnow(word_hashes, span, length)
+        hashes, first, last = _winnow(word_hashes, span, length)
         passes = _may_hold(bloom.value, hashes)
-        prints += _prints(words, hashes[passes], positions[passes], span, length)
+        prints += _prints(words, span, hashes[passes], first[passes], last[passes])
     return len(words), prints
 
 
@@ -99,19 +108,16 @@ def _words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_NORMAL_FORM).split()
 
 
-def _winnow(word_hashes: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
+def _winnow(word_hashes: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The fingerprints, and for each the starts of the first and the last window that keeps it."""
     hashes = gram_hashes(word_hashes, gram)
-    positions, _, _ = minimizers(hashes, window - gram + 1)
-    return hashes[positions].view(np.int64), positions
+    positions, first, last = minimizers(hashes, window - gram + 1)
+    return hashes[positions].view(np.int64), first, last
 
 
-def _prints(words: list[bytes], hashes: np.ndarray, positions: np.ndarray, window: int, gram: int) -> list[tuple]:
-    """Fingerprints with the words that a window can hold on either side of them, nearest first."""
-    reach, prints = window - gram, []
-    for hash_, at in zip(hashes.tolist(), positions.tolist()):
-        before, after = words[max(at - reach, 0) : at][::-1], words[at + gram : at + window]
-        prints.append((hash_, at, gram, b" ".join(words[at : at + gram]), before, after))
-    return prints
+def _prints(words: list[bytes], window: int, hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[tuple]:
+    found = zip(hashes.tolist(), first.tolist(), (last + window).tolist())
+    return [(hash_, start, window, words[start:end]) for hash_, start, end in found]
 
 
 def _bloom_filter(prints: DataFrame, size: int) -> np.ndarray:

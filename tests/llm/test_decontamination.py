@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from brewflow.llm import plans
 from brewflow.llm.arrays import minimizers
 from brewflow.llm.decontamination import find_contamination
+from brewflow.operators import lookups
 from tests.helpers import assert_rows, frame
 from tests.llm import brute_force
 from tests.llm.corpora import ITEM, ODD_TEXTS, by_id, documents, numbered, patchwork, prose, sample_texts
@@ -34,6 +35,17 @@ def test_equals_brute_force_whatever_the_gram_and_the_filter(spark, gram, filter
     assert by_id(found, "n_words", "spans", "item_ids") == brute_force.contamination(texts, items)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, 0])
+def test_a_phrase_in_all_items_and_documents_is_no_hit_by_itself(spark, monkeypatch, broadcast_bytes):
+    """Pairing off the holders of a fingerprint would make a billion rows of these."""
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
+    phrase = "which of the following is the best answer to"
+    items = {i: f"{phrase} question{i}" for i in range(2_000)} | {-1: "z " * 20_000}
+    texts = {i: f"{phrase} remark{i}" for i in range(2_000)} | {-1: "z " * 50_000, -2: f"So {phrase} question7?"}
+    found = find_contamination(documents(spark, texts), frame(spark, items.items(), ITEM))
+    assert by_id(found, "n_hit", "item_ids") == dict.fromkeys(texts, (0, [])) | {-1: (50_000, [-1]), -2: (10, [7])}
+
+
 def test_null_ids_repeated_rows_and_empty_tables(spark):
     docs = documents(spark, [(None, "the answer"), (1, "The ANSWER!"), (1, "The ANSWER!"), (1, "other"), (2, "hidden")])
     items = frame(spark, [(5, "the answer"), (5, "the answer"), (None, "hidden")], ITEM)
