@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brewflow.llm.skew import ROWS_PER_LANE, hot_keys
+from brewflow.llm.steps import stored
+
 
 def take_copies(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as ``chosen`` (``doc_id``, ``copies``) asks in all.
@@ -14,4 +17,16 @@ def take_copies(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy("checksum"))
     packed = docs.select("doc_id", F.xxhash64("text").alias("checksum"), F.struct("*").alias("row"))
     wanted = F.when(F.col("repeat") == 1, F.col("copies"))
-    return packed.withColumn("repeat", repeat).join(copies, "doc_id").select(F.inline(F.array_repeat("row", wanted)))
+    numbered = _condense_hot_ids(packed.where(F.col("doc_id").isNotNull())).withColumn("repeat", repeat)
+    return numbered.join(copies, "doc_id").select(F.inline(F.array_repeat("row", wanted)))
+
+
+def _condense_hot_ids(packed: DataFrame) -> DataFrame:
+    """Reduce each id with very many rows to its first one, which every task does for its own rows before the shuffle.
+
+    The other rows skip the aggregate, because it would sort all their texts.
+    """
+    hot = F.broadcast(stored(hot_keys(packed.groupBy("doc_id").count(), "doc_id", "count", ROWS_PER_LANE)))
+    first = F.min("checksum").alias("checksum"), F.min_by("row", "checksum").alias("row")
+    condensed = packed.join(hot, "doc_id", "semi").groupBy("doc_id").agg(*first)
+    return packed.join(hot, "doc_id", "anti").union(condensed)

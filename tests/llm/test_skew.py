@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from brewflow.llm.selection import take_copies
 from brewflow.llm.skew import join_in_lanes
 from brewflow.llm.steps import stored
 from tests.helpers import assert_rows, settings
@@ -16,3 +17,11 @@ def test_a_key_with_half_the_rows_is_joined_in_many_tasks(spark):
         joined = in_lanes.withColumn("task", F.spark_partition_id()).toArrow()
     assert joined.to_pandas().task.value_counts(normalize=True).max() < 0.25
     assert_rows(joined.drop_columns("task"), rows.join(table, "key"))
+
+
+def test_an_id_with_a_third_of_the_rows_gives_one_document(spark):
+    docs = spark.range(9_000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "string(id % 2) AS text", "1 AS count")
+    chosen = spark.createDataFrame([(0, 2), (1, 1), (2, 0)], "doc_id long, copies int")
+    few_repeats = take_copies(docs.distinct(), chosen).collect()
+    assert sorted(row.doc_id for row in few_repeats) == [0, 0, 1]
+    assert_rows(take_copies(docs, chosen), list(map(tuple, few_repeats)))
