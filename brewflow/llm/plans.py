@@ -11,7 +11,7 @@ from brewflow.llm.language_id import fit_languages, identify_languages
 from brewflow.llm.line_dedup import remove_shared_blocks
 from brewflow.llm.mixing import draw_mix, repeating_weights, word_count
 from brewflow.llm.quality import LINE_FAULTS, clean_lines
-from brewflow.llm.sharding import SlotMaps, assign_shards
+from brewflow.llm.sharding import SlotMaps, assign_shards, text_checksum
 from brewflow.llm.simhash import near_duplicate_groups
 from brewflow.llm.steps import utf8
 from brewflow.llm.substring_dedup import remove_repeated_words
@@ -48,7 +48,7 @@ def production_shards(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     slot_map = SlotMaps(spark, scratch_folder(spark, "slot-maps")).rebalance(docs, SHARDS)
     # With the checksum taken first, a caller that does not want the texts does not shuffle them.
-    placed = assign_shards(docs.withColumn("text_crc32", F.zeroifnull(F.crc32(utf8()))), slot_map)
+    placed = assign_shards(docs.withColumn("text_crc32", text_checksum()), slot_map)
     manifest = {"slot": F.col("position"), "law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")}
     return placed.withColumns(manifest).drop("position")
 

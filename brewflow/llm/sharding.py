@@ -1,8 +1,8 @@
 """Sharding through fixed virtual slots, in DataFrame functions only.
 
-A record's id hashes to one of a few thousand *slots*, for good. A small map gives each slot its shard. To even out the
-bytes, or to change the number of shards, the map is edited and stored as a new version; only the records of the slots
-that were moved change their shard.
+A record's id and text hash to one of a few thousand *slots*, for good. A small map gives each slot its shard. To even
+out the bytes, or to change the number of shards, the map is edited and stored as a new version; only the records of
+the slots that were moved change their shard.
 """
 
 import heapq
@@ -68,15 +68,21 @@ def record_size() -> Column:
     return F.zeroifnull(F.octet_length("text")).cast("long") + RECORD_OVERHEAD_BYTES
 
 
+def text_checksum() -> Column:
+    """The unsigned CRC-32 of the UTF-8 bytes of ``text``; 0 for a null."""
+    return F.zeroifnull(F.crc32(F.col("text").cast("string").cast("binary")))
+
+
 def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
     """Add ``size``, ``virtual_slot``, ``shard``, ``position`` (gapless from 0 in each shard) and ``map_version``.
 
     A shard's records are ordered by slot and then by ``doc_id``. They are numbered slot by slot, so no task sorts a
-    whole shard. Copies of a text are spread like any other records, since only the id is hashed.
+    whole shard. Id and text are hashed together, so the copies of a text are spread like any other records, and so are
+    the texts under one id, a null one included.
 
-    Rows with one id, a null one included, share a slot and take consecutive positions, ordered by a checksum of their
-    text. Null and empty texts weigh only the overhead, and a very long one is never divided. Other columns are handed
-    on unless a result column replaces them, and no rows give no rows.
+    Rows that agree in both share a slot and get a position each. Null and empty texts weigh only the overhead, and a
+    very long one is never divided. Other columns are handed on unless a result column replaces them, and no rows give
+    no rows.
     """
     slots = len(slot_map.shard_of_slot)
     filled, first_positions = [0] * slot_map.shards, []
@@ -85,7 +91,7 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
         filled[shard] += rows
 
     slot = F.col("virtual_slot")
-    in_slot = Window.partitionBy(slot).orderBy("doc_id", F.crc32(F.col("text").cast("binary")))
+    in_slot = Window.partitionBy(slot).orderBy("doc_id", text_checksum())
     return docs.withColumns({"size": record_size(), "virtual_slot": _virtual_slot(slots)}).withColumns(
         {
             "shard": _literal_array(slot_map.shard_of_slot, "int")[slot],
@@ -102,7 +108,7 @@ def write_shards(placed: DataFrame, folder: str, position: str = "position") ->
 
 
 def _virtual_slot(slots: int) -> Column:
-    return F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(slots)).cast("int")
+    return F.pmod(F.xxhash64(F.col("doc_id").cast("long"), text_checksum()), F.lit(slots)).cast("int")
 
 
 def _literal_array(values: Sequence[int], element_type: str) -> Column:

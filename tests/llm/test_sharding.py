@@ -56,6 +56,14 @@ def test_new_data_is_rebalanced_by_editing_the_map(spark, docs, tmp_path):
     assert spread_of(assign_shards(docs, after).select("shard", "position", "size").collect()) <= 0.01
 
 
+@pytest.mark.parametrize("hot_id", [None, 0])
+def test_a_third_of_the_rows_under_one_id_leave_the_shards_even(spark, tmp_path, hot_id):
+    docs = documents(spark, [(i if i % 3 else hot_id, f"text {i}") for i in range(6_000)])
+    placed = assign_shards(docs, SlotMaps(spark, str(tmp_path)).rebalance(docs, 8))
+    assert spread_of(placed.select("shard", "position", "size").collect()) <= 0.01
+    assert max(Counter(placed.select("virtual_slot").collect()).values()) < 20
+
+
 def test_written_shards_hold_their_records_in_order(spark, docs, tmp_path):
     write_shards(assign_shards(docs, SlotMaps(spark, f"{tmp_path}/maps").rebalance(docs, 3)), f"{tmp_path}/out")
     shards = [pq.read_table(sorted(folder.glob("part-*"))) for folder in tmp_path.glob("out/shard=*")]
