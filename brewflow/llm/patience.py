@@ -1,15 +1,36 @@
 """Patience diff: align two sequences on the items that each holds exactly once."""
 
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Hashable, Sequence
+from functools import cached_property
+
+
+class Indexed(tuple):
+    """A sequence that remembers where its items stand, for aligning it with many others."""
+
+    def only_place(self, item: Hashable, within: range) -> int | None:
+        """Where the item stands in a range that holds it exactly once."""
+        places = self._places.get(item, ())
+        first = bisect_left(places, within.start)
+        return places[first] if bisect_left(places, within.stop, first) == first + 1 else None
+
+    @cached_property
+    def _places(self) -> dict[Hashable, list[int]]:
+        places = defaultdict(list)
+        for place, item in enumerate(self):
+            places[item].append(place)
+        return places
 
 
 def common_blocks(earlier: Sequence[Hashable], later: Sequence[Hashable]) -> list[tuple[int, int, int]]:
     """The aligned blocks, in order, as ``(start in earlier, start in later, length)``.
 
     Equal heads and tails are matched first. Between them, the longest run of unique items that both sequences have in
-    the same order is matched, and the gaps that it leaves are aligned in the same way.
+    the same order is matched, and the gaps that it leaves are aligned in the same way. Only the shorter side of a gap
+    is read, so the length of a sequence that is already :class:`Indexed` hardly matters.
     """
+    earlier, later = (items if isinstance(items, Indexed) else Indexed(items) for items in (earlier, later))
     matches, gaps = [], [(range(len(earlier)), range(len(later)))]
     while gaps:
         ours, theirs = gaps.pop()
@@ -17,9 +38,9 @@ def common_blocks(earlier: Sequence[Hashable], later: Sequence[Hashable]) -> lis
             while ours and theirs and earlier[ours[end]] == later[theirs[end]]:
                 matches.append((ours[end], theirs[end]))
                 ours, theirs = ours[rest], theirs[rest]
-        places = _unique_places(later, theirs)
-        shared = [(place, places[item]) for item, place in _unique_places(earlier, ours).items() if item in places]
-        if anchors := _longest_increasing(shared):
+        shorter = earlier[ours.start : ours.stop] if len(ours) < len(theirs) else later[theirs.start : theirs.stop]
+        places = [(earlier.only_place(item, ours), later.only_place(item, theirs)) for item in set(shorter)]
+        if anchors := _longest_increasing(sorted(pair for pair in places if None not in pair)):
             matches += anchors
             posts = [(ours.start - 1, theirs.start - 1), *anchors, (ours.stop, theirs.stop)]
             gaps += [(range(a + 1, c), range(b + 1, d)) for (a, b), (c, d) in zip(posts, posts[1:]) if c > a + 1]
@@ -33,13 +54,6 @@ def common_blocks(earlier: Sequence[Hashable], later: Sequence[Hashable]) -> lis
     return [tuple(block) for block in blocks]
 
 
-def _unique_places(items: Sequence[Hashable], within: range) -> dict[Hashable, int]:
-    places: dict[Hashable, int | None] = {}
-    for place in within:
-        places[items[place]] = None if items[place] in places else place
-    return {item: place for item, place in places.items() if place is not None}
-
-
 def _longest_increasing(pairs: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
     """Patience sorting: each pair goes on the first pile whose top is larger, and remembers the top to its left."""
     tops: list[tuple] = []
