@@ -1,24 +1,31 @@
 """Deleting the blocks of lines that a document shares with an earlier one, by pairwise alignment.
 
 Lines are reduced to hashes. A shared line pairs each of its holders with the first one, never with all the others, so
-there are no more pairs than lines. Each pair's hashes are aligned by patience diff. The text itself is shuffled once,
-to have the aligned blocks cut out.
+there are no more pairs than lines. The shorter document of a pair, the *guest*, is sent to the longer, the *host*, and
+their hashes are aligned by patience diff. A host is indexed once for many guests, so a pair costs only its guest's
+lines. The text itself is shuffled once, to have the aligned blocks cut out.
 """
 
 from functools import partial
 from itertools import chain
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brewflow.llm.patience import common_blocks
-from brewflow.llm.skew import join_in_lanes
-from brewflow.llm.spans import SPANS, merged_spans, outside, with_spans
-from brewflow.llm.steps import identified_texts, stored, with_results
+from brewflow.llm.patience import Indexed, common_blocks
+from brewflow.llm.skew import hot_keys, in_every_lane, join_in_lanes, with_lane
+from brewflow.llm.spans import OWNER, merged_spans, outside, owned_texts, with_spans
+from brewflow.llm.steps import stored, with_results
 
 # White space that does not count at either end of a line.
 _PADDING = " \t\r\x0b\x0c"
 
+# The guests in one lane of a host have about this many lines together, or as many as the host if that is more.
+_LINES_PER_LANE = 20_000
+
+_BLOCKS = "blocks array<struct<doc_id: long, variant: long, partner_id: long, start: long, end: long>>"
+
 
 def remove_shared_blocks(
     docs: DataFrame, max_rare_holders: int = 20, min_rare_chars: int = 20, min_block_chars: int = 100
@@ -31,46 +38,69 @@ def remove_shared_blocks(
     copied a million times is still found, while a common footer is not taken for an overlap. Aligned blocks of at
     least ``min_block_chars`` go from the later document, and ``partner_ids`` names where they were found.
 
-    Documents are aligned whole and as they came; the work for a pair grows with the lines of both. A null text has no
-    lines and stays null, and an empty one has a single blank line. Rows with one id are taken for repeats of one
-    document and get equal results. A row without an id is not compared and keeps everything. Other columns are
-    ignored, and no rows give no rows.
+    Documents are aligned whole and as they came, at any length. A null text has no lines and stays null, and an empty
+    one has a single blank line. Rows with one id are not aligned with each other, and each is judged by its own text;
+    repeated rows count as one holder and get equal results. A row without an id is not compared and keeps everything.
+    Other columns are ignored, and no rows give no rows.
     """
-    texts = identified_texts(docs)
-    lines = F.transform(F.split(F.col("text").cast("string"), "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
-    outline = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("chars")))
-    outlines = stored(texts.dropna().select("doc_id", outline.alias("lines")).distinct())
+    texts = owned_texts(docs)
+    outlines = _outlines(texts.dropna())
 
     held = _distinct_lines(outlines).where("chars > 0")
-    holders = held.groupBy("hash").agg(F.min("doc_id").alias("partner_id"), F.count("*").alias("holders"))
-    borrowed = join_in_lanes(held, stored(holders.where("holders > 1")), "hash", "holders").where("partner_id < doc_id")
+    holders = held.groupBy("hash").agg(F.min("name").alias("first"), F.count("*").alias("holders"))
+    borrowed = join_in_lanes(held, stored(holders.where("holders > 1")), "hash", "holders", by=["name"])
     is_rare = (F.col("holders") <= max_rare_holders) & (F.col("chars") >= min_rare_chars)
     overlaps = (F.max(is_rare) | (F.sum("chars") >= min_block_chars)).alias("overlaps")
-    pairs = stored(borrowed.groupBy("doc_id", "partner_id").agg(overlaps).where(F.col("overlaps")).drop("overlaps"))
+    pairs = borrowed.where("first.doc_id < name.doc_id").groupBy("name", "first").agg(overlaps).where(F.col("overlaps"))
 
-    earlier = outlines.select(F.col("doc_id").alias("partner_id"), F.col("lines.hash").alias("partner_hashes"))
-    partners = stored(pairs.groupBy("partner_id").count().join(earlier, "partner_id"))
-    both = join_in_lanes(pairs, partners, "partner_id", "count").join(outlines, "doc_id")
-    inputs = ["partner_hashes", "lines.hash", "lines.chars"]
-    aligned = with_results(both, partial(_align, min_block_chars), inputs, f"blocks {SPANS}")
-    blocks = stored(aligned.select("doc_id", "partner_id", F.inline("blocks")))
+    aligned = with_results(_with_guests(outlines, pairs), partial(_align, min_block_chars), ["own", "guests"], _BLOCKS)
+    blocks = stored(aligned.select(F.inline("blocks")))
 
-    named = blocks.groupBy("doc_id").agg(F.sort_array(F.collect_set("partner_id")).alias("partner_ids"))
-    spanned = with_spans(texts, merged_spans(blocks).join(named, "doc_id"))
+    named = blocks.groupBy(*OWNER).agg(F.sort_array(F.collect_set("partner_id")).alias("partner_ids"))
+    spanned = with_spans(texts, merged_spans(blocks, *OWNER).join(named, list(OWNER)), *OWNER)
     cut = with_results(spanned, _kept_lines, ["text", "spans"], "n_lines long, n_removed long, kept_text binary")
     partner_ids = F.coalesce("partner_ids", F.array()).alias("partner_ids")
     return cut.select("doc_id", "n_lines", "n_removed", "spans", partner_ids, F.col("kept_text").cast("string"))
 
 
+def _outlines(texts: DataFrame) -> DataFrame:
+    """The ``hash`` and ``chars`` of each document's ``lines``, under a ``name``: its id, variant and ``length``."""
+    lines = F.transform(F.split(F.col("text").cast("string"), "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
+    outline = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("chars")))
+    outlined = texts.select(*OWNER, outline.alias("lines")).distinct()
+    return stored(outlined.select(F.struct(*OWNER, F.size("lines").alias("length")).alias("name"), "lines"))
+
+
 def _distinct_lines(outlines: DataFrame) -> DataFrame:
     """Each document's lines once. They are sorted, because ``array_distinct`` compares all pairs of structs."""
     firsts = F.filter("lines", lambda line, place: ~line.eqNullSafe(F.get("lines", place - 1)))
-    return outlines.withColumn("lines", F.sort_array("lines")).select("doc_id", F.inline(firsts))
-
-
-def _align(min_block_chars: int, earlier: list[int], later: list[int], chars: list[int]) -> tuple:
-    blocks = [(start, start + length) for _, start, length in common_blocks(earlier, later)]
-    return ([(start, end) for start, end in blocks if sum(chars[start:end]) >= min_block_chars],)
+    return outlines.withColumn("lines", F.sort_array("lines")).select("name", F.inline(firsts))
+
+
+def _with_guests(outlines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For each lane of each host: its ``own`` outline, and those of the lane's ``guests``."""
+    host = F.expr("if(name.length > first.length, name, first)").alias("host")
+    guest = F.expr("if(name.length > first.length, first, name)").alias("guest")
+    visits = stored(pairs.select(host, guest))
+    packed = outlines.selectExpr("name", "struct(name.doc_id, name.variant, lines.hash AS hash, lines.chars AS chars)")
+
+    guests = stored(visits.groupBy("guest").count().join(packed.toDF("guest", "outline").hint("merge"), "guest"))
+    arrived = join_in_lanes(visits, guests, "guest", "count", by=["host"])
+    load = (F.sum("guest.length") / F.greatest("host.length", F.lit(_LINES_PER_LANE))).alias("load")
+    hot = stored(hot_keys(visits.groupBy("host").agg(load), "host", "load", per_lane=1))
+    lanes = with_lane(arrived, hot, "host", by=["guest"]).groupBy("host", "lane")
+    hosts = in_every_lane(packed.toDF("host", "own"), hot, "host")
+    return lanes.agg(F.collect_list("outline").alias("guests")).join(hosts.hint("merge"), ["host", "lane"])
+
+
+def _align(min_block_chars: int, host: dict, guests: list[dict]) -> tuple:
+    host, blocks = {**host, "hash": Indexed(host["hash"])}, []
+    for guest in guests:
+        earlier, later = sorted((host, guest), key=itemgetter("doc_id"))
+        for _, start, length in common_blocks(earlier["hash"], later["hash"]):
+            if sum(later["chars"][start : start + length]) >= min_block_chars:
+                blocks.append((later["doc_id"], later["variant"], earlier["doc_id"], start, start + length))
+    return (blocks,)
 
 
 def _kept_lines(text: bytes | None, spans: list[dict]) -> tuple:

@@ -1,9 +1,11 @@
 """Spreading the rows of hot keys over *lanes*, so that no task has to take a whole key."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The list of hot keys is broadcast: 16 bytes for each of at most this many. Lesser keys keep a single lane.
+# The list of hot keys is broadcast: a few numbers for each of at most this many. Lesser keys keep a single lane.
 MAX_HOT_KEYS = 500_000
 ROWS_PER_LANE = 1_000
 
@@ -14,16 +16,28 @@ def hot_keys(counts: DataFrame, key: str, count: str, per_lane: int) -> DataFram
     return hottest.select(key, F.ceil(F.col(count) / per_lane).alias("_lanes"))
 
 
-def with_lane(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
-    """Add ``lane``: 0 for the rows of an ordinary key, and from 1 up, chosen by ``doc_id``, for those of a hot one."""
-    return _with_lane(rows, hot, key, F.zeroifnull(F.pmod(F.xxhash64("doc_id", key), F.col("_lanes")) + 1))
+def with_lane(rows: DataFrame, hot: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
+    """Add ``lane``: 0 for the rows of an ordinary key. Those of a hot one get 1 and up, by a hash of ``by``."""
+    return _with_lane(rows, hot, key, F.zeroifnull(F.pmod(F.xxhash64(*by, key), F.col("_lanes")) + 1))
+
 
+def in_every_lane(table: DataFrame, hot: DataFrame, key: str) -> DataFrame:
+    """Each row once for every ``lane`` of its key."""
+    lanes = F.coalesce(F.sequence(F.lit(1), F.col("_lanes")), F.array(F.lit(0)))
+    return _with_lane(table, hot, key, F.explode(lanes))
 
-def join_in_lanes(rows: DataFrame, table: DataFrame, key: str, count: str, per_lane: int = ROWS_PER_LANE) -> DataFrame:
+
+def join_in_lanes(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    count: str,
+    per_lane: int = ROWS_PER_LANE,
+    by: Sequence[str] = ("doc_id",),
+) -> DataFrame:
     """Inner join to a stored table with one row per key, whose column ``count`` says how many rows have that key."""
     hot = hot_keys(table, key, count, per_lane)
-    lanes = F.coalesce(F.sequence(F.lit(1), F.col("_lanes")), F.array(F.lit(0)))
-    return with_lane(rows, hot, key).join(_with_lane(table, hot, key, F.explode(lanes)), [key, "lane"]).drop("lane")
+    return with_lane(rows, hot, key, by).join(in_every_lane(table, hot, key), [key, "lane"]).drop("lane")
 
 
 def _with_lane(rows: DataFrame, hot: DataFrame, key: str, lane: Column) -> DataFrame:

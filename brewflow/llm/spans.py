@@ -5,25 +5,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brewflow.llm.steps import identified_texts
+
 SPANS = "array<struct<start: long, end: long>>"
 
+# Spans are places in one text. ``variant``, the text's hash, tells apart different texts that share an id.
+OWNER = ("doc_id", "variant")
+
+
+def owned_texts(docs: DataFrame) -> DataFrame:
+    """Only ``doc_id``, ``text``, as UTF-8 bytes, and ``variant``."""
+    return identified_texts(docs).withColumn("variant", F.xxhash64("text"))
+
 
-def merged_spans(spans: DataFrame, owner: str = "doc_id") -> DataFrame:
+def merged_spans(spans: DataFrame, *owner: str) -> DataFrame:
     """Turn rows of ``start`` and ``end`` into one row per owner, with ``spans``: its maximal runs, in order."""
-    in_order = Window.partitionBy(owner).orderBy("start", "end")
+    in_order = Window.partitionBy(*owner).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.select(owner, "start", "end", F.when(F.col("start") <= reach, 0).otherwise(1).alias("opens"))
-    runs = marked.withColumn("run", F.sum("opens").over(in_order)).groupBy(owner, "run")
+    marked = spans.select(*owner, "start", "end", F.when(F.col("start") <= reach, 0).otherwise(1).alias("opens"))
+    runs = marked.withColumn("run", F.sum("opens").over(in_order)).groupBy(*owner, "run")
     whole = runs.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-    return whole.groupBy(owner).agg(F.sort_array(F.collect_list("span")).cast(SPANS).alias("spans"))
+    return whole.groupBy(*owner).agg(F.sort_array(F.collect_list("span")).cast(SPANS).alias("spans"))
 
 
-def with_spans(rows: DataFrame, merged: DataFrame, owner: str = "doc_id") -> DataFrame:
+def with_spans(rows: DataFrame, merged: DataFrame, *owner: str) -> DataFrame:
     """Join the result of :func:`merged_spans` to its owners. One without spans gets an empty list.
 
     Spans grow with the corpus, so they are never broadcast, and a small trial shows the plan of a large run.
     """
-    joined = rows.join(merged.hint("merge"), owner, "left")
+    joined = rows.join(merged.hint("merge"), list(owner), "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
 
 

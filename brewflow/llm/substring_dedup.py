@@ -27,14 +27,14 @@ from pyspark.sql import functions as F
 from brewflow.llm.arrays import gram_hashes, hashes_of, minimizers, ranges
 from brewflow.llm.fm_index import FmIndex
 from brewflow.llm.skew import hot_keys, with_lane
-from brewflow.llm.spans import merged_spans, outside, with_spans
-from brewflow.llm.steps import identified_texts, lot, stored, with_results
+from brewflow.llm.spans import OWNER, merged_spans, outside, owned_texts, with_spans
+from brewflow.llm.steps import lot, stored, with_results
 
 # ``starts`` are the places at which a passage stands in its document.
 _PASSAGES = "passages array<struct<anchor: long, lane: long, words: binary, starts: array<int>>>"
 
 # Without ``words``, a match of ``length`` words at ``offset`` in a passage. With them, a window to search once more.
-_FINDINGS = "doc_id long, starts array<int>, offset int, length int, words binary"
+_FINDINGS = "doc_id long, variant long, starts array<int>, offset int, length int, words binary"
 
 _SAMPLES_PER_LANE = 40
 _LANES_PER_SHARD = 4
@@ -49,18 +49,19 @@ def remove_repeated_words(
     smaller id has too, judged on the texts as they came. ``kept_text`` is the other words, joined by single spaces.
     ``anchor_words`` and ``shard_passages``, which is what one task indexes at a time, do not change the result.
 
-    Texts are read whole at any length; null and empty ones have no words. Rows with one id are taken for repeats of one
-    document: they do not remove each other's words, and get equal results. A row without an id is not compared and
-    keeps all its words. Other columns are ignored, and no rows give no rows.
+    Texts are read whole at any length; null and empty ones have no words. Rows with one id do not remove each other's
+    words, and each is judged by its own text, so repeated rows get equal results. A row without an id is not compared
+    and keeps all its words. Other columns are ignored, and no rows give no rows.
     """
     if not 0 < anchor_words <= min_words:
         raise ValueError("anchor_words must lie between 1 and min_words")
-    texts = identified_texts(docs)
+    texts = owned_texts(docs)
     compared = texts.dropna()
     shared = stored(_shared_anchors(compared, min_words, anchor_words, math.ceil(shard_passages / _LANES_PER_SHARD)))
     cut = partial(_cut_passages, min_words, anchor_words)
-    streamed = with_results(compared.join(shared, "doc_id"), cut, ["text", "shared.anchor", "shared.lane"], _PASSAGES)
-    passages = streamed.select("doc_id", F.inline("passages"))
+    anchored = compared.join(shared, list(OWNER))
+    streamed = with_results(anchored, cut, ["text", "shared.anchor", "shared.lane"], _PASSAGES)
+    passages = streamed.select(*OWNER, F.inline("passages"))
     passages = passages.withColumns({"route": F.xxhash64("anchor", "lane"), "is_spread": F.col("lane") > 0})
     count = shared.select(F.zeroifnull(F.sum(F.size("shared")))).first()[0]
     findings = stored(_search_shards(passages, min_words, count // shard_passages + 1))
@@ -73,7 +74,8 @@ def remove_repeated_words(
 
     start = F.col("passage_start") + F.col("offset")
     matches = findings.where("words IS NULL").withColumn("passage_start", F.explode("starts"))
-    spanned = with_spans(texts, merged_spans(matches.withColumns({"start": start, "end": start + F.col("length")})))
+    spans = matches.withColumns({"start": start, "end": start + F.col("length")})
+    spanned = with_spans(texts, merged_spans(spans, *OWNER), *OWNER)
     kept = with_results(spanned, _kept_words, ["text", "spans"], "n_words long, n_removed long, kept_text binary")
     return kept.select("doc_id", "n_words", "n_removed", "spans", F.col("kept_text").cast("string"))
 
@@ -87,15 +89,16 @@ def _shared_anchors(texts: DataFrame, min_words: int, anchor_words: int, lane_do
 
     def anchors_of(part: DataFrame) -> DataFrame:
         anchored = with_results(part, distinct_anchors, ["text"], "anchors array<long>")
-        return anchored.select("doc_id", F.explode("anchors").alias("anchor"))
+        return anchored.select(*OWNER, F.explode("anchors").alias("anchor"))
 
     per_lane = min(_SAMPLES_PER_LANE, lane_documents)
-    sample = anchors_of(texts.where(lot("doc_id") < per_lane / lane_documents))
+    sample = anchors_of(texts.where(lot(*OWNER) < per_lane / lane_documents))
     hot = stored(hot_keys(sample.groupBy("anchor").count(), "anchor", "count", per_lane))
     holders = F.count("*").over(Window.partitionBy("anchor", "lane"))
-    shared = with_lane(anchors_of(texts), hot, "anchor").withColumn("holders", holders).where("holders > 1 OR lane > 0")
+    in_lanes = with_lane(anchors_of(texts), hot, "anchor", by=OWNER)
+    shared = in_lanes.withColumn("holders", holders).where("holders > 1 OR lane > 0")
     listed = F.collect_list(F.struct("anchor", "lane")).alias("shared")
-    return shared.repartition("doc_id").groupBy("doc_id").agg(listed)
+    return shared.repartition(*OWNER).groupBy(*OWNER).agg(listed)
 
 
 def _anchors(words: list[bytes], min_words: int, anchor_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,7 +124,7 @@ def _search_shards(passages: DataFrame, min_words: int, shards: int) -> DataFram
     def search_shard(shard: pa.Table) -> pa.Table:
         return _search(shard, min_words)
 
-    routed = passages.select(F.pmod("route", F.lit(shards)).alias("shard"), "doc_id", "words", "starts", "is_spread")
+    routed = passages.select(F.pmod("route", F.lit(shards)).alias("shard"), *OWNER, "words", "starts", "is_spread")
     return routed.groupBy("shard").applyInArrow(search_shard, _FINDINGS)
 
 
@@ -149,7 +152,7 @@ def _search(shard: pa.Table, min_words: int) -> pa.Table:
     window_words = words.flatten().take(ranges(edges[which[row]] + offset, is_unsettled * min_words))
     window_edges = np.append(0, np.cumsum(is_unsettled) * min_words).astype(np.int32)
     unsettled = pa.ListArray.from_arrays(window_edges, window_words, mask=pa.array(~is_unsettled))
-    place = {"doc_id": readers[row], "starts": shard["starts"].take(row), "offset": offset.astype(np.int32)}
+    place = {name: shard[name].take(row) for name in (*OWNER, "starts")} | {"offset": offset.astype(np.int32)}
     return pa.table({**place, "length": matched, "words": pc.binary_join(unsettled, b" ")})
 
 

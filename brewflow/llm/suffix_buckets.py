@@ -16,7 +16,7 @@ from brewflow.llm.arrays import gram_hashes, minimizers
 from brewflow.llm.multikey import TOKEN_BYTES, common_prefixes, multikey_quicksort
 
 # A row without a digest is a repeated span. One with a digest is a window that another bucket may hold as well.
-FINDINGS = "doc_id long, start long, end long, digest binary"
+FINDINGS = "doc_id long, variant long, start long, end long, digest binary"
 
 # Long texts are worked through in pieces of this many windows.
 _PIECE_WINDOWS = 2**15
@@ -36,15 +36,16 @@ class SuffixLayout:
         self.lead = TOKEN_BYTES * min(max(min_bytes // 48, 1), 4)
         self.reach = min_bytes - self.lead
         self.before, self.after = (-(-size // TOKEN_BYTES) * TOKEN_BYTES for size in (max(self.reach, 1), min_bytes))
-        place = [("doc_id", "<i8"), ("position", "<i4"), ("stretch", "<i4"), ("left", "<i2"), ("right", "<i2")]
-        self.record = np.dtype([*place, ("bytes", "u1", self.before + self.after)])
+        owner = [("doc_id", "<i8"), ("variant", "<i8")]
+        place = [("position", "<i4"), ("stretch", "<i4"), ("left", "<i2"), ("right", "<i2")]
+        self.record = np.dtype([*owner, *place, ("bytes", "u1", self.before + self.after)])
         self.key = np.dtype(f"S{self.lead + TOKEN_BYTES}")
 
-    def suffixes(self, doc_id: int, text: bytes, offset: int = 0) -> Iterator[np.ndarray]:
+    def suffixes(self, doc_id: int, text: bytes, variant: int = 0, offset: int = 0) -> Iterator[np.ndarray]:
         """The records of a text that stands at ``offset`` in its document. Every window belongs to exactly one."""
         for start in range(0, len(text) - self.window + 1, _PIECE_WINDOWS):
             records = self._cut(text[start : start + _PIECE_WINDOWS + self.window - 1])
-            records["doc_id"] = doc_id
+            records["doc_id"], records["variant"] = doc_id, variant
             records["position"] += offset + start
             yield _without_runs(records)
 
@@ -121,4 +122,5 @@ def _without_runs(records: np.ndarray) -> np.ndarray:
 def _findings(records: np.ndarray, start: np.ndarray, end: np.ndarray, digests: list) -> pa.RecordBatch:
     """What repeats at the first record of a run repeats all along it."""
     span = {"start": start.astype(np.int64), "end": end.astype(np.int64) + records["stretch"]}
-    return pa.record_batch({"doc_id": records["doc_id"], **span, "digest": pa.array(digests, pa.binary())})
+    owner = {"doc_id": records["doc_id"], "variant": records["variant"]}
+    return pa.record_batch({**owner, **span, "digest": pa.array(digests, pa.binary())})

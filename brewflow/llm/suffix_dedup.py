@@ -21,8 +21,8 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brewflow.llm.spans import merged_spans, outside, with_spans
-from brewflow.llm.steps import identified_texts, lot, stored, with_results
+from brewflow.llm.spans import OWNER, merged_spans, outside, owned_texts, with_spans
+from brewflow.llm.steps import lot, stored, with_results
 from brewflow.llm.suffix_buckets import FINDINGS, SuffixLayout
 from brewflow.session import shuffle_partitions
 
@@ -41,17 +41,17 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, bucket_suffixes
     document. All occurrences go, overlapping ones too, and a cut may fall inside a character, so ``kept`` is binary.
     ``bucket_suffixes`` is what one task sorts at a time, and does not change the result.
 
-    Texts are read whole at any length, and a null one counts as empty. Rows with one id are taken for repeats of one
-    document, so they remove each other's text. A row without an id is not compared and keeps everything. Other columns
-    are ignored, and no rows give no rows.
+    Texts are read whole at any length, and a null one counts as empty. Each row is judged by its own text, even if its
+    id is repeated, so repeated rows remove each other's text. A row without an id is not compared and keeps everything.
+    Other columns are ignored, and no rows give no rows.
     """
-    layout, texts = SuffixLayout(min_bytes), identified_texts(docs)
+    layout, texts = SuffixLayout(min_bytes), owned_texts(docs)
     compared = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= min_bytes))
     findings = stored(_sort_suffixes(compared, layout, _choose_splitters(compared, layout, bucket_suffixes)))
 
     holders = F.count("*").over(Window.partitionBy("digest"))
     across = findings.where("digest IS NOT NULL").withColumn("holders", holders).where("holders > 1").drop("holders")
-    spanned = with_spans(texts, merged_spans(findings.where("digest IS NULL").union(across)))
+    spanned = with_spans(texts, merged_spans(findings.where("digest IS NULL").union(across), *OWNER), *OWNER)
     cut = with_results(spanned, _kept_bytes, ["text", "spans"], "n_bytes long, kept binary")
     return cut.select("doc_id", "n_bytes", "spans", "kept")
 
@@ -74,7 +74,8 @@ def _choose_splitters(texts: DataFrame, layout: SuffixLayout, bucket_suffixes: i
 
 
 def _sample_keys(layout: SuffixLayout, doc_id: int, piece: bytes, offset: int) -> tuple:
-    return ([key for records in layout.suffixes(doc_id, piece, offset) for key in layout.range_keys(records).tolist()],)
+    parts = layout.suffixes(doc_id, piece, offset=offset)
+    return ([key for records in parts for key in layout.range_keys(records).tolist()],)
 
 
 def _divided_leads(splitters: np.ndarray, layout: SuffixLayout) -> np.ndarray:

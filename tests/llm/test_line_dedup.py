@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from brewflow.llm import plans
 from brewflow.llm.line_dedup import remove_shared_blocks
-from brewflow.llm.patience import common_blocks
+from brewflow.llm.patience import Indexed, common_blocks
 from tests.helpers import assert_rows
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, patchwork, prose, sample_texts
 
@@ -55,6 +55,23 @@ def test_blocks_are_equal_in_order_and_maximal(earlier, later):
         assert not (ours and theirs) or (ours[0] != theirs[0] and ours[-1] != theirs[-1])
 
 
+def test_an_indexed_sequence_is_read_once_for_all_its_partners():
+    reads = []
+
+    class Counted(int):
+        def __hash__(self) -> int:
+            reads.append(self)
+            return int(self)
+
+    long = Indexed(map(Counted, range(2_000)))
+    for start in range(1, 1_000):
+        short = [-1, start, start + 1, -2]
+        assert common_blocks(long, short) == [(start, 1, 2)]
+        assert common_blocks(short, long) == [(1, start, 2)]
+    # Entering an item into the index hashes it twice.
+    assert len(reads) < 3 * len(long)
+
+
 def test_the_later_document_loses_long_blocks_but_not_a_common_footer(spark):
     a, b, c, footer = "a" * 50, "b" * 50, "c" * 49, "Thank you for reading our pages."
     texts = {1: f"{a}\n{b}\n{c}\nfirst", 2: f"new\n  {a}\r\n{b}\nend", 3: f"{b}\n{c}\nshort"}
@@ -85,6 +102,21 @@ def test_null_ids_repeated_rows_and_no_rows(spark):
     assert remove_shared_blocks(docs.limit(0)).collect() == []
 
 
+def test_different_texts_under_one_id_keep_their_own_spans(spark):
+    a, b = "a" * 100, "b" * 100
+    docs = documents(spark, [(1, a), (2, f"{a}\nrest"), (2, f"{b}\nother"), (3, f"new\n{b}")])
+    kept = remove_shared_blocks(docs).select("doc_id", "kept_text")
+    assert_rows(kept, [(1, a), (2, "rest"), (2, f"{b}\nother"), (3, "new")])
+
+
+def test_an_anthology_with_tens_of_thousands_of_partners(spark):
+    entries = {doc_id: f"entry {doc_id}".ljust(100, ".") for doc_id in range(-15_000, 15_001) if doc_id}
+    texts = {doc_id: f"{doc_id}\n{entry}" for doc_id, entry in entries.items()} | {0: "\n".join(entries.values())}
+    expected = {doc_id: (text if doc_id < 0 else str(doc_id),) for doc_id, text in texts.items()}
+    expected[0] = ("\n".join(entry for doc_id, entry in entries.items() if doc_id > 0),)
+    assert by_id(remove_shared_blocks(documents(spark, texts)), "kept_text") == expected
+
+
 def test_the_plan_on_the_sample(spark, sample_dir):
     expected = [(i, sha256(text.encode()).hexdigest()) for i, text in kept_texts(sample_texts(sample_dir)).items()]
     assert_rows(plans.line_dedup(spark, sample_dir).select("doc_id", "kept_sha256"), expected)

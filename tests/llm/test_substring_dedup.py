@@ -63,6 +63,12 @@ def test_null_ids_repeated_rows_and_no_rows(spark):
     assert remove_repeated_words(docs.limit(0)).collect() == []
 
 
+def test_different_texts_under_one_id_keep_their_own_spans(spark):
+    docs = documents(spark, [(1, "a b c"), (2, "a b c d"), (2, "w x y z"), (2, "w x y")])
+    kept = remove_repeated_words(docs, min_words=3, anchor_words=2).select("doc_id", "kept_text")
+    assert_rows(kept, [(1, "a b c"), (2, "d"), (2, "w x y z"), (2, "w x y")])
+
+
 def test_the_plan_on_the_sample(spark, sample_dir):
     texts, expected = sample_texts(sample_dir), []
     for doc_id, (spans, kept) in brute_force.without_earlier_words(texts, 13).items():
