@@ -1,21 +1,30 @@
 """Deleting the blocks of lines that a document shares with an earlier one, by pairwise alignment.
 
-Lines are reduced to hashes. A shared line pairs each of its holders with the first one, never with all the others, so
-there are no more pairs than lines. The shorter document of a pair, the *guest*, is sent to the longer, the *host*, and
-their hashes are aligned by patience diff. A host is indexed once for many guests, so a pair costs only its guest's
-lines. The text itself is shuffled once, to have the aligned blocks cut out.
+Lines are reduced to hashes, and documents with equal lines to one *original*. The result is that of aligning each
+document with every earlier one, but only the pairs that can change it are made. A rare line pairs all of its holders.
+A block without a rare line is covered by *runs*: consecutive common lines that just reach a block's length. A document
+meets the earlier holders of each of its runs in order, until the run is gone from it or no holder is left.
+
+The shorter document of a pair, the *guest*, is sent to the longer, the *host*, and their hashes are aligned by patience
+diff. A host is indexed once for many guests, so a pair costs only its guest's lines. The text itself is shuffled once,
+to have the aligned blocks cut out.
 """
 
+from array import array
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain
+from itertools import accumulate, chain, groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from brewflow.llm.patience import Indexed, common_blocks
-from brewflow.llm.skew import hot_keys, in_every_lane, join_in_lanes, with_lane
-from brewflow.llm.spans import OWNER, merged_spans, outside, owned_texts, with_spans
+from brewflow.llm.skew import ROWS_PER_LANE, hot_keys, in_every_lane, join_in_lanes, with_lane
+from brewflow.llm.spans import OWNER, SPANS, outside, owned_texts, with_spans
 from brewflow.llm.steps import stored, with_results
 
 # White space that does not count at either end of a line.
@@ -24,7 +33,14 @@ _PADDING = " \t\r\x0b\x0c"
 # The guests in one lane of a host have about this many lines together, or as many as the host if that is more.
 _LINES_PER_LANE = 20_000
 
+# Each pass goes this many times as far through the holders of a run as the pass before.
+_GROWTH = 32
+
+# Of the rolling hash of runs. A collision only adds a pair to align.
+_BASE, _MODULUS = 0x1F3D5B79A2C4E681, 2**61 - 1
+
 _BLOCKS = "blocks array<struct<doc_id: long, variant: long, partner_id: long, start: long, end: long>>"
+_RUNS = "runs array<struct<hash: long, length: int, starts: array<int>>>"
 
 
 def remove_shared_blocks(
@@ -32,11 +48,13 @@ def remove_shared_blocks(
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_lines``, ``n_removed``, ``spans`` of lines, ``partner_ids`` and ``kept_text``.
 
-    Lines are compared without the white space around them. A line is *rare* if it has ``min_rare_chars`` characters and
-    at most ``max_rare_holders`` documents hold it. A document is aligned with the first holder, by ``doc_id``, of each
-    of its rare lines. Other lines make a pair when those of one first holder add up to a block's length, so a text
-    copied a million times is still found, while a common footer is not taken for an overlap. Aligned blocks of at
-    least ``min_block_chars`` go from the later document, and ``partner_ids`` names where they were found.
+    Lines are compared without the white space around them. A document loses each block of at least ``min_block_chars``
+    that aligns with any earlier document, by ``doc_id``. ``partner_ids`` names the earliest such document of each
+    removed line.
+
+    A line is *rare* if it has ``min_rare_chars`` characters and at most ``max_rare_holders`` originals hold it. These
+    two settings change the cost, never the result. A passage in a million documents costs each of them one pair if it
+    aligns with its first holder. Where it aligns with none, every earlier holder of a different shape has to be tried.
 
     Documents are aligned whole and as they came, at any length. A null text has no lines and stays null, and an empty
     one has a single blank line. Rows with one id are not aligned with each other, and each is judged by its own text;
@@ -44,31 +62,38 @@ def remove_shared_blocks(
     Other columns are ignored, and no rows give no rows.
     """
     texts = owned_texts(docs)
-    outlines = _outlines(texts.dropna())
+    outlines = _outlines(texts.dropna()).where(F.col("chars") >= min_block_chars)
+    first = F.min("name").alias("name"), F.first("lines").alias("lines")
+    originals = stored(outlines.groupBy("content").agg(*first, F.count("*").alias("copies")))
 
-    held = _distinct_lines(outlines).where("chars > 0")
-    holders = held.groupBy("hash").agg(F.min("name").alias("first"), F.count("*").alias("holders"))
-    borrowed = join_in_lanes(held, stored(holders.where("holders > 1")), "hash", "holders", by=["name"])
+    held = _distinct_lines(originals).where("chars > 0")
+    holders = held.groupBy("hash").agg(F.count("*").alias("holders"))
+    shared = join_in_lanes(held, stored(holders.where("holders > 1")), "hash", "holders", by=["name"])
     is_rare = (F.col("holders") <= max_rare_holders) & (F.col("chars") >= min_rare_chars)
-    overlaps = (F.max(is_rare) | (F.sum("chars") >= min_block_chars)).alias("overlaps")
-    pairs = borrowed.where("first.doc_id < name.doc_id").groupBy("name", "first").agg(overlaps).where(F.col("overlaps"))
+    shared = stored(shared.select("name", "hash", is_rare.alias("is_rare")))
 
-    aligned = with_results(_with_guests(outlines, pairs), partial(_align, min_block_chars), ["own", "guests"], _BLOCKS)
-    blocks = stored(aligned.select(F.inline("blocks")))
+    blocks = _all_blocks(_with_runs(originals, shared, min_block_chars), _rare_pairs(shared), min_block_chars)
 
-    named = blocks.groupBy(*OWNER).agg(F.sort_array(F.collect_set("partner_id")).alias("partner_ids"))
-    spanned = with_spans(texts, merged_spans(blocks, *OWNER).join(named, list(OWNER)), *OWNER)
+    spanned = with_spans(texts, _removals(outlines, originals, blocks), *OWNER)
     cut = with_results(spanned, _kept_lines, ["text", "spans"], "n_lines long, n_removed long, kept_text binary")
     partner_ids = F.coalesce("partner_ids", F.array()).alias("partner_ids")
     return cut.select("doc_id", "n_lines", "n_removed", "spans", partner_ids, F.col("kept_text").cast("string"))
 
 
 def _outlines(texts: DataFrame) -> DataFrame:
-    """The ``hash`` and ``chars`` of each document's ``lines``, under a ``name``: its id, variant and ``length``."""
+    """The ``hash`` and ``chars`` of each document's ``lines``, under a ``name``: its id, variant and ``length``.
+
+    ``content`` is a digest of all its lines, and ``chars`` their total.
+    """
     lines = F.transform(F.split(F.col("text").cast("string"), "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
     outline = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("chars")))
-    outlined = texts.select(*OWNER, outline.alias("lines")).distinct()
-    return stored(outlined.select(F.struct(*OWNER, F.size("lines").alias("length")).alias("name"), "lines"))
+    outlined = stored(texts.select(*OWNER, outline.alias("lines")).distinct())
+    return outlined.select(
+        F.struct(*OWNER, F.size("lines").alias("length")).alias("name"),
+        "lines",
+        F.unhex(F.md5(F.to_json("lines.hash"))).alias("content"),
+        F.aggregate("lines.chars", F.lit(0), lambda total, chars: total + chars).alias("chars"),
+    )
 
 
 def _distinct_lines(outlines: DataFrame) -> DataFrame:
@@ -77,10 +102,111 @@ def _distinct_lines(outlines: DataFrame) -> DataFrame:
     return outlines.withColumn("lines", F.sort_array("lines")).select("name", F.inline(firsts))
 
 
+def _rare_pairs(shared: DataFrame) -> DataFrame:
+    """The ``name`` of each holder of a rare line, with every ``earlier`` one."""
+    holders = shared.where("is_rare").groupBy("hash").agg(F.sort_array(F.collect_list("name")).alias("names"))
+    each = holders.select("names").distinct().withColumn("name", F.explode("names"))
+    return each.select("name", F.explode("names").alias("earlier")).where("earlier.doc_id < name.doc_id")
+
+
+def _with_runs(originals: DataFrame, shared: DataFrame, min_block_chars: int) -> DataFrame:
+    """The outlines whose shared lines could form a block, with their ``shape`` and their ``runs`` of common lines."""
+    listed = shared.groupBy("name").agg(F.collect_list(F.struct("hash", "is_rare")).alias("shared"))
+    marked = originals.join(listed.hint("merge"), "name", "left")
+    inputs, schema = ["lines.hash", "lines.chars", "shared"], f"shape binary, {_RUNS}"
+    described = with_results(marked, partial(_shape_and_runs, min_block_chars), inputs, schema)
+    return stored(described.where("shape IS NOT NULL").select("name", "lines", "shape", "runs"))
+
+
+def _shape_and_runs(min_block_chars: int, hashes: list[int], chars: list[int], shared: list[dict] | None) -> tuple:
+    """Documents have one shape if they differ only in lines that no other has. They align alike with any third."""
+    is_rare = {line: False for line, size in zip(hashes, chars) if not size}
+    is_rare |= {line["hash"]: line["is_rare"] for line in shared or ()}
+    shape, can_align = array("q"), False
+    for is_shared, stretch in groupby(zip(hashes, chars), lambda line: line[0] in is_rare):
+        lines, sizes = zip(*stretch)
+        shape.extend((len(lines), *lines) if is_shared else (0,))
+        can_align |= is_shared and sum(sizes) >= min_block_chars
+    if not can_align:
+        return None, []
+
+    runs = defaultdict(list)
+    for is_common, stretch in groupby(enumerate(hashes), lambda line: is_rare.get(line[1]) is False):
+        if is_common:
+            places, lines = zip(*stretch)
+            for run, start, end in _runs(lines, [chars[place] for place in places], min_block_chars):
+                runs[run, end - start].append(places[start])
+    return xxh3_128_digest(shape.tobytes()), [(*run, starts) for run, starts in runs.items()]
+
+
+def _runs(hashes: Sequence[int], chars: Sequence[int], min_block_chars: int) -> Iterator[tuple[int, int, int]]:
+    """Hash, start and end of the shortest run from each line and up to each line. Those within a block cover it."""
+    count, totals = len(hashes), list(accumulate(chars, initial=0))
+    rolled = list(accumulate(hashes, lambda before, line: (before * _BASE + line) % _MODULUS, initial=0))
+    spans = {(start, bisect_left(totals, totals[start] + min_block_chars, start + 1)) for start in range(count)}
+    spans |= {(bisect_right(totals, totals[end] - min_block_chars, 0, end) - 1, end) for end in range(1, count + 1)}
+    for start, end in spans:
+        if start >= 0 and end <= count:
+            yield (rolled[end] - rolled[start] * pow(_BASE, end - start, _MODULUS)) % _MODULUS, start, end
+
+
+def _all_blocks(outlines: DataFrame, rare_pairs: DataFrame, min_block_chars: int) -> DataFrame:
+    """Align the rare pairs, and each document with ever more holders of its runs until none of them is open."""
+    runs = outlines.select("name", "shape", F.inline("runs"))
+    holders = stored(runs.groupBy("hash", "shape").agg(F.min("name").alias("earlier")).drop("shape"))
+    open_runs, reach = runs.drop("shape"), 1
+    pairs, pending = _next_partners(open_runs, holders, 0, reach)
+    blocks = _aligned(outlines, pairs.unionByName(rare_pairs), min_block_chars)
+    while not (open_runs := _open_runs(pending, blocks)).isEmpty():
+        pairs, pending = _next_partners(open_runs, holders, reach, reach * _GROWTH)
+        blocks = blocks.unionByName(_aligned(outlines.where("size(runs) > 0"), pairs, min_block_chars))
+        reach *= _GROWTH
+    return blocks
+
+
+def _next_partners(runs: DataFrame, holders: DataFrame, tried: int, reach: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs with each run's holders ranked after ``tried`` up to ``reach``, and the runs with a ``next_id`` left."""
+    wanted = stored(runs.groupBy("hash").count())
+    crowded = hot_keys(holders.groupBy("hash").count(), "hash", "count", ROWS_PER_LANE)
+    offered = with_lane(holders, crowded, "hash", by=["earlier"])
+    offered = offered.join(in_every_lane(wanted, crowded, "hash"), ["hash", "lane"], "semi")
+    rank = F.row_number().over(Window.partitionBy("hash").orderBy("earlier")).alias("rank")
+    ranked = stored(offered.select("hash", "earlier", rank).where(F.col("rank").between(tried + 1, reach + 1)))
+
+    hot = hot_keys(wanted, "hash", "count", max(1, ROWS_PER_LANE // reach))
+    met = with_lane(runs, hot, "hash", by=["name"]).join(in_every_lane(ranked, hot, "hash"), ["hash", "lane"])
+    met = met.where("earlier.doc_id < name.doc_id").withColumn("next_id", F.col("earlier.doc_id"))
+    return met.where(F.col("rank") <= reach).select("name", "earlier"), met.where(F.col("rank") > reach)
+
+
+def _open_runs(pending: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The runs with a line that is still there, or that went to a partner later than the run's next holder."""
+    runs = F.collect_list(F.struct("hash", "length", "starts", "next_id")).alias("pending")
+    listed = pending.groupBy("name").agg(runs).select("*", "name.*")
+    joined = listed.join(_per_owner(blocks).hint("merge"), list(OWNER), "left")
+    return stored(with_results(joined, _still_open, ["pending", "blocks"], _RUNS).select("name", F.inline("runs")))
+
+
+def _still_open(pending: list[dict], blocks: list[dict] | None) -> tuple:
+    partners = _earliest_partners(blocks)
+
+    def is_open(run: dict) -> bool:
+        places = (place for start in run["starts"] for place in range(start, start + run["length"]))
+        return any(place not in partners or partners[place] > run["next_id"] for place in places)
+
+    return ([(run["hash"], run["length"], run["starts"]) for run in pending if is_open(run)],)
+
+
+def _aligned(outlines: DataFrame, pairs: DataFrame, min_block_chars: int) -> DataFrame:
+    lanes = _with_guests(outlines, pairs.distinct())
+    aligned = with_results(lanes, partial(_align, min_block_chars), ["own", "guests"], _BLOCKS)
+    return stored(aligned.select(F.inline("blocks")))
+
+
 def _with_guests(outlines: DataFrame, pairs: DataFrame) -> DataFrame:
     """For each lane of each host: its ``own`` outline, and those of the lane's ``guests``."""
-    host = F.expr("if(name.length > first.length, name, first)").alias("host")
-    guest = F.expr("if(name.length > first.length, first, name)").alias("guest")
+    host = F.expr("if(name.length > earlier.length, name, earlier)").alias("host")
+    guest = F.expr("if(name.length > earlier.length, earlier, name)").alias("guest")
     visits = stored(pairs.select(host, guest))
     packed = outlines.selectExpr("name", "struct(name.doc_id, name.variant, lines.hash AS hash, lines.chars AS chars)")
 
@@ -103,6 +229,38 @@ def _align(min_block_chars: int, host: dict, guests: list[dict]) -> tuple:
     return (blocks,)
 
 
+def _per_owner(blocks: DataFrame) -> DataFrame:
+    """Each document's distinct ``blocks``, each with its earliest partner."""
+    earliest = blocks.groupBy(*OWNER, "start", "end").agg(F.min("partner_id").alias("partner_id"))
+    return earliest.groupBy(*OWNER).agg(F.collect_list(F.struct("partner_id", "start", "end")).alias("blocks"))
+
+
+def _earliest_partners(blocks: list[dict] | None) -> dict[int, int]:
+    """The smallest partner id at each place that lies in a block."""
+    latest_first = sorted(blocks or (), key=itemgetter("partner_id"), reverse=True)
+    return {place: block["partner_id"] for block in latest_first for place in range(block["start"], block["end"])}
+
+
+def _removals(outlines: DataFrame, originals: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``spans`` and ``partner_ids`` of the originals with blocks, and of all copies."""
+    found = originals.select("name.*", "content", "copies").join(_per_owner(blocks).hint("merge"), list(OWNER), "left")
+    found = found.where("copies > 1 OR blocks IS NOT NULL")
+    found = stored(found.select("content", "copies", "blocks", F.col("doc_id").alias("original_id")))
+    members = join_in_lanes(outlines.select("name.*", "content"), found, "content", "copies", by=OWNER)
+    inputs, schema = ["doc_id", "length", "original_id", "blocks"], f"spans {SPANS}, partner_ids array<long>"
+    return stored(with_results(members, _removal, inputs, schema).select(*OWNER, "spans", "partner_ids"))
+
+
+def _removal(doc_id: int, length: int, original_id: int, blocks: list[dict] | None) -> tuple:
+    """A later copy loses what its original loses, and the rest to the original."""
+    partners = _earliest_partners(blocks)
+    if original_id < doc_id:
+        partners = dict.fromkeys(range(length), original_id) | partners
+    starts = sorted(place for place in partners if place - 1 not in partners)
+    ends = sorted(place + 1 for place in partners if place + 1 not in partners)
+    return list(zip(starts, ends)), sorted(set(partners.values()))
+
+
 def _kept_lines(text: bytes | None, spans: list[dict]) -> tuple:
     if text is None:
         return 0, 0, None

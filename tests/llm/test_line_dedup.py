@@ -1,38 +1,38 @@
 """Patience alignment, and the choice of the pairs that are aligned."""
 
 import random
-from collections import defaultdict
 from hashlib import sha256
 from itertools import pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from brewflow.llm import plans
+from brewflow.llm import line_dedup, plans
 from brewflow.llm.line_dedup import remove_shared_blocks
 from brewflow.llm.patience import Indexed, common_blocks
 from tests.helpers import assert_rows
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, patchwork, prose, sample_texts
 
 
-def kept_texts(texts: dict[int, str | None]) -> dict[int, str | None]:
-    """The rule at its default settings, trying every earlier document for each one."""
+def by_all_pairs(texts: dict[int, str | None], min_block_chars: int = 100) -> dict[int, tuple]:
+    """Each document's kept text and partners, when it is aligned with every earlier one."""
     split = {doc_id: text.split("\n") for doc_id, text in texts.items() if text is not None}
-    lines = {doc_id: [line.strip(" \t\r\x0b\x0c") for line in own] for doc_id, own in split.items()}
-    holders, kept = defaultdict(set), dict(texts)
-    for doc_id, own in lines.items():
-        for line in own:
-            holders[line].add(doc_id)
+    lines = {doc_id: Indexed(line.strip(" \t\r\x0b\x0c") for line in own) for doc_id, own in split.items()}
+    results = dict.fromkeys(texts, (None, []))
     for doc_id, own in lines.items():
-        gone = set()
-        for earlier in (other for other in lines if other < doc_id):
-            shared = [line for line in set(own) & set(lines[earlier]) if min(holders[line]) == earlier]
-            if sum(map(len, shared)) >= 100 or any(len(line) >= 20 and len(holders[line]) <= 20 for line in shared):
-                for _, start, length in common_blocks(lines[earlier], own):
-                    if sum(map(len, own[start : start + length])) >= 100:
-                        gone.update(range(start, start + length))
-        kept[doc_id] = "\n".join(line for place, line in enumerate(split[doc_id]) if place not in gone)
-    return kept
+        gone = {}
+        for earlier in sorted(other for other in lines if other < doc_id):
+            for _, start, length in common_blocks(lines[earlier], own):
+                if sum(map(len, own[start : start + length])) >= min_block_chars:
+                    gone = dict.fromkeys(range(start, start + length), earlier) | gone
+        kept = "\n".join(line for place, line in enumerate(split[doc_id]) if place not in gone)
+        results[doc_id] = (kept, sorted(set(gone.values())))
+    return results
+
+
+def kept_texts(texts: dict[int, str | None]) -> dict[int, str | None]:
+    return {doc_id: kept for doc_id, (kept, _) in by_all_pairs(texts).items()}
 
 
 def test_unique_items_anchor_the_alignment():
@@ -92,6 +92,56 @@ def test_equals_brute_force(spark):
     assert found == {doc_id: (text,) for doc_id, text in kept_texts(texts).items()}
 
 
+@pytest.mark.parametrize("holders", [5, 60])
+def test_a_first_holder_that_does_not_align_shields_nothing(spark, holders):
+    passage = prose(random.Random(0), 60)
+    texts = {doc_id: f"head {doc_id}\n{passage}\ntail {doc_id}" for doc_id in range(2, holders + 1)}
+    texts[1] = f"one\n{passage}\ntwo\n{passage}\nthree"
+    found = by_id(remove_shared_blocks(documents(spark, texts)), "kept_text", "partner_ids")
+    assert found[holders] == (f"head {holders}\ntail {holders}", [2])
+    assert found == by_all_pairs(texts)
+
+
+def test_a_copy_goes_although_each_of_its_lines_stood_alone_before(spark):
+    lines = [letter * 80 for letter in "abcdef"]
+    texts = dict(enumerate(lines)) | dict.fromkeys([10, 11], "\n".join(lines))
+    expected = {doc_id: (text, []) for doc_id, text in texts.items()} | {11: ("", [10])}
+    assert by_id(remove_shared_blocks(documents(spark, texts)), "kept_text", "partner_ids") == expected
+
+
+def test_a_partner_is_found_behind_many_holders_that_do_not_align(spark):
+    passage = "\n".join(f"menu entry {number}" for number in range(10))
+    texts = {doc_id: f"a{doc_id}\n{passage}\nb{doc_id}\n{passage}\na{doc_id + 1}" for doc_id in range(70)}
+    texts |= {doc_id: f"head {doc_id}\n{passage}\ntail {doc_id}" for doc_id in (100, 101)}
+    found = by_id(remove_shared_blocks(documents(spark, texts)), "kept_text", "partner_ids")
+    assert found[101] == ("head 101\ntail 101", [100])
+    assert found == by_all_pairs(texts)
+
+
+@pytest.mark.parametrize("max_rare_holders, min_block_chars", [(20, 100), (150, 60)])
+def test_equals_all_pairs_where_few_lines_recur_in_any_order(spark, max_rare_holders, min_block_chars):
+    chance = random.Random(max_rare_holders)
+    vocabulary = [letter * chars for letter, chars in zip("abcdefghi", [0, 3, 15, 30, 40, 50, 60, 99, 120])]
+    texts = numbered("\n".join(chance.choices([*vocabulary, str(own)], k=chance.randint(1, 12))) for own in range(300))
+    found = remove_shared_blocks(documents(spark, texts), max_rare_holders, min_block_chars=min_block_chars)
+    assert by_id(found, "kept_text", "partner_ids") == by_all_pairs(texts, min_block_chars)
+
+
+def test_common_passages_make_few_pairs_per_document(spark, monkeypatch):
+    counts, with_guests = [], line_dedup._with_guests
+
+    def counted(outlines, pairs):
+        counts.append(pairs.count())
+        return with_guests(outlines, pairs)
+
+    monkeypatch.setattr(line_dedup, "_with_guests", counted)
+    once, twice = "x" * 100, "y" * 100
+    texts = {i: f"a{i}\n{once}\nb{i // 2}\nc{i}" for i in range(1_500)}
+    texts |= {i: f"a{i}\n{twice}\nb{i}\n{twice}\nc{i}" for i in range(2_000, 3_500)}
+    assert remove_shared_blocks(documents(spark, texts)).where("n_removed > 0").count() == 1_499
+    assert sum(counts) <= 2 * len(texts)
+
+
 def test_null_ids_repeated_rows_and_no_rows(spark):
     line = "x" * 100
     docs = documents(spark, [(1, line), (1, line), (2, line), (2, line), (None, line), (3, None), (4, "")])
