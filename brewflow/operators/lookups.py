drink_nutrient_lookup: shuffle drinks once for a large product table

Symptom: Cost jumped once the product table was too large to broadcast.
Evidence: The salted join stored all drinks, read them twice, copied each serving for every task that asked for it and sorted both sides. On 20 million drinks, Spark's event log shows 634 CPU s, 1,836 MB shuffled and 83.6 million rows read.
Fix: Shuffle the drinks once into a hash join and let Spark split a hot serving's partition. The salt stays for sessions without skew handling or with too few partitions for the table.
Effect: at 1 GB of input CPU 570 -> 358 s, shuffle 1.91 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.68 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 277 -> 38 MB; at 6 GB of input CPU 2050 -> 1348 s, shuffle 11.81 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 4.10 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 570 -> 235 MB; with hot keys, at 1 GB of input CPU 582 -> 380 s, shuffle 1.85 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.67 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 243 -> 38 MB.

@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewflow.session import shuffle_partitions, splits_skewed_joins
 from brewflow.storage import SharedPath, materialize, scratch_folder
 
 # The largest table that is broadcast, measured as Parquet.
 BROADCAST_BYTES = 10 * 2**20
 
+# The largest share of a table per shuffle partition that is hashed, measured as Parquet. A hash table cannot spill.
+HASHED_BYTES = 4 * 2**20
+
 
 class Lookup:
     """A table with unique ``keys``, computed once and stored so that its true size is known."""
@@ -18,17 +22,27 @@ class Lookup:
         folder = scratch_folder(table.sparkSession, "lookup")
         self.table = materialize(table, folder)
         self._keys = list(keys)
-        self.is_small = SharedPath(table.sparkSession, folder).size() <= BROADCAST_BYTES
+        self._size = SharedPath(table.sparkSession, folder).size()
+        self.is_small = self._size <= BROADCAST_BYTES
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "left", is_last_step: bool = False) -> DataFrame:
         """Join a batch of rows to the table, which is broadcast if it is small.
 
         Otherwise the rows are salted with the number of the task that produced them, and the table's row for a key is
         copied for exactly the salts that ask for it. No group of the join is then larger than an input partition.
+
+        ``is_last_step`` states that the result is not grouped or joined again. Spark can then split a hot key's
+        partition by itself, so the rows are shuffled once and neither salted, stored nor sorted. Each task holds only
+        its share of the table. The salt remains for sessions that split no partitions or have too few for the table.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self._keys, how)
+        if is_last_step and self._needs_no_salt(rows.sparkSession):
+            return rows.join(self.table.hint("shuffle_hash"), self._keys, how)
         salted_keys = [*self._keys, "_salt"]
         salted = materialize(rows.withColumn("_salt", F.spark_partition_id()))
         copies = salted.select(*salted_keys).distinct().join(self.table, self._keys)
         return salted.join(copies, salted_keys, how).drop("_salt")
+
+    def _needs_no_salt(self, spark: SparkSession) -> bool:
+        return splits_skewed_joins(spark) and self._size <= HASHED_BYTES * shuffle_partitions(spark)

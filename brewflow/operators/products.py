@@ -59,4 +59,4 @@ def serving_nutrients(products: DataFrame) -> Lookup:
 
 def with_nutrients(drinks: DataFrame, nutrients: Lookup) -> DataFrame:
     """Look each drink up in :func:`serving_nutrients`; without a match the added columns are null."""
-    return nutrients.join(drinks).select("seq", "calories", "product_id", *NUTRIENTS.names)
+    return nutrients.join(drinks, is_last_step=True).select("seq", "calories", "product_id", *NUTRIENTS.names)

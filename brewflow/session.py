@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SKEW_FACTOR = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
 
 # None of these changes a result; the jobs also run in any other session.
 SETTINGS = {
@@ -38,6 +39,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def splits_skewed_joins(spark: SparkSession) -> bool:
+    """Whether Spark shares an oversized partition of a join out among several tasks."""
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    return all(spark.conf.get(switch).lower() == "true" for switch in switches)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some of the session's settings for the length of a block."""

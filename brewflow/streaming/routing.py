@@ -13,13 +13,17 @@ from brewflow.operators.decoding import readable_drinks
 from brewflow.operators.products import serving_nutrients, with_nutrients
 from brewflow.operators.routing import branch_by_milk, route_high_calorie, split_calorie_bands
 from brewflow.schemas import RECORD, SERVING, TEXT, combined, struct_of
-from brewflow.session import shuffle_partitions
+from brewflow.session import SKEW_FACTOR, session_settings, shuffle_partitions
 from brewflow.sources.topics import Topics
 from brewflow.storage import CommitFolder
 from brewflow.streaming.job import StreamingJob, for_each_batch, to_parquet, to_topics
 
 ARCHIVE = combined(RECORD, struct_of(topic=TEXT, event_date=DateType()))
 
+# Spark tells a skewed partition by its compressed size, and the drinks of one serving compress far better than a mix.
+# So unless the session has a factor of its own, the lookup has partitions split from twice the median, not five times.
+_LOOKUP_SKEW_FACTOR = "2"
+
 
 def high_calorie_routing_job(
     records: DataFrame, topics: Topics, checkpoint: str, threshold: int = CALORIE_THRESHOLD, strict: bool = False
@@ -45,7 +49,9 @@ def nutrient_lookup_job(records: DataFrame, products: DataFrame, output: str, ch
     nutrients, enriched = serving_nutrients(products), CommitFolder(records.sparkSession, output)
 
     def enrich(batch: DataFrame, label: str) -> None:
-        enriched.write(with_nutrients(batch, nutrients), label)
+        spark = batch.sparkSession
+        with session_settings(spark, {SKEW_FACTOR: spark.conf.get(SKEW_FACTOR, _LOOKUP_SKEW_FACTOR)}):
+            enriched.write(with_nutrients(batch, nutrients), label)
 
     drinks = readable_drinks(records, also=SERVING.names)
     return for_each_batch(drinks.select("seq", "calories", *SERVING.names), enrich, checkpoint)

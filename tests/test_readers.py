@@ -1,6 +1,9 @@
 """Streams that end in a table: reports, current values, the archive and the nutrient lookup."""
 
+import pytest
+
 from brewflow import topic_names
+from brewflow.operators import lookups
 from brewflow.schemas import PRODUCT_TABLE, RESULT_RECORD
 from brewflow.streaming import readers, routing
 from tests.helpers import START_MS, assert_rows, at, drink, frame, repeat_last_batch
@@ -89,3 +92,21 @@ def test_the_lookup_takes_the_newest_serving_and_resumes(spark, work):
         routing.nutrient_lookup_job(work.inbox(), products, work.output, work.checkpoint).catch_up()
     enriched = work.read_output().select("seq", "product_id", "total_fat_g")
     assert_rows(enriched, [(1, 2, None), (2, None, None), (3, None, None)])
+
+
+@pytest.mark.parametrize("exceeded", [[], ["BROADCAST_BYTES"], ["BROADCAST_BYTES", "HASHED_BYTES"]])
+def test_the_lookup_treats_odd_rows_alike_at_every_size_of_the_table(spark, work, monkeypatch, exceeded):
+    for limit in exceeded:
+        monkeypatch.setattr(lookups, limit, 0)
+    latte, unnamed = (2, "Latte", "tall", None, None, 1, 1, 2.5), (4, "", "tall", 1, 0)
+    products = frame(spark, [latte, latte, (3, None, "tall", 1, 0), unnamed, (5, "Latte", None, 0, 0)], PRODUCT_TABLE)
+    drinks = [drink(1, 0, milk=0), drink(1, 0, milk=0), drink(2, 0, name=None), drink(3, 0, name="")]
+    # Incomplete and broken payloads, made up for the test.
+    payloads = ['{"product_name":"Latte","milk":0,"whip":0,"calories":7}', '{"milk":0,"calo', "", None]
+    for part in ([], drinks, [(seq, None, payload, at(0)) for seq, payload in enumerate(payloads, start=4)]):
+        work.deliver(frame(spark, part))
+        routing.nutrient_lookup_job(work.inbox(), products, work.output, work.checkpoint).catch_up()
+    assert_rows(
+        work.read_output().select("seq", "calories", "product_id", "total_fat_g"),
+        [(1, 100, 2, 2.5), (1, 100, 2, 2.5), (2, 100, None, None), (3, 100, 4, None), (4, 7, None, None)],
+    )

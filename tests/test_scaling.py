@@ -17,11 +17,14 @@ from brewflow.operators.lateness import advance_windows
 from brewflow.operators.lookups import Lookup
 from brewflow.operators.ordered import Ordering, quantile_cuts, running_count
 from brewflow.operators.pairs import PAIR_ORIGIN, stored_pairs
+from brewflow.operators.products import serving_nutrients, with_nutrients
 from brewflow.operators.windows import TimeWindows
 from brewflow.plans import ingest, late_records, monitoring, nutrition, producers, product_windows, records, totals
+from brewflow.schemas import PRODUCT_TABLE
 from brewflow.storage import shared_root
 from brewflow.streaming.monitors import MilkSessions, drink_monitor_job
 from brewflow.streaming.nutrition_join import pairs_job
+from brewflow.streaming.routing import nutrient_lookup_job
 from tests import brute_force
 from tests.helpers import assert_rows, at, disorderly_drinks, drink, facts_of, frame, reading, settings
 
@@ -104,6 +107,52 @@ def test_a_table_too_large_to_broadcast_is_joined_under_a_salt(spark, monkeypatc
     assert_rows(salted, rows.join(table, "key", how))
 
 
+@pytest.fixture
+def enriched_drinks(spark, monkeypatch):
+    """Look drinks up in a product table that is too large to broadcast."""
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    products = frame(spark, [(number, str(number), "tall", 0, 0) for number in range(100)], PRODUCT_TABLE)
+    serving = ["string(id) AS product_name", "'tall' AS size", "0 AS milk", "0 AS whip"]
+    drinks = spark.range(ROWS).selectExpr("id AS seq", "1 AS calories", *serving)
+    return lambda: with_nutrients(drinks, serving_nutrients(products))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_drinks_meet_a_large_product_table_in_one_shuffle_without_a_sort(enriched_drinks, plan_of):
+    plan = plan_of(enriched_drinks())
+    assert re.search("ShuffledHashJoin .* BuildRight", plan)
+    assert (plan.count("Exchange"), plan.count("FileScan")) == (2, 1)
+    assert not re.search("Sort|Aggregate", plan)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("splits_partitions", ["true", "false"])
+def test_the_drinks_of_one_serving_are_spread(spark, work, monkeypatch, splits_partitions):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    seq, payload = F.col("id"), drink(0, 0, name="%s")[2]
+    name = F.when(seq % 2 == 0, "Latte").otherwise(F.md5(seq.cast("string")))
+    drinks = spark.range(0, ROWS, 1, 16).select(seq.alias("seq"), F.format_string(payload, name).alias("msg_value"))
+    work.deliver(drinks)
+    products = frame(spark, [(1, "Latte", "tall", 1, 0)], PRODUCT_TABLE)
+    in_miniature = {
+        "spark.sql.adaptive.skewJoin.enabled": splits_partitions,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.files.minPartitionNum": "16",
+    }
+    with settings(spark, in_miniature):
+        nutrient_lookup_job(work.inbox(), products, work.output, work.checkpoint).catch_up()
+    per_task = [size for _, size in work.read_output().groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == ROWS
+    assert max(per_task) < 0.3 * ROWS
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_product_table_too_large_for_its_partitions_is_not_hashed(enriched_drinks, monkeypatch, plan_of):
+    monkeypatch.setattr(lookups, "HASHED_BYTES", 0)
+    assert "HashJoin" not in plan_of(enriched_drinks())
+
+
 @pytest.mark.parametrize("length_ms", [30_000, 25_000])
 def test_overlapping_windows_too_many_to_broadcast_are_looked_up_by_slot(spark, monkeypatch, length_ms):
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
