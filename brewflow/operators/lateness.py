@@ -10,7 +10,10 @@ and the records themselves are neither shuffled nor sorted.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +23,7 @@ from brewflow.operators.columns import one_row_each
 from brewflow.operators.lookups import Lookup
 from brewflow.operators.ordered import Ordering, running_max, running_min
 from brewflow.operators.windows import CALORIE_WINDOWS, THROUGHPUT_WINDOWS, TimeWindows, message_counts
+from brewflow.storage import materialize
 
 GRACE_SECONDS = (0, 5, 30, 300, 3_600, 86_400)
 
@@ -53,32 +57,64 @@ def window_verdicts(
 
 
 def advance_windows(
-    records: DataFrame, windows: TimeWindows, sums: Sequence[str] = (), saved: DataFrame | None = None
+    records: DataFrame,
+    windows: TimeWindows,
+    sums: Sequence[str] = (),
+    saved: DataFrame | None = None,
+    tally: DataFrame | None = None,
 ) -> DataFrame:
     """Count the next records into their windows, going on from ``saved``: this function's result for those before.
 
     The result has one row for each window that was still open or has accepted a record: ``message_count``,
     ``total_{name}`` for each column in ``sums``, the time of its ``latest_ms`` record, and ``is_changed``. The record
     that sets the stream time is always accepted, so the result also holds the stream time: its largest ``latest_ms``.
+
+    Given the records' ``tally`` from :func:`shared_tallies`, they are not read again.
     """
-    assigned = _with_closing_positions(records, windows, {"closed_by": windows.grace})
-    parts = assigned.where(~_is_too_late("closed_by")).select(
-        "window_start",
-        F.lit(1).cast("long").alias("message_count"),
-        *[F.col(name).cast("long").alias(f"total_{name}") for name in sums],
-        F.unix_millis("ts").alias("latest_ms"),
-        F.lit(True).alias("is_changed"),
-    )
+    amounts, accepted = _amounts(sums), tally
+    if tally is None:
+        assigned = _with_closing_positions(records, windows, {"closed_by": windows})
+        accepted = assigned.where(~_is_too_late("closed_by")).withColumns({**amounts, "latest_ms": F.unix_millis("ts")})
+    parts = accepted.select("window_start", *amounts, "latest_ms", F.lit(True).alias("is_changed"))
     if saved is not None:
         time_before = F.coalesce(saved.agg(F.max("latest_ms")).scalar(), "window_start")
         parts = parts.unionByName(saved.withColumn("is_changed", F.lit(False))).where(windows.is_open_at(time_before))
+    elif tally is not None:
+        return parts
     return parts.groupBy("window_start").agg(
-        *[F.sum(name).alias(name) for name in ("message_count", *[f"total_{name}" for name in sums])],
+        *[F.sum(name).alias(name) for name in amounts],
         F.max("latest_ms").alias("latest_ms"),
         F.bool_or("is_changed").alias("is_changed"),
     )
 
 
+def shared_tallies(
+    records: DataFrame, kinds: Sequence[TimeWindows], sums: Sequence[str] = ()
+) -> dict[TimeWindows, DataFrame]:
+    """For several kinds of window, one row for each window that accepts a record, from the same two passes.
+
+    Kinds can share the passes if the one that advances least includes the windows of all others. If it does not, or
+    there is only one kind, nothing is computed or returned.
+    """
+    densest = min(kinds, key=lambda kind: kind.advance_ms, default=None)
+    if len(kinds) < 2 or not all(map(densest.includes, kinds)):
+        return {}
+    closings, amounts, measures = {f"closed_by_{number}": kind for number, kind in enumerate(kinds)}, _amounts(sums), []
+    for closing in closings:
+        in_time = ~_is_too_late(closing)
+        measures += [F.sum(F.when(in_time, amount)).alias(f"{closing}_{name}") for name, amount in amounts.items()]
+        measures.append(F.max(F.when(in_time, F.unix_millis("ts"))).alias(f"{closing}_latest_ms"))
+    too_late_for_all = reduce(and_, map(_is_too_late, closings))
+    accepted = _with_closing_positions(records, densest, closings).where(~too_late_for_all)
+    per_window, start = materialize(accepted.groupBy("window_start").agg(*measures)), F.col("window_start")
+
+    def tally(closing: str, kind: TimeWindows) -> DataFrame:
+        own = per_window.select(start, *[F.col(f"{closing}_{name}").alias(name) for name in (*amounts, "latest_ms")])
+        return own.where(kind.has_start() & (F.col("message_count") > 0))
+
+    return {kind: tally(closing, kind) for closing, kind in closings.items()}
+
+
 def live_counts(records: DataFrame, windows: TimeWindows = THROUGHPUT_WINDOWS) -> DataFrame:
     """The ``message_count`` of each window as a live monitor reports it: without the late records."""
     return advance_windows(records.select("seq", "ts"), windows).select("window_start", "message_count")
@@ -100,8 +136,8 @@ def grace_sweep(
     records: DataFrame, windows: TimeWindows = THROUGHPUT_WINDOWS, grace_seconds: Sequence[int] = GRACE_SECONDS
 ) -> DataFrame:
     """What tumbling windows would lose under each grace period. All periods share the passes over the records."""
-    graces = {f"closed_by_{grace}": timedelta(seconds=grace) for grace in grace_seconds}
-    assigned = _with_closing_positions(records.select("seq", "ts"), windows, graces)
+    kinds = {f"closed_by_{grace}": replace(windows, grace=timedelta(seconds=grace)) for grace in grace_seconds}
+    assigned = _with_closing_positions(records.select("seq", "ts"), windows, kinds)
     per_window = assigned.groupBy("window_start").agg(
         F.count("*").alias("records"),
         *[F.count_if(_is_too_late(f"closed_by_{grace}")).alias(f"dropped_{grace}") for grace in grace_seconds],
@@ -120,29 +156,35 @@ def grace_sweep(
     return per_window.select(one_row_each(*map(losses, grace_seconds)))
 
 
+def _amounts(sums: Sequence[str]) -> dict[str, Column]:
+    """What a record adds to a window that accepts it."""
+    return {"message_count": F.lit(1).cast("long"), **{f"total_{name}": F.col(name).cast("long") for name in sums}}
+
+
 def _is_too_late(closing_position: str) -> Column:
     return F.coalesce(F.col("seq") > F.col(closing_position), F.lit(False))
 
 
-def _with_closing_positions(records: DataFrame, windows: TimeWindows, graces: Mapping[str, timedelta]) -> DataFrame:
-    """One row for each record and window, with the window's closing position under each named grace period.
+def _with_closing_positions(records: DataFrame, windows: TimeWindows, kinds: Mapping[str, TimeWindows]) -> DataFrame:
+    """One row for each record and window, with its closing position for each named kind that ``windows`` includes.
 
-    The position is null for a window that no record closes. ``records`` is read twice.
+    The position is null for a window that no record closes, or that is not of that kind. ``records`` is read twice.
     """
     time, step, start = F.unix_millis("ts"), windows.advance_ms, F.col("window_start")
 
     # A record closes one latest window, and with it all earlier ones.
     ended = time - windows.length_ms
-    closes = [bucket_start(ended - millis(grace), step).alias(name) for name, grace in graces.items()]
+    closes = [bucket_start(ended - millis(kind.grace), kind.advance_ms).alias(name) for name, kind in kinds.items()]
     slots = records.groupBy(bucket_start(time, step).alias("newest"), *closes).agg(F.min("seq").alias("first_seq"))
 
     holding = [F.col("newest") - age for age in range(0, windows.length_ms, step)]
-    per_window = slots.withColumn("window_start", F.explode(F.array(*holding, *graces))).groupBy(start)
+    per_window = slots.withColumn("window_start", F.explode(F.array(*holding, *kinds))).groupBy(start)
     closed_last = per_window.agg(
-        *[F.min(F.when(F.col(name) == start, F.col("first_seq"))).alias(name) for name in graces]
+        *[F.min(F.when(F.col(name) == start, F.col("first_seq"))).alias(name) for name in kinds]
     )
-    closed = windows.order().reversed().scan(closed_last, **{name: running_min(F.col(name)) for name in graces})
-    by_window = Lookup(closed, ["window_start"])
+    closed = windows.order().reversed().scan(closed_last, **{name: running_min(F.col(name)) for name in kinds})
+    own_positions = {name: F.when(kind.has_start(), F.col(name)) for name, kind in kinds.items()}
+    by_window = Lookup(closed.withColumns(own_positions), ["window_start"])
     if by_window.is_small or step == windows.length_ms:
         return by_window.join(windows.assign(records))
 

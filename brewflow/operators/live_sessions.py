@@ -37,15 +37,22 @@ _SAVED = subset(SESSION_METRICS, "milk_type", "session_start", "session_end", *C
 
 
 def advance_sessions(
-    drinks: DataFrame, gap: timedelta = SESSION_GAP, saved: DataFrame | None = None, chunk_records: int = CHUNK_RECORDS
+    drinks: DataFrame,
+    gap: timedelta = SESSION_GAP,
+    saved: DataFrame | None = None,
+    chunk_records: int = CHUNK_RECORDS,
+    count: int | None = None,
 ) -> DataFrame:
     """Take the next drinks into sessions, going on from ``saved``: this function's result for those before.
 
     The result has one row for each session that was still open or has been opened since: ``milk_type``, its bounds,
     count and calorie range, and the ``PUBLISHED`` columns, which are null for a new session.
+
+    A known ``count`` of the drinks, or an upper bound, saves a pass over them. It never changes the result.
     """
     measures = merged_measures({**CALORIE_MEASURES, **dict.fromkeys(PUBLISHED, F.max)})
-    return accepted_parts(drinks, gap, saved, chunk_records).groupBy(*SESSION_KEY).agg(*measures).drop("opened_at")
+    parts = accepted_parts(drinks, gap, saved, chunk_records, count=count)
+    return parts.groupBy(*SESSION_KEY).agg(*measures).drop("opened_at")
 
 
 def accepted_parts(
@@ -54,12 +61,13 @@ def accepted_parts(
     saved: DataFrame | None,
     chunk_records: int = CHUNK_RECORDS,
     stages: Sequence[str] = (),
+    count: int | None = None,
 ) -> DataFrame:
     """Parts that add up to the sessions under ``SESSION_KEY``: those still open in ``saved``, and the accepted drinks.
 
     ``stages`` are columns that never decrease along ``seq``. No part mixes drinks that differ in them.
     """
-    gap_ms, order = millis(gap), Ordering.of(drinks, "seq")
+    gap_ms, order = millis(gap), Ordering.of(drinks, "seq", count=count)
     carried = _still_open(no_rows(drinks.sparkSession, _SAVED) if saved is None else saved, gap_ms)
     pieces = materialize(_candidate_pieces(drinks, order, gap_ms, [] if saved is None else carried.collect(), stages))
     members = order.scan(pieces, ["milk_type"], few_groups=True, opened_at=running_max(F.col("opened_at")))

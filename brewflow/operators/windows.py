@@ -58,6 +58,14 @@ class TimeWindows:
         grouped = records.groupBy(window, *by).agg(*[value.alias(name) for name, value in measures.items()])
         return grouped.select(F.unix_millis("window.start").alias("window_start"), *by, *measures)
 
+    def includes(self, other: "TimeWindows") -> bool:
+        """Whether each of the other windows is also one of these, apart from its grace period."""
+        return other.length_ms == self.length_ms and other.advance_ms % self.advance_ms == 0
+
+    def has_start(self) -> Column:
+        """Whether one of these windows starts at ``window_start``."""
+        return F.col("window_start") % self.advance_ms == 0
+
     def order(self) -> Ordering:
         """The order of rows that are unique in ``window_start``."""
         return Ordering.in_steps("window_start", WINDOWS_PER_RANGE * self.advance_ms)

@@ -1,6 +1,6 @@
 """Whole applications and end-to-end chains."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewflow import schemas, topic_names
@@ -103,9 +103,12 @@ def _analytics_amounts(work: Workspace) -> DataFrame:
     """What the eight topics hold now; later appends do not show in it."""
     layouts = (schemas.TUMBLING_METRICS, schemas.HOPPING_METRICS, schemas.SESSION_METRICS)
     routed = work.topics.read(*topic_names.ROUTED_DRINKS).groupBy("topic", "msg_key").agg(F.count("*").alias("amount"))
-    totals = work.standing(*topic_names.TOTALS).withColumn("amount", F.col("msg_value").cast("long"))
-    windows = [
-        read_fields(work.standing(topic), layout, ["message_count"]).withColumnRenamed("message_count", "amount")
-        for topic, layout in zip(topic_names.WINDOW_METRICS, layouts)
-    ]
-    return stacked(output.select("topic", "msg_key", "amount") for output in (routed, totals, *windows))
+
+    def value_on(*topics: str) -> Column:
+        return F.when(F.col("topic").isin(*topics), F.col("msg_value"))
+
+    standing = work.standing(*topic_names.AGGREGATES).withColumn("amount", value_on(*topic_names.TOTALS).cast("long"))
+    for topic, layout in zip(topic_names.WINDOW_METRICS, layouts):
+        decoded = read_fields(standing.withColumn("metrics", value_on(topic)), layout, ["message_count"], "metrics")
+        standing = decoded.withColumn("amount", F.coalesce("amount", "message_count")).select(*standing.columns)
+    return stacked(output.select("topic", "msg_key", "amount") for output in (routed, standing))

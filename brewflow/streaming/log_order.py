@@ -7,7 +7,7 @@ that has arrived as one micro-batch, and cut that into ranges of ``seq`` themsel
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewflow.operators.ordered import quantile_cuts, split_before
@@ -28,12 +28,19 @@ def require_log_order(records: DataFrame) -> None:
 
 
 def for_each_range(
-    records: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, range_records: int = RANGE_RECORDS
+    records: DataFrame,
+    handle: Callable[..., None],
+    checkpoint: str,
+    range_records: int = RANGE_RECORDS,
+    **counted: Column,
 ) -> StreamingJob:
     """Call ``handle(rows, label)`` for consecutive ranges of ``seq``. The rows are stored, so they may be read often.
 
     A range that is repeated after a failure keeps its rows and its label. The job fails, before it handles anything of
     a micro-batch, if that reaches back into an earlier one or the records come from several partitions.
+
+    The rows that meet each condition in ``counted`` are counted while the batch is stored, and ``handle`` gets their
+    number under the same keyword. For a batch of several ranges, it gets about as many as one range can hold of them.
     """
     require_log_order(records)
     bookmark = Bookmark(records.sparkSession, f"{checkpoint}/ranges")
@@ -41,7 +48,9 @@ def for_each_range(
 
     def in_ranges(batch: DataFrame, label: str) -> None:
         extent = {"count": F.count("*"), "lowest": F.min("seq"), "highest": F.max("seq")}
-        rows, found = materialize_with(batch, **extent, partition=F.min(partition), last_partition=F.max(partition))
+        extent |= {"partition": F.min(partition), "last_partition": F.max(partition)}
+        rows, found = materialize_with(batch, **extent, **{name: F.count_if(met) for name, met in counted.items()})
+        counts = {name: found.pop(name) for name in counted}
         if not found["count"]:
             return
         place = bookmark.read()
@@ -53,10 +62,11 @@ def for_each_range(
         if place["cuts"]:
             # Laid out by seq, a range reads only its own files.
             rows = materialize(rows.repartitionByRange("seq"))
+            counts = {name: min(count, range_records) for name, count in counts.items()}
         for number, part in list(enumerate(split_before(rows, "seq", place["cuts"])))[place["done"] :]:
             if number > place["done"]:
                 bookmark.save({**place, "done": number})
-            handle(part, f"{label}-{number}" if number else label)
+            handle(part, f"{label}-{number}" if number else label, **counts)
 
     return for_each_batch(records, in_ranges, checkpoint)
 

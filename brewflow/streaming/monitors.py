@@ -6,7 +6,7 @@ not follow the one before fails the job (see :mod:`brewflow.streaming.log_order`
 """
 
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -21,7 +21,7 @@ from brewflow.functions.drinks import CALORIE_THRESHOLD, milk_type
 from brewflow.operators.columns import stacked
 from brewflow.operators.decoding import OK, decode_drinks, rejected_drinks
 from brewflow.operators.intervals import sessions_by_interval, totals_by_interval, windows_by_interval, with_intervals
-from brewflow.operators.lateness import advance_windows
+from brewflow.operators.lateness import advance_windows, shared_tallies
 from brewflow.operators.live_sessions import advance_sessions
 from brewflow.operators.metric_records import PRODUCER_LABEL, hopping_records, session_updates, tumbling_records
 from brewflow.operators.sessions import SESSION_GAP
@@ -35,13 +35,26 @@ from brewflow.streaming.log_order import RANGE_RECORDS, for_each_range
 from brewflow.streaming.state import CarriedState
 
 
+@dataclass(frozen=True)
+class Batch:
+    """The next records, with their count if it is known and the tallies that the kinds of window share."""
+
+    records: DataFrame
+    count: int | None
+    tallies: Future[dict[TimeWindows, DataFrame]]
+
+    def tally(self, windows: TimeWindows) -> DataFrame | None:
+        """Wait for the tally of these windows; there is none if they share no passes with others."""
+        return self.tallies.result().get(windows)
+
+
 class Monitor(Protocol):
     """One kind of aggregate. Its ``repr`` shows the settings on which its saved state depends."""
 
     name: ClassVar[str]
 
-    def advance(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
-        """The state after these records."""
+    def advance(self, batch: Batch, saved: DataFrame | None) -> DataFrame:
+        """The state after this batch."""
 
     def history(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
         """What changes in the state during each interval of stream time."""
@@ -58,8 +71,8 @@ class MessageCount:
     windows: TimeWindows = THROUGHPUT_WINDOWS
     producer: str = field(default=PRODUCER_LABEL, repr=False)
 
-    def advance(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
-        return advance_windows(records, self.windows, saved=saved)
+    def advance(self, batch: Batch, saved: DataFrame | None) -> DataFrame:
+        return advance_windows(batch.records, self.windows, [], saved, batch.tally(self.windows))
 
     def history(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
         return windows_by_interval(records, self.windows, [], saved)
@@ -76,8 +89,8 @@ class CalorieStats:
     windows: TimeWindows = CALORIE_WINDOWS
     producer: str = field(default=PRODUCER_LABEL, repr=False)
 
-    def advance(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
-        return advance_windows(records, self.windows, ["calories"], saved)
+    def advance(self, batch: Batch, saved: DataFrame | None) -> DataFrame:
+        return advance_windows(batch.records, self.windows, ["calories"], saved, batch.tally(self.windows))
 
     def history(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
         return windows_by_interval(records, self.windows, ["calories"], saved)
@@ -94,8 +107,8 @@ class MilkSessions:
     gap: timedelta = SESSION_GAP
     producer: str = field(default=PRODUCER_LABEL, repr=False)
 
-    def advance(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
-        return advance_sessions(records, self.gap, saved)
+    def advance(self, batch: Batch, saved: DataFrame | None) -> DataFrame:
+        return advance_sessions(batch.records, self.gap, saved, count=batch.count)
 
     def history(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
         return sessions_by_interval(records, self.gap, saved)
@@ -112,8 +125,8 @@ class RunningTotals:
     threshold: int = CALORIE_THRESHOLD
     repaired: Mapping[str, int] | None = field(default=None, repr=False, compare=False)
 
-    def advance(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
-        return advance_totals(totals(records, threshold=self.threshold), saved)
+    def advance(self, batch: Batch, saved: DataFrame | None) -> DataFrame:
+        return advance_totals(totals(batch.records, threshold=self.threshold), saved)
 
     def history(self, records: DataFrame, saved: DataFrame | None) -> DataFrame:
         return totals_by_interval(records, self.threshold, saved)
@@ -157,9 +170,9 @@ def drink_monitor_job(
     monitors = _SavedMonitors(records, checkpoint, kinds, update_every)
     is_ok = F.col("status") == OK
 
-    def publish(decoded: DataFrame, label: str) -> None:
+    def publish(decoded: DataFrame, label: str, readable: int) -> None:
         drinks = decoded.where(is_ok).select("seq", "ts", "calories", milk_type(F.col("milk")).alias("milk_type"))
-        outputs = monitors.advance(drinks, label)
+        outputs = monitors.advance(drinks, label, readable)
         if reject_topic:
             outputs.append(rejected_drinks(decoded).withColumn("topic", F.lit(reject_topic)))
         # A key's later update must get the higher offset.
@@ -167,7 +180,7 @@ def drink_monitor_job(
 
     only_if_rejected = {name: F.when(~is_ok, F.col(name)) for name in ("msg_key", "msg_value")}
     narrow = decode_drinks(records, strict=strict).withColumns(only_if_rejected)
-    return for_each_range(narrow, publish, checkpoint, range_records)
+    return for_each_range(narrow, publish, checkpoint, range_records, readable=is_ok)
 
 
 class _SavedMonitors:
@@ -186,23 +199,29 @@ class _SavedMonitors:
             raise ValueError(f"The state in {checkpoint} belongs to other windows or thresholds: {saved}")
         self._states = {monitor: CarriedState(spark, f"{checkpoint}/{monitor.name}") for monitor in monitors}
         self._interval, self._stream_time = interval, CarriedState(spark, f"{checkpoint}/stream_time")
+        self._windows = [monitor.windows for monitor in monitors if isinstance(monitor, MessageCount | CalorieStats)]
 
-    def advance(self, records: DataFrame, label: str) -> list[DataFrame]:
+    def advance(self, records: DataFrame, label: str, count: int | None = None) -> list[DataFrame]:
         """Save each monitor's state after a batch, and return its updates. The monitors work side by side."""
         if self._interval:
             records = self._with_intervals(records, label)
 
         @inheritable_thread_target(records.sparkSession)
-        def updates_of(monitor: Monitor) -> DataFrame:
+        def tallies() -> dict[TimeWindows, DataFrame]:
+            return {} if self._interval else shared_tallies(records, self._windows, ["calories"])
+
+        @inheritable_thread_target(records.sparkSession)
+        def updates_of(monitor: Monitor, batch: Batch) -> DataFrame:
             state = self._states[monitor]
             if not self._interval:
-                return monitor.updates(state.save(label, monitor.advance(records, state.latest(before=label))))
+                return monitor.updates(state.save(label, monitor.advance(batch, state.latest(before=label))))
             history = materialize(monitor.history(records, state.latest(before=label)))
             state.save(label, history.where("is_last").drop("is_last", INTERVAL))
             return monitor.updates(history.where(F.col(INTERVAL).isNotNull()).drop("is_last"))
 
         with ThreadPoolExecutor() as threads:
-            started = [threads.submit(copy_context().run, updates_of, monitor) for monitor in self._states]
+            batch = Batch(records, count, threads.submit(copy_context().run, tallies))
+            started = [threads.submit(copy_context().run, updates_of, monitor, batch) for monitor in self._states]
             return [future.result() for future in started]
 
     def _with_intervals(self, records: DataFrame, label: str) -> DataFrame:

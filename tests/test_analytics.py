@@ -7,12 +7,15 @@ from itertools import accumulate, product
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from brewflow import topic_names
 from brewflow.operators.windows import TimeWindows
 from brewflow.plans import applications, monitoring
 from brewflow.plans.shared_sql import DRINKS
 from brewflow.schemas import LONG, TEXT, TUMBLING_METRICS, struct_of
+from brewflow.storage import materialize_with
+from brewflow.streaming import log_order
 from brewflow.streaming.analytics import aggregates_job, drink_analytics_job, reset_aggregates
 from brewflow.streaming.monitors import MessageCount, MilkSessions, RunningTotals, drink_monitor_job, throughput_job
 from brewflow.streaming.product_windows import product_calories_job, product_counts_job
@@ -143,6 +146,48 @@ def test_a_reset_halfway_through_the_sample_topic(spark, data_root, sample_facts
     assert_rows(applications.analytics_reset(spark, data_dir), expected)
 
 
+def test_a_reset_over_odd_rows_reads_the_topics_in_two_scans_per_stage(spark, tmp_path, capsys):
+    first = [drink(0, 31_000, 0, 300, name=None), drink(2, 29_000, 0, 7), drink(2, 29_000, 0, 7)]
+    second = [drink(4, 0, 5, 201, name=""), drink(5, 64_000), drink(6, 59_999)]
+    records = [*first, BROKEN, (3, None, None, at(0)), *second]
+    frame(spark, records).write.parquet(str(tmp_path / "drink_records.parquet"))
+    stages = applications.analytics_reset(spark, str(tmp_path))
+    stages.explain()
+
+    def aggregates(drinks: list[tuple]) -> list[tuple]:
+        """A late record under a repeated ``seq`` counts once in its session, and each time everywhere else."""
+        each_time, once = expected_aggregates(facts_of(drinks)), expected_aggregates(facts_of(set(drinks)))
+        sessions = [row for row in once if row[0] == topic_names.SESSION_METRICS]
+        return sessions + [row for row in each_time if row[0] != topic_names.SESSION_METRICS]
+
+    routed = [("no_milk_drinks", None, 1)]
+    halfway = routed + aggregates(first)
+    at_end = [*routed, ("coconut_milk_drinks", "", 1), *aggregates(first + second)]
+    assert_rows(stages, [(number, *row) for number, rows in enumerate([halfway, routed, at_end], 1) for row in rows])
+    assert capsys.readouterr().out.count("FileScan") == 6
+
+
+def test_the_aggregates_read_a_stored_batch_six_times(spark, work, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def is_read() -> bool:
+        reads.add(1)
+        return True
+
+    def stored_and_watched(batch, **measures):
+        rows, found = materialize_with(batch, **measures)
+        return rows.where(is_read.asNondeterministic()()), found
+
+    monkeypatch.setattr(log_order, "materialize_with", stored_and_watched)
+    records = disorderly_drinks(2, 100)
+    work.deliver(frame(spark, records))
+    aggregates_job(work.inbox(), work.topics, work.checkpoint).catch_up()
+    assert_rows(standing_amounts(work, *topic_names.AGGREGATES), expected_aggregates(facts_of(records)))
+    # Two passes for both kinds of window, three for the sessions and one for the totals.
+    assert reads.value == 6 * len(records)
+
+
 def test_sessions_across_a_stop_halfway_through_the_sample_topic(spark, data_root, sample_facts):
     facts, middle = sample_facts("sf0.01"), middle_seq(f"{data_root}/sf0.01")
     first = set(brute_force.live_sessions(fact for fact in facts if fact[0] < middle))

@@ -7,10 +7,11 @@ import pytest
 
 from brewflow import topic_names
 from brewflow.jobs.repairs import backfill_windows, merge_late_records, window_count_table, write_live_counts
+from brewflow.operators import lookups
 from brewflow.operators.decoding import product_calories, readable_drinks
-from brewflow.operators.lateness import advance_windows, grace_sweep, window_verdicts
+from brewflow.operators.lateness import advance_windows, grace_sweep, shared_tallies, window_verdicts
 from brewflow.operators.metric_records import hopping_records
-from brewflow.operators.windows import CALORIE_WINDOWS, TimeWindows, calorie_leaders, silences
+from brewflow.operators.windows import CALORIE_WINDOWS, THROUGHPUT_WINDOWS, TimeWindows, calorie_leaders, silences
 from brewflow.schemas import LONG, struct_of
 from brewflow.storage import materialize
 from tests import brute_force
@@ -36,6 +37,33 @@ def test_live_windows_of_a_disorderly_stream_in_two_steps(spark, length, advance
     assert_rows(final.values(), brute_force.live_windows(facts_of(records), length, advance, grace))
 
 
+@pytest.mark.parametrize(
+    ("shapes", "broadcast_bytes"),
+    [
+        ([(30_000, 30_000, 0), (30_000, 10_000, 5_000)], lookups.BROADCAST_BYTES),
+        ([(7_000, 3_000, 0), (7_000, 6_000, 11_500)], 0),
+    ],
+)
+def test_kinds_of_window_that_share_their_passes_keep_their_own_rules(spark, monkeypatch, shapes, broadcast_bytes):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
+    kinds = [TimeWindows(*[timedelta(milliseconds=ms) for ms in shape]) for shape in shapes]
+    records = [drink(-2, -START_MS - 1), drink(-1, -START_MS - 31_000), *disorderly_drinks(4, 1_000)]
+    parts = [readable_drinks(frame(spark, part)) for part in (records[:400], records[400:])]
+    tallies = [shared_tallies(part, kinds, ["calories"]) for part in parts]
+    for kind, shape in zip(kinds, shapes):
+        state, final = None, {}
+        for part, shared in zip(parts, tallies):
+            state = materialize(advance_windows(part, kind, ["calories"], state, shared[kind]))
+            final |= {row.window_start: row[:3] for row in state.where("is_changed").collect()}
+        assert_rows(final.values(), brute_force.live_windows(facts_of(records), *shape))
+
+
+@pytest.mark.parametrize(("length", "advance"), [(60, 10), (30, 20)])
+def test_kinds_with_other_bounds_share_no_passes(spark, length, advance):
+    other = TimeWindows(timedelta(seconds=length), timedelta(seconds=advance))
+    assert not shared_tallies(frame(spark, [drink(1, 0)]), [THROUGHPUT_WINDOWS, other])
+
+
 def test_grace_sweep_counts_short_and_lost_windows(spark):
     records = frame(spark, [drink(1, 30_000), drink(2, 64_000), drink(3, 59_999), drink(4, 0)])
     expected = [(0, 2, 2, 2, 1), (5, 3, 1, 1, 1), (34, 3, 1, 1, 1), (35, 4, 0, 0, 0)]
